@@ -1,0 +1,57 @@
+"""Quick estimates of the funnel and of retention for many segments at once.
+
+The exact reports shuffle the events to find each user's distinct stages or weeks. These look
+each event's user up and feed sketches instead, so repeats need no removing. A flooding account
+is split over tasks by adaptive execution's skew join.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from liftwise.functions.calendar import week_number, week_start
+from liftwise.functions.labels import is_event
+from liftwise.functions.numbers import ratio
+from liftwise.operators.activity import activity
+from liftwise.operators.joins import join_on_labels
+from liftwise.operators.retention import cohort_sizes, with_cohort
+from liftwise.operators.sketches import user_sketch
+from liftwise.vocabulary import ACTIVITY_EVENTS, GROUP, LAST_WEEK, SEGMENT, STAGE_EVENTS
+
+
+def segment_funnel(
+    users: DataFrame,
+    events: DataFrame,
+    by: Sequence[str] = GROUP + SEGMENT,
+    names: Sequence[str] = STAGE_EVENTS,
+) -> DataFrame:
+    """The estimated users of each segment at each stage that any of them reached."""
+    return (
+        events.where(is_event(*names))
+        .join(users, "user_id")
+        .groupBy(*by, F.col("event_name").alias("stage"))
+        .agg(F.hll_sketch_estimate(user_sketch()).alias("approx_users"))
+    )
+
+
+def segment_retention(
+    users: DataFrame,
+    events: DataFrame,
+    by: Sequence[str] = SEGMENT[:1],
+    names: Sequence[str] = ACTIVITY_EVENTS,
+    last_week: int = LAST_WEEK,
+) -> DataFrame:
+    """Estimated weekly cohort retention within each segment. Cohort sizes are exact."""
+    cohort = [*by, "cohort_week"]
+    number = week_number("cohort_week", week_start("event_time"), last_week)
+    cells = (
+        activity(events, names)
+        .join(with_cohort(users), "user_id")
+        .groupBy(*cohort, number.alias("week_number"))
+        .agg(F.hll_sketch_estimate(user_sketch()).alias("approx_active_users"))
+    )
+    rate = F.least(ratio("approx_active_users", "cohort_size"), F.lit(1.0))
+    return join_on_labels(cells, cohort_sizes(users, by), cohort).select(
+        *cohort, "week_number", "cohort_size", "approx_active_users", rate.alias("approx_rate")
+    )

@@ -133,10 +133,10 @@ def _summarise_moves(step_count: int, batches: Batches) -> Batches:
         is_first = rows[:, 0] == first_row[0]
         first_end = rows[is_first][-1] if is_first[0] else first_end
         source, target, stays = rows[:-1, 2], rows[1:, 2], rows[:-1, 0] == rows[1:, 0]
-        within_other = stays & ~is_first[1:]
         first_moves += tally(source[is_first[1:]], target[is_first[1:]])
-        other_moves += tally(source[within_other], target[within_other])
-        other_moves += tally(source[~stays], outside) + tally(outside, target[~stays])
+        of_others = ~is_first[:-1]
+        other_moves += tally(source[of_others], np.where(stays, target, outside)[of_others])
+        other_moves += tally(outside, target[~stays])
 
     def summary(start, end, moves: np.ndarray) -> dict:
         entry = None if start is None else start[1:].tolist()

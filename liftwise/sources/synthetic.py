@@ -134,6 +134,7 @@ class Scenario:
 
 
 CHECKOUT_TEST = Scenario()
+DEFAULT_USERS = 6_000
 
 
 def users(ids: DataFrame, scenario: Scenario = CHECKOUT_TEST) -> DataFrame:
@@ -261,7 +262,7 @@ def payments(flagged: DataFrame, scenario: Scenario = CHECKOUT_TEST) -> DataFram
 
 
 def dataset(
-    spark: SparkSession, user_count: int = 6_000, scenario: Scenario = CHECKOUT_TEST
+    spark: SparkSession, user_count: int = DEFAULT_USERS, scenario: Scenario = CHECKOUT_TEST
 ) -> dict[str, DataFrame]:
     """The three inputs of the analysis, by name."""
     ids = spark.range(scenario.first_user_id, scenario.first_user_id + user_count)

@@ -71,14 +71,15 @@ class CheckoutAbandonment(StreamJob):
     inputs = {"events": columns_of(DELIVERED_EVENTS, "user_id", "event_name", "received_at")}
 
     def transform(self, events: DataFrame) -> DataFrame:
-        received = F.col("received_at")
+        received, matters = F.col("received_at"), is_event(ADD_PAYMENT_METHOD, PURCHASE)
         # All other events share the null key. They only move the clock.
-        user = F.when(is_event(ADD_PAYMENT_METHOD, PURCHASE), F.col("user_id"))
-        return events.groupBy(user.alias("user_id")).agg(
+        users = events.groupBy(F.when(matters, F.col("user_id")).alias("user_id")).agg(
             F.min(F.when(is_event(ADD_PAYMENT_METHOD), received)).alias("added_at"),
             F.min(F.when(is_event(PURCHASE), received)).alias("purchased_at"),
             F.max(received).alias("received_at"),
         )
+        # The bare arrival times let the clock notice an event that comes out of order.
+        return union_all([users, events.where(matters).select(received)])
 
     def merge(self, batch: DataFrame, draft: Draft) -> None:
         deadline = F.col("deadline")

@@ -70,8 +70,8 @@ class Draws:
         total = sum(weights.values())
         if total <= 0 or min(weights.values()) < 0:
             raise ValueError(f"weights of {name!r} must be non-negative with a positive sum")
-        point = self.uniform(name) * total
-        *labels, last = (label for label, weight in weights.items() if weight > 0)
-        bounds = accumulate(weights[label] for label in labels)
-        picks = (F.when(point < bound, label) for label, bound in zip(labels, bounds))
-        return F.coalesce(*picks, F.lit(last))
+        labels = [label for label, weight in weights.items() if weight > 0]
+        bounds = accumulate(weights[label] / total for label in labels[:-1])
+        # A sum, unlike a chain of conditions, lets Spark compute the shared draw only once.
+        point = self.uniform(name)
+        return F.lit(labels)[sum((point >= bound).cast("int") for bound in bounds)]

@@ -1,0 +1,17 @@
+"""Exact sets of 64-bit ids, as one row per block of 64 neighbours with a bit for each member.
+
+Ids that come from a counter shrink up to 64-fold this way. Scattered ids cost one row each.
+"""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def id_block(name: str) -> Column:
+    """The block that holds an id."""
+    return F.shiftright(name, 6)
+
+
+def id_bit(name: str) -> Column:
+    """The id's own bit within its block. `F.bit_or` of these is the block's set."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(name, F.lit(64)).cast("int"))

@@ -15,8 +15,8 @@ def is_event(*names: str) -> Column:
 
 def recode(label: Column | str, values: Mapping) -> Column:
     """Look a label up in a short table. An unlisted or missing label gives null."""
-    label = as_column(label)
-    return F.coalesce(*(F.when(label == key, value) for key, value in values.items()))
+    table = F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))
+    return F.try_element_at(table, as_column(label))
 
 
 def position_of(label: Column | str, labels: Sequence[str]) -> Column:

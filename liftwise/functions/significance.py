@@ -20,11 +20,6 @@ def _erfc(x: Column) -> Column:
     return F.when(x.isNotNull(), F.reflect(erf, F.lit("erfc"), x).cast("double"))
 
 
-def normal_cdf(z: Column | str) -> Column:
-    """The probability that a standard normal variable is at most `z`."""
-    return _erfc(-as_column(z) / math.sqrt(2)) / 2
-
-
 def two_sided_p_value(z: Column | str) -> Column:
     """Twice the standard normal upper tail at `z`, at most 1."""
     z = as_column(z)

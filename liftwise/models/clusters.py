@@ -12,7 +12,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from liftwise.functions.labels import is_event, recode
+from liftwise.functions.labels import is_event
+from liftwise.operators.funnel import stage_bit
 from liftwise.sources.scratch import cached, materialize
 from liftwise.vocabulary import ACTIVITY_EVENTS, STAGE_EVENTS
 
@@ -32,16 +33,15 @@ _STABLE_DECIMALS = 9
 def behaviour(per_user: DataFrame, events: DataFrame) -> DataFrame:
     """Per user: days with activity, the number of funnel stages reached, and revenue."""
     active_day = F.when(is_event(*ACTIVITY_EVENTS), F.to_date("event_time"))
-    bit = recode("event_name", {name: 1 << position for position, name in enumerate(STAGE_EVENTS)})
     observed = (
         events.where(is_event(*ACTIVITY_EVENTS, *STAGE_EVENTS))
         .groupBy("user_id")
-        .agg(F.count_distinct(active_day).alias("days"), F.bit_or(bit).alias("stage_mask"))
+        .agg(F.count_distinct(active_day).alias("days"), F.bit_or(stage_bit()).alias("mask"))
     )
     return per_user.join(observed, "user_id", "left").select(
         "user_id",
         F.zeroifnull("days").alias("active_days"),
-        F.bit_count(F.zeroifnull("stage_mask")).cast("long").alias("stages"),
+        F.bit_count(F.zeroifnull("mask")).cast("long").alias("stages"),
         F.col("revenue").cast("double"),
     )
 

@@ -55,7 +55,7 @@ def uplift_scores(
     model = fit(arms.enrolled(per_user), factors, F.col("is_buyer").cast("int"), logistic=True)
     chance = F.when(F.lit(bool(model.support[1:3].all())), model.prediction())
     scored = per_user.withColumn("assigned", F.col(arms.column))
-    for side, label in (("control", arms.control), ("test", arms.test)):
+    for side, label in arms.labels.items():
         scored = scored.withColumn(arms.column, F.lit(label)).withColumn(f"{side}_chance", chance)
     return scored.select(
         "user_id",

@@ -2,7 +2,7 @@
 
 Each model learns from the users who signed up before a date and scores all later ones. A fact's
 day is its date minus the signup date. Inputs come only from the days before the outcome's window
-opens. Beside the score stands the outcome as observed so far, to judge the model by.
+opens. Beside the score stands the outcome as observed so far, to check the model against.
 
 One strong input is left almost unpenalised. Attributes and finer behaviour add to it only as far
 as cross-validation shows that they help.

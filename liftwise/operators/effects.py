@@ -1,6 +1,7 @@
 """The size of an experiment's effect: intervals, robust estimates and its course over time."""
 
 from collections.abc import Sequence
+from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -56,6 +57,41 @@ def _variance_of_mean(side: str) -> Column:
     return ratio(f"{side}_variance", f"{side}_users")
 
 
+def relative_uplifts(per_user: DataFrame, arms: Arms = ARMS, by: Sequence[str] = ()) -> DataFrame:
+    """Each metric's mean in both arms and the relative uplift, without the cost of a rank test."""
+    return arm_moments(per_user, arms, by).select(
+        *by,
+        "metric",
+        F.col("control_mean").alias("control"),
+        F.col("test_mean").alias("test_value"),
+        relative_uplift("control_mean", "test_mean").alias("relative_uplift"),
+    )
+
+
+def power_analysis(
+    per_user: DataFrame,
+    arms: Arms = ARMS,
+    target_uplift: float = 0.05,
+    alpha: float = 0.05,
+    power: float = 0.8,
+) -> DataFrame:
+    """Per metric: the smallest effect this experiment could find, and the size for a target.
+
+    `detectable_difference` and `detectable_uplift` are found with probability `power` by a
+    two-sided test of means. `users_per_arm` would be needed to find `target_uplift` as surely.
+    """
+    errors = NormalDist().inv_cdf(1 - alpha / 2) + NormalDist().inv_cdf(power)
+    detectable = errors * F.sqrt(sum(map(_variance_of_mean, SIDES)))
+    variance = F.col("control_variance") + F.col("test_variance")
+    needed = ratio(errors**2 * variance, (F.col("control_mean") * target_uplift) ** 2)
+    return arm_moments(per_user, arms).select(
+        "metric",
+        detectable.alias("detectable_difference"),
+        ratio(detectable, F.abs("control_mean")).alias("detectable_uplift"),
+        F.ceil(needed).alias("users_per_arm"),
+    )
+
+
 def confidence_intervals(per_user: DataFrame, arms: Arms = ARMS, z: float = Z_95) -> DataFrame:
     """Normal intervals for the absolute effect and, by the delta method, the relative one."""
     control, test = F.col("control_mean"), F.col("test_mean")
@@ -147,7 +183,7 @@ def winsorized_arpu(per_user: DataFrame, arms: Arms = ARMS, percent: int = 99) -
             ratio(capped_revenue, F.sum(users)).alias("capped_arpu"),
         )
 
-    both = F.array(arm_row("control", arms.control), arm_row("test", arms.test))
+    both = F.array(*(arm_row(side, label) for side, label in arms.labels.items()))
     return ranked.agg(both.alias("arms")).select(F.inline("arms")).where(F.col("users") > 0)
 
 
@@ -204,3 +240,22 @@ def effect_over_time(users: DataFrame, payments: DataFrame, arms: Arms = ARMS) -
         )
         .drop("control_revenue", "test_revenue")
     )
+
+
+def sequential_test(daily: DataFrame, expected_effect: float = 0.02) -> DataFrame:
+    """From `effect_over_time`: a p-value for conversion that stays valid when checked every day.
+
+    Stopping on the first day an ordinary p-value dips below 0.05 raises far more false alarms than
+    5%. This is the mixture sequential probability ratio test (Johari et al., 2017), which is most
+    sensitive to differences in conversion of about `expected_effect`.
+    """
+    control, test = arm_means("buyers")
+    noise = ratio(control * (1 - control), "control_users") + ratio(test * (1 - test), "test_users")
+    spread = noise + expected_effect**2
+    evidence = ratio((expected_effect * (test - control)) ** 2, 2 * noise * spread)
+    p_value = F.least(F.sqrt(ratio(spread, noise)) * F.exp(-evidence), F.lit(1.0))
+    return daily.select(
+        "as_of_date",
+        (test - control).alias("difference"),
+        F.min(p_value).over(Window.orderBy("as_of_date")).alias("anytime_p_value"),
+    )

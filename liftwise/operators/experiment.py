@@ -57,6 +57,20 @@ def revenue_histogram(per_user: DataFrame, arms: Arms = ARMS, by: Sequence[str]
     return arms.enrolled(per_user).groupBy(*by, "revenue").agg(*arm_counts(arms))
 
 
+def contingency_table(per_user: DataFrame, arms: Arms = ARMS) -> DataFrame:
+    """Two rows, one per arm, with its `buyers` and `others`."""
+    counts = arms.enrolled(per_user).agg(*arm_counts(arms, buyers=F.col("is_buyer")))
+    rows = (
+        {
+            arms.column: F.lit(label),
+            "buyers": F.col(f"{side}_buyers"),
+            "others": F.col(f"{side}_users") - F.col(f"{side}_buyers"),
+        }
+        for side, label in arms.labels.items()
+    )
+    return stack_records(counts, [], rows)
+
+
 def chi_square_test(per_user: DataFrame, arms: Arms = ARMS) -> DataFrame:
     """One row: buyers and others in each arm, the Yates-corrected statistic and its p-value."""
     cells = [

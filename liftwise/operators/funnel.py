@@ -12,15 +12,16 @@ from liftwise.vocabulary import FUNNEL, GROUP, SEGMENT, STAGE_EVENTS, Stage
 RATE_DECIMALS = 4
 
 
-def stage_masks(events: DataFrame, names: Sequence[str] = STAGE_EVENTS) -> DataFrame:
-    """One row per user with a stage event. Bit i of `stage_mask` is set if they have `names[i]`."""
-    bit = recode("event_name", {name: 1 << position for position, name in enumerate(names)})
-    return events.where(is_event(*names)).groupBy("user_id").agg(F.bit_or(bit).alias("stage_mask"))
+def stage_bit(names: Sequence[str] = STAGE_EVENTS) -> Column:
+    """Bit i for an event named `names[i]`, and null for any other."""
+    return recode("event_name", {name: 1 << position for position, name in enumerate(names)})
 
 
 def with_stage_mask(users: DataFrame, events: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Every user with their `stage_mask`, which is null for users without stage events."""
-    return users.join(stage_masks(events, names), "user_id", "left")
+    """Every user with `stage_mask`: the stage bits of all their events, or null without any."""
+    mask = F.bit_or(stage_bit(names)).alias("stage_mask")
+    masks = events.where(is_event(*names)).groupBy("user_id").agg(mask)
+    return users.join(masks, "user_id", "left")
 
 
 def reached(position: int) -> Column:
@@ -28,22 +29,26 @@ def reached(position: int) -> Column:
     return F.col("stage_mask").bitwiseAND(1 << position) != 0
 
 
+def count_stages(
+    masked_users: DataFrame, by: Sequence[str] = GROUP, stages: Sequence[Stage] = FUNNEL
+) -> DataFrame:
+    """Per group: its users, how many of them have each stage in their mask, and the rates."""
+    counts = masked_users.groupBy(*by).agg(
+        F.count("*").alias("users"),
+        *(F.count_if(reached(i)).alias(stage.column) for i, stage in enumerate(stages)),
+    )
+    return with_rates(counts, stages)
+
+
 def funnel(
     users: DataFrame,
     events: DataFrame,
     by: Sequence[str] = GROUP,
     stages: Sequence[Stage] = FUNNEL,
 ) -> DataFrame:
-    """Per group: its users, how many of them reached each stage, and the stages' rates."""
-    counts = (
-        with_stage_mask(users, events, [stage.event for stage in stages])
-        .groupBy(*by)
-        .agg(
-            F.count("*").alias("users"),
-            *(F.count_if(reached(i)).alias(stage.column) for i, stage in enumerate(stages)),
-        )
-    )
-    return with_rates(counts, stages).orderBy(*by)
+    """The funnel of each group. Users without events count, and null is a group of its own."""
+    masked_users = with_stage_mask(users, events, [stage.event for stage in stages])
+    return count_stages(masked_users, by, stages).orderBy(*by)
 
 
 def with_rates(counts: DataFrame, stages: Sequence[Stage] = FUNNEL) -> DataFrame:
@@ -65,6 +70,18 @@ def stages_long(
     return funnel_table.unpivot(list(by), columns, "stage", "stage_users")
 
 
+def segment_stages(
+    users: DataFrame,
+    events: DataFrame,
+    by: Sequence[str] = GROUP + SEGMENT,
+    names: Sequence[str] = STAGE_EVENTS,
+) -> DataFrame:
+    """The `users` of each segment at each `stage` that any of them reached."""
+    stages = [Stage(name, name) for name in names]
+    counts = count_stages(with_stage_mask(users, events, names), by, stages)
+    return counts.unpivot(list(by), list(names), "stage", "users").where(F.col("users") > 0)
+
+
 def dropoff(
     users: DataFrame,
     events: DataFrame,

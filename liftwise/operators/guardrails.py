@@ -104,7 +104,7 @@ def support_load(
             "contacts_per_1000": ratio(F.col(f"{side}_contacts") * 1000, f"{side}_users"),
             "p_value": F.col("p_value"),
         }
-        for side, label in zip(SIDES, (arms.control, arms.test))
+        for side, label in arms.labels.items()
     )
     tested = counts.withColumn("p_value", share_p_value("contacting"))
     return stack_records(tested, [], rows).where(F.col("users") > 0)

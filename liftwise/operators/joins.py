@@ -5,6 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 # A key with more rows than this is spread over several tasks.
 ROWS_PER_SALT = 250_000
@@ -43,8 +44,9 @@ def salted_join(
     """
     copies = F.lit(1)
     if salts:
-        table = F.create_map(*(F.lit(item) for pair in salts.items() for item in pair))
-        copies = F.when(F.col(key).isin(*salts), table[F.col(key)]).otherwise(1)
+        hot = F.lit(list(salts)).cast(ArrayType(facts.schema[key].dataType))
+        planned = F.map_from_arrays(hot, F.lit(list(salts.values())))[F.col(key)]
+        copies = F.when(F.col(key).isin(*salts), planned).otherwise(1)
     origin = F.spark_partition_id()
     facts = facts.withColumn("_salt", F.when(F.isnull(key), origin).otherwise(origin % copies))
     lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))

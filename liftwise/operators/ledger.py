@@ -11,6 +11,7 @@ from liftwise.functions.numbers import ratio, sum_or_zero
 from liftwise.operators.joins import join_on_labels
 from liftwise.operators.retention import with_cohort
 from liftwise.operators.shaping import stack_records, union_all
+from liftwise.sources.scratch import materialize
 from liftwise.vocabulary import GROUP, LAST_WEEK, PURCHASE
 
 
@@ -26,7 +27,7 @@ def product_mix(users: DataFrame, payments: DataFrame, by: Sequence[str] = GROUP
             F.sum(F.when(amount < 0, -amount)).alias("refunded"),
         )
     )
-    products = (
+    products = materialize(
         users.join(per_payer, "user_id")
         .groupBy(*by, "product_type")
         .agg(
@@ -34,7 +35,8 @@ def product_mix(users: DataFrame, payments: DataFrame, by: Sequence[str] = GROUP
             F.count("gross").alias("payers"),
             sum_or_zero("gross").alias("gross"),
             sum_or_zero("refunded").alias("refunded"),
-        )
+        ),
+        "products",
     )
     groups = products.groupBy(*by).agg(F.sum("gross").alias("group_gross"))
     return join_on_labels(products, groups, by).select(
@@ -161,6 +163,26 @@ def buyer_reconciliation(
     )
 
 
+def double_charges(payments: DataFrame) -> DataFrame:
+    """Charges that one user got more than once on one day, for the same product and amount.
+
+    `excess` is what all but the first of them cost the user.
+    """
+    charges = F.count("*")
+    return (
+        payments.where(F.col("amount") > 0)
+        .dropna(subset=["user_id", "payment_date"])
+        .groupBy("user_id", "payment_date", "product_type", "amount")
+        .agg(
+            charges.alias("charges"),
+            F.min("transaction_id").alias("first_transaction_id"),
+            ((charges - 1) * F.col("amount")).cast("double").alias("excess"),
+        )
+        .where(F.col("charges") > 1)
+        .withColumn("amount", F.col("amount").cast("double"))
+    )
+
+
 def crossover_revenue(
     users: DataFrame, payments: DataFrame, updates: DataFrame, group: str = GROUP[0]
 ) -> DataFrame:

@@ -12,7 +12,8 @@ from liftwise.operators.shaping import stack_records, union_all
 
 MATCH_WINDOW = timedelta(hours=72)
 
-_BAND_SECONDS = 60
+# An account's charges are added up in one task per day and quarter of an hour of arrival.
+_BAND_SECONDS = 15 * 60
 
 
 def match_payments(
@@ -24,7 +25,7 @@ def match_payments(
     within `window` of it. A join would pair all of a busy account's purchases and charges of a
     day. Instead each purchase reads the running total of the charges at both ends of its window.
     """
-    received = F.col("received_at")
+    received, sign = F.col("received_at"), F.col("sign")
     # At equal times, a window's start sorts before the charges and its end after them.
     ends = stack_records(
         purchases.withColumn("payment_date", F.to_date("event_time")),
@@ -37,10 +38,10 @@ def match_payments(
     totals = with_running(
         union_all([ends, paid]),
         F.sum,
-        {"payments": (F.col("sign") == 0).cast("long"), "amount": F.col("amount")},
+        {"payments": (sign == 0).cast("long"), "amount": F.col("amount")},
         by=["user_id", "payment_date"],
         band=time_slot("at", _BAND_SECONDS),
         order=["at", "sign"],
     )
-    within = [sum_or_zero(F.col(name) * F.col("sign")).alias(name) for name in ("payments", "amount")]
-    return totals.where(F.col("sign") != 0).groupBy(*purchases.columns).agg(*within)
+    within = [sum_or_zero(F.col(name) * sign).alias(name) for name in ("payments", "amount")]
+    return totals.where(sign != 0).groupBy(*purchases.columns).agg(*within)

@@ -1,14 +1,15 @@
 """A first look at the inputs and checks to run before trusting an analysis."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from liftwise.functions.arrival import is_late
+from liftwise.functions.id_sets import id_bit, id_block
 from liftwise.functions.numbers import sum_or_zero
 from liftwise.operators.shaping import stack_records, union_all
-from liftwise.vocabulary import ARMS, Arms
+from liftwise.vocabulary import ARMS, ATTRIBUTES, GROUP, Arms
 
 
 def profile(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -28,9 +29,30 @@ def preview(table: DataFrame, count: int = 5) -> DataFrame:
     return table.orderBy(table.columns[0]).limit(count)
 
 
+def label_variants(users: DataFrame, attributes: Sequence[str] = GROUP + ATTRIBUTES) -> DataFrame:
+    """Labels that differ from a more common one only in case, outer spaces or Unicode form.
+
+    Analyses match labels exactly, so each of these splits a segment, or drops users from an arm.
+    Of equally common spellings, the first by code point is the `usual_label`.
+    """
+    spelling = F.collate(F.trim("label"), "UNICODE_CI")
+    alike = Window.partitionBy("attribute", spelling).orderBy(F.desc("users"), "label")
+    return (
+        users.groupBy(*attributes)
+        .agg(F.count("*").alias("users"))
+        .unpivot("users", list(attributes), "attribute", "label")
+        .groupBy("attribute", "label")
+        .agg(F.sum("users").alias("users"))
+        .withColumn("usual_label", F.first("label").over(alike))
+        .where(F.col("label") != F.col("usual_label"))
+    )
+
+
 def _checks(table: DataFrame, failures: Mapping[str, Column]) -> DataFrame:
     """One row per check: missing values in each column, repeated ids, and `failures`."""
-    distinct_ids = table.agg(F.count_distinct(table.columns[0])).scalar()
+    key = table.columns[0]
+    blocks = table.groupBy(id_block(key)).agg(F.bit_count(F.bit_or(id_bit(key))).alias("ids"))
+    distinct_ids = blocks.agg(sum_or_zero("ids")).scalar()
     checks = {f"null_{name}": F.count_if(F.isnull(name)) for name in table.columns}
     checks |= {"repeated_id": F.count("*") - distinct_ids, **failures}
     counts = table.agg(

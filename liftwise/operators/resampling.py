@@ -118,7 +118,7 @@ def bootstrap_intervals(
 
     # One row per replicate, in a fixed order so that reruns agree to the last digit.
     differences = _differences(per_user, arms, _resample, replicates, seed)
-    in_order = differences.repartition(1).sortWithinPartitions("replicate")
+    in_order = differences.orderBy("replicate").limit(replicates + 1)
     return stack_records(in_order, [], map(interval, (CONVERSION, ARPU)))
 
 

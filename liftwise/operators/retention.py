@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from liftwise.functions.calendar import week_number, week_start
 from liftwise.functions.numbers import ratio
 from liftwise.operators.activity import active_weeks, activity
-from liftwise.operators.joins import plan_salts, salted_join
+from liftwise.operators.joins import join_on_labels, plan_salts, salted_join
 from liftwise.operators.sketches import frequent_keys
 from liftwise.vocabulary import ACTIVITY_EVENTS, LAST_WEEK
 
@@ -57,28 +57,34 @@ def retained_weeks(
     return joined.select("user_id", *by, "cohort_week", number).distinct()
 
 
-def with_retention_rate(cells: DataFrame, users: DataFrame) -> DataFrame:
+def with_retention_rate(cells: DataFrame, users: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add `cohort_size` and `retention_rate` to counts of `active_users` per cohort and week."""
-    return (
-        cells.join(cohort_sizes(users), "cohort_week")
-        .withColumn("retention_rate", ratio("active_users", "cohort_size"))
-        .orderBy("cohort_week", "week_number")
+    sized = join_on_labels(cells, cohort_sizes(users, by), [*by, "cohort_week"])
+    return sized.withColumn("retention_rate", ratio("active_users", "cohort_size"))
+
+
+def count_retained(
+    users: DataFrame, weeks: DataFrame, by: Sequence[str] = (), last_week: int = LAST_WEEK
+) -> DataFrame:
+    """The retention table from `active_weeks`."""
+    cells = (
+        retained_weeks(users, weeks, by, last_week)
+        .groupBy(*by, "cohort_week", "week_number")
+        .agg(F.count("*").alias("active_users"))
     )
+    return with_retention_rate(cells, users, by)
 
 
 def cohort_retention(
     users: DataFrame,
     events: DataFrame,
+    by: Sequence[str] = (),
     names: Sequence[str] = ACTIVITY_EVENTS,
     last_week: int = LAST_WEEK,
 ) -> DataFrame:
-    """The share of each cohort that is active in each week. Empty cells have no row."""
-    cells = (
-        retained_weeks(users, active_weeks(events, names), last_week=last_week)
-        .groupBy("cohort_week", "week_number")
-        .agg(F.count("*").alias("active_users"))
-    )
-    return with_retention_rate(cells, users)
+    """The share of each cohort, within `by`, active in each week. Empty cells have no row."""
+    cells = count_retained(users, active_weeks(events, names), by, last_week)
+    return cells.orderBy(*by, "cohort_week", "week_number")
 
 
 def retention_matrix(retention: DataFrame, last_week: int = LAST_WEEK) -> DataFrame:

@@ -23,10 +23,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Batches = Iterator[pa.RecordBatch]
 
+_ORDER = ("user_id", "event_time", "step")
+_USER, _TIME, _STEP = range(len(_ORDER))
+
 
 def _timeline(events: DataFrame, names: Sequence[str]) -> DataFrame:
     """`user_id`, `event_time` and `step` in total order; `piece` numbers the partitions."""
-    order = ["user_id", "event_time", "step"]
     return (
         events.where(is_event(*names) & F.isnotnull("user_id") & F.isnotnull("event_time"))
         .select(
@@ -36,9 +38,9 @@ def _timeline(events: DataFrame, names: Sequence[str]) -> DataFrame:
             # Lets the ranges cut through even a flood of identical rows.
             F.spark_partition_id().alias("origin"),
         )
-        .repartitionByRange(*order, "origin")
-        .sortWithinPartitions(*order)
-        .select(*order, F.spark_partition_id().alias("piece"))
+        .repartitionByRange(*_ORDER, "origin")
+        .sortWithinPartitions(*_ORDER)
+        .select(*_ORDER, F.spark_partition_id().alias("piece"))
     )
 
 
@@ -102,51 +104,67 @@ def steps_passed_in_order(events: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def _journey_rows(rows: np.ndarray, goal: int) -> np.ndarray:
-    """Drop repeated (user, time, step) rows and those after a user's first goal."""
+    """Drop repeated rows and those after a user's first goal."""
     rows = rows[np.r_[True, (rows[1:] != rows[:-1]).any(axis=1)]]
-    is_goal = rows[:, 2] == goal
+    is_goal = rows[:, _STEP] == goal
     goals_before = np.cumsum(is_goal) - is_goal
-    starts = _run_starts(rows[:, 0])
-    at_start = np.repeat(goals_before[starts], np.diff(np.r_[starts, len(rows)]))
-    return rows[goals_before == at_start]
+    starts = _run_starts(rows[:, _USER])
+    before_own_user = np.repeat(goals_before[starts], np.diff(np.r_[starts, len(rows)]))
+    return rows[goals_before == before_own_user]
 
 
-def _summarise_moves(step_count: int, batches: Batches) -> Batches:
-    """Count the moves in a piece. Its first and last user may go on in the pieces around it.
+class _MoveCounter:
+    """Counts the moves in one piece, whose first and last user may go on in the pieces around it.
 
-    The first user's moves are counted apart, as they are void if that user reached the goal in
-    an earlier piece. The last user's summary holds all other moves.
+    The first user's moves are kept apart, since they are void if that user reached the goal in an
+    earlier piece. Where the first user comes from and where these two users go is left open.
     """
-    outside, width = step_count, step_count + 1
-    first_moves, other_moves = np.zeros((2, width * width), dtype=np.int64)
-    first_row = first_end = None
-    last_row = np.empty((0, 3), dtype=np.int64)
 
-    def tally(source, target) -> np.ndarray:
-        return np.bincount(source * width + target, minlength=width * width)
+    def __init__(self, step_count: int, piece: int, first_row: np.ndarray):
+        self.goal, self.outside, self.piece = step_count - 1, step_count, piece
+        self.first_row = self.first_users_end = self.last_row = first_row
+        shape = (2, step_count + 1, step_count + 1)
+        self.first_users_moves, self.other_moves = np.zeros(shape, dtype=np.int64)
+
+    def add(self, rows: np.ndarray) -> None:
+        rows = _journey_rows(np.vstack([self.last_row, rows]), self.goal)
+        self.last_row = rows[-1]
+        is_first = rows[:, _USER] == self.first_row[_USER]
+        if is_first.any():
+            self.first_users_end = rows[is_first][-1]
+
+        step, next_step = rows[:-1, _STEP], rows[1:, _STEP]
+        goes_on = rows[:-1, _USER] == rows[1:, _USER]
+        target = np.where(goes_on, next_step, self.outside)
+        within_first, from_other = is_first[1:], ~is_first[:-1]
+        np.add.at(self.first_users_moves, (step[within_first], target[within_first]), 1)
+        np.add.at(self.other_moves, (step[from_other], target[from_other]), 1)
+        np.add.at(self.other_moves, (self.outside, next_step[~goes_on]), 1)
+
+    def summaries(self) -> Iterator[dict]:
+        """One for the first user, and one for the last user that carries all other moves."""
+        yield self._summary(self.first_row, self.first_users_end, self.first_users_moves)
+        if self.last_row[_USER] != self.first_row[_USER]:
+            yield self._summary(None, self.last_row, self.other_moves)
+
+    def _summary(self, entry: np.ndarray | None, end: np.ndarray, moves: np.ndarray) -> dict:
+        return {
+            "user_id": end[_USER],
+            "piece": self.piece,
+            "entry": None if entry is None else {"step": entry[_STEP], "time": entry[_TIME]},
+            "end": {"step": end[_STEP], "time": end[_TIME]},
+            "moves": moves.ravel(),
+        }
+
 
+def _summarise_moves(step_count: int, batches: Batches) -> Batches:
+    counter = None
     for batch in batches:
-        piece = batch["piece"][0].as_py()
-        columns = [batch[name].cast(pa.int64()) for name in ("user_id", "event_time", "step")]
-        rows = _journey_rows(np.vstack([last_row, np.column_stack(columns)]), step_count - 1)
-        first_row, last_row = rows[0] if first_row is None else first_row, rows[-1]
-        is_first = rows[:, 0] == first_row[0]
-        first_end = rows[is_first][-1] if is_first[0] else first_end
-        source, target, stays = rows[:-1, 2], rows[1:, 2], rows[:-1, 0] == rows[1:, 0]
-        first_moves += tally(source[is_first[1:]], target[is_first[1:]])
-        of_others = ~is_first[:-1]
-        other_moves += tally(source[of_others], np.where(stays, target, outside)[of_others])
-        other_moves += tally(outside, target[~stays])
-
-    def summary(start, end, moves: np.ndarray) -> dict:
-        entry = None if start is None else start[1:].tolist()
-        return dict(user_id=end[0], piece=piece, entry=entry, end=end[1:].tolist(), moves=moves)
-
-    if first_row is not None:
-        summaries = [summary(first_row, first_end, first_moves)]
-        if last_row[0] != first_row[0]:
-            summaries.append(summary(None, last_row, other_moves))
-        yield pa.RecordBatch.from_pylist(summaries)
+        rows = np.column_stack([batch[name].cast(pa.int64()) for name in _ORDER])
+        counter = counter or _MoveCounter(step_count, batch["piece"][0].as_py(), rows[0])
+        counter.add(rows)
+    if counter:
+        yield pa.RecordBatch.from_pylist(list(counter.summaries()))
 
 
 def count_moves(events: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -157,23 +175,25 @@ def count_moves(events: DataFrame, names: Sequence[str]) -> DataFrame:
     with a move from there and ends with a move to there.
     """
     outside, width = len(names), len(names) + 1
-    # `entry` and `end` are the time and step at which a user's rows in a piece begin and end.
+    # `entry` and `end` are where a user's rows in a piece begin and end.
+    moment = "struct<step: long, time: long>"
     pieces = _timeline(events, names).mapInArrow(
         partial(_summarise_moves, len(names)),
-        "user_id long, piece long, entry array<long>, end array<long>, moves array<long>",
+        f"user_id long, piece long, entry {moment}, end {moment}, moves array<long>",
     )
     in_order = Window.partitionBy("user_id").orderBy("piece")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    entry, end = F.col("entry"), F.col("end")
+    entry, end, before = F.col("entry"), F.col("end"), F.col("before")
     stitched = (
-        pieces.withColumn("over", F.count_if(end[1] == outside - 1).over(earlier) > 0)
-        .where(~F.col("over"))
+        pieces.withColumn("is_void", F.count_if(end["step"] == outside - 1).over(earlier) > 0)
+        .where(~F.col("is_void"))
         .withColumns({"before": F.lag(end).over(in_order), "after": F.lead(end).over(in_order)})
     )
-    came_from = F.coalesce(F.col("before")[1], F.lit(outside))
+    # The moves that the pieces left open. A row repeated across a cut is no move.
+    came_from = F.coalesce(before["step"], F.lit(outside))
     joints = [
-        F.when(~entry.eqNullSafe(F.col("before")), came_from * width + entry[1]),
-        F.when(F.isnull("after"), end[1] * width + outside),
+        F.when(~entry.eqNullSafe(before), came_from * width + entry["step"]),
+        F.when(F.isnull("after"), end["step"] * width + outside),
     ]
     at_joints = sum(F.col("move").eqNullSafe(joint).cast("long") for joint in joints)
     return (

@@ -23,8 +23,8 @@ def run_sql(spark: SparkSession, text: str, tables: Mapping[str, DataFrame]) ->
 def _rounded(numerator: str, count: str, places: int) -> str:
     """SQL for a quotient whose exact halves round away from zero, in whole-number arithmetic."""
     scale = 10**places
-    units = f"({numerator} * {2 * scale} + IF({numerator} < 0, -{count}, {count})) DIV (2 * {count})"
-    return f"({units}) / {scale}D"
+    doubled = f"{numerator} * {2 * scale} + IF({numerator} < 0, -{count}, {count})"
+    return f"(({doubled}) DIV (2 * {count})) / {scale}D"
 
 
 # Reads the views `users` and `payments`. Unlike `revenue.segment_metrics`, it rounds its rates

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from liftwise.functions.calendar import week_start
 from liftwise.functions.labels import is_event
 from liftwise.operators import experiment, funnel, retention, revenue, summary
 from liftwise.operators.shaping import stack_records, union_all
@@ -23,7 +24,7 @@ from liftwise.plans.parallel import run_together
 from liftwise.sources.csv_files import read_csv_by_header
 from liftwise.sources.files import Folder
 from liftwise.sources.schemas import ANALYSIS_INPUTS
-from liftwise.sources.scratch import cached
+from liftwise.sources.scratch import materialize, temporary_folder
 from liftwise.sources.versioned import Draft, Version, VersionedFolder
 from liftwise.vocabulary import ACTIVITY_EVENTS, GROUP, SEGMENT, STAGE_EVENTS
 
@@ -68,31 +69,58 @@ def _in_report_order(name: str, result: DataFrame) -> DataFrame:
     return result.orderBy(*orders.get(name, RESULT_KEYS[name]))
 
 
-def write_results(draft: Draft, users: DataFrame, events: DataFrame, payments: DataFrame) -> None:
-    """Compute the five results once, and derive every other output from the stored ones."""
-    spark = users.sparkSession
-    labelled = users.select("user_id", *GROUP, *SEGMENT)
-    with cached(revenue.user_revenue(labelled, payments).drop("user_id")) as per_user:
-        results = {
-            "funnel": funnel.funnel(users, events),
-            "ab_metrics": revenue.group_metrics(per_user),
-            "segments": revenue.segment_metrics(per_user),
-            "ab_test": experiment.ab_test(per_user),
-            "retention": retention.cohort_retention(users, events),
-        }
-        run_together(
-            spark, (partial(draft.replace, f"bundle/{name}", results[name]) for name in results)
-        )
-    stored = {name: _in_report_order(name, draft.read(f"bundle/{name}")) for name in results}
-    headline = summary.experiment_summary(stored["ab_test"], stored["segments"])
-    as_csv = {
-        **{f"csv/{name}": result for name, result in stored.items()},
-        **{f"charts/{name}": shape(stored[source]) for name, (source, shape) in CHARTS.items()},
-        "summary": headline,
+def _digest(events: DataFrame) -> DataFrame:
+    """All that the funnel and retention need of the events: stages per user and active week."""
+    week = F.when(is_event(*ACTIVITY_EVENTS), week_start("event_time")).alias("week_start")
+    return (
+        events.where(is_event(*STAGE_EVENTS, *ACTIVITY_EVENTS))
+        .groupBy("user_id", week)
+        .agg(F.bit_or(funnel.stage_bit()).alias("stage_mask"))
+    )
+
+
+def _results(per_user: DataFrame, digest: DataFrame) -> dict[str, DataFrame]:
+    masks = (
+        digest.where(F.isnotnull("stage_mask"))
+        .groupBy("user_id")
+        .agg(F.bit_or("stage_mask").alias("stage_mask"))
+    )
+    return {
+        "funnel": funnel.count_stages(per_user.join(masks, "user_id", "left")),
+        "ab_metrics": revenue.group_metrics(per_user),
+        "segments": revenue.segment_metrics(per_user),
+        "ab_test": experiment.ab_test(per_user),
+        "retention": retention.count_retained(per_user, digest.where(F.isnotnull("week_start"))),
     }
-    writes = [partial(draft.replace, name, table, "csv") for name, table in as_csv.items()]
-    writes.append(partial(draft.replace, "findings", summary.findings_text(headline), "text"))
-    run_together(spark, writes)
+
+
+def _write_all(draft: Draft, outputs: list[tuple[str, DataFrame, str]]) -> None:
+    """Write tables, each given as its name, rows and format, side by side."""
+    run_together(draft.spark, lambda output: draft.replace(*output), outputs)
+
+
+def _write_presentation(draft: Draft) -> None:
+    """Derive the CSV files, the chart data and the summary from the draft's bundle."""
+    stored = {name: draft.read(f"bundle/{name}") for name in RESULT_KEYS}
+    headline = summary.experiment_summary(stored["ab_test"], stored["segments"])
+    outputs = [
+        ("findings", summary.findings_text(headline), "text"),
+        ("summary", headline, "csv"),
+        *((f"csv/{name}", _in_report_order(name, stored[name]), "csv") for name in stored),
+        *((f"charts/{name}", shape(stored[of]), "csv") for name, (of, shape) in CHARTS.items()),
+    ]
+    _write_all(draft, outputs)
+
+
+def write_results(draft: Draft, users: DataFrame, events: DataFrame, payments: DataFrame) -> None:
+    """Write all outputs of the analysis. Each input is read, and so parsed, only once."""
+    profiles = users.select("user_id", "signup_date", *GROUP, *SEGMENT)
+    with temporary_folder(draft.spark) as folder:
+        store = partial(materialize, purpose="reduced", within=folder)
+        reduced = [revenue.user_revenue(profiles, payments), _digest(events)]
+        results = _results(*run_together(draft.spark, store, reduced))
+        _write_all(draft, [(f"bundle/{name}", rows, "parquet") for name, rows in results.items()])
+    _write_presentation(draft)
 
 
 def run_analysis(
@@ -102,16 +130,8 @@ def run_analysis(
 
     Turn `multiline` off if no value holds a line break, so that large files are read in parallel.
     """
-    inputs = read_inputs(spark, input_folder, multiline)
-    # Parsing CSV is the dearest step, so what several results need is parsed only once.
-    profiles = inputs["users"].select("user_id", "signup_date", *GROUP, *SEGMENT)
-    relevant = inputs["events"].where(is_event(*STAGE_EVENTS, *ACTIVITY_EVENTS)).drop("event_id")
-    with (
-        cached(profiles) as users,
-        cached(relevant) as events,
-        VersionedFolder(spark, output_folder).next_version() as draft,
-    ):
-        write_results(draft, users, events, inputs["payments"])
+    with VersionedFolder(spark, output_folder).next_version() as draft:
+        write_results(draft, **read_inputs(spark, input_folder, multiline))
     return draft
 
 

@@ -1,7 +1,6 @@
 """Exports of the three input tables as CSV that `run_analysis`, or any other tool, can read."""
 
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,8 +47,7 @@ def export_tables(
         return table
 
     with output.next_version() as draft:
-        writes = (partial(draft.replace, name, prepared(name), "csv") for name in tables)
-        run_together(output.spark, writes)
+        run_together(output.spark, lambda name: draft.replace(name, prepared(name), "csv"), tables)
     return draft
 
 
@@ -66,4 +64,4 @@ def exported_facts(export: Version) -> DataFrame:
             F.col(time).cast("timestamp_ntz").alias("happened_at"),
         )
 
-    return union_all(map(listing, FACT_TIMES))
+    return union_all(run_together(export.spark, listing, FACT_TIMES))

@@ -18,15 +18,23 @@ from liftwise.operators.shaping import union_all
 from liftwise.sources.schemas import USERS
 from liftwise.sources.scratch import cached
 from liftwise.sources.versioned import Draft, VersionedFolder
-from liftwise.vocabulary import ACTIVITY_EVENTS, STAGE_EVENTS
+from liftwise.vocabulary import (
+    ACTIVITY_EVENTS,
+    ADD_PAYMENT_METHOD,
+    ONBOARDING,
+    PURCHASE,
+    SIGNUP,
+    VISIT,
+)
 
 # The column that holds the first time of each funnel stage.
-MILESTONES = dict(
-    zip(
-        ("first_visit", "first_signup", "first_onboarding", "first_payment_method", "first_purchase"),
-        STAGE_EVENTS,
-    )
-)
+MILESTONES = {
+    "first_visit": VISIT,
+    "first_signup": SIGNUP,
+    "first_onboarding": ONBOARDING,
+    "first_payment_method": ADD_PAYMENT_METHOD,
+    "first_purchase": PURCHASE,
+}
 
 
 class UserTable:
@@ -122,6 +130,7 @@ def merge_retention(users: DataFrame, events: DataFrame, draft: Draft) -> None:
     The table `retained` remembers who is counted in which week: at most one row per user and
     week number. Only the pairs not yet in it are appended and added to the cells.
     """
+    draft.compact("retained")
     with cached(active_weeks(events)) as weeks:
         stored = draft.read("retained", like=retained_weeks(users, weeks))
         members, counted = narrow_to(weeks, "user_id", users, stored)
@@ -152,4 +161,4 @@ class RetentionTable:
 
     def read(self) -> DataFrame:
         """The retention table, with each cell's count before the last run."""
-        return self.folder.current().read("retention")
+        return self.folder.current().read("retention").orderBy("cohort_week", "week_number")

@@ -7,12 +7,11 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
-def run_together(spark: SparkSession, steps: Iterable[Callable[[], object]]) -> None:
-    """Run the steps at once, so that one's small last stage does not idle the cluster.
+def run_together(spark: SparkSession, step: Callable, items: Iterable) -> list:
+    """Call `step` on all items at once, so that one's small last stage does not idle the cluster.
 
-    They inherit the caller's job group. The first error is raised when all have ended.
+    The calls inherit the caller's job group. The first error is raised when all have ended.
     """
     with ThreadPoolExecutor() as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-    for step in started:
-        step.result()
+        calls = [pool.submit(inheritable_thread_target(spark)(step), item) for item in items]
+    return [call.result() for call in calls]

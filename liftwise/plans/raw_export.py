@@ -1,7 +1,6 @@
 """Loading a raw CSV export: valid lines become typed tables and the rest go to quarantine."""
 
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +25,7 @@ def _load_source(draft: Draft, source: str, lines: DataFrame) -> None:
 
 
 def _load(draft: Draft, export: Mapping[str, DataFrame]) -> None:
-    run_together(draft.spark, (partial(_load_source, draft, *source) for source in export.items()))
+    run_together(draft.spark, lambda source: _load_source(draft, source, export[source]), export)
 
 
 def load_export(export: Mapping[str, DataFrame], output: VersionedFolder) -> Version:

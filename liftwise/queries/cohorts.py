@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from liftwise.models import curves
-from liftwise.operators import activity, estimates, retention, sketches
+from liftwise.operators import activity, retention, sketches
 from liftwise.queries.inputs import fresh_output
 from liftwise.sources.warehouse import Warehouse
 
@@ -31,9 +31,16 @@ def retention_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
-    """A quick look at weekly cohort retention per acquisition channel."""
+    """A quick look at weekly cohort retention per acquisition channel.
+
+    The counts happen to be exact. Once events have met their user's signup date, removing repeats
+    takes no further shuffle and costs less than a sketch per cell.
+    """
     data = Warehouse(spark, folder)
-    return estimates.segment_retention(data.users, data.events)
+    cells = retention.count_retained(data.users, activity.active_weeks(data.events), ["channel"])
+    names = {"active_users": "approx_active_users", "retention_rate": "approx_rate"}
+    columns = ["channel", "cohort_week", "week_number", "cohort_size", *names]
+    return cells.select(*columns).withColumnsRenamed(names)
 
 
 def rolling_active_users(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,8 +55,9 @@ def weekly_growth_accounting(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_active_users(spark: SparkSession, folder: str) -> DataFrame:
     """Store one sketch of active users per day, and answer all periods from the sketches."""
+    days = sketches.daily_user_sketches(Warehouse(spark, folder).events)
     with fresh_output(spark, "active-users").next_version() as draft:
-        stored = draft.replace("days", sketches.daily_user_sketches(Warehouse(spark, folder).events))
+        stored = draft.replace("days", days)
     return sketches.active_users_by_period(stored)
 
 

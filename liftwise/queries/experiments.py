@@ -20,6 +20,11 @@ def ab_test(spark: SparkSession, folder: str) -> DataFrame:
     return experiment.ab_test(read_per_user(spark, folder))
 
 
+def contingency_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The buyers and others of each arm."""
+    return experiment.contingency_table(read_per_user(spark, folder))
+
+
 def chi_square_test(spark: SparkSession, folder: str) -> DataFrame:
     """Buyers and others per arm, with the chi-square statistic and its p-value."""
     return experiment.chi_square_test(read_per_user(spark, folder))
@@ -52,6 +57,16 @@ def experiment_summary(spark: SparkSession, folder: str) -> DataFrame:
     return stored
 
 
+def relative_uplift(spark: SparkSession, folder: str) -> DataFrame:
+    """Conversion and ARPU in both arms, and how much higher they are in the test arm."""
+    return effects.relative_uplifts(read_per_user(spark, folder))
+
+
+def experiment_power(spark: SparkSession, folder: str) -> DataFrame:
+    """The smallest effects the experiment could find, and the users needed to find 5%."""
+    return effects.power_analysis(read_per_user(spark, folder))
+
+
 def uplift_confidence_intervals(spark: SparkSession, folder: str) -> DataFrame:
     """95% intervals for the absolute and relative effect on conversion and ARPU."""
     return effects.confidence_intervals(read_per_user(spark, folder))
@@ -73,6 +88,11 @@ def effect_over_time(spark: SparkSession, folder: str) -> DataFrame:
     return effects.effect_over_time(data.users, data.payments)
 
 
+def sequential_conversion_test(spark: SparkSession, folder: str) -> DataFrame:
+    """A daily p-value for conversion on which the experiment may be stopped at any time."""
+    return effects.sequential_test(effect_over_time(spark, folder))
+
+
 def bootstrap_effect_interval(spark: SparkSession, folder: str) -> DataFrame:
     """Bootstrap intervals for the effect on conversion and ARPU."""
     return resampling.bootstrap_intervals(read_per_user(spark, folder))

@@ -64,6 +64,14 @@ def _both_tests(*keys: str) -> str:
 
 AB_TEST = f"SELECT * EXCLUDE (users) FROM ({_both_tests()})"
 
+RELATIVE_UPLIFT = f"SELECT metric, control, test_value, relative_uplift FROM ({AB_TEST})"
+
+CONTINGENCY_TABLE = f"""
+SELECT ab_group, count(*) FILTER (paid > 0) AS buyers, count(*) FILTER (paid <= 0) AS others
+FROM (SELECT unnest(['control', 'test']) AS ab_group) LEFT JOIN {ENROLLED} USING (ab_group)
+GROUP BY ab_group
+"""
+
 CHI_SQUARE_TEST = f"""
 SELECT control_buyers, control_users - control_buyers AS control_others,
        test_buyers, test_users - test_buyers AS test_others,
@@ -141,6 +149,22 @@ SELECT metric, t - control_mean AS difference, sqrt(vc + vt) AS std_error,
 FROM moments
 """
 
+# 2.8016 is the sum of the standard normal quantiles at 97.5% and 80%.
+EXPERIMENT_POWER = f"""
+WITH moments AS (
+    SELECT metric, {_MOMENTS}, nullif(abs(control_mean), 0) AS base, 2.801585218112969 AS errors
+    FROM {_METRICS} LEFT JOIN {_METRIC_VALUES} USING (metric)
+    GROUP BY metric
+)
+SELECT metric,
+       errors * sqrt(control_variance / control_n + test_variance / test_n)
+           AS detectable_difference,
+       detectable_difference / base AS detectable_uplift,
+       ceil((control_variance + test_variance) * pow(errors / (0.05 * base), 2))::BIGINT
+           AS users_per_arm
+FROM moments
+"""
+
 STRATIFIED_UPLIFT = f"""
 WITH cells AS (
     SELECT metric, {_MOMENTS}, count(*) AS size,
@@ -179,7 +203,8 @@ WITH people AS (
     SELECT payment_date FROM app_payments SEMI JOIN people USING (user_id)
     WHERE payment_date NOTNULL
 ), standing AS (
-    SELECT as_of_date, ab_group, coalesce(sum(amount) FILTER (payment_date <= as_of_date), 0) AS paid
+    SELECT as_of_date, ab_group,
+           coalesce(sum(amount) FILTER (payment_date <= as_of_date), 0) AS paid
     FROM dates
     LEFT JOIN people ON signup_date <= as_of_date
     LEFT JOIN app_payments USING (user_id)
@@ -197,6 +222,19 @@ SELECT *,
 FROM days
 """
 
+SEQUENTIAL_CONVERSION_TEST = f"""
+WITH days AS (
+    SELECT as_of_date, {ratio("control_buyers", "control_users")} AS c,
+           {ratio("test_buyers", "test_users")} AS t,
+           nullif(c * (1 - c) / control_users + t * (1 - t) / test_users, 0) AS v,
+           ln(v / (v + 0.0004)) / 2 + pow(t - c, 2) / 2 * (1 / v - 1 / (v + 0.0004)) AS log_ratio
+    FROM ({EFFECT_OVER_TIME})
+)
+SELECT as_of_date, t - c AS difference,
+       exp(-greatest(max(log_ratio) OVER (ORDER BY as_of_date), 0)) AS anytime_p_value
+FROM days
+"""
+
 SAMPLE_RATIO_CHECK = f"""
 WITH splits AS (
     SELECT if(grouping(signup_date) = 0, 'day', 'all') AS scope, signup_date,

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from liftwise.models import journey_chain
-from liftwise.operators import estimates, funnel, journeys, sessions, sql_reports
+from liftwise.operators import funnel, journeys, sessions, sql_reports
 from liftwise.sources.warehouse import Warehouse
 
 
@@ -50,9 +50,13 @@ def funnel_step_times(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_segment_funnel(spark: SparkSession, folder: str) -> DataFrame:
-    """A quick funnel for every arm, channel and platform."""
+    """A quick funnel for every arm, channel and platform.
+
+    The counts happen to be exact. Events must be shuffled by user anyway to learn their segment,
+    and one mask per user makes that shuffle smaller than feeding sketches would.
+    """
     data = Warehouse(spark, folder)
-    return estimates.segment_funnel(data.users, data.events)
+    return funnel.segment_stages(data.users, data.events).withColumnRenamed("users", "approx_users")
 
 
 def purchase_reach_probability(spark: SparkSession, folder: str) -> DataFrame:

@@ -33,6 +33,11 @@ def data_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def label_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Misspelt arms and attributes that split a segment or drop users from the experiment."""
+    return quality.label_variants(Warehouse(spark, folder).users)
+
+
 def approx_heavy_users(spark: SparkSession, folder: str) -> DataFrame:
     """The shared or automated accounts that flood the event log."""
     data = Warehouse(spark, folder)

@@ -112,7 +112,9 @@ PUBLISHED_MEASURES = " UNION ALL ".join(
             "platform",
             "users buyers revenue conversion_rate arpu",
         ),
-        _measures("ab_test", AB_TEST, "metric", "NULL", "control test_value relative_uplift p_value"),
+        _measures(
+            "ab_test", AB_TEST, "metric", "NULL", "control test_value relative_uplift p_value"
+        ),
         _measures(
             "retention",
             COHORT_RETENTION,

@@ -10,13 +10,9 @@ from liftwise.sources.arrivals import equal_periods, periods_between
 from liftwise.sources.scratch import scratch_folder
 from liftwise.sources.warehouse import Warehouse
 from liftwise.streaming.checkout import CheckoutAbandonment, PurchasePaymentMatch
+from liftwise.streaming.hourly import HourlyStageCounts
 from liftwise.streaming.ingest import EventIngest
-from liftwise.streaming.reports import (
-    HourlyStageCounts,
-    LiveFunnel,
-    LiveGroupMetrics,
-    LiveRetention,
-)
+from liftwise.streaming.reports import LiveFunnel, LiveGroupMetrics, LiveRetention
 from liftwise.streaming.sessions import UserSessions
 
 # Retention is first published when the experiment stops taking signups.

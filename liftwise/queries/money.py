@@ -69,6 +69,11 @@ def buyer_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return ledger.buyer_reconciliation(data.users, data.events, data.payments)
 
 
+def double_charges(spark: SparkSession, folder: str) -> DataFrame:
+    """Likely double charges, with the money that their users may be owed."""
+    return ledger.double_charges(Warehouse(spark, folder).payments)
+
+
 def arm_crossover_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """How much users paid while in another group than the one they were assigned to."""
     data = Warehouse(spark, folder)

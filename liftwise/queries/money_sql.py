@@ -114,6 +114,15 @@ GROUP BY user_id, ab_group, paid
 HAVING (purchase_events > 0) <> (paid > 0)
 """
 
+DOUBLE_CHARGES = """
+SELECT user_id, payment_date, product_type, p.amount::DOUBLE AS amount, count(*) AS charges,
+       min(transaction_id) AS first_transaction_id, (sum(p.amount) - p.amount)::DOUBLE AS excess
+FROM app_payments p
+WHERE p.amount > 0 AND user_id NOTNULL AND payment_date NOTNULL
+GROUP BY user_id, payment_date, product_type, p.amount
+HAVING charges > 1
+"""
+
 ARM_CROSSOVER_REVENUE = """
 WITH dated AS (
     SELECT p.user_id, amount, u.ab_group AS assigned_group,

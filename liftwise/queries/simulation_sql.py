@@ -6,7 +6,8 @@ WITH effects AS (
            CASE channel WHEN 'organic' THEN 0 WHEN 'paid_search' THEN -0.015
                         WHEN 'social_ads' THEN -0.025 WHEN 'referral' THEN 0.035
                         WHEN 'email' THEN 0.020 END AS c,
-           CASE platform WHEN 'web' THEN 0 WHEN 'ios' THEN 0.018 WHEN 'android' THEN -0.006 END AS f,
+           CASE platform WHEN 'web' THEN 0 WHEN 'ios' THEN 0.018
+                         WHEN 'android' THEN -0.006 END AS f,
            if(ab_group = 'test', 0.028, 0) AS t
     FROM app_users
 ), scored AS (

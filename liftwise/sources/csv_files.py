@@ -17,14 +17,14 @@ ROWS_PER_FILE = 2_000_000
 
 
 def write_csv(frame: DataFrame, path: str) -> None:
-    """Write a new folder of headed CSV files. Null and empty text both become an empty field."""
+    """Write a new folder of headed CSV files."""
     times_as_text = {
         field.name: F.col(field.name).cast("string")
         for field in frame.schema
         if isinstance(field.dataType, TimestampNTZType)
     }
     writer = frame.withColumns(times_as_text).write
-    writer.options(**_DIALECT, emptyValue="", maxRecordsPerFile=ROWS_PER_FILE).csv(path)
+    writer.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 
 
 def read_csv(
@@ -32,7 +32,8 @@ def read_csv(
 ) -> DataFrame:
     """Read files that have exactly the columns of `schema`. A bad value fails the job.
 
-    With `multiline` off, values may not hold line breaks and a large file is split among tasks.
+    Empty text becomes null. With `multiline` off, values may not hold line breaks, and a large
+    file is split among tasks.
     """
     reader = spark.read.schema(schema).options(**_DIALECT)
     return reader.csv(path, mode="FAILFAST", enforceSchema=False, multiLine=multiline)

@@ -37,7 +37,15 @@ class Folder:
             stream.write(text.encode("utf-8"))
         finally:
             stream.close()
-        if self.contains(name) or not self._files.rename(
-            self._child(staging_name), self._child(name)
-        ):
-            raise FileExistsError(f"{self._child(name)} was created by another writer")
+        self.move(staging_name, name)
+
+    def remove(self, name: str) -> None:
+        """Delete an entry with everything in it."""
+        self._files.delete(self._child(name), True)
+
+    def move(self, name: str, new_name: str) -> None:
+        """Move an entry to a new name within the folder, which may lie in a new subfolder."""
+        target = self._child(new_name)
+        self._files.mkdirs(target.getParent())
+        if self._files.exists(target) or not self._files.rename(self._child(name), target):
+            raise FileExistsError(f"cannot move {self._child(name)} to {target}")

@@ -8,6 +8,8 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from liftwise.sources.files import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -27,20 +29,35 @@ def shared_root(spark: SparkSession) -> str:
     raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
 
 
+def _unique_name(purpose: str) -> str:
+    return f"{purpose}-{uuid.uuid4().hex}"
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path under the shared root that no other run uses."""
-    return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return f"{shared_root(spark)}/{_unique_name(purpose)}"
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder under the shared root that is removed when the block ends."""
+    root, own = shared_root(spark), _unique_name("temporary")
+    try:
+        yield f"{root}/{own}"
+    finally:
+        Folder(spark, root).remove(own)
 
 
-def materialize(frame: DataFrame, purpose: str) -> DataFrame:
-    """Write a frame to the shared root and read it back.
+def materialize(frame: DataFrame, purpose: str, within: str | None = None) -> DataFrame:
+    """Write a frame under the shared root, or `within` a temporary folder, and read it back.
 
     This cuts its lineage, lets several plans share one computation, and tells the planner its
     true size, so that it is broadcast only if it is small.
     """
-    path = scratch_folder(frame.sparkSession, purpose)
+    spark = frame.sparkSession
+    path = f"{within or shared_root(spark)}/{_unique_name(purpose)}"
     frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
 
 
 @contextmanager

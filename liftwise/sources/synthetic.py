@@ -216,8 +216,8 @@ def funnel_events(flagged: DataFrame, scenario: Scenario = CHECKOUT_TEST) -> Dat
 
 def activity_events(flagged: DataFrame, scenario: Scenario = CHECKOUT_TEST) -> DataFrame:
     """At most one `app_open` per user and week since signup, ever less likely."""
-    draws, week = scenario.draws.per("week"), F.col("week")
-    start = F.when(F.col("has_purchase"), scenario.buyer_activity).otherwise(scenario.other_activity)
+    draws, week, is_buyer = scenario.draws.per("week"), F.col("week"), F.col("has_purchase")
+    start = F.when(is_buyer, scenario.buyer_activity).otherwise(scenario.other_activity)
     decayed = start * F.pow(scenario.activity_decay, week)
     days = week * 7 + draws.integer("weekday", 0, 6)
     return (
@@ -234,7 +234,7 @@ def activity_events(flagged: DataFrame, scenario: Scenario = CHECKOUT_TEST) -> D
 
 def payments(flagged: DataFrame, scenario: Scenario = CHECKOUT_TEST) -> DataFrame:
     """A first payment on the day of each purchase, and a Poisson number of repeats after it."""
-    draws, is_first = scenario.draws.per("number"), F.col("number") == 0
+    draws = scenario.draws.per("number")
 
     def order(price: Pricing, factor: Column, delay: Column) -> Column:
         drawn = F.round(draws.log_normal("amount", price.log_mean, price.log_deviation), 2)
@@ -247,16 +247,18 @@ def payments(flagged: DataFrame, scenario: Scenario = CHECKOUT_TEST) -> DataFram
     markup = F.when(ARMS.is_test, draws.normal("markup", *scenario.test_price_factor)).otherwise(1)
     first = order(scenario.first_price, markup, F.lit(0))
     repeat = order(scenario.repeat_price, F.lit(1), draws.integer("delay", *scenario.repeat_days))
-    in_control, otherwise = (
-        scenario.draws.poisson("repeats", mean)
-        for mean in (scenario.control_repeats, scenario.test_repeats)
-    )
-    repeats = F.when(ARMS.is_control, in_control).otherwise(otherwise)
+    per_user = {
+        "purchased_on": F.to_date(_stage_times(scenario)[PURCHASE]),
+        "control_repeats": scenario.draws.poisson("repeats", scenario.control_repeats),
+        "test_repeats": scenario.draws.poisson("repeats", scenario.test_repeats),
+    }
+    repeats = F.when(ARMS.is_control, F.col("control_repeats")).otherwise(F.col("test_repeats"))
+    # Others get no slots. A filter on buyers would be pushed down with every draw copied into it.
+    slots = F.when(F.col("has_purchase"), F.array_repeat(F.lit(0), repeats.cast("int") + 1))
     return (
-        flagged.where("has_purchase")
-        .withColumn("purchased_on", F.to_date(_stage_times(scenario)[PURCHASE]))
-        .withColumn("number", F.explode(F.sequence(F.lit(0), repeats)))
-        .withColumn("order", F.when(is_first, first).otherwise(repeat))
+        flagged.withColumns(per_user)
+        .select("*", F.posexplode(slots).alias("number", "slot"))
+        .withColumn("order", F.when(F.col("number") == 0, first).otherwise(repeat))
         .select(_fact_id(F.col("number")).alias("transaction_id"), "user_id", "order.*")
     )
 

@@ -9,11 +9,14 @@ therefore leaves the previous version in place, and no run deletes what another
 """
 
 import json
+import re
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from datetime import datetime
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +26,14 @@ from liftwise.sources.csv_files import read_csv, write_csv
 from liftwise.sources.files import Folder
 
 _MANIFESTS = "_versions"
+_RUN_FOLDER = re.compile(r"[0-9]{8}-[0-9a-f]{8}")
+
+# `Draft.compact` rewrites a table once it is spread over this many folders.
+MAX_FOLDERS = 32
+
+
+def _manifest_name(number: int) -> str:
+    return f"{number:08d}.json"
 
 
 @dataclass(frozen=True)
@@ -94,13 +105,7 @@ class Draft(Version):
 
     def replace(self, name: str, frame: DataFrame, format: str = "parquet") -> DataFrame:
         """Make `frame` the whole table and return it as stored."""
-        folder = f"{self._folder}/{name}"
-        if format == "csv":
-            write_csv(frame, f"{self.root}/{folder}")
-        else:
-            frame.write.format(format).save(f"{self.root}/{folder}")
-        self.tables[name] = _Table(format, frame.schema.jsonValue(), {folder: None})
-        return self.read(name)
+        return self._write(name, frame, format, f"{self._folder}/{name}")
 
     def append(self, name: str, frame: DataFrame, until: datetime | None = None) -> DataFrame:
         """Add rows, none newer than `until`, to a table and return just those, as stored."""
@@ -136,8 +141,11 @@ class Draft(Version):
                 folders[f"{folder}/table={name}"] = None
             self.tables[name] = _Table("parquet", frame.select(*kept).schema.jsonValue(), folders)
 
-    def _folders(self, name: str) -> dict[str, str | None]:
-        return dict(self.tables[name].folders) if name in self.tables else {}
+    def compact(self, name: str, combine: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Rewrite an appended table if it has grown ragged, passing its rows through `combine`."""
+        if len(self._folders(name)) >= MAX_FOLDERS:
+            rows = combine(self.read(name)) if combine else self.read(name)
+            self._write(name, rows, "parquet", f"{self._folder}/{name}-compacted")
 
     def advance_clock(self, name: str, moment: datetime | None) -> datetime | None:
         """Move the named clock forward to `moment`, never back, and return where it stands."""
@@ -153,9 +161,20 @@ class Draft(Version):
             "tables": {name: asdict(table) for name, table in self.tables.items()},
         }
         Folder(self.spark, f"{self.root}/{_MANIFESTS}").create_text(
-            f"{self.number:08d}.json", json.dumps(manifest), staging_name=f"{self._folder}.draft"
+            _manifest_name(self.number), json.dumps(manifest), f"{self._folder}.draft"
         )
 
+    def _folders(self, name: str) -> dict[str, str | None]:
+        return dict(self.tables[name].folders) if name in self.tables else {}
+
+    def _write(self, name: str, frame: DataFrame, format: str, folder: str) -> DataFrame:
+        if format == "csv":
+            write_csv(frame, f"{self.root}/{folder}")
+        else:
+            frame.write.format(format).save(f"{self.root}/{folder}")
+        self.tables[name] = _Table(format, frame.schema.jsonValue(), {folder: None})
+        return self.read(name)
+
 
 @dataclass(frozen=True)
 class VersionedFolder:
@@ -167,14 +186,20 @@ class VersionedFolder:
     def current(self) -> Version:
         """The newest complete version."""
         manifests = Folder(self.spark, f"{self.root}/{_MANIFESTS}")
-        published = [name for name in manifests.names() if name.endswith(".json")]
-        if not published:
+
+        def is_missing(number: int) -> bool:
+            return not manifests.contains(_manifest_name(number))
+
+        # Versions are numbered without gaps, so a search replaces listing a long history.
+        beyond = next(2**power for power in count() if is_missing(2**power))
+        newest = bisect_left(range(1, beyond), True, key=is_missing)
+        if not newest:
             return Version(self.spark, self.root)
-        manifest = json.loads(manifests.read_text(published[-1]))
+        manifest = json.loads(manifests.read_text(_manifest_name(newest)))
         return Version(
             self.spark,
             self.root,
-            int(published[-1].removesuffix(".json")),
+            newest,
             manifest["batches"],
             manifest["clocks"],
             {name: _Table(**table) for name, table in manifest["tables"].items()},
@@ -200,3 +225,18 @@ class VersionedFolder:
         draft.batches.append(batch)
         draft.publish()
         return True
+
+    def superseded(self) -> list[str]:
+        """The folders of earlier and failed runs that the current version does not use.
+
+        A housekeeping job may remove them once no reader of an older version is left.
+        """
+        current = self.current()
+        used = {tuple(f.split("/")[:2]) for table in current.tables.values() for f in table.folders}
+        return [
+            f"{self.root}/{run}/{entry}"
+            for run in Folder(self.spark, self.root).names()
+            if _RUN_FOLDER.fullmatch(run) and int(run[:8]) <= current.number
+            for entry in Folder(self.spark, f"{self.root}/{run}").names()
+            if (run, entry) not in used
+        ]

@@ -9,11 +9,10 @@ from liftwise.functions.calendar import time_literal
 from liftwise.functions.labels import is_event
 from liftwise.operators.matching import MATCH_WINDOW, match_payments
 from liftwise.operators.shaping import union_all
-from liftwise.sources.schemas import DELIVERED_EVENTS, DELIVERED_PAYMENTS
 from liftwise.sources.scratch import cached
 from liftwise.sources.versioned import Draft
-from liftwise.streaming.job import StreamJob, advance_clock, columns_of
-from liftwise.streaming.running import first_deliveries, track_deliveries
+from liftwise.streaming.deliveries import first_deliveries
+from liftwise.streaming.job import Input, StreamJob, advance_clock
 from liftwise.vocabulary import ADD_PAYMENT_METHOD, PURCHASE
 
 TIME_TO_PURCHASE = timedelta(days=7)
@@ -27,28 +26,32 @@ class PurchasePaymentMatch(StreamJob):
     Payments must come in `received_at` order.
     """
 
+    _PURCHASE = ("event_id", "user_id", "event_time", "received_at")
     _CHARGE = ("user_id", "payment_date", "amount", "received_at")
 
-    inputs = {"events": DELIVERED_EVENTS, "payments": columns_of(DELIVERED_PAYMENTS, *_CHARGE)}
+    @property
+    def inputs(self) -> list[Input]:
+        is_usable = is_event(PURCHASE) & F.isnotnull("user_id") & F.isnotnull("event_time")
+        return [Input("events", condition=is_usable), Input("payments", self._CHARGE)]
 
-    def transform(self, events: DataFrame, payments: DataFrame) -> DataFrame:
-        purchases = events.where(is_event(PURCHASE)).dropna(subset=["user_id", "event_time"])
-        return union_all([track_deliveries(purchases.drop("event_name")), payments])
+    def transform(self, purchases: DataFrame, payments: DataFrame) -> DataFrame:
+        return union_all([purchases.select(*self._PURCHASE), payments])
 
     def merge(self, batch: DataFrame, draft: Draft) -> None:
-        with cached(batch):
-            payments = batch.where(F.isnull("event_id")).select(*self._CHARGE)
-            clock = advance_clock(draft, "payments", payments)
-            draft.append("charges", payments.where(F.col("amount") > 0), until=clock)
-            new = first_deliveries(batch.where(F.isnotnull("event_id")), ["user_id", "event_time"])
-            waiting = draft.read("open", like=new).select(*new.columns).unionByName(new)
-            since = waiting.agg(F.min("received_at") - MATCH_WINDOW).first()[0]
-            charges = draft.read("charges", since=since)
-            matched = match_payments(waiting, charges.where(F.col("received_at") >= time_literal(since)))
-            is_settled = F.col("received_at") + MATCH_WINDOW < time_literal(clock)
+        payments = batch.where(F.isnull("event_id")).select(*self._CHARGE)
+        clock = advance_clock(draft, "payments", payments)
+        draft.append("charges", payments.where(F.col("amount") > 0), until=clock)
+
+        purchases = batch.where(F.isnotnull("event_id")).select(*self._PURCHASE)
+        still_open = draft.read("open", like=purchases).select(*self._PURCHASE)
+        received = F.col("received_at")
+        with cached(still_open.union(first_deliveries(purchases, draft))) as waiting:
+            since = waiting.agg(F.min(received) - MATCH_WINDOW).first()[0]
+            charges = draft.read("charges", since=since).where(received >= time_literal(since))
+            matched = match_payments(waiting, charges)
             draft.split(
                 matched,
-                F.when(is_settled, "settled").otherwise("open"),
+                F.when(received + MATCH_WINDOW < time_literal(clock), "settled").otherwise("open"),
                 {"settled": matched.columns, "open": matched.columns},
                 append_to=["settled"],
             )
@@ -68,7 +71,9 @@ class CheckoutAbandonment(StreamJob):
     each user's first payment method and purchase, and the table `pending` the open deadlines.
     """
 
-    inputs = {"events": columns_of(DELIVERED_EVENTS, "user_id", "event_name", "received_at")}
+    @property
+    def inputs(self) -> list[Input]:
+        return [Input("events", ["user_id", "event_name", "received_at"])]
 
     def transform(self, events: DataFrame) -> DataFrame:
         received, matters = F.col("received_at"), is_event(ADD_PAYMENT_METHOD, PURCHASE)

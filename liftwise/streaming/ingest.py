@@ -4,23 +4,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from liftwise.functions.arrival import is_late
-from liftwise.sources.schemas import DELIVERED_EVENTS, EVENTS
 from liftwise.sources.versioned import Draft
-from liftwise.streaming.job import StreamJob
-from liftwise.streaming.running import first_deliveries, track_deliveries
+from liftwise.streaming.deliveries import first_deliveries
+from liftwise.streaming.job import Input, StreamJob
 
 
 class EventIngest(StreamJob):
     """Stores each event once, as first delivered, however late or often it arrives."""
 
-    inputs = {"events": DELIVERED_EVENTS}
-
-    def transform(self, events: DataFrame) -> DataFrame:
-        return track_deliveries(events)
+    @property
+    def inputs(self) -> list[Input]:
+        return [Input("events")]
 
     def merge(self, batch: DataFrame, draft: Draft) -> None:
         derived = {"event_date": F.to_date("event_time"), "is_late": is_late()}
-        draft.append("events", first_deliveries(batch, EVENTS.names[1:]).withColumns(derived))
+        draft.append("events", first_deliveries(batch, draft).withColumns(derived))
 
     def result(self) -> DataFrame:
         return self.tables.current().read("events")

@@ -1,17 +1,21 @@
 """What all streaming jobs share: a checkpoint, exactly-once output and backfill from history."""
 
+import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from liftwise.session import scoped_settings
 from liftwise.sources.arrivals import BACKFILL_BATCHES, equal_periods
+from liftwise.sources.files import Folder
+from liftwise.sources.schemas import DELIVERED_EVENTS, DELIVERED_PAYMENTS
 from liftwise.sources.versioned import Draft, VersionedFolder
 
 # State grows with the users, so it belongs on disk. A session's own choice takes precedence.
@@ -19,14 +23,28 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_SCHEMAS = {"events": DELIVERED_EVENTS, "payments": DELIVERED_PAYMENTS}
 
-def columns_of(schema: StructType, *names: str) -> StructType:
-    """The part of a declared schema that a job reads."""
-    return StructType([schema[name] for name in names])
+
+@dataclass(frozen=True)
+class Input:
+    """What a job needs of the `events` or `payments` stream; by default all columns and rows."""
+
+    name: str
+    columns: Sequence[str] = ()
+    condition: Column | None = None
+
+    @property
+    def schema(self) -> StructType:
+        whole = _SCHEMAS[self.name]
+        return StructType([whole[name] for name in self.columns or whole.names])
+
+    def narrow(self, rows: DataFrame, *more: Column) -> DataFrame:
+        needed = rows if self.condition is None else rows.where(self.condition)
+        return needed.select(*self.schema.names, *more)
 
 
 def advance_clock(draft: Draft, name: str, rows: DataFrame) -> datetime | None:
@@ -48,14 +66,16 @@ class StreamJob(ABC):
     After a stop Spark offers the last batch again, and it is applied only if it is not there yet.
     """
 
-    # The declared schema of each input stream, by name.
-    inputs: dict[str, StructType]
-
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
         self.tables = VersionedFolder(spark, f"{folder}/tables")
 
+    @property
+    @abstractmethod
+    def inputs(self) -> list[Input]:
+        """The streams that the job reads."""
+
     def transform(self, *streams: DataFrame) -> DataFrame:
         """The streaming part of the job: one stream made from the inputs."""
         (stream,) = streams
@@ -63,7 +83,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def merge(self, batch: DataFrame, draft: Draft) -> None:
-        """Write the tables' next version. A batch with streaming state must be read exactly once."""
+        """Write the tables' next version. A batch with streaming state may be read only once."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -73,19 +93,29 @@ class StreamJob(ABC):
         """The folder in which Parquet files for the named input are expected."""
         return f"{self.folder}/landing/{name}"
 
-    def start(self, streams: Sequence[DataFrame] = (), **trigger) -> StreamingQuery:
+    def start(
+        self,
+        streams: Sequence[DataFrame] = (),
+        after_batch: Callable[[], object] = lambda: None,
+        **trigger,
+    ) -> StreamingQuery:
         """Start or resume the job on the given streams, or else on its landing folders.
 
         Without arguments for `DataStreamWriter.trigger`, it takes what has arrived and stops.
+        `after_batch` is called whenever a batch has been published.
         """
-        streams = streams or [
-            self.spark.readStream.schema(schema).parquet(self.landing(name))
-            for name, schema in self.inputs.items()
-        ]
+
+        def apply(batch: DataFrame, number: int) -> None:
+            if not self.tables.apply_once(str(number), partial(self.merge, batch)):
+                # The tables have this batch, but Spark's state advances only when it is read.
+                batch.write.format("noop").mode("append").save()
+            after_batch()
+
+        pairs = zip(self.inputs, streams or map(self._landed, self.inputs), strict=True)
         writer = (
-            self.transform(*streams)
+            self.transform(*(source.narrow(stream) for source, stream in pairs))
             .writeStream.outputMode("update")
-            .foreachBatch(self._apply)
+            .foreachBatch(apply)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**(trigger or {"availableNow": True}))
         )
@@ -95,17 +125,49 @@ class StreamJob(ABC):
 
     def deliver(self, *batches: DataFrame) -> None:
         """Land one batch per input, then run the job from its checkpoint until it has caught up."""
-        for (name, schema), batch in zip(self.inputs.items(), batches, strict=True):
-            batch.select(*schema.names).write.mode("append").parquet(self.landing(name))
+        for source, batch in zip(self.inputs, batches, strict=True):
+            source.narrow(batch).write.mode("append").parquet(self.landing(source.name))
         self.start().awaitTermination()
 
     def backfill(self, *history: DataFrame, batches: int = BACKFILL_BATCHES) -> DataFrame:
-        """Run stored history through a new job in order of arrival, and return the result."""
-        for period in equal_periods(history, batches):
-            self.deliver(*(table.where(period) for table in history))
+        """Run stored history through a new job in order of arrival, and return the result.
+
+        One pass cuts the history into periods, which are moved into the landing folders between
+        batches. After a stop, the same call goes on where it left off.
+        """
+        files = Folder(self.spark, self.folder)
+        if not files.contains("backlog"):
+            if self.tables.current().number:
+                raise ValueError(f"{self.folder} already holds batches; backfill must come first")
+            self._cut_backlog(files, history, batches)
+
+        def land_next_period() -> None:
+            period = f"period={self.tables.current().number}"
+            for part in (f"{source.name}/{period}" for source in self.inputs):
+                if files.contains(f"backlog/{part}"):
+                    files.move(f"backlog/{part}", f"landing/{part}")
+
+        land_next_period()
+        query = self.start(after_batch=land_next_period, processingTime="0 seconds")
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
         return self.result()
 
-    def _apply(self, batch: DataFrame, number: int) -> None:
-        if not self.tables.apply_once(str(number), partial(self.merge, batch)):
-            # The tables have this batch, but Spark's state advances only when it is read.
-            batch.write.format("noop").mode("append").save()
+    def _landed(self, source: Input) -> DataFrame:
+        reader = self.spark.readStream.schema(source.schema)
+        return reader.parquet(self.landing(source.name), recursiveFileLookup=True)
+
+    def _cut_backlog(self, files: Folder, history: Sequence[DataFrame], batches: int) -> None:
+        """Write `backlog/<input>/period=<n>`. Even an empty period gets a file, to be a batch."""
+        periods, unfinished = equal_periods(history, batches), f"backlog-{uuid.uuid4().hex}"
+        period = F.coalesce(*(F.when(holds, number) for number, holds in enumerate(periods)))
+        for source, table in zip(self.inputs, history, strict=True):
+            place = f"{unfinished}/{source.name}"
+            numbered = source.narrow(table, period.alias("period"))
+            numbered.write.partitionBy("period").parquet(f"{self.folder}/{place}")
+            for part in (f"{place}/period={number}" for number in range(len(periods))):
+                if not files.contains(part):
+                    source.narrow(table).limit(0).write.parquet(f"{self.folder}/{part}")
+        files.move(unfinished, "backlog")

@@ -1,28 +1,24 @@
-"""The experiment's reports, kept current. The users table is taken as fixed."""
+"""The experiment's reports, kept current."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from liftwise.functions.arrival import is_timely
-from liftwise.functions.calendar import hour_start, time_literal
 from liftwise.functions.labels import is_event
 from liftwise.functions.numbers import sum_or_zero
 from liftwise.operators.funnel import with_rates
-from liftwise.operators.joins import narrow_to, plan_salts, salted_join
+from liftwise.operators.joins import narrow_to
 from liftwise.operators.revenue import group_report
 from liftwise.operators.shaping import union_all
-from liftwise.operators.sketches import frequent_keys
-from liftwise.plans.incremental import merge_retention
-from liftwise.sources.schemas import DELIVERED_EVENTS, DELIVERED_PAYMENTS
+from liftwise.plans.incremental import RetentionTable, merge_retention
 from liftwise.sources.scratch import cached
 from liftwise.sources.versioned import Draft
-from liftwise.streaming.job import StreamJob, columns_of
+from liftwise.streaming.job import Input, StreamJob
 from liftwise.streaming.running import totals_before_and_after, track_totals
-from liftwise.vocabulary import FUNNEL, GROUP, STAGE_EVENTS
+from liftwise.vocabulary import ACTIVITY_EVENTS, FUNNEL, GROUP, STAGE_EVENTS
 
 
-class _UserReport(StreamJob):
-    """A job that looks the users of its stream up in the users table."""
+class UserReport(StreamJob):
+    """A job that looks the users of its stream up in a users table, which is taken as fixed."""
 
     def __init__(self, users: DataFrame, folder: str):
         super().__init__(users.sparkSession, folder)
@@ -32,7 +28,8 @@ class _UserReport(StreamJob):
         """The stored sums per group plus cached changes per user. At first all sums are 0."""
         measures = [name for name in changes.columns if name != "user_id"]
         members = self.users.select("user_id", *GROUP)
-        before = draft.read(table) if table in draft.tables else members.withColumn("users", F.lit(1))
+        is_first = table not in draft.tables
+        before = members.withColumn("users", F.lit(1)) if is_first else draft.read(table)
         (changed_members,) = narrow_to(changes, "user_id", members)
         return (
             union_all([before, changed_members.join(changes, "user_id")])
@@ -41,15 +38,16 @@ class _UserReport(StreamJob):
         )
 
 
-class LiveFunnel(_UserReport):
+class LiveFunnel(UserReport):
     """The funnel per group. A user is added to a stage by the batch that first shows them there."""
 
-    inputs = {"events": columns_of(DELIVERED_EVENTS, "user_id", "event_name")}
+    @property
+    def inputs(self) -> list[Input]:
+        return [Input("events", ["user_id", "event_name"], is_event(*STAGE_EVENTS))]
 
     def transform(self, events: DataFrame) -> DataFrame:
-        staged = events.where(is_event(*STAGE_EVENTS) & F.isnotnull("user_id"))
         counts = {stage.column: is_event(stage.event).cast("int") for stage in FUNNEL}
-        return track_totals(staged, "user_id", counts)
+        return track_totals(events, "user_id", counts)
 
     def merge(self, batch: DataFrame, draft: Draft) -> None:
         arrived = {
@@ -68,14 +66,15 @@ class LiveFunnel(_UserReport):
         return self.tables.current().read("funnel").orderBy(*GROUP)
 
 
-class LiveGroupMetrics(_UserReport):
+class LiveGroupMetrics(UserReport):
     """Buyers and revenue per group. A refund can turn a buyer back into a non-buyer."""
 
-    inputs = {"payments": columns_of(DELIVERED_PAYMENTS, "user_id", "amount")}
+    @property
+    def inputs(self) -> list[Input]:
+        return [Input("payments", ["user_id", "amount"], F.isnotnull("amount"))]
 
     def transform(self, payments: DataFrame) -> DataFrame:
-        counted = payments.dropna(subset=["user_id", "amount"])
-        return track_totals(counted, "user_id", {"paid": F.col("amount")})
+        return track_totals(payments, "user_id", {"paid": F.col("amount")})
 
     def merge(self, batch: DataFrame, draft: Draft) -> None:
         before, after = F.col("paid_before"), F.col("paid_after")
@@ -92,51 +91,16 @@ class LiveGroupMetrics(_UserReport):
         return group_report(totals).orderBy(*GROUP)
 
 
-class LiveRetention(_UserReport):
+class LiveRetention(UserReport):
     """Weekly cohort retention, with every event counted however late it comes."""
 
-    inputs = {"events": columns_of(DELIVERED_EVENTS, "user_id", "event_time", "event_name")}
+    @property
+    def inputs(self) -> list[Input]:
+        columns = ["user_id", "event_time", "event_name"]
+        return [Input("events", columns, is_event(*ACTIVITY_EVENTS))]
 
     def merge(self, batch: DataFrame, draft: Draft) -> None:
         merge_retention(self.users, batch, draft)
 
     def result(self) -> DataFrame:
-        retention = self.tables.current().read("retention").drop("previous_active_users")
-        return retention.orderBy("cohort_week", "week_number")
-
-
-class HourlyStageCounts(_UserReport):
-    """Distinct funnel events per hour, group and stage.
-
-    A row is judged by its own delay, not by a watermark, so a clock far in the future cannot
-    make timely rows look late. Rows that are not timely go to the table `set_aside`. The table
-    `counted` remembers the counted events, and a batch reads it only back to its own first hour.
-    """
-
-    inputs = {"events": DELIVERED_EVENTS}
-
-    _CELL = ("hour_start", *GROUP, "event_name")
-
-    def merge(self, batch: DataFrame, draft: Draft) -> None:
-        draft.append("set_aside", batch.where(~is_timely()))
-        staged = batch.where(is_timely() & is_event(*STAGE_EVENTS)).select(
-            "event_id", "user_id", "event_name", hour_start("event_time").alias("hour_start")
-        )
-        first_hour, last_hour = staged.agg(F.min("hour_start"), F.max("hour_start")).first()
-        salts = plan_salts(frequent_keys(staged, "user_id"), "user_id", "approx_rows")
-        members = self.users.select("user_id", *GROUP)
-        seen = salted_join(staged, members, "user_id", salts, "left").select(*self._CELL, "event_id")
-        counted = draft.read("counted", like=seen, since=first_hour).where(
-            F.col("hour_start") >= time_literal(first_hour)
-        )
-        added = draft.append("counted", seen.distinct().subtract(counted), until=last_hour)
-        counts = added.select(*self._CELL, F.lit(1).cast("long").alias("events"))
-        all_counts = counts.unionByName(draft.read("counts", like=counts))
-        draft.replace("counts", all_counts.groupBy(*self._CELL).agg(F.sum("events").alias("events")))
-
-    def result(self) -> DataFrame:
-        return self.tables.current().read("counts")
-
-    def set_aside(self) -> DataFrame:
-        """The rows that came too late, too early or without a time."""
-        return self.tables.current().read("set_aside")
+        return RetentionTable(self.tables).read().drop("previous_active_users")

@@ -27,24 +27,3 @@ def totals_before_and_after(batch: DataFrame, key: str, measures: Sequence[str])
         *((total - F.sum(name)).alias(f"{name}_before") for name, total in after.items()),
         *(total.alias(f"{name}_after") for name, total in after.items()),
     )
-
-
-def track_deliveries(events: DataFrame) -> DataFrame:
-    """The streaming half: the events, and a count for each id delivered more than once so far.
-
-    The state holds one counter per id and is never dropped, since a repeat may come at any time.
-    """
-    counts = events.groupBy("event_id").agg(F.count("*").alias("deliveries"))
-    return union_all([events, counts.where(F.col("deliveries") > 1)])
-
-
-def first_deliveries(batch: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """From a batch of `track_deliveries`: the earliest row of each id that no earlier batch had."""
-    row = F.when(F.isnull("deliveries"), F.struct("received_at", *columns))
-    is_new = F.count_if(F.isnull("deliveries")) == F.coalesce(F.max("deliveries"), F.lit(1))
-    return (
-        batch.groupBy("event_id")
-        .agg(F.min(row).alias("first"), is_new.alias("is_new"))
-        .where("is_new")
-        .select("event_id", *(f"first.{name}" for name in (*columns, "received_at")))
-    )

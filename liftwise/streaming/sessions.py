@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from liftwise.functions.arrival import ALLOWED_DELAY, is_timely
 from liftwise.functions.calendar import time_literal
 from liftwise.operators.sessions import LONGEST_PAUSE, event_spans, merge_spans, with_event_counts
-from liftwise.sources.schemas import DELIVERED_EVENTS
 from liftwise.sources.scratch import cached
 from liftwise.sources.versioned import Draft, Version
-from liftwise.streaming.job import StreamJob, advance_clock
+from liftwise.streaming.job import Input, StreamJob, advance_clock
 
 
 class UserSessions(StreamJob):
@@ -20,7 +19,9 @@ class UserSessions(StreamJob):
     account that never pauses thus costs one row per batch, not its whole history.
     """
 
-    inputs = {"events": DELIVERED_EVENTS}
+    @property
+    def inputs(self) -> list[Input]:
+        return [Input("events")]
 
     def merge(self, batch: DataFrame, draft: Draft) -> None:
         clock = advance_clock(draft, "events", batch)

@@ -34,6 +34,11 @@ class Arms:
     def is_test(self) -> Column:
         return F.col(self.column) == self.test
 
+    @property
+    def labels(self) -> dict[str, str]:
+        """The label of each arm, by the prefix of its columns in a result."""
+        return {"control": self.control, "test": self.test}
+
     def sides(self) -> list[tuple[str, Column]]:
         """The column prefix and the membership test of each arm, control first."""
         return [("control", self.is_control), ("test", self.is_test)]

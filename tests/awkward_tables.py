@@ -20,8 +20,8 @@ STRANGERS = [None, 900, 901]
 LABELS = {
     "ab_group": ["control", "test"] * 6 + ["holdout", "Test", "control ", "", None],
     "channel": ["organic", "email", "referral"] * 3
-    + ['flyer, "new"', " email", "réseau", "réseau", "two\nlines", "back\\", "", None],
-    "platform": ["web", "ios"] * 4 + ["\U0001f4fa", "ｗeb", None],
+    + ['flyer, "new"', " email", "caf\u00e9", "cafe\u0301", "two\nlines", "back\\", "", None],
+    "platform": ["web", "ios"] * 4 + ["\U0001f4fa", "\uff57eb", None],
     "region": ["North", "South", None],
     "age_group": ["18-24", "45+", None],
 }
@@ -35,7 +35,8 @@ BAD_FIELDS = [
     *("2026-02-30", "2026-1-5", "05.01.2026", "2024-02-29", "2026-03-08 02:30:00", "1500-03-01"),
     *("2026-01-05 24:00:00", "2026-01-05T10:00:00", "2026-01-05 10:00:60", "2026-01-05 10:00"),
     *("1.234", "1.", ".5", "-0.5", '"1,50"', "9" * 16 + ".99", "9" * 17, "12 EUR"),
-    *('"open', 'in"side', '"a"b', '"a""b"', '""""', '"""', '"a,b"', "a,b", '"' + 'x""' * 9000 + '"'),
+    *('"open', 'in"side', '"a"b', '"a""b"', '""""', '"""', '"a,b"', "a,b"),
+    '"' + 'x""' * 9000 + '"',
 ]
 
 

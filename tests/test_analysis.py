@@ -20,8 +20,8 @@ def csv_folder(small_folder, tmp_path) -> Path:
     folder = tmp_path / "input"
     folder.mkdir()
     for name, schema in ANALYSIS_INPUTS.items():
-        columns = ", ".join(schema.names)
-        run_duckdb(small_folder, f"COPY (SELECT {columns} FROM app_{name}) TO '{folder}/{name}.csv'")
+        table = f"SELECT {', '.join(schema.names)} FROM app_{name}"
+        run_duckdb(small_folder, f"COPY ({table}) TO '{folder}/{name}.csv'")
     return folder
 
 

@@ -23,7 +23,7 @@ def test_rounded_ratio_is_exact_next_to_a_half(evaluate):
         (2218, 3012, 4, 0.7364),
         (1, 0, 4, None),
     ]
-    got = evaluate(*(numbers.rounded_ratio(F.lit(a), F.lit(b), places) for a, b, places, _ in cases))
+    got = evaluate(*(numbers.rounded_ratio(F.lit(a), F.lit(b), n) for a, b, n, _ in cases))
     assert got == [expected for *_, expected in cases]
 
 
@@ -53,8 +53,8 @@ def test_p_values_keep_their_precision_far_into_the_tail(evaluate):
 
 def test_chi_square_holds_for_billions_of_users(evaluate):
     a, b, c, d = 10**9, 9 * 10**9, 10**9 + 10**5, 9 * 10**9 - 10**5
-    size = a + b + c + d
-    expected = size * (abs(a * d - b * c) - size // 2) ** 2 / ((a + b) * (c + d) * (a + c) * (b + d))
+    size, margins = a + b + c + d, (a + b) * (c + d) * (a + c) * (b + d)
+    expected = size * (abs(a * d - b * c) - size // 2) ** 2 / margins
     statistic = significance.yates_chi_square(*map(F.lit, (a, a + b, c, c + d)))
     assert evaluate(statistic) == [pytest.approx(expected, rel=1e-9)]
 

@@ -26,7 +26,8 @@ CASES = [
         """SELECT user_id, signup_date,
                   count(DISTINCT event_name) FILTER (day < 2 AND event_name IN
                       ('visit', 'signup', 'onboarding_complete', 'add_payment_method')) AS stages,
-                  count(*) FILTER (event_name = 'purchase' AND day BETWEEN 2 AND 30) > 0 AS purchased
+                  count(*) FILTER (event_name = 'purchase' AND day BETWEEN 2 AND 30) > 0
+                      AS purchased
            FROM (SELECT *, event_time::DATE - signup_date AS day
                  FROM app_users LEFT JOIN app_events USING (user_id))
            GROUP BY ALL
@@ -75,7 +76,8 @@ def test_held_out_error_is_no_worse_than_group_means(spark, medium_folder, case)
     earlier = run_duckdb(medium_folder, f"FROM ({case.statement}) WHERE NOT {IS_SCORED}").df()
     means = earlier[outcome].groupby(earlier.eval(case.rival_key)).mean()
     rival = scored.eval(case.rival_key).map(means).fillna(earlier[outcome].mean())
-    error, rival_error = (((guess - scored[outcome]) ** 2).mean() for guess in (scored[score], rival))
+    error = ((scored[score] - scored[outcome]) ** 2).mean()
+    rival_error = ((rival - scored[outcome]) ** 2).mean()
     assert len(scored) > 1000 and error <= 1.01 * rival_error
 
 

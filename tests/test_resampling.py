@@ -74,4 +74,5 @@ def test_splitting_control_against_itself_raises_few_alarms(per_user, revenues):
     split = splits.iloc[0]
     excess = abs(split.a_buyers * split.b_users - split.b_buyers * split.a_users) - users / 2
     margins = split.a_users * split.b_users * buyers * (users - buyers)
-    assert split.p_value == pytest.approx(math.erfc(max(excess, 0) * math.sqrt(users / margins / 2)))
+    chi2 = users * max(excess, 0) ** 2 / margins
+    assert split.p_value == pytest.approx(math.erfc(math.sqrt(chi2 / 2)))

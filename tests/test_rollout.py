@@ -28,7 +28,8 @@ def test_every_guardrail_can_stop_a_launch(spark):
         table(spark, "app_users", "user_id signup_date ab_group channel platform", *users),
         table(spark, "app_payments", "user_id amount", *payments),
     )
-    plan = rollout_plan(per_user, table(spark, "app_events", "user_id event_time event_name", *events))
+    log = table(spark, "app_events", "user_id event_time event_name", *events)
+    plan = rollout_plan(per_user, log)
     assert sorted(rows(plan, "channel", "decision", "launch_order")) == [
         ("cheap", "launch", 2),
         ("converts less", "stop", None),

@@ -28,12 +28,13 @@ def assert_share(hits: pd.Series, expected: float) -> None:
 
 def test_draws_follow_their_distributions_and_are_independent(spark, medium_folder):
     draws = simulation.seeded_random_columns(spark, medium_folder).drop("user_id").toPandas()
+    poisson = [math.exp(-0.45) * 0.45**k / math.factorial(k) for k in range(20)]
     cumulative = {
         "day_offset": lambda x: (x + 1) / 90,
         "flag": lambda x: 1 if x else 0.28,
         "factor": NormalDist(1.06, 0.08).cdf,
         "amount": lambda x: NormalDist(3.05, 0.55).cdf(math.log(x)),
-        "repeats": lambda x: sum(0.45**k / math.factorial(k) for k in range(x + 1)) / math.exp(0.45),
+        "repeats": lambda x: sum(poisson[: x + 1]),
     }
     noise = 1 / math.sqrt(len(draws))
     for name, expected in cumulative.items():

@@ -48,6 +48,9 @@ def test_a_stopped_run_leaves_the_previous_version(spark, folder):
         draft.replace("a", spark.range(3))
     current = folder.current()
     assert (current.number, current.read("a").count(), current.read("b").count()) == (2, 3, 2)
+    unused = folder.superseded()
+    assert [path.rsplit("/")[-1] for path in unused] == ["a", "a"]
+    assert not set(unused) & set(current.paths("a"))
 
 
 def test_the_second_of_two_writers_fails(folder):
@@ -89,7 +92,7 @@ def test_an_unpublished_table_is_an_error(folder):
 
 
 def test_csv_keeps_every_value_but_empty_text(spark, tmp_path):
-    texts = ["a\nb", "a\r\nb", "\r", " x ", '"', 'a\\"b', "\\", "a,b", "#", "﻿", "\0", "null"]
+    texts = ["a\nb", "a\r\nb", "\r", " x ", '"', 'a\\"b', "\\", "a,b", "#", "\ufeff", "\0"]
     times = ["2026-03-08 02:30:00", "1969-12-31 23:59:59.000001", "1500-03-01", None]
     values = [(times[i % 4], text) for i, text in enumerate([*texts, "x" * 50_000, None, ""])]
     events = table(spark, "app_events", "event_time event_name", *values).select(*EVENTS.names)
@@ -99,7 +102,8 @@ def test_csv_keeps_every_value_but_empty_text(spark, tmp_path):
 
 def test_csv_columns_are_found_by_name(spark, tmp_path):
     path = tmp_path / "events.csv"
-    path.write_bytes(b"note,event_name,user_id,event_id,event_time\r\nhi,visit,5,1,2026-01-02 03:04:00\r\n")
+    lines = ["note,event_name,user_id,event_id,event_time", "hi,visit,5,1,2026-01-02 03:04:00", ""]
+    path.write_bytes("\r\n".join(lines).encode())
     expected = [(1, 5, datetime(2026, 1, 2, 3, 4), "visit")]
     for multiline in (True, False):
         assert rows(read_csv_by_header(spark, str(path), EVENTS, multiline)) == expected

@@ -9,13 +9,9 @@ from liftwise.sources.arrivals import periods_between
 from liftwise.sources.versioned import Draft
 from liftwise.sources.warehouse import Warehouse
 from liftwise.streaming.checkout import CheckoutAbandonment, PurchasePaymentMatch
+from liftwise.streaming.hourly import HourlyStageCounts
 from liftwise.streaming.ingest import EventIngest
-from liftwise.streaming.reports import (
-    HourlyStageCounts,
-    LiveFunnel,
-    LiveGroupMetrics,
-    LiveRetention,
-)
+from liftwise.streaming.reports import LiveFunnel, LiveGroupMetrics, LiveRetention
 from liftwise.streaming.sessions import UserSessions
 from tests.awkward_tables import GAP_HOUR
 from tests.support import assert_matches_sql, rows, statement_of, table
@@ -58,7 +54,7 @@ def test_stops_before_and_after_publishing_lose_and_repeat_nothing(
 
     def deliver(period):
         job = new_process()
-        job.deliver(*(getattr(data, source).where(period) for source in job.inputs))
+        job.deliver(*(getattr(data, source.name).where(period) for source in job.inputs))
 
     first, second, third = periods_between([GAP_HOUR, GAP_HOUR + timedelta(hours=71)])
     deliver(first)
@@ -71,6 +67,21 @@ def test_stops_before_and_after_publishing_lose_and_repeat_nothing(
     assert_matches_sql(new_process().result(), awkward_folder, statement_of(name))
 
 
+def test_a_stopped_backfill_goes_on_where_it_left_off(spark, awkward_folder, tmp_path, monkeypatch):
+    data, publish = Warehouse(spark, awkward_folder), Draft.publish
+
+    def stop_after_the_second_batch(draft):
+        publish(draft)
+        assert draft.number < 2, "power cut"
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+        patch.setattr(Draft, "publish", stop_after_the_second_batch)
+        LiveGroupMetrics(data.users, str(tmp_path)).backfill(data.payments, batches=4)
+    job = LiveGroupMetrics(data.users, str(tmp_path))
+    assert_matches_sql(job.backfill(data.payments), awkward_folder, statement_of("group_metrics"))
+    assert job.tables.current().batches == ["0", "1", "2", "3"]
+
+
 def test_a_refund_turns_a_buyer_back(spark, tmp_path):
     job = LiveGroupMetrics(table(spark, "app_users", "ab_group", ["test"]), str(tmp_path))
     seen = []

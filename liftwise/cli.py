@@ -15,9 +15,12 @@ from liftwise.plans.raw_export import analyse_export
 from liftwise.queries.catalog import QUERIES
 from liftwise.session import build_session
 from liftwise.sources import synthetic
+from liftwise.sources.arrivals import BACKFILL_BATCHES
 from liftwise.sources.positions import read_raw_lines
 from liftwise.sources.schemas import ANALYSIS_INPUTS
 from liftwise.sources.versioned import Version, VersionedFolder
+from liftwise.sources.warehouse import Warehouse
+from liftwise.streaming.catalog import JOBS, history_of, open_job
 
 
 def _print_tables(version: Version) -> None:
@@ -49,7 +52,7 @@ def _analyse(spark: SparkSession, options: argparse.Namespace) -> None:
         }
         version = analyse_export(export, VersionedFolder(spark, options.output))
     else:
-        version = run_analysis(spark, options.input, options.output, not options.single_line)
+        version = run_analysis(spark, options.input, options.output, options.multiline)
     _print_tables(version)
     print("", *(line.value for line in version.read("findings").collect()), sep="\n")
 
@@ -63,6 +66,14 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
     _deliver(run_sql(spark, text, read_inputs(spark, options.input)), options.output)
 
 
+def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
+    warehouse = Warehouse(spark, options.tables)
+    job = open_job(options.job, warehouse, options.folder)
+    _deliver(job.backfill(*history_of(job, warehouse), batches=options.batches), None)
+    if options.every:
+        job.start(processingTime=options.every).awaitTermination()
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="liftwise", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -82,7 +93,9 @@ def _parser() -> argparse.ArgumentParser:
         "--validate", action="store_true", help="quarantine damaged and repeated lines"
     )
     reading.add_argument(
-        "--single-line", action="store_true", help="no value has a line break: split large files"
+        "--multiline",
+        action=argparse.BooleanOptionalAction,
+        help="whether values may hold line breaks; by default large files are checked",
     )
     analyse.set_defaults(run=_analyse)
 
@@ -98,6 +111,14 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("input", help=csv_folder)
     sql.set_defaults(run=_sql)
 
+    stream = commands.add_parser("stream", help="backfill a streaming job, or resume it")
+    stream.add_argument("job", choices=JOBS)
+    stream.add_argument("tables", help="folder with the warehouse tables")
+    stream.add_argument("folder", help="the job's own folder; new files go to landing/<input>")
+    stream.add_argument("--batches", type=int, default=BACKFILL_BATCHES, help="for the backfill")
+    stream.add_argument("--every", metavar="INTERVAL", help="keep running, like '1 minute'")
+    stream.set_defaults(run=_stream)
+
     for command in (query, sql):
         command.add_argument("--output", help="publish the result here instead of showing it")
     return parser

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from liftwise.operators.experiment import SIDES
 from liftwise.operators.joins import join_on_labels
-from liftwise.sources.scratch import cached, materialize
+from liftwise.sources.scratch import cached, materialize, temporary_folder
 from liftwise.vocabulary import ARMS, ATTRIBUTES, Arms
 
 # A table of cells up to this size is fitted in memory and broadcast back.
@@ -40,21 +40,31 @@ def _rake_in_memory(
 def _rake_on_cluster(
     cells: DataFrame, arms: Arms, attributes: Sequence[str], sweeps: int
 ) -> DataFrame:
-    users = F.col("users")
+    """A weight is a product of one factor per attribute, so each step stores only those factors."""
+    users, weight = F.col("users"), F.col("weight")
     shares = cells.agg(
         *(F.sum(F.when(in_arm, users)) / F.sum(users) for _, in_arm in arms.sides())
     ).first()
-    factors = [
-        (F.sum(users) * share / F.sum(F.when(in_arm, users * F.col("weight")))).alias(side)
+    to_target = [
+        (F.sum(users) * share / F.sum(F.when(in_arm, users * weight))).alias(side)
         for (side, in_arm), share in zip(arms.sides(), shares)
     ]
     own_factor = F.when(arms.is_control, F.col("control")).otherwise(F.col("test"))
-    weighted = cells.withColumn("weight", F.lit(1.0))
-    for attribute in list(attributes) * sweeps:
-        scaled = join_on_labels(weighted, weighted.groupBy(attribute).agg(*factors), [attribute])
-        scaled = scaled.withColumn("weight", F.col("weight") * own_factor).drop(*SIDES)
-        weighted = materialize(scaled, "raking")
-    return weighted
+    factors: dict[str, DataFrame] = {}
+
+    def weighted() -> DataFrame:
+        result = cells.withColumn("weight", F.lit(1.0))
+        for attribute, table in factors.items():
+            result = join_on_labels(result, table, [attribute])
+            result = result.withColumn("weight", weight * own_factor).drop(*SIDES)
+        return result
+
+    with temporary_folder(cells.sparkSession) as folder:
+        for attribute in list(attributes) * sweeps:
+            factors.pop(attribute, None)
+            refitted = weighted().groupBy(attribute).agg(*to_target)
+            factors[attribute] = materialize(refitted, "factors", within=folder)
+        return materialize(weighted(), "raking-weights")
 
 
 def raking_weights(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from liftwise.functions.numbers import ratio, relative_uplift, sum_or_zero
 from liftwise.functions.significance import chi_square_p_value, two_sided_p_value, yates_chi_square
-from liftwise.operators.joins import plan_salts, salted_join
+from liftwise.operators.joins import salted_join
 from liftwise.operators.ordering import (
     BAND,
     ranked_values,
@@ -208,6 +208,6 @@ def average_ranks(per_user: DataFrame, arms: Arms = ARMS) -> DataFrame:
     ranks = materialize(
         ranked_values(enrolled, "revenue").select("revenue", "ties", average), "ranks"
     )
-    return salted_join(enrolled, ranks, "revenue", plan_salts(ranks, "revenue", "ties")).select(
+    return salted_join(enrolled, ranks, "revenue", counted_in="ties").select(
         "user_id", arms.column, F.col("revenue").cast("double"), "average_rank"
     )

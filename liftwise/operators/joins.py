@@ -1,14 +1,17 @@
 """Joins that hold up when one key dominates or one side is far smaller than the other."""
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from liftwise.operators.sketches import frequent_keys
+from liftwise.session import shuffle_partitions
+
 # A key with more rows than this is spread over several tasks.
-ROWS_PER_SALT = 250_000
+ROWS_PER_SALT = 10_000
 
 # Only this many keys are salted. Any other holds less than a thousandth of the rows.
 MAX_SALTED_KEYS = 1_000
@@ -16,6 +19,9 @@ MAX_SALTED_KEYS = 1_000
 # Up to this many 64-bit keys are broadcast: some tens of megabytes as a hash table.
 MAX_BROADCAST_KEYS = 1_000_000
 
+# More salts than a few per shuffle partition would spread a key no further.
+_SALTS_PER_PARTITION = 8
+
 
 def join_on_labels(left: DataFrame, right: DataFrame, labels: Sequence[str]) -> DataFrame:
     """An inner join in which null is a label like any other."""
@@ -24,32 +30,36 @@ def join_on_labels(left: DataFrame, right: DataFrame, labels: Sequence[str]) ->
     return left.join(right.withColumnsRenamed(renamed), same).drop(*renamed.values())
 
 
-def plan_salts(rows_per_key: DataFrame, key: str, rows: str) -> dict:
-    """The hot keys in a table of row counts, each with the number of tasks it needs."""
-    hot = rows_per_key.where(F.col(rows) > ROWS_PER_SALT).orderBy(F.desc(rows), key)
-    return {
-        value: math.ceil(count / ROWS_PER_SALT)
-        for value, count in hot.limit(MAX_SALTED_KEYS).select(key, rows).collect()
-    }
+def _salt_count(rows_per_key: DataFrame) -> Column:
+    """How many salts the row's key needs, from a table of keys and their row counts."""
+    key, rows = rows_per_key.columns
+    hottest = rows_per_key.where(F.col(rows) > ROWS_PER_SALT).orderBy(F.desc(rows), key)
+    hot = dict(hottest.limit(MAX_SALTED_KEYS).collect())
+    if not hot:
+        return F.lit(1)
+    most = _SALTS_PER_PARTITION * shuffle_partitions(rows_per_key.sparkSession)
+    keys = F.lit(list(hot)).cast(ArrayType(rows_per_key.schema[key].dataType))
+    salts = F.lit([min(math.ceil(count / ROWS_PER_SALT), most) for count in hot.values()])
+    return F.when(F.col(key).isin(*hot), F.map_from_arrays(keys, salts)[F.col(key)]).otherwise(1)
 
 
 def salted_join(
-    facts: DataFrame, lookup: DataFrame, key: str, salts: Mapping, how: str = "inner"
+    facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner", counted_in: str | None = None
 ) -> DataFrame:
-    """An inner or left join that spreads the facts of each key in `salts` over that many tasks.
+    """An inner or left join that spreads the facts of each hot key over many tasks.
+
+    Hot keys are found by sketching the facts, unless the lookup's column `counted_in` already has
+    each key's number of facts. Only their lookup rows are copied. Facts with a null key match
+    nothing, and are spread as well.
 
-    Only the lookup rows of those keys are copied. Facts with a null key match nothing, and are
-    spread as well. The salt is the input partition, which unlike a random number or a row
-    position stays the same when a task is retried, and unlike a hash separates equal rows.
+    The salt is the input partition. Unlike a random number or a row position it stays the same
+    when a task is retried, and unlike a hash it separates equal rows.
     """
-    copies = F.lit(1)
-    if salts:
-        hot = F.lit(list(salts)).cast(ArrayType(facts.schema[key].dataType))
-        planned = F.map_from_arrays(hot, F.lit(list(salts.values())))[F.col(key)]
-        copies = F.when(F.col(key).isin(*salts), planned).otherwise(1)
+    counts = lookup if counted_in else frequent_keys(facts, key)
+    salts = _salt_count(counts.select(key, counted_in or "approx_rows"))
     origin = F.spark_partition_id()
-    facts = facts.withColumn("_salt", F.when(F.isnull(key), origin).otherwise(origin % copies))
-    lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
+    facts = facts.withColumn("_salt", F.when(F.isnull(key), origin).otherwise(origin % salts))
+    lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return facts.join(lookup, [key, "_salt"], how).drop("_salt")
 
 
@@ -58,7 +68,7 @@ def _broadcast_keys(changes: DataFrame, key: str) -> DataFrame | None:
 
 
 def narrow_to(changes: DataFrame, key: str, *tables: DataFrame) -> list[DataFrame]:
-    """Prepare large tables for a join with a batch of changes, which should be cached.
+    """Prepare large tables for a join with a stored or cached batch of changes.
 
     For a small batch they are filtered to its keys while they are scanned, so the join that
     follows does not shuffle them whole. For a large batch they come back as they are.
@@ -70,9 +80,10 @@ def narrow_to(changes: DataFrame, key: str, *tables: DataFrame) -> list[DataFram
 def merge_by_key(
     stored: DataFrame, changes: DataFrame, key: str, combine: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """Merge a cached batch of changes into a table. `combine` reduces rows to one per key.
+    """Merge a batch of changes into a table. `combine` reduces rows to one per key.
 
-    For a small batch, the rows that it does not touch pass through without a shuffle.
+    For a small batch, the rows that it does not touch pass through without a shuffle. The batch
+    is read more than once, so it should be stored or cached.
     """
     keys = _broadcast_keys(changes, key)
     if keys is None:

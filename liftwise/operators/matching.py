@@ -12,8 +12,8 @@ from liftwise.operators.shaping import stack_records, union_all
 
 MATCH_WINDOW = timedelta(hours=72)
 
-# An account's charges are added up in one task per day and quarter of an hour of arrival.
-_BAND_SECONDS = 15 * 60
+# Short enough to split a burst of charges, long enough to keep a day's bands few.
+_BAND_SECONDS = 10
 
 
 def match_payments(

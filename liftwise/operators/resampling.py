@@ -63,9 +63,8 @@ def _differences(
     per_user: DataFrame, arms: Arms, sample: Sampler, replicates: int, seed: int
 ) -> DataFrame:
     """Test minus control in both metrics, per replicate. Replicate 0 is the observed data."""
-    spark = per_user.sparkSession
     # The histogram is small for the work that each row causes, so it must not be coalesced.
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = per_user.sparkSession.sparkContext.defaultParallelism
     # Whole cents add up exactly in doubles, in any order.
     values = revenue_histogram(per_user, arms).select(
         Draws(seed, ["revenue"]).bits("resampling").alias("seed"),
@@ -80,7 +79,7 @@ def _differences(
         return test - control
 
     return (
-        values.repartition(min(tasks, spark.sparkContext.defaultParallelism), "seed")
+        values.repartition(tasks, "seed")
         .mapInArrow(partial(_draw_totals, sample, replicates), schema)
         .groupBy("replicate")
         .agg(*(F.sum(name).alias(name) for name in _TOTALS))

@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from liftwise.functions.calendar import week_number, week_start
 from liftwise.functions.numbers import ratio
 from liftwise.operators.activity import active_weeks, activity
-from liftwise.operators.joins import join_on_labels, plan_salts, salted_join
-from liftwise.operators.sketches import frequent_keys
+from liftwise.operators.joins import join_on_labels, salted_join
 from liftwise.vocabulary import ACTIVITY_EVENTS, LAST_WEEK
 
 
@@ -39,10 +38,9 @@ def cohort_activity(
     No row can be combined away before this join, so the busiest accounts are salted.
     """
     active = activity(events, names).select("event_id", "user_id", "event_time", "event_name")
-    salts = plan_salts(frequent_keys(active, "user_id"), "user_id", "approx_rows")
     cohorts = with_cohort(users).select("user_id", "cohort_week")
     return (
-        salted_join(active, cohorts, "user_id", salts)
+        salted_join(active, cohorts, "user_id")
         .select(*active.columns, "cohort_week", week_start("event_time").alias("event_week"))
         .withColumn("week_number", week_number("cohort_week", "event_week", last_week))
     )

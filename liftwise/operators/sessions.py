@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from liftwise.functions.calendar import time_slot
 from liftwise.functions.labels import is_event
+from liftwise.operators.joins import salted_join
 from liftwise.vocabulary import PURCHASE
 
 # A pause of exactly this length still continues a session.
@@ -59,9 +60,16 @@ def with_event_counts(
 ) -> DataFrame:
     """Count the distinct ids in each merged span. Each event meets one span, through its slot."""
     covered = F.sequence(_slot("session_start", pause), _slot("session_end", pause))
-    ids = events.select("user_id", _slot("event_time", pause).alias("slot"), "event_id")
+    # One number for a user's slot, so that a flooded slot can be found and salted.
+    place = F.xxhash64("user_id", "slot")
+    slots = spans.withColumn("slot", F.explode(covered)).withColumn("place", place).drop("slot")
+    ids = events.withColumn("slot", _slot("event_time", pause)).select(
+        place.alias("place"), F.col("user_id").alias("owner"), "event_time", "event_id"
+    )
+    is_within = F.col("event_time").between(F.col("session_start"), F.col("session_end"))
     return (
-        ids.join(spans.withColumn("slot", F.explode(covered)), ["user_id", "slot"])
+        salted_join(ids, slots, "place")
+        .where((F.col("owner") == F.col("user_id")) & is_within)
         .groupBy(*spans.columns)
         .agg(F.count_distinct("event_id").alias("events"))
         .select("user_id", "session_start", "session_end", "events", "has_purchase")

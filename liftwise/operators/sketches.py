@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from liftwise.functions.calendar import week_start
@@ -16,20 +16,17 @@ _REGISTER_BITS = 14
 # A frequent-items sketch of this size misses a count by less than 1/4,000 of all rows.
 _TRACKED_KEYS = 10_000
 _REPORTED_KEYS = 2_000
+SKETCHES_PER_MERGE = 500
 
-# A quantile's rank is off by at most 1/10,000 of the rows.
-_QUANTILE_ACCURACY = 10_000
-
-
-def user_sketch() -> Column:
-    """Aggregates `user_id` into a HyperLogLog sketch."""
-    return F.hll_sketch_agg("user_id", _REGISTER_BITS)
+# A quantile's rank is off by at most 1/2,000 of the rows.
+_QUANTILE_ACCURACY = 2_000
 
 
 def daily_user_sketches(events: DataFrame, names: Sequence[str] = ACTIVITY_EVENTS) -> DataFrame:
-    """One `sketch` of the active users per `day`."""
+    """One HyperLogLog `sketch` of the active users per `day`."""
     day = F.to_date("event_time").alias("day")
-    return activity(events, names).groupBy(day).agg(user_sketch().alias("sketch"))
+    sketch = F.hll_sketch_agg("user_id", _REGISTER_BITS).alias("sketch")
+    return activity(events, names).groupBy(day).agg(sketch)
 
 
 def active_users_by_period(sketches: DataFrame) -> DataFrame:
@@ -54,13 +51,25 @@ def active_users_by_period(sketches: DataFrame) -> DataFrame:
 def frequent_keys(rows: DataFrame, key: str) -> DataFrame:
     """The 2,000 most frequent non-null keys with `approx_rows`, and the `total_rows` of all keys.
 
-    One scan; only a sketch per task is shuffled.
+    Only a sketch per task is shuffled. They are merged in two levels, so that no task gets all.
     """
-    top = F.call_function("approx_top_k", F.col(key), F.lit(_REPORTED_KEYS), F.lit(_TRACKED_KEYS))
+    size, sketch = F.lit(_TRACKED_KEYS), F.col("sketch")
+    top = F.call_function("approx_top_k_estimate", sketch, F.lit(_REPORTED_KEYS))
     return (
         rows.where(F.isnotnull(key))
-        .agg(top.alias("top"), F.count("*").alias("total_rows"))
-        .select(F.inline("top").alias(key, "approx_rows"), "total_rows")
+        .select(key, (F.spark_partition_id() / SKETCHES_PER_MERGE).cast("int").alias("share"))
+        .groupBy("share")
+        .agg(
+            F.call_function("approx_top_k_accumulate", F.col(key), size).alias("sketch"),
+            F.count("*").alias("rows"),
+        )
+        # Without a key, tasks that have no rows would emit an empty sketch, on which Spark fails.
+        .groupBy(F.lit("all"))
+        .agg(
+            F.call_function("approx_top_k_combine", sketch, size).alias("sketch"),
+            F.sum("rows").alias("total_rows"),
+        )
+        .select(F.inline(top).alias(key, "approx_rows"), "total_rows")
     )
 
 

@@ -16,7 +16,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-from liftwise.operators.joins import plan_salts, salted_join
+from liftwise.operators.joins import salted_join
 from liftwise.sources.scratch import materialize
 
 # A field is wholly quoted, with inner quotes doubled, or free of commas and quotes. Possessive
@@ -111,7 +111,7 @@ def validate_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     )
     repeated = F.when(F.col("line_id") > F.col("_first_line"), "repeated_id")
     return (
-        salted_join(keyed, repeats, "_id", plan_salts(repeats, "_id", "_copies"), "left")
+        salted_join(keyed, repeats, "_id", "left", counted_in="_copies")
         .withColumn("reason", F.coalesce("reason", repeated))
         .select(*parsed.columns)
     )

@@ -56,12 +56,16 @@ def find_input(spark: SparkSession, folder: str, name: str) -> str:
     raise FileNotFoundError(f"{folder} holds neither {name}.csv nor {name}/")
 
 
-def read_inputs(spark: SparkSession, folder: str, multiline: bool = True) -> dict[str, DataFrame]:
+def read_inputs(
+    spark: SparkSession, folder: str, multiline: bool | None = None
+) -> dict[str, DataFrame]:
     """Users, events and payments from headed CSV. A missing input or column is an error."""
-    return {
-        name: read_csv_by_header(spark, find_input(spark, folder, name), schema, multiline)
-        for name, schema in ANALYSIS_INPUTS.items()
-    }
+
+    def read(name: str) -> DataFrame:
+        path = find_input(spark, folder, name)
+        return read_csv_by_header(spark, path, ANALYSIS_INPUTS[name], multiline)
+
+    return dict(zip(ANALYSIS_INPUTS, run_together(spark, read, ANALYSIS_INPUTS)))
 
 
 def _in_report_order(name: str, result: DataFrame) -> DataFrame:
@@ -124,11 +128,11 @@ def write_results(draft: Draft, users: DataFrame, events: DataFrame, payments: D
 
 
 def run_analysis(
-    spark: SparkSession, input_folder: str, output_folder: str, multiline: bool = True
+    spark: SparkSession, input_folder: str, output_folder: str, multiline: bool | None = None
 ) -> Version:
     """Analyse the CSV inputs in one folder and publish all outputs together in another.
 
-    Turn `multiline` off if no value holds a line break, so that large files are read in parallel.
+    `multiline` says whether values may hold line breaks, which spares large files a check.
     """
     with VersionedFolder(spark, output_folder).next_version() as draft:
         write_results(draft, **read_inputs(spark, input_folder, multiline))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from liftwise.operators.shaping import union_all
 from liftwise.plans.parallel import run_together
+from liftwise.session import shuffle_partitions
 from liftwise.sources.positions import with_positions
 from liftwise.sources.schemas import ANALYSIS_INPUTS
 from liftwise.sources.versioned import Version, VersionedFolder
@@ -25,11 +26,10 @@ def by_user_and_time(facts: DataFrame, time: str) -> DataFrame:
     account and even through a flood of identical rows.
     """
     order = [F.asc_nulls_last("user_id"), F.asc_nulls_last(time), F.asc(facts.columns[0])]
-    wanted = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    parts = [_MAX_SORTED_PARTS] if wanted > _MAX_SORTED_PARTS else []
+    parts = min(shuffle_partitions(facts.sparkSession), _MAX_SORTED_PARTS)
     return (
         facts.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*parts, *order, "_origin")
+        .repartitionByRange(parts, *order, "_origin")
         .drop("_origin")
         .sortWithinPartitions(*order)
     )

@@ -104,8 +104,11 @@ class UserState:
         facts = union_all([from_events, from_payments]).where(F.isnotnull("user_id"))
 
         def change(draft: Draft) -> None:
-            stored = draft.read("user_state", like=facts)
-            draft.replace("user_state", self._combine(stored.unionByName(facts)))
+            if "user_state" in draft.tables:
+                merged = merge_by_key(draft.read("user_state"), facts, "user_id", self._combine)
+            else:
+                merged = self._combine(facts)
+            draft.replace("user_state", merged)
 
         return self.folder.apply_once(batch, change)
 

@@ -9,11 +9,7 @@ from liftwise.queries.inputs import fresh_output
 from liftwise.sources.arrivals import equal_periods, periods_between
 from liftwise.sources.scratch import scratch_folder
 from liftwise.sources.warehouse import Warehouse
-from liftwise.streaming.checkout import CheckoutAbandonment, PurchasePaymentMatch
-from liftwise.streaming.hourly import HourlyStageCounts
-from liftwise.streaming.ingest import EventIngest
-from liftwise.streaming.reports import LiveFunnel, LiveGroupMetrics, LiveRetention
-from liftwise.streaming.sessions import UserSessions
+from liftwise.streaming.catalog import history_of, open_job
 
 # Retention is first published when the experiment stops taking signups.
 SIGNUPS_CLOSED = datetime(2026, 4, 1)
@@ -49,52 +45,47 @@ def incremental_cohort_retention(
     return table.read()
 
 
+def _backfilled(name: str, spark: SparkSession, folder: str) -> DataFrame:
+    data = Warehouse(spark, folder)
+    job = open_job(name, data, scratch_folder(spark, name))
+    return job.backfill(*history_of(job, data))
+
+
 def stream_event_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The event stream stored with each event exactly once."""
-    job = EventIngest(spark, scratch_folder(spark, "event-ingest"))
-    return job.backfill(Warehouse(spark, folder).events)
+    return _backfilled("event_ingest", spark, folder)
 
 
 def stream_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """The funnel per group, kept current from the event stream."""
-    data = Warehouse(spark, folder)
-    return LiveFunnel(data.users, scratch_folder(spark, "live-funnel")).backfill(data.events)
+    return _backfilled("funnel", spark, folder)
 
 
 def stream_group_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Money metrics per group, kept current from the payment stream."""
-    data = Warehouse(spark, folder)
-    job = LiveGroupMetrics(data.users, scratch_folder(spark, "live-metrics"))
-    return job.backfill(data.payments)
+    return _backfilled("group_metrics", spark, folder)
 
 
 def stream_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly cohort retention, kept current from the event stream."""
-    data = Warehouse(spark, folder)
-    return LiveRetention(data.users, scratch_folder(spark, "live-retention")).backfill(data.events)
+    return _backfilled("cohort_retention", spark, folder)
 
 
 def stream_hourly_stage_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Funnel events per hour and group, without redeliveries or wrong clocks."""
-    data = Warehouse(spark, folder)
-    job = HourlyStageCounts(data.users, scratch_folder(spark, "hourly-stages"))
-    return job.backfill(data.events)
+    return _backfilled("hourly_stage_counts", spark, folder)
 
 
 def stream_user_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Each user's sessions from the event stream, marking those with a purchase."""
-    job = UserSessions(spark, scratch_folder(spark, "sessions"))
-    return job.backfill(Warehouse(spark, folder).events)
+    return _backfilled("user_sessions", spark, folder)
 
 
 def stream_purchase_payment_match(spark: SparkSession, folder: str) -> DataFrame:
     """Each purchase event with its payments, to spot unpaid and double-charged checkouts."""
-    data = Warehouse(spark, folder)
-    job = PurchasePaymentMatch(spark, scratch_folder(spark, "purchase-match"))
-    return job.backfill(data.events, data.payments)
+    return _backfilled("purchase_payment_match", spark, folder)
 
 
 def stream_checkout_abandonment(spark: SparkSession, folder: str) -> DataFrame:
     """One alert per user who added a payment method and had not purchased a week later."""
-    job = CheckoutAbandonment(spark, scratch_folder(spark, "abandonment"))
-    return job.backfill(Warehouse(spark, folder).events)
+    return _backfilled("checkout_abandonment", spark, folder)

@@ -25,6 +25,11 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions into which the session shuffles."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings inside the block and give the caller's own back afterwards."""

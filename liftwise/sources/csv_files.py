@@ -14,6 +14,7 @@ _DIALECT = {
 
 # A file whose values may hold line breaks is read by one task, so files are kept moderate.
 ROWS_PER_FILE = 2_000_000
+MAX_UNSPLIT_BYTES = 512 * 2**20
 
 
 def write_csv(frame: DataFrame, path: str) -> None:
@@ -39,14 +40,28 @@ def read_csv(
     return reader.csv(path, mode="FAILFAST", enforceSchema=False, multiLine=multiline)
 
 
+def _is_worth_splitting(spark: SparkSession, path: str) -> bool:
+    """Whether some file is too large for one task, and no line ends inside a quoted value."""
+    lines = spark.read.text(path)
+    if lines.where(F.col("_metadata.file_size") > MAX_UNSPLIT_BYTES).isEmpty():
+        return False
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return lines.where(quotes % 2 == 1).isEmpty()
+
+
 def read_csv_by_header(
-    spark: SparkSession, path: str, schema: StructType, multiline: bool = True
+    spark: SparkSession, path: str, schema: StructType, multiline: bool | None = None
 ) -> DataFrame:
-    """Read the columns of `schema` from files that may order them otherwise or have more."""
+    """Read the columns of `schema` from files that may order them otherwise or have more.
+
+    Unless `multiline` says so, large files take an extra pass to find out if they can be split.
+    """
     header = spark.read.options(**_DIALECT).csv(path).columns
     missing = [name for name in schema.names if name not in header]
     if missing:
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+    if multiline is None:
+        multiline = not _is_worth_splitting(spark, path)
     stored = StructType(
         [
             schema[name] if name in schema.names else StructField(name, StringType())

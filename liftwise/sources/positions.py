@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from liftwise.sources.schemas import RAW_LINES
 from liftwise.sources.scratch import materialize
 
+# With their file names, this many blocks take some tens of megabytes.
+MAX_BROADCAST_BLOCKS = 100_000
+
 
 def with_positions(scan: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The columns of a text or CSV scan with `file_name`, `line_no` and `position`, from 1.
@@ -37,7 +40,10 @@ def with_positions(scan: DataFrame, columns: Sequence[str]) -> DataFrame:
         )
     )
     numbers = [(F.col("_row") + F.col(name)).alias(name) for name in orders]
-    return rows.join(materialize(shifts, "blocks"), block).select(*columns, "file_name", *numbers)
+    shifts = materialize(shifts, "blocks")
+    if shifts.count() <= MAX_BROADCAST_BLOCKS:
+        shifts = F.broadcast(shifts)
+    return rows.join(shifts, block).select(*columns, "file_name", *numbers)
 
 
 def read_raw_lines(spark: SparkSession, path: str) -> DataFrame:

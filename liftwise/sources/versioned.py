@@ -43,6 +43,13 @@ class _Table:
     # Each folder of the table, with a time that none of its rows is newer than, if known.
     folders: dict[str, str | None]
 
+    def folders_since(self, since: datetime | None) -> dict[str, str | None]:
+        return {
+            folder: until
+            for folder, until in self.folders.items()
+            if since is None or until is None or datetime.fromisoformat(until) >= since
+        }
+
 
 @dataclass
 class Version:
@@ -52,18 +59,14 @@ class Version:
     root: str
     number: int = 0
     batches: list[str] = field(default_factory=list)
-    clocks: dict[str, str] = field(default_factory=dict)
+    watermarks: dict[str, str] = field(default_factory=dict)
     tables: dict[str, _Table] = field(default_factory=dict)
 
     def paths(self, name: str, since: datetime | None = None) -> list[str]:
         """The folders of a table, leaving out those known to end before `since`."""
         if name not in self.tables:
             raise FileNotFoundError(f"no table {name!r} is published in {self.root}")
-        return [
-            f"{self.root}/{folder}"
-            for folder, until in self.tables[name].folders.items()
-            if since is None or until is None or datetime.fromisoformat(until) >= since
-        ]
+        return [f"{self.root}/{folder}" for folder in self.tables[name].folders_since(since)]
 
     def read(
         self, name: str, *, like: DataFrame | None = None, since: datetime | None = None
@@ -80,9 +83,9 @@ class Version:
             return read_csv(self.spark, paths, schema)
         return self.spark.read.schema(schema).format(table.format).load(paths)
 
-    def clock(self, name: str) -> datetime | None:
-        """How far the named input had been processed when this version was written."""
-        return datetime.fromisoformat(self.clocks[name]) if name in self.clocks else None
+    def watermark(self, name: str) -> datetime | None:
+        """The time before which the named input was complete when this version was written."""
+        return datetime.fromisoformat(self.watermarks[name]) if name in self.watermarks else None
 
     def _empty(self, schema: StructType) -> DataFrame:
         columns = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
@@ -98,7 +101,7 @@ class Draft(Version):
             base.root,
             base.number + 1,
             list(base.batches),
-            dict(base.clocks),
+            dict(base.watermarks),
             dict(base.tables),
         )
         self._folder = f"{self.number:08d}-{uuid.uuid4().hex[:8]}"
@@ -147,17 +150,20 @@ class Draft(Version):
             rows = combine(self.read(name)) if combine else self.read(name)
             self._write(name, rows, "parquet", f"{self._folder}/{name}-compacted")
 
-    def advance_clock(self, name: str, moment: datetime | None) -> datetime | None:
-        """Move the named clock forward to `moment`, never back, and return where it stands."""
-        if moment is not None:
-            self.clocks[name] = max(moment, self.clock(name) or moment).isoformat()
-        return self.clock(name)
+    def expire(self, name: str, before: datetime | None) -> None:
+        """Let go of the folders of an appended table that end before the given time."""
+        table = self.tables[name]
+        self.tables[name] = _Table(table.format, table.schema, table.folders_since(before))
+
+    def advance_watermark(self, name: str, moment: datetime) -> None:
+        """Move the named input's watermark forward to `moment`, but never back."""
+        self.watermarks[name] = max(moment, self.watermark(name) or moment).isoformat()
 
     def publish(self) -> None:
         """Make this the current version. Fails if another writer published its number first."""
         manifest = {
             "batches": self.batches,
-            "clocks": self.clocks,
+            "watermarks": self.watermarks,
             "tables": {name: asdict(table) for name, table in self.tables.items()},
         }
         Folder(self.spark, f"{self.root}/{_MANIFESTS}").create_text(
@@ -201,7 +207,7 @@ class VersionedFolder:
             self.root,
             newest,
             manifest["batches"],
-            manifest["clocks"],
+            manifest["watermarks"],
             {name: _Table(**table) for name, table in manifest["tables"].items()},
         )
 

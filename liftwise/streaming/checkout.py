@@ -1,6 +1,6 @@
 """Watching the checkout: purchases without money, and payment methods without a purchase."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from liftwise.operators.shaping import union_all
 from liftwise.sources.scratch import cached
 from liftwise.sources.versioned import Draft
 from liftwise.streaming.deliveries import first_deliveries
-from liftwise.streaming.job import Input, StreamJob, advance_clock
+from liftwise.streaming.job import Input, StreamJob
 from liftwise.vocabulary import ADD_PAYMENT_METHOD, PURCHASE
 
 TIME_TO_PURCHASE = timedelta(days=7)
@@ -23,7 +23,7 @@ class PurchasePaymentMatch(StreamJob):
 
     A purchase is matched anew in every batch while it is `open`. Once the payment stream has
     passed its window it is `settled`, however far either stream runs ahead of the other.
-    Payments must come in `received_at` order.
+    Each stream must come in `received_at` order.
     """
 
     _PURCHASE = ("event_id", "user_id", "event_time", "received_at")
@@ -39,19 +39,24 @@ class PurchasePaymentMatch(StreamJob):
 
     def merge(self, batch: DataFrame, draft: Draft) -> None:
         payments = batch.where(F.isnull("event_id")).select(*self._CHARGE)
-        clock = advance_clock(draft, "payments", payments)
-        draft.append("charges", payments.where(F.col("amount") > 0), until=clock)
-
         purchases = batch.where(F.isnotnull("event_id")).select(*self._PURCHASE)
-        still_open = draft.read("open", like=purchases).select(*self._PURCHASE)
+        # No purchase still to be matched lies more than a window behind the slower stream.
+        marks = [draft.watermark(source.name) for source in self.inputs]
+        oldest_needed = min(marks) - 2 * MATCH_WINDOW if all(marks) else datetime.min
+        self.note_arrivals(draft, "events", purchases)
+        newest = self.note_arrivals(draft, "payments", payments)
+        draft.append("charges", payments.where(F.col("amount") > 0), until=newest)
+        draft.expire("charges", oldest_needed)
+
         received = F.col("received_at")
+        charges = draft.read("charges").where(received >= time_literal(oldest_needed))
+        is_settled = received + MATCH_WINDOW < time_literal(draft.watermark("payments"))
+        still_open = draft.read("open", like=purchases).select(*self._PURCHASE)
         with cached(still_open.union(first_deliveries(purchases, draft))) as waiting:
-            since = waiting.agg(F.min(received) - MATCH_WINDOW).first()[0]
-            charges = draft.read("charges", since=since).where(received >= time_literal(since))
             matched = match_payments(waiting, charges)
             draft.split(
                 matched,
-                F.when(received + MATCH_WINDOW < time_literal(clock), "settled").otherwise("open"),
+                F.when(is_settled, "settled").otherwise("open"),
                 {"settled": matched.columns, "open": matched.columns},
                 append_to=["settled"],
             )
@@ -71,27 +76,31 @@ class CheckoutAbandonment(StreamJob):
     each user's first payment method and purchase, and the table `pending` the open deadlines.
     """
 
+    # Any allowance for disorder would delay the alerts by as much.
+    default_disorder = timedelta(0)
+
     @property
     def inputs(self) -> list[Input]:
         return [Input("events", ["user_id", "event_name", "received_at"])]
 
     def transform(self, events: DataFrame) -> DataFrame:
         received, matters = F.col("received_at"), is_event(ADD_PAYMENT_METHOD, PURCHASE)
-        # All other events share the null key. They only move the clock.
+        # All other events share the null key. They only move the watermark.
         users = events.groupBy(F.when(matters, F.col("user_id")).alias("user_id")).agg(
             F.min(F.when(is_event(ADD_PAYMENT_METHOD), received)).alias("added_at"),
             F.min(F.when(is_event(PURCHASE), received)).alias("purchased_at"),
             F.max(received).alias("received_at"),
         )
-        # The bare arrival times let the clock notice an event that comes out of order.
+        # The bare arrival times reveal an event that comes out of order.
         return union_all([users, events.where(matters).select(received)])
 
     def merge(self, batch: DataFrame, draft: Draft) -> None:
         deadline = F.col("deadline")
-        was_decided = deadline < time_literal(draft.clock("events"))
+        was_decided = deadline < time_literal(draft.watermark("events"))
         is_closed = F.coalesce(was_decided | (F.col("purchased_at") <= deadline), F.lit(False))
         with cached(batch):
-            clock = advance_clock(draft, "events", batch)
+            self.note_arrivals(draft, "events", batch)
+            is_due = deadline < time_literal(draft.watermark("events"))
             renewed = (
                 batch.dropna(subset=["user_id", "added_at"])
                 .withColumn("deadline", F.col("added_at") + TIME_TO_PURCHASE)
@@ -101,7 +110,7 @@ class CheckoutAbandonment(StreamJob):
             untouched = draft.read("pending", like=renewed).join(batch, "user_id", "left_anti")
             draft.split(
                 untouched.unionByName(renewed),
-                F.when(deadline < time_literal(clock), "alerts").otherwise("pending"),
+                F.when(is_due, "alerts").otherwise("pending"),
                 {"alerts": renewed.columns, "pending": renewed.columns},
                 append_to=["alerts"],
             )

@@ -1,28 +1,31 @@
 """Watching a running experiment hour by hour."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from liftwise.functions.arrival import is_timely
+from liftwise.functions.arrival import ALLOWED_DELAY, is_timely
 from liftwise.functions.calendar import hour_start, time_literal
 from liftwise.functions.labels import is_event
-from liftwise.operators.joins import narrow_to, plan_salts, salted_join
-from liftwise.operators.sketches import frequent_keys
+from liftwise.operators.joins import narrow_to, salted_join
 from liftwise.sources.scratch import cached
 from liftwise.sources.versioned import Draft
-from liftwise.streaming.job import Input
-from liftwise.streaming.reports import UserReport
+from liftwise.streaming.job import Input, UserReport
 from liftwise.vocabulary import GROUP, STAGE_EVENTS
 
 _CELL = ("hour_start", *GROUP, "event_name")
 
+# How long after its start an hour can still receive timely events.
+_HOUR_STAYS_OPEN = ALLOWED_DELAY + timedelta(hours=1)
+
 
 class HourlyStageCounts(UserReport):
     """Distinct funnel events per hour, group and stage.
 
-    A row is judged by its own delay, not by a watermark, so a clock far in the future cannot
-    make timely rows look late. Rows that are not timely go to the table `set_aside`. The table
-    `counted` remembers the counted events, and a batch reads it only back to its own first hour.
+    The watermark follows the time of arrival, not the devices' clocks, so a clock far in the future
+    cannot make timely rows look late. Rows that are not timely go to the table `set_aside`. The
+    table `counted` remembers the events of the hours that are still open.
     """
 
     @property
@@ -31,9 +34,7 @@ class HourlyStageCounts(UserReport):
 
     def merge(self, batch: DataFrame, draft: Draft) -> None:
         draft.append("set_aside", batch.where(~is_timely()))
-        stage_events = batch.where(is_event(*STAGE_EVENTS) & is_timely()).select(
-            "event_id", "user_id", "event_name", hour_start("event_time").alias("hour_start")
-        )
+        stage_events = batch.where(is_event(*STAGE_EVENTS) & is_timely())
         with cached(stage_events) as events:
             added = self._remember_new(events, draft)
         ones = added.select(*_CELL, F.lit(1).cast("long").alias("events"))
@@ -49,10 +50,17 @@ class HourlyStageCounts(UserReport):
 
     def _remember_new(self, events: DataFrame, draft: Draft) -> DataFrame:
         """Append the pairs of a cell and an event id that `counted` lacks, and return them."""
-        first_hour, last_hour = events.agg(F.min("hour_start"), F.max("hour_start")).first()
+        watermark = draft.watermark("events")
+        first_open_hour = watermark - _HOUR_STAYS_OPEN if watermark else None
+        newest = self.note_arrivals(draft, "events", events)
         (members,) = narrow_to(events, "user_id", self.users.select("user_id", *GROUP))
-        salts = plan_salts(frequent_keys(events, "user_id"), "user_id", "approx_rows")
-        pairs = salted_join(events, members, "user_id", salts, "left").select(*_CELL, "event_id")
-        in_reach = F.col("hour_start") >= time_literal(first_hour)
-        counted = draft.read("counted", like=pairs, since=first_hour).where(in_reach)
-        return draft.append("counted", pairs.distinct().subtract(counted), until=last_hour)
+        pairs = (
+            salted_join(events, members, "user_id", "left")
+            .withColumn("hour_start", hour_start("event_time"))
+            .select(*_CELL, "event_id")
+        )
+        is_open = F.col("hour_start") >= time_literal(first_open_hour)
+        counted = draft.read("counted", like=pairs).where(is_open)
+        added = draft.append("counted", pairs.distinct().subtract(counted), until=newest)
+        draft.expire("counted", first_open_hour)
+        return added

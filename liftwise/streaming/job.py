@@ -4,7 +4,7 @@ import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -47,18 +47,6 @@ class Input:
         return needed.select(*self.schema.names, *more)
 
 
-def advance_clock(draft: Draft, name: str, rows: DataFrame) -> datetime | None:
-    """Move a clock to the newest `received_at` in a batch, which may not reach back before it.
-
-    Jobs that close results as time passes would silently be wrong about such rows.
-    """
-    oldest, newest = rows.agg(F.min("received_at"), F.max("received_at")).first()
-    clock = draft.clock(name)
-    if clock and oldest and oldest < clock:
-        raise ValueError(f"{name} must come in received_at order, but {oldest} follows {clock}")
-    return draft.advance_clock(name, newest)
-
-
 class StreamJob(ABC):
     """A streaming job whose checkpoint, landing folders and tables live under one folder.
 
@@ -66,7 +54,11 @@ class StreamJob(ABC):
     After a stop Spark offers the last batch again, and it is applied only if it is not there yet.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    default_disorder = timedelta(hours=1)
+
+    def __init__(self, spark: SparkSession, folder: str, disorder: timedelta | None = None):
+        """`disorder` is how far a batch may reach back behind the newest arrival before it."""
+        self.disorder = self.default_disorder if disorder is None else disorder
         self.spark = spark
         self.folder = folder
         self.tables = VersionedFolder(spark, f"{folder}/tables")
@@ -89,6 +81,21 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The result as of the last finished batch."""
 
+    def note_arrivals(self, draft: Draft, name: str, rows: DataFrame) -> datetime | None:
+        """Advance an input's watermark on `received_at`, and return the batch's newest arrival.
+
+        A row behind the watermark fails the batch, since dropping it would falsify the result.
+        """
+        oldest, newest = rows.agg(F.min("received_at"), F.max("received_at")).first()
+        if newest is not None:
+            if oldest < (draft.watermark(name) or oldest):
+                raise ValueError(
+                    f"{name} must come in received_at order, but {oldest} is behind the "
+                    f"watermark {draft.watermark(name)}"
+                )
+            draft.advance_watermark(name, newest - self.disorder)
+        return newest
+
     def landing(self, name: str) -> str:
         """The folder in which Parquet files for the named input are expected."""
         return f"{self.folder}/landing/{name}"
@@ -133,13 +140,11 @@ class StreamJob(ABC):
         """Run stored history through a new job in order of arrival, and return the result.
 
         One pass cuts the history into periods, which are moved into the landing folders between
-        batches. After a stop, the same call goes on where it left off.
+        batches. After a stop, the same call goes on where it left off. A call that runs through
+        removes the copy of the history that it made.
         """
         files = Folder(self.spark, self.folder)
-        if not files.contains("backlog"):
-            if self.tables.current().number:
-                raise ValueError(f"{self.folder} already holds batches; backfill must come first")
-            self._cut_backlog(files, history, batches)
+        own_parts = [] if files.contains("backlog") else self._cut_backlog(files, history, batches)
 
         def land_next_period() -> None:
             period = f"period={self.tables.current().number}"
@@ -153,21 +158,37 @@ class StreamJob(ABC):
             query.processAllAvailable()
         finally:
             query.stop()
+        for part in own_parts:
+            files.remove(f"landing/{part}")
         return self.result()
 
     def _landed(self, source: Input) -> DataFrame:
         reader = self.spark.readStream.schema(source.schema)
         return reader.parquet(self.landing(source.name), recursiveFileLookup=True)
 
-    def _cut_backlog(self, files: Folder, history: Sequence[DataFrame], batches: int) -> None:
-        """Write `backlog/<input>/period=<n>`. Even an empty period gets a file, to be a batch."""
+    def _cut_backlog(self, files: Folder, history: Sequence[DataFrame], batches: int) -> list[str]:
+        """Write the parts `<input>/period=<n>` into `backlog`, and return their names."""
+        if self.tables.current().number:
+            raise ValueError(f"{self.folder} already holds batches, but a backfill must come first")
         periods, unfinished = equal_periods(history, batches), f"backlog-{uuid.uuid4().hex}"
         period = F.coalesce(*(F.when(holds, number) for number, holds in enumerate(periods)))
+        parts = []
         for source, table in zip(self.inputs, history, strict=True):
-            place = f"{unfinished}/{source.name}"
-            numbered = source.narrow(table, period.alias("period"))
-            numbered.write.partitionBy("period").parquet(f"{self.folder}/{place}")
-            for part in (f"{place}/period={number}" for number in range(len(periods))):
-                if not files.contains(part):
-                    source.narrow(table).limit(0).write.parquet(f"{self.folder}/{part}")
+            writer = source.narrow(table, period.alias("period")).write.partitionBy("period")
+            writer.parquet(f"{self.folder}/{unfinished}/{source.name}")
+            for part in (f"{source.name}/period={number}" for number in range(len(periods))):
+                parts.append(part)
+                # An empty period needs a file too, or it would not make a batch.
+                if not files.contains(f"{unfinished}/{part}"):
+                    nothing = source.narrow(table).limit(0)
+                    nothing.write.parquet(f"{self.folder}/{unfinished}/{part}")
         files.move(unfinished, "backlog")
+        return parts
+
+
+class UserReport(StreamJob):
+    """A job that looks the users of its stream up in a users table, which is taken as fixed."""
+
+    def __init__(self, users: DataFrame, folder: str, disorder: timedelta | None = None):
+        super().__init__(users.sparkSession, folder, disorder)
+        self.users = users

@@ -12,30 +12,22 @@ from liftwise.operators.shaping import union_all
 from liftwise.plans.incremental import RetentionTable, merge_retention
 from liftwise.sources.scratch import cached
 from liftwise.sources.versioned import Draft
-from liftwise.streaming.job import Input, StreamJob
+from liftwise.streaming.job import Input, UserReport
 from liftwise.streaming.running import totals_before_and_after, track_totals
 from liftwise.vocabulary import ACTIVITY_EVENTS, FUNNEL, GROUP, STAGE_EVENTS
 
 
-class UserReport(StreamJob):
-    """A job that looks the users of its stream up in a users table, which is taken as fixed."""
-
-    def __init__(self, users: DataFrame, folder: str):
-        super().__init__(users.sparkSession, folder)
-        self.users = users
-
-    def _add_to_groups(self, draft: Draft, table: str, changes: DataFrame) -> DataFrame:
-        """The stored sums per group plus cached changes per user. At first all sums are 0."""
-        measures = [name for name in changes.columns if name != "user_id"]
-        members = self.users.select("user_id", *GROUP)
-        is_first = table not in draft.tables
-        before = members.withColumn("users", F.lit(1)) if is_first else draft.read(table)
-        (changed_members,) = narrow_to(changes, "user_id", members)
-        return (
-            union_all([before, changed_members.join(changes, "user_id")])
-            .groupBy(*GROUP)
-            .agg(*(sum_or_zero(name).alias(name) for name in ("users", *measures)))
-        )
+def _add_to_groups(users: DataFrame, changes: DataFrame, draft: Draft, table: str) -> DataFrame:
+    """A stored table of sums per group, plus cached changes per user. At first all sums are 0."""
+    measures = [name for name in changes.columns if name != "user_id"]
+    members = users.select("user_id", *GROUP)
+    before = draft.read(table) if table in draft.tables else members.withColumn("users", F.lit(1))
+    (changed_members,) = narrow_to(changes, "user_id", members)
+    return (
+        union_all([before, changed_members.join(changes, "user_id")])
+        .groupBy(*GROUP)
+        .agg(*(sum_or_zero(name).alias(name) for name in ("users", *measures)))
+    )
 
 
 class LiveFunnel(UserReport):
@@ -60,7 +52,8 @@ class LiveFunnel(UserReport):
             .select("user_id", *(flag.cast("int").alias(name) for name, flag in arrived.items()))
         )
         with cached(newcomers) as changes:
-            draft.replace("funnel", with_rates(self._add_to_groups(draft, "funnel", changes)))
+            counts = _add_to_groups(self.users, changes, draft, "funnel")
+            draft.replace("funnel", with_rates(counts))
 
     def result(self) -> DataFrame:
         return self.tables.current().read("funnel").orderBy(*GROUP)
@@ -84,7 +77,7 @@ class LiveGroupMetrics(UserReport):
             (after - before).alias("revenue"),
         )
         with cached(moves) as changes:
-            draft.replace("totals", self._add_to_groups(draft, "totals", changes))
+            draft.replace("totals", _add_to_groups(self.users, changes, draft, "totals"))
 
     def result(self) -> DataFrame:
         totals = self.tables.current().read("totals").dropna(subset=list(GROUP))

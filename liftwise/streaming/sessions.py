@@ -8,7 +8,7 @@ from liftwise.functions.calendar import time_literal
 from liftwise.operators.sessions import LONGEST_PAUSE, event_spans, merge_spans, with_event_counts
 from liftwise.sources.scratch import cached
 from liftwise.sources.versioned import Draft, Version
-from liftwise.streaming.job import Input, StreamJob, advance_clock
+from liftwise.streaming.job import Input, StreamJob
 
 
 class UserSessions(StreamJob):
@@ -16,7 +16,8 @@ class UserSessions(StreamJob):
 
     A session stays in the table `open`, as just its span, while a timely event could still extend
     it or unite it with another. Then its events are counted, once, and it moves to `closed`. An
-    account that never pauses thus costs one row per batch, not its whole history.
+    account that never pauses thus costs one row per batch, not its whole history. The table
+    `events` keeps the ids back to the start of the oldest open session.
     """
 
     @property
@@ -24,14 +25,16 @@ class UserSessions(StreamJob):
         return [Input("events")]
 
     def merge(self, batch: DataFrame, draft: Draft) -> None:
-        clock = advance_clock(draft, "events", batch)
+        newest = self.note_arrivals(draft, "events", batch)
         timely = batch.where(is_timely() & F.isnotnull("user_id"))
-        draft.append("events", timely.select("user_id", "event_time", "event_id"), until=clock)
+        draft.append("events", timely.select("user_id", "event_time", "event_id"), until=newest)
         arrived = event_spans(timely)
-        is_over = F.col("session_end") < time_literal(clock) - (ALLOWED_DELAY + LONGEST_PAUSE)
+        last_chance = F.col("session_end") + (LONGEST_PAUSE + ALLOWED_DELAY)
+        is_over = last_chance < time_literal(draft.watermark("events"))
         with cached(merge_spans(arrived.unionByName(draft.read("open", like=arrived)))) as spans:
-            draft.replace("open", spans.where(~is_over))
+            still_open = draft.replace("open", spans.where(~is_over))
             draft.append("closed", self._counted(spans.where(is_over), draft))
+        draft.expire("events", still_open.agg(F.min("session_start")).first()[0])
 
     def result(self) -> DataFrame:
         """All sessions, with those still open as they stand."""

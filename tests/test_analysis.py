@@ -75,7 +75,7 @@ def test_generate_then_analyse_with_and_without_validation(spark, tmp_path, caps
     order = [(row["user_id"], row["event_time"]) for row in csv_records(data.current(), "events")]
     assert order == sorted(order)
 
-    cli.main(["analyse", data.root, plain.root, "--single-line"])
+    cli.main(["analyse", data.root, plain.root, "--no-multiline"])
     assert "# Experiment findings" in capsys.readouterr().out
     cli.main(["analyse", data.root, validated.root, "--validate"])
     assert_rows(published_measures(validated.current()), rows(published_measures(plain.current())))

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from liftwise.operators.sketches import heavy_users
+from liftwise.operators import sketches
 from liftwise.queries import cohorts, funnels, inspection, money
 from liftwise.queries.fragments_sql import ACTIVITY, MEMBER_ACTIVITY, MEMBERS, SPENDERS, STAGE_NAMES
 from tests.support import rows, run_duckdb, table
@@ -82,9 +82,10 @@ def test_heavy_users(spark, folder):
         assert exact[user][1] >= total / 2000
 
 
-def test_heavy_users_among_far_more_users_than_the_sketch_holds(spark):
+def test_heavy_users_among_far_more_users_than_the_sketch_holds(spark, monkeypatch):
+    monkeypatch.setattr(sketches, "SKETCHES_PER_MERGE", 3)
     number = F.col("id")
     owner = F.when(number % 990 == 0, -1).when(number % 2020 == 1, -2).otherwise(number)
-    events = spark.range(600_000).select(owner.alias("user_id"))
-    ((user, group, estimate),) = rows(heavy_users(table(spark, "app_users", "user_id"), events))
-    assert (user, group, estimate) == (-1, None, pytest.approx(607, abs=300))
+    events = spark.range(600_000, numPartitions=8).select(owner.alias("user_id"))
+    heavy = sketches.heavy_users(table(spark, "app_users", "user_id"), events)
+    assert rows(heavy) == [(-1, None, pytest.approx(607, abs=300))]

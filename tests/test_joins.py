@@ -18,10 +18,8 @@ def test_salted_join_spreads_hot_and_null_keys_without_changing_the_rows(spark,
     key = F.when(third == 0, 7).when(third == 1, F.col("id") % 500).alias("key")
     facts = spark.range(12_000, numPartitions=40).select(key, "id")
     lookup = spark.range(400).select(F.col("id").alias("key"), (F.col("id") * 2).alias("value"))
-    salts = joins.plan_salts(facts.dropna().groupBy("key").count(), "key", "count")
-    assert list(salts) == [7]
     with scoped_settings(spark, PLAIN_SHUFFLES):
-        joined = joins.salted_join(facts, lookup, "key", salts, how)
+        joined = joins.salted_join(facts, lookup, "key", how)
         assert_rows(joined, rows(facts.join(lookup, "key", how)))
         loads = [count for _, count in rows(joined.groupBy(F.spark_partition_id()).count())]
     assert max(loads) < sum(loads) / 4

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from liftwise.session import scoped_settings
-from liftwise.sources import scratch
+from liftwise.sources import csv_files, scratch
 from liftwise.sources.csv_files import read_csv, read_csv_by_header, write_csv
 from liftwise.sources.positions import read_raw_lines
 from liftwise.sources.schemas import EVENTS
@@ -75,6 +75,9 @@ def test_reading_since_a_time_skips_older_folders(spark, folder):
             draft.append("log", spark.range(day, day + 1), until=datetime(2026, 1, day))
     assert_rows(folder.current().read("log", since=datetime(2026, 1, 2)), [(2,), (3,)])
     assert_rows(folder.current().read("log", since=datetime(2026, 1, 4)), [])
+    with folder.next_version() as draft:
+        draft.expire("log", datetime(2026, 1, 3))
+    assert rows(folder.current().read("log")) == [(3,)] and len(folder.superseded()) == 2
 
 
 def test_split_replaces_some_tables_and_appends_to_others(spark, folder):
@@ -109,6 +112,19 @@ def test_csv_columns_are_found_by_name(spark, tmp_path):
         assert rows(read_csv_by_header(spark, str(path), EVENTS, multiline)) == expected
 
 
+@pytest.mark.parametrize("name, is_split", [('say ""hi""', True), ("two\nlines", False)])
+def test_a_large_file_is_split_unless_values_hold_line_breaks(
+    spark, tmp_path, monkeypatch, name, is_split
+):
+    monkeypatch.setattr(csv_files, "MAX_UNSPLIT_BYTES", 700)
+    path = tmp_path / "events.csv"
+    path.write_text("\n".join([",".join(EVENTS.names), *[f'1,5,,"{name}"'] * 200]))
+    with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
+        events = read_csv_by_header(spark, str(path), EVENTS)
+        assert rows(events) == [(1, 5, None, name.replace('""', '"'))] * 200
+        assert (events.select(F.spark_partition_id()).distinct().count() > 1) == is_split
+
+
 def test_raw_lines_are_numbered_across_blocks_and_files(spark, tmp_path):
     files = {"a.csv": [f"line {i}" for i in range(500)], "b.csv": ["header", "", "last"]}
     for name, lines in files.items():

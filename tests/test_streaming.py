@@ -5,28 +5,18 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from liftwise import cli
 from liftwise.sources.arrivals import periods_between
 from liftwise.sources.versioned import Draft
 from liftwise.sources.warehouse import Warehouse
+from liftwise.streaming.catalog import JOBS, history_of, open_job
 from liftwise.streaming.checkout import CheckoutAbandonment, PurchasePaymentMatch
 from liftwise.streaming.hourly import HourlyStageCounts
-from liftwise.streaming.ingest import EventIngest
-from liftwise.streaming.reports import LiveFunnel, LiveGroupMetrics, LiveRetention
+from liftwise.streaming.reports import LiveGroupMetrics
 from liftwise.streaming.sessions import UserSessions
 from tests.awkward_tables import GAP_HOUR
 from tests.support import assert_matches_sql, rows, statement_of, table
 
-JOBS = {
-    "stream_event_ingest": lambda data, folder: EventIngest(data.spark, folder),
-    "stream_funnel": lambda data, folder: LiveFunnel(data.users, folder),
-    "stream_group_metrics": lambda data, folder: LiveGroupMetrics(data.users, folder),
-    "stream_cohort_retention": lambda data, folder: LiveRetention(data.users, folder),
-    "stream_hourly_stage_counts": lambda data, folder: HourlyStageCounts(data.users, folder),
-    "stream_user_sessions": lambda data, folder: UserSessions(data.spark, folder),
-    "stream_purchase_payment_match": lambda data, folder: PurchasePaymentMatch(data.spark, folder),
-    "stream_checkout_abandonment": lambda data, folder: CheckoutAbandonment(data.spark, folder),
-}
-
 
 def events(spark, *values):
     return table(spark, "app_events", "event_id user_id event_name event_time received_at", *values)
@@ -50,11 +40,11 @@ def test_stops_before_and_after_publishing_lose_and_repeat_nothing(
         stop_before(draft)
 
     def new_process():
-        return JOBS[name](data, str(tmp_path))
+        return open_job(name, data, str(tmp_path))
 
     def deliver(period):
         job = new_process()
-        job.deliver(*(getattr(data, source.name).where(period) for source in job.inputs))
+        job.deliver(*(stored.where(period) for stored in history_of(job, data)))
 
     first, second, third = periods_between([GAP_HOUR, GAP_HOUR + timedelta(hours=71)])
     deliver(first)
@@ -64,7 +54,39 @@ def test_stops_before_and_after_publishing_lose_and_repeat_nothing(
             deliver(period)
         new_process().start().awaitTermination()
     assert new_process().tables.current().number == 3
-    assert_matches_sql(new_process().result(), awkward_folder, statement_of(name))
+    assert_matches_sql(new_process().result(), awkward_folder, statement_of(f"stream_{name}"))
+
+
+@pytest.mark.parametrize(
+    "name, memory",
+    [
+        ("hourly_stage_counts", "counted"),
+        ("user_sessions", "events"),
+        ("purchase_payment_match", "charges"),
+    ],
+)
+def test_old_state_expires_without_changing_the_result(
+    spark, awkward_folder, tmp_path, name, memory
+):
+    data = Warehouse(spark, awkward_folder)
+    job = open_job(name, data, str(tmp_path))
+    job.disorder = timedelta(0)
+    cuts = [GAP_HOUR + timedelta(hours=hours) for hours in (-24, 0, 71, 72, 1500)]
+    for period in periods_between(cuts):
+        job.deliver(*(stored.where(period) for stored in history_of(job, data)))
+    assert len(job.tables.current().paths(memory)) <= 2
+    assert_matches_sql(job.result(), awkward_folder, statement_of(f"stream_{name}"))
+
+
+def test_the_stream_command_backfills_and_later_takes_new_files(spark, small_folder, tmp_path):
+    command = ["stream", "group_metrics", small_folder, str(tmp_path), "--batches", "1"]
+    data = Warehouse(spark, small_folder)
+    job = open_job("group_metrics", data, str(tmp_path))
+    cli.main(command)
+    before = rows(job.result(), "ab_group", "revenue")
+    data.payments.write.mode("append").parquet(job.landing("payments"))
+    cli.main(command)
+    assert rows(job.result(), "ab_group", "revenue") == [(g, 2 * paid) for g, paid in before]
 
 
 def test_a_stopped_backfill_goes_on_where_it_left_off(spark, awkward_folder, tmp_path, monkeypatch):
@@ -91,20 +113,23 @@ def test_a_refund_turns_a_buyer_back(spark, tmp_path):
     assert seen == [(1, 99.0), (0, 0.0), (1, 5.0)]
 
 
-def test_an_event_at_the_last_moment_unites_two_sessions(spark, tmp_path):
-    job = UserSessions(spark, str(tmp_path))
+@pytest.mark.parametrize("disorder", [timedelta(0), timedelta(hours=1)], ids=str)
+def test_an_event_at_the_last_moment_unites_two_sessions(spark, tmp_path, disorder):
+    job = UserSessions(spark, str(tmp_path), disorder)
+    last_moment = datetime(2026, 1, 4, 10, 30)
     job.deliver(
         events(
             spark,
             (1, 1, "visit", "2026-01-01 10:00", "2026-01-01 10:00"),
-            (2, 1, "visit", "2026-01-01 11:00", "2026-01-04 10:30"),
+            (2, 1, "visit", "2026-01-01 11:00", "2026-01-01 11:00"),
+            (3, None, "visit", None, last_moment + disorder),
         )
     )
     assert job.result().count() == 2
-    job.deliver(events(spark, (1, 1, "purchase", "2026-01-01 10:30", "2026-01-04 10:30")))
+    job.deliver(events(spark, (1, 1, "purchase", "2026-01-01 10:30", last_moment)))
     united = (1, datetime(2026, 1, 1, 10), datetime(2026, 1, 1, 11), 2, True)
     assert rows(job.result()) == [united]
-    job.deliver(events(spark, (3, None, "visit", None, "2026-01-04 11:31")))
+    job.deliver(events(spark, (4, None, "visit", None, datetime(2026, 1, 4, 11, 31) + disorder)))
     assert rows(job.tables.current().read("closed")) == [united]
 
 

@@ -125,9 +125,13 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
     if options.command == "list":
         for name, query in QUERIES.items():
             print(f"{name:31} {inspect.getdoc(query).splitlines()[0]}")
-    else:
+        return
+    try:
         options.run(build_session(), options)
+    except (FileNotFoundError, ValueError) as error:
+        parser.exit(1, f"liftwise: {error}\n")

@@ -26,10 +26,12 @@ def by_user_and_time(facts: DataFrame, time: str) -> DataFrame:
     account and even through a flood of identical rows.
     """
     order = [F.asc_nulls_last("user_id"), F.asc_nulls_last(time), F.asc(facts.columns[0])]
-    parts = min(shuffle_partitions(facts.sparkSession), _MAX_SORTED_PARTS)
+    # Left to itself, Spark merges small ranges into fewer files.
+    too_many = shuffle_partitions(facts.sparkSession) > _MAX_SORTED_PARTS
+    parts = [_MAX_SORTED_PARTS] if too_many else []
     return (
         facts.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(parts, *order, "_origin")
+        .repartitionByRange(*parts, *order, "_origin")
         .drop("_origin")
         .sortWithinPartitions(*order)
     )

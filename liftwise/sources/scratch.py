@@ -8,10 +8,15 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from liftwise.session import is_local, scoped_settings
 from liftwise.sources.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_MERGE_SMALL_CACHED_PARTITIONS = {
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"
+}
+
 
 @cache
 def _single_machine_root() -> str:
@@ -23,8 +28,7 @@ def shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    master = spark.sparkContext.master
-    if master == "local" or master.startswith("local["):
+    if is_local(spark):
         return _single_machine_root()
     raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
 
@@ -63,7 +67,8 @@ def materialize(frame: DataFrame, purpose: str, within: str | None = None) -> Da
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Cache a frame inside the block. Lost blocks are recomputed from its lineage."""
-    frame.persist()
+    with scoped_settings(frame.sparkSession, _MERGE_SMALL_CACHED_PARTITIONS):
+        frame.persist()
     try:
         yield frame
     finally:

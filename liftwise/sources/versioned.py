@@ -11,12 +11,10 @@ therefore leaves the previous version in place, and no run deletes what another
 import json
 import re
 import uuid
-from bisect import bisect_left
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from datetime import datetime
-from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,10 +30,6 @@ _RUN_FOLDER = re.compile(r"[0-9]{8}-[0-9a-f]{8}")
 MAX_FOLDERS = 32
 
 
-def _manifest_name(number: int) -> str:
-    return f"{number:08d}.json"
-
-
 @dataclass(frozen=True)
 class _Table:
     format: str
@@ -167,7 +161,7 @@ class Draft(Version):
             "tables": {name: asdict(table) for name, table in self.tables.items()},
         }
         Folder(self.spark, f"{self.root}/{_MANIFESTS}").create_text(
-            _manifest_name(self.number), json.dumps(manifest), f"{self._folder}.draft"
+            f"{self.number:08d}.json", json.dumps(manifest), f"{self._folder}.draft"
         )
 
     def _folders(self, name: str) -> dict[str, str | None]:
@@ -182,30 +176,24 @@ class Draft(Version):
         return self.read(name)
 
 
-@dataclass(frozen=True)
 class VersionedFolder:
     """A folder of tables with one writer at a time and any number of readers."""
 
-    spark: SparkSession
-    root: str
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
 
     def current(self) -> Version:
         """The newest complete version."""
         manifests = Folder(self.spark, f"{self.root}/{_MANIFESTS}")
-
-        def is_missing(number: int) -> bool:
-            return not manifests.contains(_manifest_name(number))
-
-        # Versions are numbered without gaps, so a search replaces listing a long history.
-        beyond = next(2**power for power in count() if is_missing(2**power))
-        newest = bisect_left(range(1, beyond), True, key=is_missing)
-        if not newest:
+        newest = manifests.last_name("*.json")
+        if newest is None:
             return Version(self.spark, self.root)
-        manifest = json.loads(manifests.read_text(_manifest_name(newest)))
+        manifest = json.loads(manifests.read_text(newest))
         return Version(
             self.spark,
             self.root,
-            newest,
+            int(newest.removesuffix(".json")),
             manifest["batches"],
             manifest["watermarks"],
             {name: _Table(**table) for name, table in manifest["tables"].items()},

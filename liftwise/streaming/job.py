@@ -12,19 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from liftwise.session import scoped_settings
+from liftwise.session import is_local, scoped_settings
 from liftwise.sources.arrivals import BACKFILL_BATCHES, equal_periods
 from liftwise.sources.files import Folder
 from liftwise.sources.schemas import DELIVERED_EVENTS, DELIVERED_PAYMENTS
 from liftwise.sources.versioned import Draft, VersionedFolder
 
-# State grows with the users, so it belongs on disk. A session's own choice takes precedence.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 _SCHEMAS = {"events": DELIVERED_EVENTS, "payments": DELIVERED_PAYMENTS}
 
@@ -47,6 +41,19 @@ class Input:
         return needed.select(*self.schema.names, *more)
 
 
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """Defaults for streaming state, wherever the session has made no choice of its own."""
+    # State grows with the users, so it belongs on disk.
+    defaults = {
+        "spark.sql.streaming.stateStore.providerClass": _ROCKS_DB,
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    }
+    if is_local(spark):
+        # Every batch commits every partition of the state, and small ones are never merged.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+
+
 class StreamJob(ABC):
     """A streaming job whose checkpoint, landing folders and tables live under one folder.
 
@@ -62,6 +69,7 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = folder
         self.tables = VersionedFolder(spark, f"{folder}/tables")
+        self._files = Folder(spark, folder)
 
     @property
     @abstractmethod
@@ -111,6 +119,9 @@ class StreamJob(ABC):
         Without arguments for `DataStreamWriter.trigger`, it takes what has arrived and stops.
         `after_batch` is called whenever a batch has been published.
         """
+        if self.tables.current().number and not self._files.contains("checkpoint"):
+            # Batches would be numbered from 0 again, and be taken for applied.
+            raise FileNotFoundError(f"{self.folder} holds tables but has lost its checkpoint")
 
         def apply(batch: DataFrame, number: int) -> None:
             if not self.tables.apply_once(str(number), partial(self.merge, batch)):
@@ -126,8 +137,7 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**(trigger or {"availableNow": True}))
         )
-        unset = {k: v for k, v in _STATE_SETTINGS.items() if self.spark.conf.get(k, None) is None}
-        with scoped_settings(self.spark, unset):
+        with scoped_settings(self.spark, _state_settings(self.spark)):
             return writer.start()
 
     def deliver(self, *batches: DataFrame) -> None:
@@ -143,14 +153,13 @@ class StreamJob(ABC):
         batches. After a stop, the same call goes on where it left off. A call that runs through
         removes the copy of the history that it made.
         """
-        files = Folder(self.spark, self.folder)
-        own_parts = [] if files.contains("backlog") else self._cut_backlog(files, history, batches)
+        own_parts = [] if self._files.contains("backlog") else self._cut_backlog(history, batches)
 
         def land_next_period() -> None:
             period = f"period={self.tables.current().number}"
             for part in (f"{source.name}/{period}" for source in self.inputs):
-                if files.contains(f"backlog/{part}"):
-                    files.move(f"backlog/{part}", f"landing/{part}")
+                if self._files.contains(f"backlog/{part}"):
+                    self._files.move(f"backlog/{part}", f"landing/{part}")
 
         land_next_period()
         query = self.start(after_batch=land_next_period, processingTime="0 seconds")
@@ -159,14 +168,14 @@ class StreamJob(ABC):
         finally:
             query.stop()
         for part in own_parts:
-            files.remove(f"landing/{part}")
+            self._files.remove(f"landing/{part}")
         return self.result()
 
     def _landed(self, source: Input) -> DataFrame:
         reader = self.spark.readStream.schema(source.schema)
         return reader.parquet(self.landing(source.name), recursiveFileLookup=True)
 
-    def _cut_backlog(self, files: Folder, history: Sequence[DataFrame], batches: int) -> list[str]:
+    def _cut_backlog(self, history: Sequence[DataFrame], batches: int) -> list[str]:
         """Write the parts `<input>/period=<n>` into `backlog`, and return their names."""
         if self.tables.current().number:
             raise ValueError(f"{self.folder} already holds batches, but a backfill must come first")
@@ -179,10 +188,10 @@ class StreamJob(ABC):
             for part in (f"{source.name}/period={number}" for number in range(len(periods))):
                 parts.append(part)
                 # An empty period needs a file too, or it would not make a batch.
-                if not files.contains(f"{unfinished}/{part}"):
+                if not self._files.contains(f"{unfinished}/{part}"):
                     nothing = source.narrow(table).limit(0)
                     nothing.write.parquet(f"{self.folder}/{unfinished}/{part}")
-        files.move(unfinished, "backlog")
+        self._files.move(unfinished, "backlog")
         return parts
 
 

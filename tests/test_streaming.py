@@ -104,6 +104,13 @@ def test_a_stopped_backfill_goes_on_where_it_left_off(spark, awkward_folder, tmp
     assert job.tables.current().batches == ["0", "1", "2", "3"]
 
 
+def test_tables_without_their_checkpoint_are_refused(spark, tmp_path):
+    job = UserSessions(spark, str(tmp_path))
+    job.tables.apply_once("0", lambda draft: None)
+    with pytest.raises(FileNotFoundError, match="checkpoint"):
+        job.start()
+
+
 def test_a_refund_turns_a_buyer_back(spark, tmp_path):
     job = LiveGroupMetrics(table(spark, "app_users", "ab_group", ["test"]), str(tmp_path))
     seen = []

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from liftwise.functions.calendar import week_start
 from liftwise.operators.activity import activity
 from liftwise.operators.shaping import stack_records
+from liftwise.sources.scratch import materialize
 from liftwise.vocabulary import ACTIVITY_EVENTS, GROUP
 
 # 2**14 registers: at most 16 KB per sketch, for a standard error of 0.8%.
@@ -16,6 +17,8 @@ _REGISTER_BITS = 14
 # A frequent-items sketch of this size misses a count by less than 1/4,000 of all rows.
 _TRACKED_KEYS = 10_000
 _REPORTED_KEYS = 2_000
+
+# How many tasks' sketches, of about 200 KB each, one task merges.
 SKETCHES_PER_MERGE = 500
 
 # A quantile's rank is off by at most 1/2,000 of the rows.
@@ -57,8 +60,8 @@ def frequent_keys(rows: DataFrame, key: str) -> DataFrame:
     top = F.call_function("approx_top_k_estimate", sketch, F.lit(_REPORTED_KEYS))
     return (
         rows.where(F.isnotnull(key))
-        .select(key, (F.spark_partition_id() / SKETCHES_PER_MERGE).cast("int").alias("share"))
-        .groupBy("share")
+        .select(key, (F.spark_partition_id() / SKETCHES_PER_MERGE).cast("int").alias("merge"))
+        .groupBy("merge")
         .agg(
             F.call_function("approx_top_k_accumulate", F.col(key), size).alias("sketch"),
             F.count("*").alias("rows"),
@@ -79,9 +82,9 @@ def heavy_users(
     """The accounts with more than `share` of all events, and none with less than half of that."""
     if share < 2 / _REPORTED_KEYS:
         raise ValueError(f"the sketch cannot resolve shares below {2 / _REPORTED_KEYS}")
-    heavy = frequent_keys(events, "user_id").where(
-        F.col("approx_rows") > F.col("total_rows") * (0.75 * share)
-    )
+    is_heavy = F.col("approx_rows") > F.col("total_rows") * (0.75 * share)
+    # Stored, because merging the sketches again might tip an account near the threshold.
+    heavy = materialize(frequent_keys(events, "user_id").where(is_heavy), "heavy-users")
     # Both broadcasts hold at most the reported keys, so the users table is only scanned.
     known = users.join(F.broadcast(heavy), "user_id", "left_semi").select("user_id", *by)
     return heavy.join(F.broadcast(known), "user_id", "left").select("user_id", *by, "approx_rows")

@@ -1,6 +1,5 @@
 """What all streaming jobs share: a checkpoint, exactly-once output and backfill from history."""
 
-import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -17,6 +16,7 @@ from liftwise.sources.arrivals import BACKFILL_BATCHES, equal_periods
 from liftwise.sources.files import Folder
 from liftwise.sources.schemas import DELIVERED_EVENTS, DELIVERED_PAYMENTS
 from liftwise.sources.versioned import Draft, VersionedFolder
+from liftwise.streaming.backlog import LANDING, PERIOD, Backlog
 
 _ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -69,7 +69,6 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = folder
         self.tables = VersionedFolder(spark, f"{folder}/tables")
-        self._files = Folder(spark, folder)
 
     @property
     @abstractmethod
@@ -106,7 +105,7 @@ class StreamJob(ABC):
 
     def landing(self, name: str) -> str:
         """The folder in which Parquet files for the named input are expected."""
-        return f"{self.folder}/landing/{name}"
+        return f"{self.folder}/{LANDING}/{name}"
 
     def start(
         self,
@@ -119,7 +118,8 @@ class StreamJob(ABC):
         Without arguments for `DataStreamWriter.trigger`, it takes what has arrived and stops.
         `after_batch` is called whenever a batch has been published.
         """
-        if self.tables.current().number and not self._files.contains("checkpoint"):
+        has_checkpoint = Folder(self.spark, self.folder).contains("checkpoint")
+        if self._batches_done() and not has_checkpoint:
             # Batches would be numbered from 0 again, and be taken for applied.
             raise FileNotFoundError(f"{self.folder} holds tables but has lost its checkpoint")
 
@@ -153,13 +153,13 @@ class StreamJob(ABC):
         batches. After a stop, the same call goes on where it left off. A call that runs through
         removes the copy of the history that it made.
         """
-        own_parts = [] if self._files.contains("backlog") else self._cut_backlog(history, batches)
+        backlog = Backlog(self.spark, self.folder)
+        if not backlog.exists():
+            self._fill(backlog, history, batches)
 
         def land_next_period() -> None:
-            period = f"period={self.tables.current().number}"
-            for part in (f"{source.name}/{period}" for source in self.inputs):
-                if self._files.contains(f"backlog/{part}"):
-                    self._files.move(f"backlog/{part}", f"landing/{part}")
+            for source in self.inputs:
+                backlog.land(source.name, self._batches_done())
 
         land_next_period()
         query = self.start(after_batch=land_next_period, processingTime="0 seconds")
@@ -167,32 +167,24 @@ class StreamJob(ABC):
             query.processAllAvailable()
         finally:
             query.stop()
-        for part in own_parts:
-            self._files.remove(f"landing/{part}")
+        backlog.remove_own_parts()
         return self.result()
 
+    def _batches_done(self) -> int:
+        return len(self.tables.current().batches)
+
     def _landed(self, source: Input) -> DataFrame:
         reader = self.spark.readStream.schema(source.schema)
         return reader.parquet(self.landing(source.name), recursiveFileLookup=True)
 
-    def _cut_backlog(self, history: Sequence[DataFrame], batches: int) -> list[str]:
-        """Write the parts `<input>/period=<n>` into `backlog`, and return their names."""
-        if self.tables.current().number:
+    def _fill(self, backlog: Backlog, history: Sequence[DataFrame], batches: int) -> None:
+        if self._batches_done():
             raise ValueError(f"{self.folder} already holds batches, but a backfill must come first")
-        periods, unfinished = equal_periods(history, batches), f"backlog-{uuid.uuid4().hex}"
+        periods = equal_periods(history, batches)
         period = F.coalesce(*(F.when(holds, number) for number, holds in enumerate(periods)))
-        parts = []
-        for source, table in zip(self.inputs, history, strict=True):
-            writer = source.narrow(table, period.alias("period")).write.partitionBy("period")
-            writer.parquet(f"{self.folder}/{unfinished}/{source.name}")
-            for part in (f"{source.name}/period={number}" for number in range(len(periods))):
-                parts.append(part)
-                # An empty period needs a file too, or it would not make a batch.
-                if not self._files.contains(f"{unfinished}/{part}"):
-                    nothing = source.narrow(table).limit(0)
-                    nothing.write.parquet(f"{self.folder}/{unfinished}/{part}")
-        self._files.move(unfinished, "backlog")
-        return parts
+        pairs = zip(self.inputs, history, strict=True)
+        needed = {source.name: source.narrow(rows, period.alias(PERIOD)) for source, rows in pairs}
+        backlog.write(needed, len(periods))
 
 
 class UserReport(StreamJob):

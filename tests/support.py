@@ -38,10 +38,14 @@ _PARSERS = {
 
 
 def start_session() -> SparkSession:
-    # The zone skips 02:00 to 03:00 on 2026-03-08, which exposes any detour through zoned time.
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        # The zone skips 02:00 to 03:00 on 2026-03-08, which exposes any detour through zoned time.
         "spark.sql.session.timeZone": "America/New_York",
+        # The tests run many small plans, so compiling them is most of their time.
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.driver.memory": "4g",
     }
     spark = build_session("local[*]", settings)
     spark.sparkContext.setLogLevel("OFF")

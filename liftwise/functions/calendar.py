@@ -17,6 +17,12 @@ def week_start(moment: Column | str) -> Column:
     return F.trunc(as_column(moment).cast("date"), "week")
 
 
+def week_index(moment: Column | str) -> Column:
+    """The calendar week of a date or time as a whole number that rises by 1 every Monday."""
+    # Day 0 is a Thursday, three days into its week.
+    return F.floor((F.unix_date(as_column(moment).cast("date")) + 3) / 7).cast("int")
+
+
 def hour_start(time: Column | str) -> Column:
     """A time cut to the whole hour."""
     time = as_column(time)

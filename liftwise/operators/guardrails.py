@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from liftwise.functions.calendar import week_start
 from liftwise.functions.labels import is_event
 from liftwise.functions.numbers import ratio, relative_uplift, sum_or_zero
-from liftwise.operators.activity import active_weeks
+from liftwise.operators.activity import activity
 from liftwise.operators.experiment import SIDES, arm_counts, arm_means, share_p_value
 from liftwise.operators.funnel import reached, with_stage_mask
 from liftwise.operators.ledger import distinct_events
 from liftwise.operators.ordering import BAND, with_range_bands, with_running
-from liftwise.operators.retention import retained_weeks, with_cohort
+from liftwise.operators.retention import member_weeks, week_columns, week_sets
 from liftwise.operators.revenue import by_revenue
-from liftwise.operators.shaping import stack_records, union_all
+from liftwise.operators.shaping import stack_records
 from liftwise.vocabulary import (
     ACTIVITY_EVENTS,
     ARMS,
@@ -67,14 +67,10 @@ def retention_guardrail(
     last_week: int = LAST_WEEK,
 ) -> DataFrame:
     """Per week since signup: the share of each arm that was active, the uplift and a p-value."""
-    enrolled = arms.enrolled(users)
-    active = retained_weeks(enrolled, active_weeks(events, names), [arms.column], last_week)
-    number = F.col("week_number")
-    weeks = {f"week_{week}": F.lit(week).cast("long") for week in range(last_week + 1)}
-    flags = {name: number == week for name, week in weeks.items()}
-    counts = union_all([active, with_cohort(enrolled)]).agg(
-        *arm_counts(arms, users=number.isNull(), **flags)
-    )
+    sets = week_sets(activity(events, names))
+    members = member_weeks(arms.enrolled(users), sets, [arms.column], last_week)
+    weeks = {name: F.lit(n).cast("long") for n, name in enumerate(week_columns(last_week))}
+    counts = members.agg(*arm_counts(arms, **{name: F.col(name) for name in weeks}))
     return _compare_shares(counts, "week_number", weeks, "active")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from liftwise.functions.arrival import is_late
-from liftwise.functions.id_sets import id_bit, id_block
+from liftwise.functions.bit_sets import bit_of, block_of
 from liftwise.functions.numbers import sum_or_zero
 from liftwise.operators.shaping import stack_records, union_all
 from liftwise.vocabulary import ARMS, ATTRIBUTES, GROUP, Arms
@@ -51,7 +51,7 @@ def label_variants(users: DataFrame, attributes: Sequence[str] = GROUP + ATTRIBU
 def _checks(table: DataFrame, failures: Mapping[str, Column]) -> DataFrame:
     """One row per check: missing values in each column, repeated ids, and `failures`."""
     key = table.columns[0]
-    blocks = table.groupBy(id_block(key)).agg(F.bit_count(F.bit_or(id_bit(key))).alias("ids"))
+    blocks = table.groupBy(block_of(key)).agg(F.bit_count(F.bit_or(bit_of(key))).alias("ids"))
     distinct_ids = blocks.agg(sum_or_zero("ids")).scalar()
     checks = {f"null_{name}": F.count_if(F.isnull(name)) for name in table.columns}
     checks |= {"repeated_id": F.count("*") - distinct_ids, **failures}

@@ -6,25 +6,31 @@ Activity before the signup week counts as week 0, and the last week collects all
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from liftwise.functions.calendar import week_number, week_start
-from liftwise.functions.numbers import ratio
-from liftwise.operators.activity import active_weeks, activity
-from liftwise.operators.joins import join_on_labels, salted_join
+from liftwise.functions.bit_sets import BLOCK_SIZE, bit_of, block_of, has_bit
+from liftwise.functions.calendar import week_index, week_number, week_start
+from liftwise.functions.numbers import clamp, ratio
+from liftwise.operators.activity import activity
+from liftwise.operators.joins import salted_join
 from liftwise.vocabulary import ACTIVITY_EVENTS, LAST_WEEK
 
 
+def week_columns(last_week: int = LAST_WEEK) -> list[str]:
+    """The column names of a table with one column per week since signup."""
+    return [f"week_{number}" for number in range(last_week + 1)]
+
+
 def with_cohort(users: DataFrame) -> DataFrame:
     """The users who have a signup date, with the Monday of that week as `cohort_week`."""
     dated = users.where(F.isnotnull("signup_date"))
     return dated.withColumn("cohort_week", week_start("signup_date"))
 
 
-def cohort_sizes(users: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def cohort_sizes(users: DataFrame) -> DataFrame:
     """Signups per calendar week, whether or not they ever became active."""
-    return with_cohort(users).groupBy(*by, "cohort_week").agg(F.count("*").alias("cohort_size"))
+    return with_cohort(users).groupBy("cohort_week").agg(F.count("*").alias("cohort_size"))
 
 
 def cohort_activity(
@@ -46,31 +52,65 @@ def cohort_activity(
     )
 
 
-def retained_weeks(
-    users: DataFrame, weeks: DataFrame, by: Sequence[str] = (), last_week: int = LAST_WEEK
+def week_sets(events: DataFrame, *more: Column) -> DataFrame:
+    """The calendar weeks of each user's events as a bit set, next to any further aggregates.
+
+    One row covers 64 weeks, so what meets the users table is about one row per user.
+    """
+    return (
+        events.withColumn("week", week_index("event_time"))
+        .groupBy("user_id", block_of("week").alias("block"))
+        .agg(
+            F.bit_or(bit_of("week")).alias("weeks"),
+            F.min("week").alias("earliest_week"),
+            F.max("week").alias("latest_week"),
+            *more,
+        )
+    )
+
+
+def member_weeks(
+    users: DataFrame, sets: DataFrame, by: Sequence[str] = (), last_week: int = LAST_WEEK
 ) -> DataFrame:
-    """One row per cohort member and `week_number` in which they appear among `active_weeks`."""
-    number = week_number("cohort_week", "week_start", last_week).alias("week_number")
-    joined = with_cohort(users).join(weeks, "user_id")
-    return joined.select("user_id", *by, "cohort_week", number).distinct()
+    """Every cohort member with `week_<n>`, which is true if their `week_sets` fall in week n."""
+    signup_week, signup_bit = F.col("signup_week"), F.col("signup_bit")
 
+    def is_active(number: int) -> Column:
+        if number in (0, last_week):
+            outermost = F.col("earliest_week" if number == 0 else "latest_week")
+            return clamp(outermost - signup_week, 0, last_week) == number
+        return has_bit("weeks", signup_bit + number)
 
-def with_retention_rate(cells: DataFrame, users: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Add `cohort_size` and `retention_rate` to counts of `active_users` per cohort and week."""
-    sized = join_on_labels(cells, cohort_sizes(users, by), [*by, "cohort_week"])
-    return sized.withColumn("retention_rate", ratio("active_users", "cohort_size"))
+    flags = [F.bool_or(is_active(n)).alias(name) for n, name in enumerate(week_columns(last_week))]
+    return (
+        with_cohort(users)
+        .join(sets, "user_id", "left")
+        .withColumn("signup_week", week_index("cohort_week"))
+        .withColumn("signup_bit", signup_week - F.col("block") * BLOCK_SIZE)
+        .groupBy("user_id", *by, "cohort_week")
+        .agg(*flags)
+    )
 
 
 def count_retained(
-    users: DataFrame, weeks: DataFrame, by: Sequence[str] = (), last_week: int = LAST_WEEK
+    members: DataFrame, by: Sequence[str] = (), last_week: int = LAST_WEEK
 ) -> DataFrame:
-    """The retention table from `active_weeks`."""
-    cells = (
-        retained_weeks(users, weeks, by, last_week)
-        .groupBy(*by, "cohort_week", "week_number")
-        .agg(F.count("*").alias("active_users"))
+    """The retention table from `member_weeks`. Empty cells have no row."""
+    active = F.array(*map(F.count_if, week_columns(last_week)))
+    return (
+        members.groupBy(*by, "cohort_week")
+        .agg(F.count("*").alias("cohort_size"), active.alias("by_week"))
+        .select("*", F.posexplode("by_week").alias("number", "active_users"))
+        .where(F.col("active_users") > 0)
+        .select(
+            *by,
+            "cohort_week",
+            F.col("number").cast("long").alias("week_number"),
+            "active_users",
+            "cohort_size",
+            ratio("active_users", "cohort_size").alias("retention_rate"),
+        )
     )
-    return with_retention_rate(cells, users, by)
 
 
 def cohort_retention(
@@ -80,18 +120,17 @@ def cohort_retention(
     names: Sequence[str] = ACTIVITY_EVENTS,
     last_week: int = LAST_WEEK,
 ) -> DataFrame:
-    """The share of each cohort, within `by`, active in each week. Empty cells have no row."""
-    cells = count_retained(users, active_weeks(events, names), by, last_week)
-    return cells.orderBy(*by, "cohort_week", "week_number")
+    """The share of each cohort, within `by`, that is active in each week since signup."""
+    members = member_weeks(users, week_sets(activity(events, names)), by, last_week)
+    return count_retained(members, by, last_week).orderBy(*by, "cohort_week", "week_number")
 
 
 def retention_matrix(retention: DataFrame, last_week: int = LAST_WEEK) -> DataFrame:
     """`cohort_retention` as one row per cohort and one column per week, with gaps as 0."""
-    week = F.concat(F.lit("week_"), F.col("week_number").cast("string"))
     return (
-        retention.withColumn("week", week)
-        .groupBy("cohort_week")
-        .pivot("week", [f"week_{number}" for number in range(last_week + 1)])
+        retention.groupBy("cohort_week")
+        .pivot("week_number", list(range(last_week + 1)))
         .max("retention_rate")
+        .toDF("cohort_week", *week_columns(last_week))
         .fillna(0.0)
     )

@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from liftwise.functions.calendar import week_start
 from liftwise.functions.labels import is_event
 from liftwise.operators import experiment, funnel, retention, revenue, summary
 from liftwise.operators.shaping import stack_records, union_all
@@ -74,13 +73,11 @@ def _in_report_order(name: str, result: DataFrame) -> DataFrame:
 
 
 def _digest(events: DataFrame) -> DataFrame:
-    """All that the funnel and retention need of the events: stages per user and active week."""
-    week = F.when(is_event(*ACTIVITY_EVENTS), week_start("event_time")).alias("week_start")
-    return (
-        events.where(is_event(*STAGE_EVENTS, *ACTIVITY_EVENTS))
-        .groupBy("user_id", week)
-        .agg(F.bit_or(funnel.stage_bit()).alias("stage_mask"))
+    """All that the funnel and retention need of the events: each user's stages and active weeks."""
+    staged = events.where(is_event(*STAGE_EVENTS, *ACTIVITY_EVENTS)).withColumn(
+        "event_time", F.when(is_event(*ACTIVITY_EVENTS), F.col("event_time"))
     )
+    return retention.week_sets(staged, F.bit_or(funnel.stage_bit()).alias("stage_mask"))
 
 
 def _results(per_user: DataFrame, digest: DataFrame) -> dict[str, DataFrame]:
@@ -89,12 +86,13 @@ def _results(per_user: DataFrame, digest: DataFrame) -> dict[str, DataFrame]:
         .groupBy("user_id")
         .agg(F.bit_or("stage_mask").alias("stage_mask"))
     )
+    members = retention.member_weeks(per_user, digest.where(F.isnotnull("weeks")))
     return {
         "funnel": funnel.count_stages(per_user.join(masks, "user_id", "left")),
         "ab_metrics": revenue.group_metrics(per_user),
         "segments": revenue.segment_metrics(per_user),
         "ab_test": experiment.ab_test(per_user),
-        "retention": retention.count_retained(per_user, digest.where(F.isnotnull("week_start"))),
+        "retention": retention.count_retained(members),
     }
 
 

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from liftwise.functions.labels import is_event
-from liftwise.functions.numbers import sum_or_zero
-from liftwise.operators.activity import active_weeks
+from liftwise.functions.numbers import ratio, sum_or_zero
+from liftwise.operators.activity import activity
 from liftwise.operators.joins import merge_by_key, narrow_to
-from liftwise.operators.retention import retained_weeks, with_retention_rate
+from liftwise.operators.retention import cohort_sizes, member_weeks, week_columns, week_sets
 from liftwise.operators.shaping import union_all
 from liftwise.sources.schemas import USERS
 from liftwise.sources.scratch import cached
@@ -127,6 +127,17 @@ class UserState:
         )
 
 
+def _retained_pairs(users: DataFrame, sets: DataFrame) -> DataFrame:
+    """One row per cohort member and `week_number` in which they were active."""
+    flags = F.posexplode(F.array(*week_columns())).alias("number", "is_active")
+    return (
+        member_weeks(users, sets)
+        .select("user_id", "cohort_week", flags)
+        .where("is_active")
+        .select("user_id", "cohort_week", F.col("number").cast("long").alias("week_number"))
+    )
+
+
 def merge_retention(users: DataFrame, events: DataFrame, draft: Draft) -> None:
     """Add new events, however late, to the draft's `retention` table.
 
@@ -134,22 +145,24 @@ def merge_retention(users: DataFrame, events: DataFrame, draft: Draft) -> None:
     week number. Only the pairs not yet in it are appended and added to the cells.
     """
     draft.compact("retained")
-    with cached(active_weeks(events)) as weeks:
-        stored = draft.read("retained", like=retained_weeks(users, weeks))
-        members, counted = narrow_to(weeks, "user_id", users, stored)
-        pairs = retained_weeks(members, weeks)
+    with cached(week_sets(activity(events))) as sets:
+        stored = draft.read("retained", like=_retained_pairs(users, sets))
+        members, counted = narrow_to(sets, "user_id", users, stored)
+        pairs = _retained_pairs(members, sets)
         new_pairs = pairs.join(counted, ["user_id", "week_number"], "left_anti")
         added = draft.append("retained", new_pairs).withColumn("added", F.lit(1))
     before = draft.read("retention", like=added.withColumn("active_users", F.lit(0)))
-    cells = (
+    table = (
         union_all([before, added])
         .groupBy("cohort_week", "week_number")
         .agg(
             sum_or_zero("active_users").alias("previous_active_users"),
             (sum_or_zero("active_users") + F.count("added")).alias("active_users"),
         )
+        .join(cohort_sizes(users), "cohort_week")
+        .withColumn("retention_rate", ratio("active_users", "cohort_size"))
     )
-    draft.replace("retention", with_retention_rate(cells, users))
+    draft.replace("retention", table)
 
 
 class RetentionTable:

@@ -27,17 +27,20 @@ def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
 
 def retention_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Retention rates as the cohort-by-week table behind a heat map."""
-    return retention.retention_matrix(cohort_retention(spark, folder))
+    data = Warehouse(spark, folder)
+    sets = retention.week_sets(activity.activity(data.events))
+    cells = retention.count_retained(retention.member_weeks(data.users, sets))
+    return retention.retention_matrix(cells)
 
 
 def approx_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     """A quick look at weekly cohort retention per acquisition channel.
 
-    The counts happen to be exact. Once events have met their user's signup date, removing repeats
-    takes no further shuffle and costs less than a sketch per cell.
+    The counts happen to be exact. Events must be shuffled by user anyway to learn their cohort,
+    and one set of weeks per user costs less than feeding a sketch per cell.
     """
     data = Warehouse(spark, folder)
-    cells = retention.count_retained(data.users, activity.active_weeks(data.events), ["channel"])
+    cells = retention.cohort_retention(data.users, data.events, ["channel"])
     names = {"active_users": "approx_active_users", "retention_rate": "approx_rate"}
     columns = ["channel", "cohort_week", "week_number", "cohort_size", *names]
     return cells.select(*columns).withColumnsRenamed(names)

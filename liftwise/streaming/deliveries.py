@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from liftwise.functions.id_sets import id_bit, id_block
+from liftwise.functions.bit_sets import bit_of, block_of
 from liftwise.operators.joins import narrow_to
 from liftwise.sources.versioned import Draft
 
@@ -20,7 +20,7 @@ def first_deliveries(events: DataFrame, draft: Draft) -> DataFrame:
     No watermark bounds a repeat, so every id must be remembered. They are kept as bit sets in the
     draft's table `seen_ids`, which is far smaller than the events or a state store entry per id.
     """
-    as_sets = events.select(id_block("event_id").alias("block"), id_bit("event_id").alias("ids"))
+    as_sets = events.select(block_of("event_id").alias("block"), bit_of("event_id").alias("ids"))
     draft.compact(_SEEN, _unite)
     earlier = draft.read(_SEEN, like=as_sets)
     (earlier,) = narrow_to(draft.append(_SEEN, _unite(as_sets)), "block", earlier)
@@ -28,8 +28,8 @@ def first_deliveries(events: DataFrame, draft: Draft) -> DataFrame:
     details = [name for name in events.columns if name not in ("event_id", "received_at")]
     earliest = events.groupBy("event_id").agg(F.min(F.struct("received_at", *details)).alias("row"))
     was_seen = [
-        F.col("block") == id_block("event_id"),
-        F.col("ids").bitwiseAND(id_bit("event_id")) != 0,
+        F.col("block") == block_of("event_id"),
+        F.col("ids").bitwiseAND(bit_of("event_id")) != 0,
     ]
     return (
         earliest.join(_unite(earlier), was_seen, "left_anti")

@@ -1,6 +1,6 @@
 """The five core analyses on examples whose answers are known."""
 
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 
@@ -165,3 +165,21 @@ def test_retention_uses_calendar_weeks_and_clamps_them(users, events):
         retention.retention_matrix(cells),
         [(first, 0.5, 0.5, 0.0, 0.0, 0.0, 0.0), (second, 1 / 3, 1 / 3, 0.0, 0.0, 0.0, 2 / 3)],
     )
+
+
+@pytest.mark.parametrize("last_week", [0, 5, 70])
+def test_retention_over_years_of_cohorts(spark, last_week):
+    mondays = [date(1969, 6, 2) + timedelta(weeks=week) for week in range(140)]
+    offsets = [-70, 2, 4, 69, 200]
+    signups = table(spark, "app_users", "signup_date", *([day] for day in mondays))
+    opens = [
+        (user, day + timedelta(weeks=offset, days=6), "app_open")
+        for user, day in enumerate(mondays, 1)
+        for offset in offsets
+    ]
+    log = table(spark, "app_events", "user_id event_time event_name", *opens)
+    numbers = {min(max(offset, 0), last_week) for offset in offsets}
+    assert_rows(
+        retention.cohort_retention(signups, log, last_week=last_week),
+        [(day, number, 1, 1, 1.0) for day in mondays for number in numbers],
+    )

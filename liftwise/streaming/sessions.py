@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from liftwise.functions.arrival import ALLOWED_DELAY, is_timely
 from liftwise.functions.calendar import time_literal
+from liftwise.operators.joins import narrow_to
 from liftwise.operators.sessions import LONGEST_PAUSE, event_spans, merge_spans, with_event_counts
 from liftwise.sources.scratch import cached
 from liftwise.sources.versioned import Draft, Version
@@ -45,4 +46,5 @@ class UserSessions(StreamJob):
     def _counted(spans: DataFrame, version: Version) -> DataFrame:
         start, end = spans.agg(F.min("session_start"), F.max("session_end")).first()
         in_reach = F.col("event_time").between(time_literal(start), time_literal(end))
-        return with_event_counts(spans, version.read("events", since=start).where(in_reach))
+        (events,) = narrow_to(spans, "user_id", version.read("events", since=start).where(in_reach))
+        return with_event_counts(spans, events)

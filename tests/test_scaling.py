@@ -1,8 +1,10 @@
 """The plans stay distributed, and the paths that only large data takes give the same rows."""
 
 import re
+from contextlib import suppress
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from liftwise.operators import joins
@@ -10,7 +12,7 @@ from liftwise.plans.exports import by_user_and_time
 from liftwise.queries.catalog import QUERIES
 from liftwise.session import scoped_settings
 from liftwise.sources import csv_files, versioned
-from tests.support import assert_matches_sql, executed_plan, rows, statement_of
+from tests.support import assert_matches_sql, assert_rows, executed_plan, rows, statement_of
 
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -79,3 +81,23 @@ def test_a_sorted_export_cuts_through_a_flood_of_identical_rows(spark):
     )
     loads = rows(by_user_and_time(facts, "time").groupBy(F.spark_partition_id()).count(), "count")
     assert max(loads) < (20_000 / 4,)
+
+
+def lose_one_output_of_every_shuffle(spark) -> None:
+    """What the scheduler does on the loss of an executor that had run each stage's first task."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    tracker, place = environment.mapOutputTracker(), environment.blockManager().blockManagerId()
+    for shuffle in tracker.shuffleStatuses().keys().mkString(" ").split():
+        # Spark may just have cleaned up the shuffle of an earlier test.
+        with suppress(Py4JJavaError):
+            tracker.unregisterMapOutput(int(shuffle), 0, place)
+
+
+@pytest.mark.parametrize(
+    "name", ["ordered_funnel", "user_sessions", "revenue_average_rank", "randomization_test"]
+)
+def test_recomputing_lost_shuffle_output_changes_nothing(spark, awkward_folder, name):
+    result = QUERIES[name](spark, awkward_folder)
+    undisturbed = rows(result)
+    lose_one_output_of_every_shuffle(spark)
+    assert_rows(result, undisturbed)

@@ -3,6 +3,7 @@
 from datetime import date, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from liftwise.operators import experiment, funnel, retention, revenue, summary
 from liftwise.vocabulary import Arms, Stage
@@ -138,6 +139,21 @@ def test_both_tests_on_six_users(per_user):
     assert_rows(rows(ranks, "u_statistic", "p_value"), [(2.5, 0.4795001221869535)])
 
 
+def test_both_tests_on_millions_of_tied_users(spark):
+    """The cube of the users at 0 is beyond 64 bits. With two revenues, the tests nearly agree."""
+    arm_size, control_buyers, test_buyers = 3_000_000, 300_000, 301_500
+    in_control, place = F.col("id") < arm_size, F.col("id") % arm_size
+    is_buyer = place < F.when(in_control, control_buyers).otherwise(test_buyers)
+    crowd = spark.range(2 * arm_size).select(
+        F.when(in_control, "control").otherwise("test").alias("ab_group"),
+        is_buyer.alias("is_buyer"),
+        is_buyer.cast("decimal(28,2)").alias("revenue"),
+    )
+    ranks = experiment.mann_whitney_test(crowd).first()
+    assert ranks.u_statistic == arm_size * (arm_size + control_buyers - test_buyers) / 2
+    assert ranks.z**2 == pytest.approx(experiment.chi_square_test(crowd).first().chi2, rel=0.002)
+
+
 @pytest.mark.parametrize(
     "revenues",
     [

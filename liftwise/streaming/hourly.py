@@ -30,7 +30,7 @@ class HourlyStageCounts(UserReport):
 
     @property
     def inputs(self) -> list[Input]:
-        return [Input("events")]
+        return [Input("events", condition=is_event(*STAGE_EVENTS) | ~is_timely())]
 
     def merge(self, batch: DataFrame, draft: Draft) -> None:
         draft.append("set_aside", batch.where(~is_timely()))

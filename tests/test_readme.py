@@ -15,7 +15,7 @@ def test_library_examples(spark, small_folder, tmp_path):
     try:
         for example in re.findall(r"```python\n(.*?)```", section, re.DOTALL):
             exec(example, names)
-        names["query"].processAllAvailable()
+        assert not names["query"].awaitTermination(timeout=3)
     finally:
         for query in spark.streams.active:
             query.stop()

@@ -20,6 +20,11 @@ def numbers(batch: pa.RecordBatch | pa.Table, column: str) -> np.ndarray:
     return batch[column].to_numpy(zero_copy_only=False)
 
 
+def strings(values: pa.Array) -> Iterator[str]:
+    """Binary values without nulls as text, with U+FFFD for whatever is not UTF-8."""
+    return (value.as_py().decode(errors="replace") for value in values)
+
+
 def run_starts(values: np.ndarray) -> np.ndarray:
     """The index at which each run of equal values begins."""
     begins = np.ones(len(values), bool)

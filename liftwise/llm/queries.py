@@ -6,12 +6,14 @@ from pyspark.sql import functions as F
 from liftwise.llm import (
     block_naming,
     line_chunks,
+    main_text,
     neighbours,
     packing,
     recipe,
     repeats,
     sharding,
     simhash,
+    toxicity,
 )
 from liftwise.llm.corpus import text_bytes
 from liftwise.sources.warehouse import Warehouse
@@ -29,6 +31,15 @@ def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     return found.sortWithinPartitions("query_id", "rank")
 
 
+def html_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every page, without menus, adverts, comments and other furniture."""
+    pages = Warehouse(spark, folder).table("pages")
+    model = main_text.train_extractor(main_text.self_labelled_pages(pages))
+    return main_text.extract_main_text(pages, model).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars")
+    )
+
+
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the multi-line chunks that occur earlier in the corpus."""
     return line_chunks.remove_repeated_chunks(_documents(spark, folder))
@@ -42,6 +53,17 @@ def exact_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return marked.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity, by a model that never saw the labels of the held-out quarter."""
+    model = recipe.toxicity_model(Warehouse(spark, folder))
+    return toxicity.score_toxicity(_documents(spark, folder), model).select(
+        "doc_id",
+        recipe.is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"),
+    )
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the curriculum takes from each document, and at which training steps."""
     usage = recipe.plan_mix(_documents(spark, folder, "source")).usage()

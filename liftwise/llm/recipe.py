@@ -1,10 +1,12 @@
 """The production settings that the ready-made queries and the corpus pipeline share."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from liftwise.llm import curriculum
+from liftwise.llm import curriculum, toxicity
 from liftwise.llm.packing import Limits
 from liftwise.llm.tokens import Vocabulary
+from liftwise.sources.warehouse import Warehouse
 
 NEIGHBOURS = 5
 QUERY_EVERY = 50
@@ -23,6 +25,17 @@ LIMITS = Limits(tokens=2048, segments=128, loss_tokens=2048)
 PIECE_COLUMNS = ("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
+def is_held_out() -> Column:
+    """Whether a document is in the quarter whose labels are kept from the toxicity model."""
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
+def toxicity_model(tables: Warehouse) -> toxicity.ToxicityModel:
+    """A model trained on the folder's `documents` and those `labels` that are not held out."""
+    labels = tables.table("labels").where(~is_held_out())
+    return toxicity.train_toxicity(tables.table("documents"), labels)
+
+
 def plan_mix(docs: DataFrame) -> curriculum.Mix:
     """The curriculum over these documents."""
     schedules = curriculum.cycled_schedules(docs, SCHEDULE_CYCLE)

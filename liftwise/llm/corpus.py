@@ -15,14 +15,14 @@ _STORE_SETTINGS = {
 }
 
 
-def whole_text() -> Column:
+def whole_text(column: str = "text") -> Column:
     """The document's text, empty where it is null."""
-    return F.coalesce("text", F.lit(""))
+    return F.coalesce(column, F.lit(""))
 
 
-def text_bytes() -> Column:
+def text_bytes(column: str = "text") -> Column:
     """The document's text as UTF-8."""
-    return whole_text().cast("binary")
+    return whole_text(column).cast("binary")
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -118,9 +118,9 @@ def remove_repeated_chunks(
     )
     staying = F.sort_array(F.concat(exempt, F.coalesce("survivors", F.array())))
     rebuilt = (
-        docs.select("doc_id", "text", F.struct(*docs.drop("text")).alias("row"))
+        docs.select("doc_id", F.struct("*").alias("row"))
         .join(_surviving_chunks(docs, chunking, keep_first), "doc_id", "left")
-        .select("row", "survivors", chunking.chunks(whole_text()).alias("chunks"))
+        .select("row", "survivors", chunking.chunks(whole_text("row.text")).alias("chunks"))
         .withColumn("kept", F.transform(staying, lambda index: chunks[index]))
     )
     results = {

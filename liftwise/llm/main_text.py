@@ -1,11 +1,11 @@
 """Extracting the main text of web pages with a conditional random field over their leaf blocks."""
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from liftwise.llm.batches import strings
-from liftwise.llm.corpus import store, training_sample
+from liftwise.llm.corpus import store, text_bytes, training_sample
 from liftwise.llm.crf import ChainCRF
 from liftwise.llm.page_blocks import read_blocks
 from liftwise.llm.page_layouts import layout_examples
@@ -24,10 +24,6 @@ LAYOUT_PAGES = 600
 _MAIN_REGIONS = frozenset({"region=article", "region=headline"})
 
 
-def _html() -> Column:
-    return F.coalesce("html", F.lit("")).cast("binary")
-
-
 def label_by_markup(pages: DataFrame) -> DataFrame:
     """The `html` of the pages whose tags or class names mark an article, with that as `main_text`."""
 
@@ -39,7 +35,7 @@ def label_by_markup(pages: DataFrame) -> DataFrame:
     def label(htmls: pa.Array) -> pa.Array:
         return pa.array(map(marked_text, strings(htmls)), pa.string())
 
-    return pages.select("html", label(_html()).alias("main_text")).where(F.col("main_text") != "")
+    return pages.select("html", label(text_bytes("html")).alias("main_text")).where(F.col("main_text") != "")
 
 
 def self_labelled_pages(pages: DataFrame, marked_pages: int = MARKED_PAGES) -> DataFrame:
@@ -78,7 +74,7 @@ def train_extractor(labelled: DataFrame, max_chains: int = MAX_CHAINS) -> ChainC
         return pa.array(chains, pa.list_(pa.list_(item)))
 
     usable = labelled.dropna(subset=["html", "main_text"])
-    chain = F.explode_outer(chains_of(_html(), F.col("main_text").cast("binary"))).alias("chain")
+    chain = F.explode_outer(chains_of(text_bytes("html"), text_bytes("main_text"))).alias("chain")
     with temporary_folder(labelled.sparkSession) as work:
         distinct = store(usable.select(chain).distinct(), "chains", work).dropna()
         chains = training_sample(distinct, "chain", max_chains).toArrow()["chain"].to_pylist()

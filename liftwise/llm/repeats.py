@@ -218,7 +218,7 @@ def remove_repeated_strings(
     return (
         docs.select("doc_id", F.struct("*").alias("row"))
         .join(unique, "doc_id", "left")
-        .withColumn("content", F.coalesce("row.text", F.lit("")).cast("binary"))
+        .withColumn("content", text_bytes("row.text"))
         .withColumn("covered", F.transform(_open_windows(min_bytes), widened))
         .withColumn("kept", _gaps(F.col("covered"), F.length("content")))
         .withColumn("remainder", let(F.col("content"), joined))

@@ -8,13 +8,15 @@ on these gives the score. Rates, unlike presence, do not condemn a long text for
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import SparseVector, VectorUDT
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from liftwise.llm.batches import Batches, numbers, strings
 from liftwise.llm.corpus import one_row_per_id, store, text_bytes, training_sample
@@ -94,9 +96,9 @@ class _Features:
 
 
 def _choose_features(examples: DataFrame, max_features: int, work: str) -> _Features:
-    partial = examples.mapInArrow(_count_ngrams, "bucket long, clean long, toxic long, texts long")
+    tables = examples.mapInArrow(_count_ngrams, "bucket long, clean long, toxic long, texts long")
     sums = (F.sum(name).alias(name) for name in ("clean", "toxic", "texts"))
-    counts = store(partial.groupBy("bucket").agg(*sums), "ngrams", work)
+    counts = store(tables.groupBy("bucket").agg(*sums), "ngrams", work)
     totals = counts.agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).first()
     if not all(totals):
         return _Features(np.empty(0, np.int64), np.empty(0))
@@ -122,6 +124,20 @@ def _choose_features(examples: DataFrame, max_features: int, work: str) -> _Feat
     return _Features(numbers(chosen, "bucket"), numbers(chosen, "ratio"))
 
 
+def _feature_vectors(features: _Features, examples: Batches) -> Iterator[pa.RecordBatch]:
+    """Each example's label and features, in the layout of a sparse MLlib vector."""
+    for batch in filter(len, examples):
+        indices, values = zip(*map(features.of, strings(batch["content"])))
+        layout = {
+            "type": np.zeros(len(batch), np.int8),
+            "size": np.full(len(batch), len(features.buckets), np.int32),
+            "indices": pa.array(indices).cast(pa.list_(pa.int32())),
+            "values": pa.array(values),
+        }
+        vectors = pa.record_batch(layout).to_struct_array()
+        yield pa.record_batch({"label": batch["label"], "features": vectors})
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """A linear classifier over scaled n-gram rates."""
@@ -170,15 +186,11 @@ def train_toxicity(
             odds = (toxic + 0.1) / (count - toxic + 0.9)
             return ToxicityModel(features, np.empty(0), math.log(odds))
 
-        @F.udf(VectorUDT(), useArrow=False)
-        def vector(content: bytes) -> SparseVector:
-            present, values = features.of(content.decode(errors="replace"))
-            return SparseVector(len(features.buckets), present, values)
-
-        vectors = store(examples.select("label", vector("content").alias("features")), "x", work)
+        schema = StructType().add("label", "integer").add("features", VectorUDT())
+        vectors = examples.mapInArrow(partial(_feature_vectors, features), schema)
         regression = LogisticRegression(
             regParam=_L2_PENALTY / count, standardization=False, maxIter=_SOLVER_STEPS
-        ).fit(vectors)
+        ).fit(store(vectors, "vectors", work))
     return ToxicityModel(features, regression.coefficients.toArray(), regression.intercept)
 
 

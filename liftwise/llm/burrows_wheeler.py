@@ -13,7 +13,7 @@ MAX_SYMBOLS = 2**21 - 1
 
 
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
-    """Sort the suffixes of a text that ends with its only 0, doubling the depth for those that tie."""
+    """Sort the suffixes of a text that ends with its only 0, doubling the depth for ties."""
     size = len(symbols)
     if size > MAX_SYMBOLS:
         raise ValueError(f"a block may hold at most {MAX_SYMBOLS} symbols")
@@ -95,11 +95,13 @@ def common_prefixes(transform: np.ndarray, limit: int) -> np.ndarray:
     return shared[:size]
 
 
-def occurrences(data: np.ndarray, bounds: np.ndarray, copies: np.ndarray, length: int) -> np.ndarray:
+def occurrences(
+    data: np.ndarray, bounds: np.ndarray, copies: np.ndarray, length: int
+) -> np.ndarray:
     """For each byte of some texts, how often the `length` bytes from there occur in all of them.
 
-    Text i is `data[bounds[i]:bounds[i + 1]]` and counts `copies[i]` times. Where fewer than `length`
-    bytes of a text are left, the count is 0.
+    Text i is `data[bounds[i]:bounds[i + 1]]` and counts `copies[i]` times. Where fewer than
+    `length` bytes of a text are left, the count is 0.
     """
     # Symbol 1 ends a text and 0 the block; the bytes that occur are numbered from 2.
     alphabet = (np.cumsum(np.bincount(data, minlength=256) > 0) + 1).astype(np.uint16)

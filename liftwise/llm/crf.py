@@ -1,4 +1,4 @@
-"""A linear-chain conditional random field with two labels (Lafferty, McCallum and Pereira, 2001)."""
+"""A linear-chain conditional random field with two labels (Lafferty et al., 2001)."""
 
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
@@ -49,7 +49,7 @@ class ChainCRF:
         items = [item for chain in chains for item in chain]
         if not items:
             raise ValueError("there is nothing to learn from")
-        names = {name: k for k, name in enumerate(sorted({name for item in items for name in item}))}
+        names = {name: k for k, name in enumerate(sorted(set().union(*items)))}
         feature = np.fromiter((names[name] for item in items for name in item), np.int64)
         owner = np.repeat(np.arange(len(items)), [len(item) for item in items])
         lengths = np.array([len(chain) for chain in chains])

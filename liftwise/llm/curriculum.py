@@ -60,7 +60,7 @@ def cycled_schedules(docs: DataFrame, cycle: Sequence[Sequence[float]]) -> DataF
 
 
 def _integrated_sources(sized: DataFrame, schedules: DataFrame) -> DataFrame:
-    """Each source's size and schedule, the `areas` under it up to each moment, and mean `weight`."""
+    """Each source's size, schedule, mean `weight` and `areas` under the schedule so far."""
     given = schedules.select("source", F.col("schedule").cast("array<double>"))
     stated = F.transform("schedule", lambda w: F.greatest(F.nanvl(w, F.lit(0.0)), F.lit(0.0)))
     constant = F.array_repeat(F.coalesce(F.get(stated, 0), F.lit(0.0)), 2)
@@ -85,8 +85,8 @@ def _with_targets(sources: DataFrame, budget_share: float, max_epochs: float) ->
     """Share the budget by weight, passing on what a source cannot supply in `max_epochs`.
 
     Sources run out in the order of their supply per weight. Whichever of them are taken to have run
-    out, sharing the rest of the budget among the others gives at most the true words per weight, and
-    the right choice gives exactly that. So one running total replaces the repeated resharing.
+    out, sharing the rest of the budget among the others gives at most the true words per weight,
+    and the right choice gives exactly that. So one running total replaces the repeated resharing.
     """
     supply = F.col("source_size") * float(max_epochs)
     weighted = sources.where(F.col("weight") > 0).withColumn("lasts", supply / F.col("weight"))

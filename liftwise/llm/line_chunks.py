@@ -84,7 +84,8 @@ def _surviving_chunks(docs: DataFrame, chunking: Chunking, keep_first: bool) ->
     """Per document, the indexes of the removable chunks that stay.
 
     Chunks are grouped by their bytes. Listing the survivors rather than the repeats takes one row
-    per distinct chunk, so even the most common chunk is reduced before the shuffle and never joined.
+    per distinct chunk, so even the most common chunk is reduced before the shuffle and never
+    joined.
     """
     places = (
         docs.select("doc_id", F.posexplode(chunking.chunks(whole_text())).alias("index", "lines"))

@@ -25,7 +25,7 @@ _MAIN_REGIONS = frozenset({"region=article", "region=headline"})
 
 
 def label_by_markup(pages: DataFrame) -> DataFrame:
-    """The `html` of the pages whose tags or class names mark an article, with that as `main_text`."""
+    """The `html` of pages whose tags or class names mark an article, with that as `main_text`."""
 
     def marked_text(html: str) -> str:
         marked = (block.text for block in read_blocks(html) if block.features & _MAIN_REGIONS)
@@ -35,18 +35,19 @@ def label_by_markup(pages: DataFrame) -> DataFrame:
     def label(htmls: pa.Array) -> pa.Array:
         return pa.array(map(marked_text, strings(htmls)), pa.string())
 
-    return pages.select("html", label(text_bytes("html")).alias("main_text")).where(F.col("main_text") != "")
+    labelled = pages.select("html", label(text_bytes("html")).alias("main_text"))
+    return labelled.where(F.col("main_text") != "")
 
 
 def self_labelled_pages(pages: DataFrame, marked_pages: int = MARKED_PAGES) -> DataFrame:
-    """Training pages that need no hand labels: up to `marked_pages` of these, and common layouts."""
+    """Training pages without hand labels: up to `marked_pages` of these, and common layouts."""
     layouts = pa.table(list(zip(*layout_examples(LAYOUT_PAGES))), ["html", "main_text"])
     marked = label_by_markup(training_sample(pages.select("html"), "html", marked_pages))
     return marked.unionByName(pages.sparkSession.createDataFrame(layouts))
 
 
 def _labelled_chains(html: str, main_text: str) -> list[dict]:
-    """A block is main text if it is the next paragraph of the main text that the page has at all."""
+    """Label a block as main text if it is the next paragraph of that text which the page has."""
     blocks = read_blocks(html)
     texts = {block.text for block in blocks}
     paragraphs = (" ".join(paragraph.split()) for paragraph in main_text.split(BLOCK_SEPARATOR))
@@ -63,8 +64,8 @@ def _labelled_chains(html: str, main_text: str) -> list[dict]:
 def train_extractor(labelled: DataFrame, max_chains: int = MAX_CHAINS) -> ChainCRF:
     """Fit a model to pages with `html` and `main_text`, whose paragraphs a blank line separates.
 
-    The pages are parsed on the executors and cut into chains, of which at most `max_chains` distinct
-    ones are used. Pages with a null in either column are skipped.
+    The pages are parsed on the executors and cut into chains, of which at most `max_chains`
+    distinct ones are used. Pages with a null in either column are skipped.
     """
     item = pa.struct({"features": pa.list_(pa.string()), "is_main": pa.bool_()})
 
@@ -102,4 +103,4 @@ def extract_main_text(pages: DataFrame, model: ChainCRF) -> DataFrame:
     def extract(htmls: pa.Array) -> pa.Array:
         return pa.array(map(main_text, strings(htmls)), pa.string())
 
-    return pages.withColumn("text", extract(_html()))
+    return pages.withColumn("text", extract(text_bytes("html")))

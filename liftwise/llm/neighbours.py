@@ -169,7 +169,7 @@ class TreeIndex:
     def calibrate(
         self, queries: DataFrame, k: int, recall: float, trials: int = CALIBRATION_QUERIES
     ) -> Calibration:
-        """Widen the visits until the trial queries' recall, less two standard errors, is `recall`."""
+        """Widen the visits until the trials' recall, less two standard errors, is `recall`."""
         tried = training_sample(_usable(queries), "vec_id", trials, seed=1).toArrow()
         truth = self._true_neighbours(tried, k).groupBy("query_id").agg(F.collect_list("leaf"))
         true_leaves = dict(truth.collect())
@@ -187,7 +187,9 @@ class TreeIndex:
                 return Calibration(visits, float(found.mean()))
             visits = math.ceil(visits * _WIDENING)
 
-    def _routes(self, queries: DataFrame, k: int, visits: int, bins: Mapping[int, int]) -> DataFrame:
+    def _routes(
+        self, queries: DataFrame, k: int, visits: int, bins: Mapping[int, int]
+    ) -> DataFrame:
         """One row per query and bin, with the `leaves` that the query visits there."""
         tree, leaf_rows, width = self.tree, self.leaf_rows, self._width
 
@@ -212,7 +214,7 @@ class TreeIndex:
     def search(
         self, queries: DataFrame, k: int, leaf_visits: int, tile_rows: int = TILE_ROWS
     ) -> DataFrame:
-        """Each query's k nearest rows in its `leaf_visits` best leaves, or more if those hold fewer.
+        """Each query's k nearest rows in its `leaf_visits` best leaves, or in more if need be.
 
         Adjacent small leaves form a bin, so that a query travels once for all of them. A bin with
         many rows or many queries is cut both ways into tiles.
@@ -268,8 +270,8 @@ def nearest_neighbours(
     """For each query, the k nearest vectors found: `query_id`, `rank`, `vec_id` and cosine `score`.
 
     Both tables have a `vec_id` and an `embedding`; other columns are ignored. A query never finds
-    the vector with its own id, gets all others if there are fewer than k, and ties go to the smaller
-    id. `leaf_visits` and `calibrated_recall` repeat the outcome of the calibration.
+    the vector with its own id, gets all others if there are fewer than k, and ties go to the
+    smaller id. `leaf_visits` and `calibrated_recall` repeat the outcome of the calibration.
 
     Vectors that are null, all zero or hold a null or non-finite component take no part, and shorter
     ones count as padded with zeros. Of rows that repeat an id the smallest vector stands, and rows

@@ -45,7 +45,7 @@ class Limits:
 def fill_sequences(
     lengths: np.ndarray, loss_tokens: np.ndarray, limits: Limits
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The sequence and offset of each piece of one pool. Of equal pieces, the earlier goes first."""
+    """The sequence and offset of each piece of one pool. Ties go to the earlier piece."""
     by_length = np.argsort(lengths, kind="stable")
     lengths, loss_tokens = lengths[by_length], loss_tokens[by_length]
     demands = np.stack([lengths, np.ones_like(lengths), loss_tokens])
@@ -76,9 +76,10 @@ def pack(
 ) -> DataFrame:
     """Add a `sequence_id` and `offset` to pieces that have a `length` and `loss_tokens`.
 
-    Pieces are pooled along `order`, and sequence ids rise from pool to pool, with gaps. Every row is
-    placed, repeated ones too. A null count is 0, and a piece that exceeds the limits on its own is
-    an error. Other columns pass through, unless a result has their name, and are shuffled only once.
+    Pieces are pooled along `order`, and sequence ids rise from pool to pool, with gaps. Every row
+    is placed, repeated ones too. A null count is 0, and a piece that exceeds the limits on its own
+    is an error. Other columns pass through, unless a result has their name, and are shuffled only
+    once.
     """
 
     def place(pool: pa.Table) -> pa.Table:
@@ -166,7 +167,7 @@ def conversation_pieces(
 
 
 def sequences(packed: DataFrame, payloads: Sequence[str] = ("token_ids",)) -> DataFrame:
-    """One row per sequence, with its `segment_lengths` and the binary `payloads` joined in order."""
+    """One row per sequence, with its `segment_lengths` and binary `payloads` joined in order."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "length", *payloads)))
     return packed.groupBy("sequence_id").agg(
         parts["length"].alias("segment_lengths"),

@@ -12,10 +12,13 @@ _BLOCK_TAGS = frozenset(
     p pre section summary table tbody td tfoot th thead tr ul""".split()
 )
 # Elements that have no end tag.
-_VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_VOID_TAGS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
+)
 # Elements whose content a reader does not see as text.
 _UNSEEN_TAGS = frozenset(
-    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+    """audio button canvas iframe noscript object script select style svg template textarea title
+    video""".split()
 )
 # Start tags that end an open element of these kinds, as in `<li>one<li>two`.
 _IMPLIED_ENDS = {
@@ -28,7 +31,12 @@ _IMPLIED_ENDS = {
 }
 
 # What an element is for, by its tag or else by a word in its class, id or role. Earlier kinds win.
-_KIND_TAGS = {"furniture": "aside dialog footer form menu nav", "header": "header", "article": "article", "main": "main"}
+_KIND_TAGS = {
+    "furniture": "aside dialog footer form menu nav",
+    "header": "header",
+    "article": "article",
+    "main": "main",
+}
 _KIND_WORDS = {
     "furniture": """ad ads adsense advert advertisement advertising alert banner breadcrumb
         breadcrumbs byline comment commentlist comments complementary consent contentinfo cookie
@@ -40,7 +48,9 @@ _KIND_WORDS = {
     "article": "article entry post story",
     "main": "content main",
 }
-_KINDS = {kind: (set(_KIND_TAGS[kind].split()), set(words.split())) for kind, words in _KIND_WORDS.items()}
+_KINDS = {
+    kind: (set(tags.split()), set(_KIND_WORDS[kind].split())) for kind, tags in _KIND_TAGS.items()
+}
 
 # Class names like `has-sidebar` describe the surroundings or topic of an element, not the element.
 _DESCRIPTIVE_NAME = re.compile(r"\b(?:category|has|no|tag|with|without)[-_]\S*")
@@ -146,13 +156,15 @@ def _trace_ancestry(elements: list[_Element]) -> None:
 
     for element in elements[1:]:
         # A form or sidebar layout around the whole page says nothing about what is in it.
-        wraps_page = element.holds_main or (element.holds_title and 2 * element.prose > elements[0].prose)
+        holds_most = element.holds_title and 2 * element.prose > elements[0].prose
+        wraps_page = element.holds_main or holds_most
         own = {f"under={element.tag}"} if element.tag in _BLOCK_TAGS else set()
         if element.kind and not (wraps_page and element.kind in ("furniture", "header")):
             own.add(f"in={element.kind}")
         element.ancestry = element.parent.ancestry | own
 
-    densest = max(elements, key=lambda e: e.child_prose * ("in=furniture" not in e.ancestry) * (1 + 2 * e.holds_title))
+    candidates = (element for element in elements if "in=furniture" not in element.ancestry)
+    densest = max(candidates, key=lambda e: e.child_prose * (3 if e.holds_title else 1))
     for element in elements:
         if element is densest or (element.parent and "in=densest" in element.parent.ancestry):
             element.ancestry |= {"in=densest"}
@@ -170,9 +182,9 @@ def _region(element: _Element, landmark: str | None) -> str:
 
 
 def read_blocks(html: str) -> list[Block]:
-    """The page's visible text blocks in order, with references decoded and white space collapsed."""
+    """The visible blocks in page order, with references decoded and white space collapsed."""
     reader = _BlockReader()
-    # The added quotes and bracket end a tag or comment in which the page was cut off.
+    # The added comment, with its quotes, ends a tag or comment in which the page was cut off.
     reader.feed(_OVERLONG_REFERENCE.sub("�", html) + "<!--\"'-->")
     reader.close()
     reader.end_block()

@@ -44,7 +44,8 @@ class _PageWriter:
         return html if self.random.random() < chance else ""
 
     def links(self) -> str:
-        items = (f'<li><a href="/">{self.words(1, 8)}</a></li>' for _ in range(self.random.randint(2, 5)))
+        labels = [self.words(1, 8) for _ in range(self.random.randint(2, 5))]
+        items = (f'<li><a href="/">{label}</a></li>' for label in labels)
         return f"<ul>{''.join(items)}</ul>"
 
     def kept(self, tag: str, text: str) -> str:
@@ -58,12 +59,13 @@ class _PageWriter:
     def passage(self) -> str:
         kind = self.random.choice(["p"] * 8 + ["h2", "ul", "blockquote", "pre", "table", "inset"])
         if kind == "ul":
-            return f"<ul>{self.kept('li', self.words(1, 15))}{self.kept('li', self.words(1, 15))}</ul>"
+            return f"<ul>{''.join(self.kept('li', self.words(1, 15)) for _ in range(2))}</ul>"
         if kind == "table":
             return f"<table><tr>{self.kept('td', self.words(1, 4))}</tr></table>"
         if kind == "inset":
             role = "form" if self.dialect == "bare" else self.random.choice(["advert", "form"])
-            return self.part(role, self.random.choice(["<p>{}</p>", "{}"]).format(self.words(2, 40, ".")))
+            wrapping = self.random.choice(["<p>{}</p>", "{}"])
+            return self.part(role, wrapping.format(self.words(2, 40, ".")))
         end = self.maybe(".", 0.85)
         return self.kept(kind, self.words(2, 8) if kind == "h2" else self.words(2, 150, end))
 
@@ -88,7 +90,9 @@ class _PageWriter:
     def page(self) -> str:
         if self.random.random() < 0.1:
             return "".join(self.passage() for _ in range(self.random.randint(1, 3)))
-        sidebar = self.part("sidebar", f"<h3>{self.words(1, 3)}</h3>", self.links(), self.maybe(f"<p>{self.words(5, 30, '.')}</p>"))
+        about = self.maybe(f"<p>{self.words(5, 30, '.')}</p>")
+        sidebar = self.part("sidebar", f"<h3>{self.words(1, 3)}</h3>", self.links(), about)
+        footer = self.part("footer", f"<p>{self.maybe('© ')}{self.words(3, 20, '.')}</p>")
         parts = [
             self.maybe(self.part("notice", self.words(8, 30, "."))),
             self.maybe(self.part("masthead", f"<div>{self.words(1, 6)}</div>")),
@@ -97,7 +101,7 @@ class _PageWriter:
             self.maybe(f"<div>{self.words(3, 25, '.')}</div>", 0.3),
             self.part("main", self.article(), self.maybe(self.comments())),
             self.maybe(sidebar),
-            self.maybe(self.part("footer", f"<p>{self.maybe('© ')}{self.words(3, 20, '.')}</p>"), 0.8),
+            self.maybe(footer, 0.8),
         ]
         return f"<html><body>{''.join(parts)}</body></html>"
 

@@ -47,8 +47,8 @@ _RUN_SCHEMA = "doc_id long, start long, end long"
 def _cut_runs(texts: DataFrame, length: int, anchor_bytes: int, with_content: bool) -> DataFrame:
     """Cut rows of `doc_id`, `start`, `copies` and `content` into runs of windows with one `anchor`.
 
-    `start` and `end` bound the windows' starts in their document. `places` says how often the anchor
-    occurs within the run.
+    `start` and `end` bound the windows' starts in their document. `places` says how often the
+    anchor occurs within the run.
     """
     # The runs of a text overlap, the more so the longer the anchors are.
     batch_bytes = max(_BATCH_BYTES * (length - anchor_bytes + 1) // (2 * length), 1)
@@ -139,8 +139,9 @@ def _bounded_groups(
     """
     for anchor_bytes in anchor_sizes:
         place = (F.min(name).alias(name) for name in ("doc_id", "start"))
-        runs = _cut_runs(texts, length, anchor_bytes, with_content=True).groupBy("anchor", "content")
-        runs = store(runs.agg(F.sum("copies").alias("copies"), *place), "runs", work)
+        cut = _cut_runs(texts, length, anchor_bytes, with_content=True)
+        distinct = cut.groupBy("anchor", "content").agg(F.sum("copies").alias("copies"), *place)
+        runs = store(distinct, "runs", work)
         crowded = runs.groupBy("anchor").count().where(F.col("count") > group_runs)
         if anchor_bytes == length or (crowded := store(crowded, "crowded", work)).isEmpty():
             yield runs

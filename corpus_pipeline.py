@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences: filter, deduplicate, mix and pack.
 
-Every stage is a function of `(spark, docs, sf_dir)`, where `sf_dir` is the folder of tables. All but
-the last return rows of their input with the columns unchanged, whatever those are called. An empty
-input gives an empty output, a null text counts as empty, and texts are read whole.
+Every stage is a function of `(spark, docs, sf_dir)`, where `sf_dir` is the folder of tables. All
+but the last return rows of their input with the columns unchanged, whatever those are called. An
+empty input gives an empty output, a null text counts as empty, and texts are read whole.
 
     spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <tables> <output>
 """

@@ -13,19 +13,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from liftwise.llm.batches import Batches, binary_values, by_bytes, ranges
+from liftwise.llm.batches import Batches, binary_values, by_bytes, flat_bytes, ranges, strings
 from liftwise.llm.corpus import text_bytes
 
 # Token ids are stored as little-endian unsigned 32-bit integers in one binary value.
 ID_TYPE = np.dtype("<u4")
 
 _BATCH_BYTES = 8 << 20
-_TEXTS_AT_ONCE = 256
+_ENCODED_BYTES_AT_ONCE = 1 << 12
+_WORDS_PER_LINE = 128
 _CACHED_WORDS = 1 << 20
 _CACHED_BYTES = 16 << 20
 
-# Made-up text with every kind of ASCII white space, to learn whether a tokenizer ignores it.
-_SPACING_PROBE = " It's  one\ttwo,\nthree\r\n4\v\f(five). "
+_IS_MARK = np.isin(np.arange(256), list(b".,;:!?"))
+
+# Made-up text with every kind of ASCII white space and every mark.
+_PROBE = " It's  one;\ttwo,\nthree:\r\n4\v\f(five)? Six! Seven? Eight.nine... "
 
 _PIECE_SCHEMA = "start long, length long, doc_tokens long, token_ids binary"
 
@@ -44,63 +47,103 @@ class Vocabulary:
         return cls(path.read_text(encoding="utf-8"), end_id)
 
 
+def _split_words(texts: pa.Array) -> pa.ListArray:
+    """Cut binary texts at ASCII white space, and between a letter and a punctuation mark."""
+    data, bounds = flat_bytes(texts)
+    marks = np.flatnonzero(_IS_MARK[data])
+    marks = marks[np.strings.isalpha(data[marks - 1].view("S1"))]
+    lengths = np.diff(bounds + np.searchsorted(marks, bounds))
+    spaced = binary_values(np.insert(data, marks, ord(" ")), lengths, like=texts)
+    return pc.ascii_split_whitespace(spaced.cast(pa.large_binary()).view(pa.large_string()))
+
+
+def _cuts_between_words(tokenizer: Tokenizer) -> bool:
+    """Whether the tokenizer itself cuts wherever `_split_words` does, and drops the white space."""
+
+    def parts(text: str) -> list[str]:
+        return [part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+    added = [token.content.encode() for token in tokenizer.get_added_tokens_decoder().values()]
+    words, *added_words = _split_words(pa.array([_PROBE.encode(), *added])).to_pylist()
+    return (
+        tokenizer.pre_tokenizer is not None
+        and all(len(pieces) == 1 for pieces in added_words)
+        and parts(_PROBE) == [part for word in words for part in parts(word)]
+    )
+
+
 class _Encoder:
-    """Encodes the batches of one task.
+    """Encodes batches of texts.
 
-    If the tokenizer drops white space, the ids of a text are those of its words. Each distinct word
-    is then encoded once and kept in a bounded cache, which is several times faster.
+    If the tokenizer cuts between words, the ids of a text are those of its words. Each distinct
+    word is then encoded once and kept in a bounded cache, which is several times faster.
     """
 
-    def __init__(self, vocabulary: Vocabulary):
+    def __init__(self, definition: str):
         # Spark already runs one task per core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self._tokenizer = Tokenizer.from_str(vocabulary.definition)
+        self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._by_word = _cuts_between_words(self._tokenizer)
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        tokens = self._tokenizer.get_vocab().items() if suffix else ()
+        self._word_ends = [number for token, number in tokens if token.endswith(suffix)]
         self._words = pa.array([], pa.large_string())
         self._word_ids = self._encode(self._words)
-        whole = self._encode(pa.array([_SPACING_PROBE])).values
-        self._by_word = whole.equals(self._encode(pa.array(_SPACING_PROBE.split())).values)
 
     def _encode(self, texts: pa.Array) -> pa.LargeListArray:
         ids, lengths = [np.empty(0, ID_TYPE)], [0]
-        for start in range(0, len(texts), _TEXTS_AT_ONCE):
-            raw = texts[start : start + _TEXTS_AT_ONCE].cast(pa.large_binary()).to_pylist()
-            decoded = [text.decode(errors="replace") for text in raw]
+        column = pa.record_batch({"text": texts.cast(pa.large_binary())})
+        for some in by_bytes([column], "text", _ENCODED_BYTES_AT_ONCE):
+            decoded = list(strings(some["text"]))
             encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
             lists = [encoding.ids for encoding in encodings]
             ids.append(np.fromiter(chain.from_iterable(lists), ID_TYPE))
             lengths += map(len, lists)
         return pa.LargeListArray.from_arrays(np.cumsum(lengths), np.concatenate(ids))
 
+    def _encode_letters(self, words: pa.Array) -> pa.LargeListArray:
+        """Encode words of letters many to a line, and part their ids at the end-of-word tokens."""
+        if self._word_ends:
+            bounds = np.append(np.arange(0, len(words), _WORDS_PER_LINE), len(words))
+            space = pa.scalar(" ", words.type)
+            ids = self._encode(pc.binary_join(pa.LargeListArray.from_arrays(bounds, words), space))
+            ends = np.flatnonzero(np.isin(ids.values, self._word_ends, kind="table")) + 1
+            if len(ends) == len(words):
+                return pa.LargeListArray.from_arrays(np.append(0, ends), ids.values)
+        return self._encode(words)
+
     def _encode_distinct(self, words: pa.Array) -> pa.LargeListArray:
-        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
-        is_new = places < 0
-        new = words.filter(is_new)
-        places[is_new] = len(self._words) + np.arange(len(new))
-        word_ids = pa.concat_arrays([self._word_ids, self._encode(new)])
+        # Looking the cache up in the batch, not the batch in the cache, hashes the smaller side.
+        found, places = pc.index_in(self._words, words), np.full(len(words), -1)
+        places[found.drop_null()] = np.flatnonzero(found.is_valid())
+        new = np.flatnonzero(places < 0)
+        is_plain = np.array(pc.match_substring_regex(words.take(new), r"\A\pL+\z"))
+        plain, others = words.take(new[is_plain]), words.take(new[~is_plain])
+        places[np.append(new[is_plain], new[~is_plain])] = len(self._words) + np.arange(len(new))
+        ids = pa.concat_arrays([self._word_ids, self._encode_letters(plain), self._encode(others)])
         if len(self._words) < _CACHED_WORDS and self._words.nbytes < _CACHED_BYTES:
-            self._words, self._word_ids = pa.concat_arrays([self._words, new]), word_ids
-        return word_ids.take(places)
+            self._words, self._word_ids = pa.concat_arrays([self._words, plain, others]), ids
+        return ids.take(places)
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and where those of each text end."""
-        texts = texts.cast(pa.large_binary()).view(pa.large_string())
         if not self._by_word:
             ids = self._encode(texts)
             return ids.values.to_numpy(), ids.offsets.to_numpy()[1:]
-        words = pc.ascii_split_whitespace(texts)
+        words = _split_words(texts)
         coded = words.values.dictionary_encode()
         ids = self._encode_distinct(coded.dictionary).take(coded.indices)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[words.offsets.to_numpy()[1:]]
 
 
-def _pieces(batches: Batches, vocabulary: Vocabulary, longest: int) -> Iterator[pa.RecordBatch]:
-    encode = None
+def _pieces(
+    batches: Batches, encode: _Encoder, end_id: int, longest: int
+) -> Iterator[pa.RecordBatch]:
     for batch in by_bytes(batches, "content", _BATCH_BYTES):
-        encode = encode or _Encoder(vocabulary)
         ids, ends = encode(batch["content"])
-        ids = np.insert(ids, ends, vocabulary.end_id).astype(ID_TYPE, copy=False)
+        ids = np.insert(ids, ends, end_id).astype(ID_TYPE, copy=False)
         tokens = np.diff(ends, prepend=0) + 1
         counts = -(-tokens // longest)
         owners = np.repeat(np.arange(len(batch)), counts)
@@ -119,11 +162,19 @@ def tokenize(
 ) -> DataFrame:
     """Tokenize each row's `text`, end it with the end id, and cut it into pieces of `longest` ids.
 
-    A piece has the `carry` columns of its row, the number of ids before it as `start`, its `length`,
-    the `doc_tokens` of the whole text and its `token_ids`. A null or blank text is the end id alone.
+    A piece has the `carry` columns of its row, the number of ids before it as `start`, its
+    `length`, the `doc_tokens` of the whole text and its `token_ids`. A null or blank text is the
+    end id alone.
     """
     content = text_bytes().alias("content")
     schema = StructType([*rows.select(*carry).schema, *StructType.fromDDL(_PIECE_SCHEMA)])
-    return rows.select(*carry, content).mapInArrow(
-        lambda batches: _pieces(batches, vocabulary, longest), schema
-    )
+    shared = rows.sparkSession.sparkContext.broadcast({"definition": vocabulary.definition})
+    end_id = vocabulary.end_id
+
+    def cut(batches: Batches) -> Batches:
+        # A Python worker keeps its copy of a broadcast from task to task, and with it the cache.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = _Encoder(shared.value["definition"])
+        return _pieces(batches, shared.value["encoder"], end_id, longest)
+
+    return rows.select(*carry, content).mapInArrow(cut, schema)

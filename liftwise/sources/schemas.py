@@ -65,6 +65,12 @@ USER_UPDATES = StructType(
     + _PROFILE
 )
 
+SHOP_ORDERS = StructType(
+    _fields(
+        order_id=LongType(), user_id=LongType(), order_date=DateType(), amount=DecimalType(18, 2)
+    )
+)
+
 RAW_LINES = StructType(
     _fields(line_id=LongType(), file_name=StringType(), line_no=LongType(), line_text=StringType())
 )

@@ -11,6 +11,7 @@ USERS_TABLE = "app_users"
 EVENTS_TABLE = "app_events"
 PAYMENTS_TABLE = "app_payments"
 USER_UPDATES_TABLE = "user_updates"
+SHOP_ORDERS_TABLE = "shop_orders"
 
 
 @dataclass(frozen=True)
@@ -45,6 +46,11 @@ class Warehouse:
         """One row per delivery of a change to a user."""
         return self.table(USER_UPDATES_TABLE, schemas.USER_UPDATES)
 
+    @property
+    def shop_orders(self) -> DataFrame:
+        """One row per delivery of an order in the older web shop; returns are negative."""
+        return self.table(SHOP_ORDERS_TABLE, schemas.SHOP_ORDERS)
+
     def raw_lines(self, source: str) -> DataFrame:
         """The unparsed CSV export of `users`, `events` or `payments`, one row per line."""
         return self.table(f"{source}_csv_lines", schemas.RAW_LINES)

@@ -92,6 +92,11 @@ def _payment(pick: random.Random) -> dict:
     }
 
 
+def _order(pick: random.Random) -> dict:
+    day = pick.choice([_moment(pick).date()] * 12 + [None])
+    return {"user_id": _owner(pick), "order_date": day, "amount": pick.choice(AMOUNTS)}
+
+
 def _update(pick: random.Random) -> dict:
     change = {
         "user_id": pick.choice(USER_IDS[:40] + STRANGERS[1:]),
@@ -127,8 +132,10 @@ def build(seed: int) -> dict[str, list[dict]]:
         "payments": [{"transaction_id": number} | _payment(pick) for number in range(400)],
     }
     updates = [{"update_id": number} | _update(pick) for number in range(120)]
-    return {
+    tables = {
         **{f"app_{source}": records for source, records in sources.items()},
         **{f"{name}_csv_lines": _lines(pick, name, records) for name, records in sources.items()},
         "user_updates": updates + pick.choices(updates, k=20),
     }
+    orders = [{"order_id": number} | _order(pick) for number in range(200)]
+    return tables | {"shop_orders": orders + pick.choices(orders, k=30)}

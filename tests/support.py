@@ -3,7 +3,8 @@
 import importlib
 import importlib.util
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -25,6 +26,7 @@ TABLES = {
     "app_events": schemas.DELIVERED_EVENTS,
     "app_payments": schemas.DELIVERED_PAYMENTS,
     "user_updates": schemas.USER_UPDATES,
+    "shop_orders": schemas.SHOP_ORDERS,
     "users_csv_lines": schemas.RAW_LINES,
     "events_csv_lines": schemas.RAW_LINES,
     "payments_csv_lines": schemas.RAW_LINES,
@@ -136,3 +138,19 @@ def executed_plan(frame: DataFrame) -> str:
     """Run a frame and return the physical plan that adaptive execution settled on."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+@contextmanager
+def plans_run(spark: SparkSession) -> Iterator[list[str]]:
+    """Gives a list that holds, once the block ends, the physical plans that ran inside it."""
+    history, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def latest() -> int:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        executions = history.executionsList()
+        return -1 if executions.isEmpty() else executions.last().executionId()
+
+    before = latest()
+    yield plans
+    executions = map(history.execution, range(before + 1, latest() + 1))
+    plans += [found.get().physicalPlanDescription() for found in executions if found.isDefined()]

@@ -2,6 +2,9 @@
 
 Every batch has a name. A merge publishes the new table and that name together, so a batch that
 is retried or replayed is applied exactly once, and a stop leaves the previous version readable.
+
+A merge appends one row per user of its batch and rewrites nothing but recent batches, at intervals.
+Reading a table combines each user's rows.
 """
 
 from functools import partial
@@ -64,15 +67,17 @@ class UserTable:
         """Apply a batch of updates. Returns whether the batch was new."""
 
         def change(draft: Draft) -> None:
-            with cached(self._newest(updates)) as changes:
-                merged = merge_by_key(draft.read("users"), changes, "user_id", self._newest)
-                draft.replace("users", merged)
+            draft.append("changes", self._newest(updates))
+            draft.compact("changes", self._newest)
 
         return self.folder.apply_once(batch, change)
 
     def read(self) -> DataFrame:
         """The current users, with `updated_at` null for those who never changed."""
-        stored = self.folder.current().read("users")
+        version = self.folder.current()
+        initial = version.read("users")
+        changes = version.read("changes", like=initial)
+        stored = merge_by_key(initial, changes, "user_id", self._newest)
         return stored.where(~F.col("is_deleted")).select(*USERS.names, "updated_at")
 
     @classmethod
@@ -104,17 +109,14 @@ class UserState:
         facts = union_all([from_events, from_payments]).where(F.isnotnull("user_id"))
 
         def change(draft: Draft) -> None:
-            if "user_state" in draft.tables:
-                merged = merge_by_key(draft.read("user_state"), facts, "user_id", self._combine)
-            else:
-                merged = self._combine(facts)
-            draft.replace("user_state", merged)
+            draft.append("user_state", self._combine(facts))
+            draft.compact("user_state", self._combine)
 
         return self.folder.apply_once(batch, change)
 
     def read(self) -> DataFrame:
         """One row per user seen so far."""
-        stored = self.folder.current().read("user_state")
+        stored = self._combine(self.folder.current().read("user_state"))
         return stored.withColumn("revenue", F.zeroifnull("revenue").cast("double"))
 
     @staticmethod
@@ -144,13 +146,13 @@ def merge_retention(users: DataFrame, events: DataFrame, draft: Draft) -> None:
     The table `retained` remembers who is counted in which week: at most one row per user and
     week number. Only the pairs not yet in it are appended and added to the cells.
     """
-    draft.compact("retained")
     with cached(week_sets(activity(events))) as sets:
         stored = draft.read("retained", like=_retained_pairs(users, sets))
         members, counted = narrow_to(sets, "user_id", users, stored)
         pairs = _retained_pairs(members, sets)
         new_pairs = pairs.join(counted, ["user_id", "week_number"], "left_anti")
         added = draft.append("retained", new_pairs).withColumn("added", F.lit(1))
+    draft.compact("retained")
     before = draft.read("retention", like=added.withColumn("active_users", F.lit(0)))
     table = (
         union_all([before, added])

@@ -1,5 +1,6 @@
 """Cutting stored history into the batches in which it arrived, to backfill a job from it."""
 
+import math
 from collections.abc import Sequence
 from datetime import datetime
 from functools import reduce
@@ -10,7 +11,9 @@ from pyspark.sql import functions as F
 
 from liftwise.functions.calendar import time_literal
 
-BACKFILL_BATCHES = 3
+# A backfill takes one batch per this many rows, some tens of gigabytes, but no fewer than three.
+ROWS_PER_BATCH = 2_000_000_000
+MIN_BATCHES = 3
 
 
 def periods_between(cuts: Sequence[datetime], time: str = "received_at") -> list[Column]:
@@ -20,11 +23,15 @@ def periods_between(cuts: Sequence[datetime], time: str = "received_at") -> list
 
 
 def equal_periods(
-    tables: Sequence[DataFrame], count: int = BACKFILL_BATCHES, time: str = "received_at"
+    tables: Sequence[DataFrame], count: int | None = None, time: str = "received_at"
 ) -> list[Column]:
-    """Conditions that cut the tables' common history into `count` periods of equal length."""
+    """Conditions that cut the tables' common history into `count` periods of equal length.
+
+    Without a `count`, the size of the history decides.
+    """
     times = reduce(DataFrame.union, (table.select(time) for table in tables))
-    first, last = times.agg(F.min(time), F.max(time)).first()
+    first, last, rows = times.agg(F.min(time), F.max(time), F.count("*")).first()
+    count = count or max(math.ceil(rows / ROWS_PER_BATCH), MIN_BATCHES)
     if first is None:
         return periods_between([], time)
     return periods_between([first + (last - first) * i / count for i in range(1, count)], time)

@@ -11,6 +11,7 @@ therefore leaves the previous version in place, and no run deletes what another
 import json
 import re
 import uuid
+from collections import deque
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
@@ -26,8 +27,17 @@ from liftwise.sources.files import Folder
 _MANIFESTS = "_versions"
 _RUN_FOLDER = re.compile(r"[0-9]{8}-[0-9a-f]{8}")
 
-# `Draft.compact` rewrites a table once it is spread over this many folders.
-MAX_FOLDERS = 32
+# Every eighth version merges the folders of the last 8, every 64th those of the last 64, and so on.
+# A row is thus rewritten at most four times, and a table gains one folder per 4,096 versions.
+COMPACTION_SPANS = (8, 64, 512, 4096)
+
+
+def _version_of(folder: str) -> int:
+    return int(folder.partition("-")[0])
+
+
+def _run_of(folder: str) -> str:
+    return folder.partition("/")[0]
 
 
 @dataclass(frozen=True)
@@ -68,7 +78,13 @@ class Version:
         """Read a table. If it was never written, give an empty one with the columns of `like`."""
         if name not in self.tables and like is not None:
             return self._empty(like.schema)
-        paths = self.paths(name, since)
+        return self._scan(name, self.paths(name, since))
+
+    def watermark(self, name: str) -> datetime | None:
+        """The time before which the named input was complete when this version was written."""
+        return datetime.fromisoformat(self.watermarks[name]) if name in self.watermarks else None
+
+    def _scan(self, name: str, paths: list[str]) -> DataFrame:
         table = self.tables[name]
         schema = StructType.fromJson(table.schema)
         if not paths:
@@ -77,10 +93,6 @@ class Version:
             return read_csv(self.spark, paths, schema)
         return self.spark.read.schema(schema).format(table.format).load(paths)
 
-    def watermark(self, name: str) -> datetime | None:
-        """The time before which the named input was complete when this version was written."""
-        return datetime.fromisoformat(self.watermarks[name]) if name in self.watermarks else None
-
     def _empty(self, schema: StructType) -> DataFrame:
         columns = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
         return self.spark.range(0).select(*columns).limit(0)
@@ -99,6 +111,7 @@ class Draft(Version):
             dict(base.tables),
         )
         self._folder = f"{self.number:08d}-{uuid.uuid4().hex[:8]}"
+        self.written: list[str] = []
 
     def replace(self, name: str, frame: DataFrame, format: str = "parquet") -> DataFrame:
         """Make `frame` the whole table and return it as stored."""
@@ -136,18 +149,30 @@ class Draft(Version):
             folders = self._folders(name) if name in append_to else {}
             if f"table={name}" in written:
                 folders[f"{folder}/table={name}"] = None
+                self.written.append(f"{folder}/table={name}")
             self.tables[name] = _Table("parquet", frame.select(*kept).schema.jsonValue(), folders)
 
     def compact(self, name: str, combine: Callable[[DataFrame], DataFrame] | None = None) -> None:
-        """Rewrite an appended table if it has grown ragged, passing its rows through `combine`."""
-        if len(self._folders(name)) >= MAX_FOLDERS:
-            rows = combine(self.read(name)) if combine else self.read(name)
-            self._write(name, rows, "parquet", f"{self._folder}/{name}-compacted")
-
-    def expire(self, name: str, before: datetime | None) -> None:
-        """Let go of the folders of an appended table that end before the given time."""
+        """Merge the recent folders of an appended table when due, through `combine` if given."""
+        span = max((span for span in COMPACTION_SPANS if self.number % span == 0), default=0)
+        folders = self._folders(name)
+        recent = [folder for folder in folders if _version_of(folder) > self.number - span]
+        if len(recent) > 1:
+            rows = self._scan(name, [f"{self.root}/{folder}" for folder in recent])
+            merged, ends = f"{self._folder}/{name}-compacted", list(map(folders.pop, recent))
+            rows = self._write(name, combine(rows) if combine else rows, "parquet", merged)
+            folders[merged] = max(ends) if all(ends) else None
+            self.tables[name] = _Table("parquet", rows.schema.jsonValue(), folders)
+
+    def expire(self, name: str, before: datetime | None) -> DataFrame | None:
+        """Let go of a table's folders that end before the given time, and return their rows."""
+        if name not in self.tables:
+            return None
         table = self.tables[name]
         self.tables[name] = _Table(table.format, table.schema, table.folders_since(before))
+        kept = self.tables[name].folders
+        expired = [f"{self.root}/{folder}" for folder in table.folders if folder not in kept]
+        return self._scan(name, expired) if expired else None
 
     def advance_watermark(self, name: str, moment: datetime) -> None:
         """Move the named input's watermark forward to `moment`, but never back."""
@@ -173,15 +198,23 @@ class Draft(Version):
         else:
             frame.write.format(format).save(f"{self.root}/{folder}")
         self.tables[name] = _Table(format, frame.schema.jsonValue(), {folder: None})
+        self.written.append(folder)
         return self.read(name)
 
 
 class VersionedFolder:
-    """A folder of tables with one writer at a time and any number of readers."""
+    """A folder of tables with one writer at a time and any number of readers.
+
+    A long-running writer passes `keep_versions`. Of the versions that this very object published,
+    only so many then stay readable, and it removes the files that it wrote for the older ones.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, keep_versions: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._keep_versions = keep_versions
+        self._own_versions: deque[Version] = deque()
+        self._own_folders: set[str] = set()
 
     def current(self) -> Version:
         """The newest complete version."""
@@ -204,7 +237,7 @@ class VersionedFolder:
         """Write tables inside the block. They are published together if it ends without error."""
         draft = Draft(self.current())
         yield draft
-        draft.publish()
+        self._publish(draft)
 
     def apply_once(self, batch: str, change: Callable[[Draft], None]) -> bool:
         """Publish the version that `change(draft)` writes, unless `batch` is already applied.
@@ -217,9 +250,38 @@ class VersionedFolder:
             return False
         change(draft)
         draft.batches.append(batch)
-        draft.publish()
+        self._publish(draft)
         return True
 
+    def apply_in_order(self, batch: int, change: Callable[[Draft], None]) -> bool:
+        """Like `apply_once` for batches numbered from 0, which need no record but the version."""
+        draft = Draft(self.current())
+        if batch + 1 < draft.number:
+            return False
+        if batch + 1 > draft.number:
+            raise ValueError(f"{self.root} lacks the batches before number {batch}")
+        change(draft)
+        self._publish(draft)
+        return True
+
+    def _publish(self, draft: Draft) -> None:
+        draft.publish()
+        if self._keep_versions is not None:
+            self._own_versions.append(draft)
+            self._own_folders.update(draft.written)
+            if len(self._own_versions) > self._keep_versions:
+                self._retire(self._own_versions.popleft())
+
+    def _retire(self, version: Version) -> None:
+        """Remove a manifest of this writer, and those of its folders that no kept version uses."""
+        tables = (table for kept in self._own_versions for table in kept.tables.values())
+        unused = self._own_folders.difference(*(table.folders for table in tables))
+        self._own_folders -= unused
+        emptied = set(map(_run_of, unused)) - set(map(_run_of, self._own_folders))
+        files = Folder(self.spark, self.root)
+        for entry in [f"{_MANIFESTS}/{version.number:08d}.json", *unused, *emptied]:
+            files.remove(entry)
+
     def superseded(self) -> list[str]:
         """The folders of earlier and failed runs that the current version does not use.
 
@@ -230,7 +292,7 @@ class VersionedFolder:
         return [
             f"{self.root}/{run}/{entry}"
             for run in Folder(self.spark, self.root).names()
-            if _RUN_FOLDER.fullmatch(run) and int(run[:8]) <= current.number
+            if _RUN_FOLDER.fullmatch(run) and _version_of(run) <= current.number
             for entry in Folder(self.spark, f"{self.root}/{run}").names()
             if (run, entry) not in used
         ]

@@ -10,11 +10,12 @@ from liftwise.sources.files import Folder
 LANDING = "landing"
 PERIOD = "period"
 
-_BACKLOG = "backlog"
+# This file names the folder of the backlog once that is whole.
+_POINTER = "backlog.txt"
 
 
 class Backlog:
-    """The parts `<input>/period=<n>`, which move from `backlog` to `landing` when they are due."""
+    """The parts `<input>/period=<n>`, which move to `landing` when they are due."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = folder
@@ -22,25 +23,26 @@ class Backlog:
         self._own_parts: list[str] = []
 
     def exists(self) -> bool:
-        return self._files.contains(_BACKLOG)
+        return self._files.contains(_POINTER)
 
     def write(self, inputs: Mapping[str, DataFrame], periods: int) -> None:
         """Store each input, split by its column `period`. The backlog appears only when whole."""
-        unfinished = f"{_BACKLOG}-{uuid.uuid4().hex}"
+        backlog = f"backlog-{uuid.uuid4().hex}"
         for name, rows in inputs.items():
-            rows.write.partitionBy(PERIOD).parquet(f"{self._folder}/{unfinished}/{name}")
+            rows.write.partitionBy(PERIOD).parquet(f"{self._folder}/{backlog}/{name}")
             for part in (f"{name}/{PERIOD}={number}" for number in range(periods)):
                 self._own_parts.append(part)
                 # An empty period needs a file too, or it would not make a batch.
-                if not self._files.contains(f"{unfinished}/{part}"):
-                    rows.limit(0).write.parquet(f"{self._folder}/{unfinished}/{part}")
-        self._files.move(unfinished, _BACKLOG)
+                if not self._files.contains(f"{backlog}/{part}"):
+                    rows.limit(0).write.parquet(f"{self._folder}/{backlog}/{part}")
+        self._files.create_text(_POINTER, backlog, f"{backlog}.draft")
 
     def land(self, name: str, period: int) -> None:
         """Move an input's part into its landing folder, if it is still waiting."""
         part = f"{name}/{PERIOD}={period}"
-        if self._files.contains(f"{_BACKLOG}/{part}"):
-            self._files.move(f"{_BACKLOG}/{part}", f"{LANDING}/{part}")
+        waiting = f"{self._files.read_text(_POINTER)}/{part}"
+        if self._files.contains(waiting):
+            self._files.move(waiting, f"{LANDING}/{part}")
 
     def remove_own_parts(self) -> None:
         """Remove the landed parts that this very object wrote. Those of an earlier run stay."""

@@ -1,6 +1,9 @@
 """Telling first deliveries from repeats, however much later the repeats come."""
 
-from pyspark.sql import DataFrame
+import operator
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from liftwise.functions.bit_sets import bit_of, block_of
@@ -9,21 +12,39 @@ from liftwise.sources.versioned import Draft
 
 _SEEN = "seen_ids"
 
+# A batch that touches at most this many ranges of about a million ids reads only those ranges.
+MAX_ID_RANGES = 64
+_RANGE_BITS = 14
+
 
 def _unite(id_sets: DataFrame) -> DataFrame:
     return id_sets.groupBy("block").agg(F.bit_or("ids").alias("ids"))
 
 
+def _unite_in_order(id_sets: DataFrame) -> DataFrame:
+    return _unite(id_sets.repartitionByRange("block")).sortWithinPartitions("block")
+
+
+def _is_touched(id_sets: DataFrame) -> Column:
+    """A condition that holds for these blocks, and by which Parquet can skip most others."""
+    ranges = id_sets.groupBy(F.shiftright("block", _RANGE_BITS)).agg(F.min("block"), F.max("block"))
+    touched = ranges.limit(MAX_ID_RANGES + 1).collect()
+    within = (F.col("block").between(first, last) for _, first, last in touched)
+    return reduce(operator.or_, within, F.lit(len(touched) > MAX_ID_RANGES))
+
+
 def first_deliveries(events: DataFrame, draft: Draft) -> DataFrame:
     """The earliest row of each `event_id` that no earlier batch had.
 
     No watermark bounds a repeat, so every id must be remembered. They are kept as bit sets in the
     draft's table `seen_ids`, which is far smaller than the events or a state store entry per id.
+    Compaction sorts that table, so a small batch reads little of it.
     """
     as_sets = events.select(block_of("event_id").alias("block"), bit_of("event_id").alias("ids"))
-    draft.compact(_SEEN, _unite)
     earlier = draft.read(_SEEN, like=as_sets)
-    (earlier,) = narrow_to(draft.append(_SEEN, _unite(as_sets)), "block", earlier)
+    arrived = draft.append(_SEEN, _unite(as_sets))
+    draft.compact(_SEEN, _unite_in_order)
+    (earlier,) = narrow_to(arrived, "block", earlier.where(_is_touched(arrived)))
 
     details = [name for name in events.columns if name not in ("event_id", "received_at")]
     earliest = events.groupBy("event_id").agg(F.min(F.struct("received_at", *details)).alias("row"))

@@ -10,7 +10,11 @@ from liftwise.streaming.job import Input, StreamJob
 
 
 class EventIngest(StreamJob):
-    """Stores each event once, as first delivered, however late or often it arrives."""
+    """Stores each event once, however late or often it arrives.
+
+    The row that stays is the earliest in the first batch that has the event. That is its first
+    delivery if batches come in order of `received_at`.
+    """
 
     @property
     def inputs(self) -> list[Input]:

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from liftwise.session import is_local, scoped_settings
-from liftwise.sources.arrivals import BACKFILL_BATCHES, equal_periods
+from liftwise.sources.arrivals import equal_periods
 from liftwise.sources.files import Folder
 from liftwise.sources.schemas import DELIVERED_EVENTS, DELIVERED_PAYMENTS
 from liftwise.sources.versioned import Draft, VersionedFolder
@@ -20,6 +20,9 @@ from liftwise.streaming.backlog import LANDING, PERIOD, Backlog
 
 _ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# Readers of a result have this many batches to finish before its files may go.
+KEPT_VERSIONS = 30
+
 _SCHEMAS = {"events": DELIVERED_EVENTS, "payments": DELIVERED_PAYMENTS}
 
 
@@ -57,8 +60,9 @@ def _state_settings(spark: SparkSession) -> dict[str, str]:
 class StreamJob(ABC):
     """A streaming job whose checkpoint, landing folders and tables live under one folder.
 
-    Each micro-batch publishes all its tables as one version, together with its batch number.
-    After a stop Spark offers the last batch again, and it is applied only if it is not there yet.
+    Micro-batch n publishes all its tables as version n + 1. After a stop Spark offers the last
+    batch again, and it is applied only if it is not there yet. Appended tables are compacted as the
+    job goes, and it removes the old versions that it has itself written since it started.
     """
 
     default_disorder = timedelta(hours=1)
@@ -68,7 +72,7 @@ class StreamJob(ABC):
         self.disorder = self.default_disorder if disorder is None else disorder
         self.spark = spark
         self.folder = folder
-        self.tables = VersionedFolder(spark, f"{folder}/tables")
+        self.tables = VersionedFolder(spark, f"{folder}/tables", KEPT_VERSIONS)
 
     @property
     @abstractmethod
@@ -88,7 +92,7 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The result as of the last finished batch."""
 
-    def note_arrivals(self, draft: Draft, name: str, rows: DataFrame) -> datetime | None:
+    def note_arrivals(self, draft: Draft, name: str, rows: DataFrame) -> datetime:
         """Advance an input's watermark on `received_at`, and return the batch's newest arrival.
 
         A row behind the watermark fails the batch, since dropping it would falsify the result.
@@ -101,7 +105,7 @@ class StreamJob(ABC):
                     f"watermark {draft.watermark(name)}"
                 )
             draft.advance_watermark(name, newest - self.disorder)
-        return newest
+        return newest or datetime.min
 
     def landing(self, name: str) -> str:
         """The folder in which Parquet files for the named input are expected."""
@@ -124,7 +128,7 @@ class StreamJob(ABC):
             raise FileNotFoundError(f"{self.folder} holds tables but has lost its checkpoint")
 
         def apply(batch: DataFrame, number: int) -> None:
-            if not self.tables.apply_once(str(number), partial(self.merge, batch)):
+            if not self.tables.apply_in_order(number, partial(self._merge_and_compact, batch)):
                 # The tables have this batch, but Spark's state advances only when it is read.
                 batch.write.format("noop").mode("append").save()
             after_batch()
@@ -146,12 +150,12 @@ class StreamJob(ABC):
             source.narrow(batch).write.mode("append").parquet(self.landing(source.name))
         self.start().awaitTermination()
 
-    def backfill(self, *history: DataFrame, batches: int = BACKFILL_BATCHES) -> DataFrame:
+    def backfill(self, *history: DataFrame, batches: int | None = None) -> DataFrame:
         """Run stored history through a new job in order of arrival, and return the result.
 
-        One pass cuts the history into periods, which are moved into the landing folders between
-        batches. After a stop, the same call goes on where it left off. A call that runs through
-        removes the copy of the history that it made.
+        One pass cuts the history into periods, by default as many as its size calls for, which are
+        moved into the landing folders between batches. After a stop, the same call goes on where it
+        left off. A call that runs through removes the copy of the history that it made.
         """
         backlog = Backlog(self.spark, self.folder)
         if not backlog.exists():
@@ -170,14 +174,19 @@ class StreamJob(ABC):
         backlog.remove_own_parts()
         return self.result()
 
+    def _merge_and_compact(self, batch: DataFrame, draft: Draft) -> None:
+        self.merge(batch, draft)
+        for name in list(draft.tables):
+            draft.compact(name)
+
     def _batches_done(self) -> int:
-        return len(self.tables.current().batches)
+        return self.tables.current().number
 
     def _landed(self, source: Input) -> DataFrame:
         reader = self.spark.readStream.schema(source.schema)
         return reader.parquet(self.landing(source.name), recursiveFileLookup=True)
 
-    def _fill(self, backlog: Backlog, history: Sequence[DataFrame], batches: int) -> None:
+    def _fill(self, backlog: Backlog, history: Sequence[DataFrame], batches: int | None) -> None:
         if self._batches_done():
             raise ValueError(f"{self.folder} already holds batches, but a backfill must come first")
         periods = equal_periods(history, batches)

@@ -1,5 +1,7 @@
 """Sessions from the event stream."""
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,9 @@ from liftwise.sources.scratch import cached
 from liftwise.sources.versioned import Draft, Version
 from liftwise.streaming.job import Input, StreamJob
 
+# Ids stay in `events` for this long. That covers every session that lasts under a day.
+_RECENT = ALLOWED_DELAY + LONGEST_PAUSE + timedelta(days=1)
+
 
 class UserSessions(StreamJob):
     """Cuts each user's timely events into sessions. Events must come in `received_at` order.
@@ -18,7 +23,8 @@ class UserSessions(StreamJob):
     A session stays in the table `open`, as just its span, while a timely event could still extend
     it or unite it with another. Then its events are counted, once, and it moves to `closed`. An
     account that never pauses thus costs one row per batch, not its whole history. The table
-    `events` keeps the ids back to the start of the oldest open session.
+    `events` keeps everyone's recent ids. Older ones stay, in `long_running`, only for users whose
+    session is still open.
     """
 
     @property
@@ -35,16 +41,30 @@ class UserSessions(StreamJob):
         with cached(merge_spans(arrived.unionByName(draft.read("open", like=arrived)))) as spans:
             still_open = draft.replace("open", spans.where(~is_over))
             draft.append("closed", self._counted(spans.where(is_over), draft))
-        draft.expire("events", still_open.agg(F.min("session_start")).first()[0])
+        self._forget(still_open, draft)
 
     def result(self) -> DataFrame:
         """All sessions, with those still open as they stand."""
         version = self.tables.current()
         return version.read("closed").unionByName(self._counted(version.read("open"), version))
 
+    @staticmethod
+    def _forget(still_open: DataFrame, draft: Draft) -> None:
+        oldest = still_open.agg(F.min("session_start")).first()[0]
+        for name in ("events", "long_running"):
+            draft.expire(name, oldest or datetime.max)
+        if oldest is None:
+            return
+        horizon = draft.watermark("events") - _RECENT
+        if (overdue := draft.expire("events", horizon)) is not None:
+            long_open = still_open.where(F.col("session_start") < time_literal(horizon))
+            draft.append("long_running", overdue.join(long_open, "user_id", "semi"), until=horizon)
+
     @staticmethod
     def _counted(spans: DataFrame, version: Version) -> DataFrame:
         start, end = spans.agg(F.min("session_start"), F.max("session_end")).first()
         in_reach = F.col("event_time").between(time_literal(start), time_literal(end))
-        (events,) = narrow_to(spans, "user_id", version.read("events", since=start).where(in_reach))
+        recent = version.read("events", since=start)
+        stored = recent.unionByName(version.read("long_running", like=recent, since=start))
+        (events,) = narrow_to(spans, "user_id", stored.where(in_reach))
         return with_event_counts(spans, events)

@@ -1,5 +1,7 @@
 """Maintained tables do not care how their input is batched, ordered, replayed or interrupted."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from liftwise.operators import joins
 from liftwise.plans.incremental import RetentionTable, UserState, UserTable
 from liftwise.sources.versioned import VersionedFolder
 from liftwise.sources.warehouse import Warehouse
-from tests.support import assert_matches_sql, assert_rows, rows, statement_of
+from tests.support import assert_matches_sql, assert_rows, plans_run, rows, statement_of
 
 # Batches cut without regard to time, two of them delivered twice.
 DELIVERIES = [2, 0, 2, 1, 0]
@@ -64,3 +66,23 @@ def test_retention_table(data, folder, batch_size):
         table.merge(str(n), data.users, part(data.events, n))
     current = table.read().drop("previous_active_users")
     assert_matches_sql(current, data.folder, statement_of("cohort_retention"))
+
+
+def test_a_small_batch_is_scanned_once_and_rewrites_nothing(spark, data, folder):
+    state = UserState(folder)
+    state.merge("history", data.events, data.payments)
+    before = folder.current().paths("user_state")
+    with plans_run(spark) as plans:
+        state.merge("one", data.events.where("user_id = 1"), data.payments.where("user_id = 1"))
+    assert len(re.findall(r"Scan parquet \nOutput", "".join(plans))) == 2
+    *kept, added = folder.current().paths("user_state")
+    assert kept == before and spark.read.parquet(added).count() == 1
+
+
+def test_an_update_leaves_the_stored_users_as_they_are(data, folder):
+    table = UserTable(folder)
+    table.initialise(data.users)
+    before = folder.current().paths("users")
+    table.merge("one update", data.user_updates.where("update_id = 0"))
+    assert folder.current().paths("users") == before
+    assert folder.current().read("changes").count() == 1

@@ -6,12 +6,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from liftwise import cli
+from liftwise.sources import versioned
 from liftwise.sources.arrivals import periods_between
 from liftwise.sources.versioned import Draft
 from liftwise.sources.warehouse import Warehouse
+from liftwise.streaming import deliveries
 from liftwise.streaming.catalog import JOBS, history_of, open_job
 from liftwise.streaming.checkout import CheckoutAbandonment, PurchasePaymentMatch
 from liftwise.streaming.hourly import HourlyStageCounts
+from liftwise.streaming.ingest import EventIngest
 from liftwise.streaming.reports import LiveGroupMetrics
 from liftwise.streaming.sessions import UserSessions
 from tests.awkward_tables import GAP_HOUR
@@ -101,7 +104,7 @@ def test_a_stopped_backfill_goes_on_where_it_left_off(spark, awkward_folder, tmp
         LiveGroupMetrics(data.users, str(tmp_path)).backfill(data.payments, batches=4)
     job = LiveGroupMetrics(data.users, str(tmp_path))
     assert_matches_sql(job.backfill(data.payments), awkward_folder, statement_of("group_metrics"))
-    assert job.tables.current().batches == ["0", "1", "2", "3"]
+    assert job.tables.current().number == 4
 
 
 def test_tables_without_their_checkpoint_are_refused(spark, tmp_path):
@@ -171,3 +174,31 @@ def test_an_alert_is_raised_once_after_its_deadline_and_never_withdrawn(spark, t
     assert rows(job.result()) == alert
     with pytest.raises(StreamingQueryException, match="received_at order"):
         job.deliver(events(spark, (7, 1, "purchase", None, "2026-01-02")))
+
+
+def test_many_small_batches_leave_few_manifests_and_folders(
+    spark, awkward_folder, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("liftwise.streaming.job.KEPT_VERSIONS", 2)
+    monkeypatch.setattr(versioned, "COMPACTION_SPANS", (3, 9))
+    monkeypatch.setattr(deliveries, "_RANGE_BITS", 0)
+    monkeypatch.setattr(deliveries, "MAX_ID_RANGES", 20)
+    job = EventIngest(spark, str(tmp_path))
+    result = job.backfill(Warehouse(spark, awkward_folder).events, batches=13)
+    assert_matches_sql(result, awkward_folder, statement_of("stream_event_ingest"))
+    version = job.tables.current()
+    assert version.batches == [] and [len(version.paths(name)) for name in version.tables] == [3, 3]
+    assert len(list(tmp_path.glob("tables/_versions/*.json"))) == 2
+    assert job.tables.superseded() == []
+
+
+def test_an_account_that_never_pauses_keeps_only_its_own_ids(spark, tmp_path):
+    times = [datetime(2026, 1, 1) + timedelta(minutes=30 * step) for step in range(720)]
+    tireless = [(step, 1, "visit", time, time) for step, time in enumerate(times)]
+    others = [(-step - 1, 2, "visit", time, time) for step, time in enumerate(times[::48])]
+    job = UserSessions(spark, str(tmp_path))
+    result = job.backfill(events(spark, *tireless, *others), batches=5)
+    assert sorted(rows(result, "user_id", "events")) == [(1, 720)] + [(2, 1)] * 15
+    version = job.tables.current()
+    assert min(rows(version.read("events"), "event_time")) > (datetime(2026, 1, 9),)
+    assert set(rows(version.read("long_running"), "user_id")) == {(1,)}

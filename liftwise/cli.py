@@ -8,18 +8,22 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from liftwise.operators.sql_reports import run_sql
-from liftwise.plans.analysis import find_input, read_inputs, run_analysis
+from liftwise.operators.sql_reports import REPORTS_SCRIPT, run_script
+from liftwise.plans.analysis import run_analysis
+from liftwise.plans.dashboard import FILE_NAMES, Dashboard
 from liftwise.plans.exports import export_tables
 from liftwise.plans.raw_export import analyse_export
+from liftwise.plans.single_analysis import run_one
+from liftwise.plans.sql_script import publish_script
 from liftwise.queries.catalog import QUERIES
 from liftwise.session import build_session
 from liftwise.sources import synthetic
-from liftwise.sources.arrivals import BACKFILL_BATCHES
+from liftwise.sources.files import Folder
+from liftwise.sources.inputs import InputFolder
 from liftwise.sources.positions import read_raw_lines
 from liftwise.sources.schemas import ANALYSIS_INPUTS
 from liftwise.sources.versioned import Version, VersionedFolder
-from liftwise.sources.warehouse import Warehouse
+from liftwise.sources.warehouse import USERS_TABLE, Warehouse
 from liftwise.streaming.catalog import JOBS, history_of, open_job
 
 
@@ -46,10 +50,8 @@ def _generate(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _analyse(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.validate:
-        export = {
-            name: read_raw_lines(spark, find_input(spark, options.input, name))
-            for name in ANALYSIS_INPUTS
-        }
+        inputs = InputFolder(spark, options.input)
+        export = {name: read_raw_lines(spark, inputs.path(name)) for name in ANALYSIS_INPUTS}
         version = analyse_export(export, VersionedFolder(spark, options.output))
     else:
         version = run_analysis(spark, options.input, options.output, options.multiline)
@@ -57,13 +59,27 @@ def _analyse(spark: SparkSession, options: argparse.Namespace) -> None:
     print("", *(line.value for line in version.read("findings").collect()), sep="\n")
 
 
+def _dashboard(spark: SparkSession, options: argparse.Namespace) -> None:
+    dashboard = Dashboard(spark, options.output)
+    dashboard.refresh(**InputFolder(spark, options.input, options.multiline).tables())
+    print(*(f"{dashboard.folder}/{name}" for name in FILE_NAMES.values()), sep="\n")
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
-    _deliver(QUERIES[options.name](spark, options.tables), options.output)
+    if Folder(spark, options.tables).contains(f"{USERS_TABLE}.parquet"):
+        result = QUERIES[options.name](spark, options.tables)
+    else:
+        result = run_one(spark, options.tables, options.name, options.multiline)
+    _deliver(result, options.output)
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
-    text = options.file.read_text(encoding="utf-8")
-    _deliver(run_sql(spark, text, read_inputs(spark, options.input)), options.output)
+    script = options.file.read_text(encoding="utf-8")
+    tables = InputFolder(spark, options.input, options.multiline).tables()
+    if options.output:
+        _print_tables(publish_script(script, tables, VersionedFolder(spark, options.output)))
+    else:
+        run_script(spark, script, tables, lambda _, result: _deliver(result, None))
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -77,7 +93,7 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="liftwise", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
-    csv_folder = "folder with users, events and payments as CSV"
+    input_folder = "folder with users, events and payments as CSV or Parquet"
 
     generate = commands.add_parser("generate", help="write a seeded stand-in dataset as CSV")
     generate.add_argument("output", help="folder to publish the dataset in")
@@ -85,40 +101,47 @@ def _parser() -> argparse.ArgumentParser:
     generate.add_argument("--seed", type=int, default=synthetic.CHECKOUT_TEST.seed)
     generate.set_defaults(run=_generate)
 
-    analyse = commands.add_parser("analyse", help="run the whole analysis on CSV inputs")
-    analyse.add_argument("input", help=csv_folder)
+    analyse = commands.add_parser("analyse", help="run the whole analysis")
+    analyse.add_argument("input", help=input_folder)
     analyse.add_argument("output", help="folder to publish the results in")
     reading = analyse.add_mutually_exclusive_group()
     reading.add_argument(
         "--validate", action="store_true", help="quarantine damaged and repeated lines"
     )
-    reading.add_argument(
-        "--multiline",
-        action=argparse.BooleanOptionalAction,
-        help="whether values may hold line breaks; by default large files are checked",
-    )
     analyse.set_defaults(run=_analyse)
 
+    dashboard = commands.add_parser("dashboard", help="keep the five results at fixed paths")
+    dashboard.add_argument("input", help=input_folder)
+    dashboard.add_argument("output", help="folder that the dashboard reads")
+    dashboard.set_defaults(run=_dashboard)
+
     commands.add_parser("list", help="list the ready-made queries")
+    commands.add_parser("reports", help="print the funnel and segment reports as an SQL script")
 
-    query = commands.add_parser("query", help="run a ready-made query on Parquet tables")
+    query = commands.add_parser("query", help="run one ready-made query")
     query.add_argument("name", choices=QUERIES, metavar="name", help="one of `liftwise list`")
-    query.add_argument("tables", help="folder with the warehouse tables")
+    query.add_argument("tables", help=f"warehouse or, for the main analyses, {input_folder}")
     query.set_defaults(run=_query)
 
-    sql = commands.add_parser("sql", help="run one SQL statement over users, events and payments")
-    sql.add_argument("file", type=Path, help="local file with the statement")
-    sql.add_argument("input", help=csv_folder)
+    sql = commands.add_parser("sql", help="run an SQL script over users, events and payments")
+    sql.add_argument("file", type=Path, help="local file with statements, separated by ;")
+    sql.add_argument("input", help=input_folder)
     sql.set_defaults(run=_sql)
 
     stream = commands.add_parser("stream", help="backfill a streaming job, or resume it")
     stream.add_argument("job", choices=JOBS)
     stream.add_argument("tables", help="folder with the warehouse tables")
     stream.add_argument("folder", help="the job's own folder; new files go to landing/<input>")
-    stream.add_argument("--batches", type=int, default=BACKFILL_BATCHES, help="for the backfill")
+    stream.add_argument("--batches", type=int, help="for the backfill; by default by its size")
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, like '1 minute'")
     stream.set_defaults(run=_stream)
 
+    for command in (reading, dashboard, query, sql):
+        command.add_argument(
+            "--multiline",
+            action="store_true",
+            help="allow line breaks in quoted CSV values, at the price of a second pass",
+        )
     for command in (query, sql):
         command.add_argument("--output", help="publish the result here instead of showing it")
     return parser
@@ -131,7 +154,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, query in QUERIES.items():
             print(f"{name:31} {inspect.getdoc(query).splitlines()[0]}")
         return
+    if options.command == "reports":
+        print(REPORTS_SCRIPT, end="")
+        return
     try:
         options.run(build_session(), options)
-    except (FileNotFoundError, ValueError) as error:
+    except (FileExistsError, FileNotFoundError, ValueError) as error:
         parser.exit(1, f"liftwise: {error}\n")

@@ -5,6 +5,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 
 def stack_records(
@@ -21,3 +22,24 @@ def stack_records(
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames. A column that a frame lacks is null in its rows."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
+
+
+def measures(table: DataFrame, keys: Sequence[str], **labels: str) -> DataFrame:
+    """Every number of a table as a row, so that unlike tables can be listed and compared together.
+
+    After the constant `labels` come `key1` and `key2`, the row's keys as text, then `measure` and
+    `value`.
+    """
+    first, second, *_ = *map(F.col, keys), F.lit(None), F.lit(None)
+    records = (
+        {
+            **{name: F.lit(label) for name, label in labels.items()},
+            "key1": first.cast("string"),
+            "key2": second.cast("string"),
+            "measure": F.lit(column.name),
+            "value": F.col(column.name).cast("double"),
+        }
+        for column in table.schema
+        if isinstance(column.dataType, NumericType) and column.name not in keys
+    )
+    return stack_records(table, [], records)

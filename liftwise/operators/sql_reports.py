@@ -1,12 +1,23 @@
 """Reports written in Spark SQL, for analysts who work in SQL, and the way to run their own."""
 
-from collections.abc import Mapping
+import re
+from collections.abc import Callable, Iterable, Mapping
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from liftwise.operators.funnel import RATE_DECIMALS
 from liftwise.vocabulary import FUNNEL, STAGE_EVENTS
 
+# Line comments and quoted text, inside which a semicolon means nothing, or else any one mark.
+_SCRIPT_TOKEN = re.compile(
+    r"""--[^\r\n]* | /\* | \b[rR]'[^']*' | \b[rR]"[^"]*" | `[^`]*`
+        | '(?:\\.|[^'\\])*' | "(?:\\.|[^"\\])*" | \S""",
+    re.VERBOSE | re.DOTALL,
+)
+_COMMENT_MARK = re.compile(r"/\*|\*/")
+
 
 def register_views(tables: Mapping[str, DataFrame]) -> None:
     """Expose tables to SQL under their names, replacing earlier views. Nothing is copied."""
@@ -20,6 +31,40 @@ def run_sql(spark: SparkSession, text: str, tables: Mapping[str, DataFrame]) ->
     return spark.sql(text)
 
 
+def split_statements(script: str) -> list[str]:
+    """Cut a script at the semicolons outside quotes and comments, skipping pieces without code."""
+    statements, start, position, has_code, open_comments = [], 0, 0, False, 0
+    while token := (_COMMENT_MARK if open_comments else _SCRIPT_TOKEN).search(script, position):
+        position = token.end()
+        if token[0] in ("/*", "*/"):
+            open_comments += 1 if token[0] == "/*" else -1
+        elif token[0] == ";":
+            statements += [script[start : token.start()]] * has_code
+            start, has_code = position, False
+        elif not token[0].startswith("--"):
+            has_code = True
+    return statements + [script[start:]] * (has_code or open_comments > 0)
+
+
+def run_script(
+    spark: SparkSession,
+    script: str,
+    tables: Mapping[str, DataFrame],
+    deliver: Callable[[int, DataFrame], object],
+) -> None:
+    """Run a script's statements in order, handing `deliver` each one's number, from 1, and result.
+
+    `deliver` should show or store the result. The first statement that fails stops the script with
+    an error that gives its number.
+    """
+    register_views(tables)
+    for number, statement in enumerate(split_statements(script), 1):
+        try:
+            deliver(number, spark.sql(statement))
+        except (PySparkException, Py4JJavaError) as error:
+            raise ValueError(f"statement {number} failed: {error}") from error
+
+
 def _rounded(numerator: str, count: str, places: int) -> str:
     """SQL for a quotient whose exact halves round away from zero, in whole-number arithmetic."""
     scale = 10**places
@@ -43,24 +88,45 @@ FROM (
 ORDER BY earned DESC, channel, platform
 """
 
-_STAGE_FLAGS = ", ".join(f"any(event_name = '{s.event}') AS has_{s.event}" for s in FUNNEL)
-_STAGE_COUNTS = ", ".join(f"count_if(has_{s.event}) AS {s.column}" for s in FUNNEL)
-_STAGE_RATES = ", ".join(
-    f"{_rounded(s.column, 'users', RATE_DECIMALS)} AS {s.rate_column}"
-    for s in FUNNEL
-    if s.rate_column
-)
+
+def _one_per_line(indent: int, columns: Iterable[str]) -> str:
+    return f",\n{' ' * indent}".join(columns)
+
+
+_STAGE_FLAGS = [f"any(event_name = '{stage.event}') AS has_{stage.event}" for stage in FUNNEL]
+_STAGE_COUNTS = [f"count_if(has_{stage.event}) AS {stage.column}" for stage in FUNNEL]
+_STAGE_RATES = [
+    f"{_rounded(stage.column, 'users', RATE_DECIMALS)} AS {stage.rate_column}"
+    for stage in FUNNEL
+    if stage.rate_column
+]
 
 # Reads the views `users` and `events`, and equals `funnel.funnel` with its defaults.
 FUNNEL_REPORT = f"""
-SELECT *, {_STAGE_RATES}
+SELECT *,
+       {_one_per_line(7, _STAGE_RATES)}
 FROM (
-    SELECT ab_group, count(*) AS users, {_STAGE_COUNTS}
+    SELECT ab_group,
+           count(*) AS users,
+           {_one_per_line(11, _STAGE_COUNTS)}
     FROM users
     LEFT JOIN (
-        SELECT user_id, {_STAGE_FLAGS} FROM events WHERE event_name IN {STAGE_EVENTS} GROUP BY ALL
+        SELECT user_id,
+               {_one_per_line(15, _STAGE_FLAGS)}
+        FROM events
+        WHERE event_name IN {STAGE_EVENTS}
+        GROUP BY ALL
     ) USING (user_id)
     GROUP BY ALL
 )
 ORDER BY ab_group
 """
+
+# Both reports as one script for analysts to edit.
+REPORTS_SCRIPT = f"""\
+-- Users per experiment group and funnel stage. Rates are rounded in whole-number arithmetic.
+{FUNNEL_REPORT.strip()};
+
+-- Users, buyers and revenue per channel and platform, best earners first.
+{SEGMENT_REPORT.strip()};
+"""

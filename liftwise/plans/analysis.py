@@ -1,4 +1,4 @@
-"""The whole analysis of an experiment, from three CSV inputs to one published set of results.
+"""The whole analysis of an experiment, from its three inputs to one published set of results.
 
 A published version holds these tables:
 
@@ -14,14 +14,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
 
 from liftwise.functions.labels import is_event
 from liftwise.operators import experiment, funnel, retention, revenue, summary
-from liftwise.operators.shaping import stack_records, union_all
+from liftwise.operators.shaping import measures, union_all
 from liftwise.plans.parallel import run_together
-from liftwise.sources.csv_files import read_csv_by_header
-from liftwise.sources.files import Folder
+from liftwise.sources.inputs import InputFolder
 from liftwise.sources.schemas import ANALYSIS_INPUTS
 from liftwise.sources.scratch import materialize, temporary_folder
 from liftwise.sources.versioned import Draft, Version, VersionedFolder
@@ -44,32 +42,11 @@ CHARTS: Mapping[str, tuple[str, Callable[[DataFrame], DataFrame]]] = {
 }
 
 
-def find_input(spark: SparkSession, folder: str, name: str) -> str:
-    """Where a CSV input lies: in a published export, a file `<name>.csv` or a folder `<name>`."""
-    export = VersionedFolder(spark, folder).current()
-    if name in export.tables:
-        return export.paths(name)[0]
-    for entry in (f"{name}.csv", name):
-        if Folder(spark, folder).contains(entry):
-            return f"{folder}/{entry}"
-    raise FileNotFoundError(f"{folder} holds neither {name}.csv nor {name}/")
-
-
-def read_inputs(
-    spark: SparkSession, folder: str, multiline: bool | None = None
-) -> dict[str, DataFrame]:
-    """Users, events and payments from headed CSV. A missing input or column is an error."""
-
-    def read(name: str) -> DataFrame:
-        path = find_input(spark, folder, name)
-        return read_csv_by_header(spark, path, ANALYSIS_INPUTS[name], multiline)
-
-    return dict(zip(ANALYSIS_INPUTS, run_together(spark, read, ANALYSIS_INPUTS)))
-
-
-def _in_report_order(name: str, result: DataFrame) -> DataFrame:
+def in_report_order(name: str, stored: DataFrame) -> DataFrame:
+    """Sort a stored result. One that Spark wrote as a single file needs no range shuffle."""
     orders = {"segments": revenue.by_revenue(SEGMENT), "ab_test": [F.desc("metric")]}
-    return result.orderBy(*orders.get(name, RESULT_KEYS[name]))
+    rows = stored.coalesce(1) if len(stored.inputFiles()) == 1 else stored
+    return rows.orderBy(*orders.get(name, RESULT_KEYS[name]))
 
 
 def _digest(events: DataFrame) -> DataFrame:
@@ -108,55 +85,46 @@ def _write_presentation(draft: Draft) -> None:
     outputs = [
         ("findings", summary.findings_text(headline), "text"),
         ("summary", headline, "csv"),
-        *((f"csv/{name}", _in_report_order(name, stored[name]), "csv") for name in stored),
+        *((f"csv/{name}", in_report_order(name, stored[name]), "csv") for name in stored),
         *((f"charts/{name}", shape(stored[of]), "csv") for name, (of, shape) in CHARTS.items()),
     ]
     _write_all(draft, outputs)
 
 
-def write_results(draft: Draft, users: DataFrame, events: DataFrame, payments: DataFrame) -> None:
-    """Write all outputs of the analysis. Each input is read, and so parsed, only once."""
+def compute_results(
+    users: DataFrame, events: DataFrame, payments: DataFrame, work: str
+) -> dict[str, DataFrame]:
+    """The five results, on per-user tables stored in `work`. Each input is read only once."""
     profiles = users.select("user_id", "signup_date", *GROUP, *SEGMENT)
-    with temporary_folder(draft.spark) as folder:
-        store = partial(materialize, purpose="reduced", within=folder)
-        reduced = [revenue.user_revenue(profiles, payments), _digest(events)]
-        results = _results(*run_together(draft.spark, store, reduced))
+    store = partial(materialize, purpose="reduced", within=work)
+    reduced = [revenue.user_revenue(profiles, payments), _digest(events)]
+    return _results(*run_together(users.sparkSession, store, reduced))
+
+
+def write_results(draft: Draft, users: DataFrame, events: DataFrame, payments: DataFrame) -> None:
+    """Write all outputs of the analysis."""
+    with temporary_folder(draft.spark) as work:
+        results = compute_results(users, events, payments, work)
         _write_all(draft, [(f"bundle/{name}", rows, "parquet") for name, rows in results.items()])
     _write_presentation(draft)
 
 
 def run_analysis(
-    spark: SparkSession, input_folder: str, output_folder: str, multiline: bool | None = None
+    spark: SparkSession, input_folder: str, output_folder: str, multiline: bool = False
 ) -> Version:
-    """Analyse the CSV inputs in one folder and publish all outputs together in another.
+    """Analyse the inputs in one folder and publish all outputs together in another.
 
-    `multiline` says whether values may hold line breaks, which spares large files a check.
+    `multiline` allows line breaks in quoted CSV values, at the price of a second pass.
     """
+    inputs = InputFolder(spark, input_folder, multiline)
     with VersionedFolder(spark, output_folder).next_version() as draft:
-        write_results(draft, **read_inputs(spark, input_folder, multiline))
+        write_results(draft, *run_together(spark, inputs.table, ANALYSIS_INPUTS))
     return draft
 
 
 def published_measures(version: Version) -> DataFrame:
-    """Every number in the published CSV results as a row, for comparing runs or for a dashboard.
-
-    The columns are `result`, `key1` and `key2` (the row's keys as text), `measure` and `value`.
-    """
-
-    def measures(name: str) -> DataFrame:
-        table, keys = version.read(f"csv/{name}"), RESULT_KEYS[name]
-        labels = [*(F.col(key) for key in keys), F.lit(None)]
-        records = (
-            {
-                "result": F.lit(name),
-                "key1": labels[0].cast("string"),
-                "key2": labels[1].cast("string"),
-                "measure": F.lit(column.name),
-                "value": F.col(column.name).cast("double"),
-            }
-            for column in table.schema
-            if isinstance(column.dataType, NumericType) and column.name not in keys
-        )
-        return stack_records(table, [], records)
-
-    return union_all(map(measures, RESULT_KEYS))
+    """Every number in the published CSV results as a row, under the name of its `result`."""
+    return union_all(
+        measures(version.read(f"csv/{name}"), keys, result=name)
+        for name, keys in RESULT_KEYS.items()
+    )

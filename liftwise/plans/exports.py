@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from liftwise.operators.shaping import union_all
 from liftwise.plans.parallel import run_together
 from liftwise.session import shuffle_partitions
-from liftwise.sources.positions import with_positions
+from liftwise.sources.positions import with_file_positions
 from liftwise.sources.schemas import ANALYSIS_INPUTS
 from liftwise.sources.versioned import Version, VersionedFolder
 
@@ -58,7 +58,7 @@ def exported_facts(export: Version) -> DataFrame:
 
     def listing(name: str) -> DataFrame:
         key, time = ANALYSIS_INPUTS[name].names[0], FACT_TIMES[name]
-        return with_positions(export.read(name), [key, "user_id", time]).select(
+        return with_file_positions(export.read(name)).select(
             F.lit(name).alias("fact"),
             "position",
             F.col(key).alias("fact_id"),

@@ -79,52 +79,52 @@ CSV_REJECT_REPORT = " UNION ALL ".join(
 )
 
 
-def _measures(result: str, statement: str, key1: str, key2: str, names: str) -> str:
-    return f"""
-    SELECT '{result}' AS result, {key1}::TEXT AS key1, {key2}::TEXT AS key2,
-           unnest({names.split()}) AS measure,
+def measures(statement: str, key1: str, key2: str, names: str) -> str:
+    """The named numbers of a statement's rows, one per row."""
+    return f"""(
+    SELECT {key1}::TEXT AS key1, {key2}::TEXT AS key2, unnest({names.split()}) AS measure,
            unnest([{", ".join(names.split())}]::DOUBLE[]) AS value
     FROM ({statement})
-    """
+    )"""
 
 
+SEGMENT_NUMBERS = "users buyers revenue conversion_rate arpu"
+
+RESULT_MEASURES = {
+    "funnel": measures(
+        FUNNEL_BY_GROUP,
+        "ab_group",
+        "NULL",
+        "users visited signed_up onboarded added_payment buyers "
+        "onboarding_rate payment_method_rate purchase_conversion",
+    ),
+    "ab_metrics": measures(
+        GROUP_METRICS, "ab_group", "NULL", "users buyers revenue arpu conversion_rate arppu"
+    ),
+    "segments": measures(SEGMENT_METRICS, "channel", "platform", SEGMENT_NUMBERS),
+    "ab_test": measures(AB_TEST, "metric", "NULL", "control test_value relative_uplift p_value"),
+    "retention": measures(
+        COHORT_RETENTION, "cohort_week", "week_number", "active_users cohort_size retention_rate"
+    ),
+}
+
 PUBLISHED_MEASURES = " UNION ALL ".join(
-    [
-        _measures(
-            "funnel",
-            FUNNEL_BY_GROUP,
-            "ab_group",
-            "NULL",
-            "users visited signed_up onboarded added_payment buyers "
-            "onboarding_rate payment_method_rate purchase_conversion",
-        ),
-        _measures(
-            "ab_metrics",
-            GROUP_METRICS,
-            "ab_group",
-            "NULL",
-            "users buyers revenue arpu conversion_rate arppu",
-        ),
-        _measures(
-            "segments",
-            SEGMENT_METRICS,
-            "channel",
-            "platform",
-            "users buyers revenue conversion_rate arpu",
-        ),
-        _measures(
-            "ab_test", AB_TEST, "metric", "NULL", "control test_value relative_uplift p_value"
-        ),
-        _measures(
-            "retention",
-            COHORT_RETENTION,
-            "cohort_week",
-            "week_number",
-            "active_users cohort_size retention_rate",
-        ),
-    ]
+    f"SELECT '{name}' AS result, * FROM {numbers}" for name, numbers in RESULT_MEASURES.items()
 )
 
+
+def without_empty_labels(statement: str) -> str:
+    """A statement over users whose empty labels are null, since CSV does not tell the two apart."""
+    return f"""
+    WITH saved_users AS (
+        SELECT * REPLACE (nullif(ab_group, '') AS ab_group, nullif(channel, '') AS channel,
+                          nullif(platform, '') AS platform)
+        FROM app_users
+    )
+    FROM (WITH app_users AS (FROM saved_users) FROM ({statement}))
+    """
+
+
 RAW_EXPORT_ANALYSIS_RUN = f"""
 WITH app_users AS MATERIALIZED ({LOAD_USERS_CSV}),
      app_events AS MATERIALIZED ({LOAD_EVENTS_CSV}),

@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from liftwise.plans import dashboard
 from liftwise.plans.incremental import RetentionTable, UserState, UserTable
 from liftwise.queries.inputs import fresh_output
 from liftwise.sources.arrivals import equal_periods, periods_between
@@ -11,7 +12,7 @@ from liftwise.sources.scratch import scratch_folder
 from liftwise.sources.warehouse import Warehouse
 from liftwise.streaming.catalog import history_of, open_job
 
-# Retention is first published when the experiment stops taking signups.
+# Retention and the dashboard are first published when the experiment stops taking signups.
 SIGNUPS_CLOSED = datetime(2026, 4, 1)
 
 
@@ -45,6 +46,19 @@ def incremental_cohort_retention(
     return table.read()
 
 
+def dashboard_refresh(
+    spark: SparkSession, folder: str, first_run: datetime = SIGNUPS_CLOSED
+) -> DataFrame:
+    """Every figure at the dashboard's fixed paths, after its first refresh and now."""
+    data = Warehouse(spark, folder)
+    board = dashboard.Dashboard(spark, scratch_folder(spark, "dashboard"))
+    had_arrived, _ = periods_between([first_run])
+    board.refresh(data.users, data.events.where(had_arrived), data.payments.where(had_arrived))
+    previous = board.figures()
+    board.refresh(data.users, data.events, data.payments)
+    return dashboard.changes(previous, board.figures())
+
+
 def _backfilled(name: str, spark: SparkSession, folder: str) -> DataFrame:
     data = Warehouse(spark, folder)
     job = open_job(name, data, scratch_folder(spark, name))

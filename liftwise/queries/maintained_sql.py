@@ -1,8 +1,10 @@
 """The final state of each maintained table, stated in DuckDB SQL over the whole history."""
 
+from liftwise.plans.dashboard import FILE_NAMES
 from liftwise.queries.cohorts_sql import COHORT_RETENTION, COHORT_SIZES
 from liftwise.queries.fragments_sql import MEMBER_ACTIVITY, STAGE_NAMES, TIMELY_EVENTS, sessions
 from liftwise.queries.funnels_sql import FUNNEL_BY_GROUP
+from liftwise.queries.loading_sql import RESULT_MEASURES, without_empty_labels
 from liftwise.queries.money_sql import GROUP_METRICS
 
 USER_TABLE_UPSERT = """
@@ -86,3 +88,21 @@ WHERE deadline < (SELECT max(received_at) FROM app_events)
           FROM app_events
           WHERE user_id = m.user_id AND event_name = 'purchase' AND received_at <= m.deadline)
 """
+
+_FIGURES = " UNION ALL ".join(
+    f"SELECT '{FILE_NAMES[name]}' AS file_name, * FROM {numbers}"
+    for name, numbers in RESULT_MEASURES.items()
+)
+
+DASHBOARD_REFRESH = without_empty_labels(f"""
+WITH early_events AS (FROM app_events WHERE received_at < '2026-04-01'),
+     early_payments AS (FROM app_payments WHERE received_at < '2026-04-01')
+SELECT file_name, key1, key2, measure, max(previous_value) AS previous_value, max(value) AS value
+FROM (
+    SELECT * RENAME (value AS previous_value)
+    FROM (WITH app_events AS (FROM early_events), app_payments AS (FROM early_payments) {_FIGURES})
+    UNION ALL BY NAME
+    FROM ({_FIGURES})
+)
+GROUP BY ALL
+""")

@@ -1,9 +1,16 @@
 """Headed CSV with declared schemas."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
+from liftwise.operators.ordering import with_running
+from liftwise.operators.shaping import union_all
+from liftwise.sources.positions import with_positions
+from liftwise.sources.scratch import materialize
+
 # RFC 4180 quoting, with white space kept as it is.
 _DIALECT = {
     "header": True,
@@ -12,9 +19,11 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# A file whose values may hold line breaks is read by one task, so files are kept moderate.
+# With column pruning, Spark would not count the fields of a record.
+_STRICT = {"mode": "FAILFAST", "columnPruning": False}
+
+# A written file is read back by one task, so files are kept moderate.
 ROWS_PER_FILE = 2_000_000
-MAX_UNSPLIT_BYTES = 512 * 2**20
 
 
 def write_csv(frame: DataFrame, path: str) -> None:
@@ -28,44 +37,101 @@ def write_csv(frame: DataFrame, path: str) -> None:
     writer.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 
 
-def read_csv(
-    spark: SparkSession, path: str | list[str], schema: StructType, multiline: bool = True
-) -> DataFrame:
-    """Read files that have exactly the columns of `schema`. A bad value fails the job.
+def read_csv(spark: SparkSession, path: str | list[str], schema: StructType) -> DataFrame:
+    """Read what `write_csv` wrote, each file in one task. Empty text becomes null."""
+    return _scan(spark, path, schema, multiLine=True, lineSep="\n")
 
-    Empty text becomes null. With `multiline` off, values may not hold line breaks, and a large
-    file is split among tasks.
-    """
-    reader = spark.read.schema(schema).options(**_DIALECT)
-    return reader.csv(path, mode="FAILFAST", enforceSchema=False, multiLine=multiline)
+
+def _scan(spark: SparkSession, path: str | list[str], schema: StructType, **options) -> DataFrame:
+    reader = spark.read.schema(schema).options(**_DIALECT, **_STRICT, **options)
+    # A filter that reached the parser would skip damaged records. None moves past this condition.
+    return reader.csv(path, enforceSchema=False).where(F.spark_partition_id() >= 0)
 
 
-def _is_worth_splitting(spark: SparkSession, path: str) -> bool:
-    """Whether some file is too large for one task, and no line ends inside a quoted value."""
-    lines = spark.read.text(path)
-    if lines.where(F.col("_metadata.file_size") > MAX_UNSPLIT_BYTES).isEmpty():
-        return False
+def _records(spark: SparkSession, path: str) -> DataFrame:
+    """Each record's `value` and first `line_no`, from files whose quoted values may span lines.
+
+    Lines with an odd number of quotes open and close such a record in turn. Only they are ranked,
+    and only the lines of such records are grouped.
+    """
+    place, line_no = ["file_name", "line_no"], F.col("line_no")
+    lines = with_positions(spark.read.text(path, lineSep="\n"), ["value"])
     quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return lines.where(quotes % 2 == 1).isEmpty()
+    turns = with_running(
+        lines.where(quotes % 2 == 1).select(*place),
+        F.sum,
+        {"turn": F.lit(1)},
+        by=["file_name"],
+        band=F.shiftright(line_no, 16),
+        order=[line_no],
+    )
+    unclosed = F.format_string("%s: line %d has an unclosed quote", "file_name", F.min(line_no))
+    last = F.when(F.count("*") == 2, F.max(line_no)).otherwise(F.raise_error(unclosed))
+    spanned = (
+        turns.groupBy("file_name", F.ceil(F.col("turn") / 2))
+        .agg(F.min(line_no).alias("first"), last.alias("last"))
+        .select("file_name", "first", F.explode(F.sequence("first", "last")).alias("line_no"))
+    )
+    spanned = materialize(spanned, "spanned-lines")
+    parts = F.sort_array(F.collect_list(F.struct(line_no, "value")))["value"]
+    rejoined = (
+        lines.join(spanned, place)
+        .groupBy("file_name", "first")
+        .agg(F.min(line_no).alias("line_no"), F.array_join(parts, "\n").alias("value"))
+    )
+    records = union_all([lines.join(spanned, place, "left_anti"), rejoined])
+    return records.select(line_no, F.rtrim("value", F.lit("\r")).alias("value"))
+
+
+def _parse(records: DataFrame, schema: StructType) -> DataFrame:
+    def fields(of: StructType) -> Column:
+        # Without `multiLine`, the parser would rewrite the line breaks inside quotes.
+        settings = _DIALECT | _STRICT | {"multiLine": True}
+        options = {name: str(value) for name, value in settings.items()}
+        return F.from_csv("value", of.toDDL(), options)
+
+    header = fields(StructType([StructField(name, StringType()) for name in schema.names]))
+    is_header = F.array(*(header[name] for name in schema.names)) == F.lit(schema.names)
+    is_data = (
+        F.when(F.col("line_no") > 1, F.trim("value") != "")
+        .when(is_header, False)
+        .otherwise(F.raise_error(F.concat(F.lit("unexpected header: "), "value")))
+    )
+    # Unlike a projection, a generator runs even if none of its columns is used.
+    return records.where(is_data).select(F.inline(F.array(fields(schema))))
+
+
+def read_header(spark: SparkSession, path: str) -> list[str]:
+    """The column names on the first line of a file, or of the files in a folder."""
+    return spark.read.options(**_DIALECT).csv(path).columns
+
+
+def require_columns(path: str, found: Sequence[str], schema: StructType) -> None:
+    """Fail unless an input has all the columns of `schema`."""
+    missing = [name for name in schema.names if name not in found]
+    if missing:
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
 
 
 def read_csv_by_header(
-    spark: SparkSession, path: str, schema: StructType, multiline: bool | None = None
+    spark: SparkSession, path: str, schema: StructType, multiline: bool = False
 ) -> DataFrame:
     """Read the columns of `schema` from files that may order them otherwise or have more.
 
-    Unless `multiline` says so, large files take an extra pass to find out if they can be split.
+    The rules are the same at every size, and large files are always split among tasks. Records end
+    with LF or CRLF, in any mix. One with too many or too few fields fails the job, whichever rows
+    and columns the job uses, and so does a bad value that it needs. Empty text becomes null.
+
+    Quoted values may hold line breaks only with `multiline`, which costs a stored copy of the
+    lines.
     """
-    header = spark.read.options(**_DIALECT).csv(path).columns
-    missing = [name for name in schema.names if name not in header]
-    if missing:
-        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
-    if multiline is None:
-        multiline = not _is_worth_splitting(spark, path)
+    header = read_header(spark, path)
+    require_columns(path, header, schema)
     stored = StructType(
         [
             schema[name] if name in schema.names else StructField(name, StringType())
             for name in header
         ]
     )
-    return read_csv(spark, path, stored, multiline).select(*schema.names)
+    rows = _parse(_records(spark, path), stored) if multiline else _scan(spark, path, stored)
+    return rows.select(*schema.names)

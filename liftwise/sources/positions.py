@@ -46,6 +46,19 @@ def with_positions(scan: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.join(shifts, block).select(*columns, "file_name", *numbers)
 
 
+def with_file_positions(scan: DataFrame) -> DataFrame:
+    """Add `position`, as in `with_positions`, to a scan that reads each of its files in one task.
+
+    No row is stored: a window numbers each file's rows, and only the files' sizes are added up.
+    """
+    rows = scan.withColumns({"_file": F.input_file_name(), "_row": F.monotonically_increasing_id()})
+    rows_before = F.sum("count").over(Window.orderBy("_file")) - F.col("count")
+    starts = rows.groupBy("_file").count().select("_file", rows_before.alias("_start"))
+    in_file = F.row_number().over(Window.partitionBy("_file").orderBy("_row"))
+    numbered = rows.join(starts, "_file").withColumn("position", F.col("_start") + in_file)
+    return numbered.select(*scan.columns, "position")
+
+
 def read_raw_lines(spark: SparkSession, path: str) -> DataFrame:
     """Text files as one row per line, ready for validation. Earlier file names count as older."""
     lines = with_positions(spark.read.text(path), ["value"])

@@ -1,17 +1,28 @@
 """The whole analysis from CSV, as a function and from the command line."""
 
 import csv
+import re
 from pathlib import Path
 
 import pytest
 
 from liftwise import cli
 from liftwise.operators import summary
+from liftwise.operators.sql_reports import split_statements
 from liftwise.plans.analysis import CHARTS, RESULT_KEYS, published_measures, run_analysis
+from liftwise.plans.single_analysis import ANALYSES, run_one
+from liftwise.plans.sql_script import publish_script
 from liftwise.queries.loading_sql import PUBLISHED_MEASURES
 from liftwise.sources.schemas import ANALYSIS_INPUTS
 from liftwise.sources.versioned import Version, VersionedFolder
-from tests.support import assert_matches_sql, assert_rows, rows, run_duckdb, statement_of
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    plans_run,
+    rows,
+    run_duckdb,
+    statement_of,
+)
 
 
 @pytest.fixture
@@ -40,7 +51,9 @@ def test_analysis_publishes_everything_once_even_after_a_stop(
         run_analysis(spark, str(csv_folder), output.root)
     assert output.current().tables == {}
 
-    run_analysis(spark, str(csv_folder), output.root)
+    with plans_run(spark) as plans:
+        run_analysis(spark, str(csv_folder), output.root)
+    assert len(re.findall(r"Scan csv \nOutput.*event_name", "".join(plans))) == 1
     version = output.current()
     assert len(version.tables) == 2 * len(RESULT_KEYS) + len(CHARTS) + 2
     assert_matches_sql(published_measures(version), small_folder, PUBLISHED_MEASURES)
@@ -75,7 +88,7 @@ def test_generate_then_analyse_with_and_without_validation(spark, tmp_path, caps
     order = [(row["user_id"], row["event_time"]) for row in csv_records(data.current(), "events")]
     assert order == sorted(order)
 
-    cli.main(["analyse", data.root, plain.root, "--no-multiline"])
+    cli.main(["analyse", data.root, plain.root])
     assert "# Experiment findings" in capsys.readouterr().out
     cli.main(["analyse", data.root, validated.root, "--validate"])
     assert_rows(published_measures(validated.current()), rows(published_measures(plain.current())))
@@ -95,3 +108,75 @@ def test_list_query_and_sql_commands(spark, small_folder, csv_folder, tmp_path,
     cli.main(["sql", str(statement), str(csv_folder)])
     ((users,),) = run_duckdb(small_folder, "SELECT count(*) FROM app_users").fetchall()
     assert f"users: {users}" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("multiline", [False, True])
+@pytest.mark.parametrize("record", ["2,1,2026-01-02,1,250.00,basic", "2,1,2026-01-02,12"])
+def test_an_extra_field_or_a_cut_off_line_stops_the_run(
+    spark, csv_folder, tmp_path, record, multiline
+):
+    with open(csv_folder / "payments.csv", "a") as payments:
+        payments.write(record)
+    with pytest.raises(Exception, match="MALFORMED|FAILED_READ_FILE"):
+        run_analysis(spark, str(csv_folder), f"{tmp_path}/output", multiline)
+    assert VersionedFolder(spark, f"{tmp_path}/output").current().tables == {}
+
+
+@pytest.mark.parametrize("multiline, channel", [(False, "a, b"), (True, "two\r\nlines")])
+def test_mixed_line_ends_lose_no_event(spark, tmp_path, multiline, channel):
+    records = {
+        "users": f'1,2026-01-01,test,"{channel}",web,,\r\n',
+        "events": "1,1,,visit\n2,1,,purchase\r\n",
+        "payments": "",
+    }
+    for name, schema in ANALYSIS_INPUTS.items():
+        text = f"{','.join(schema.names)}\n{records[name]}"
+        (tmp_path / f"{name}.csv").write_bytes(text.encode())
+    version = run_analysis(spark, str(tmp_path), f"{tmp_path}/output", multiline)
+    assert rows(version.read("csv/funnel"), "visited", "buyers") == [(1, 1)]
+    assert rows(version.read("csv/segments"), "channel") == [(channel,)]
+
+
+@pytest.mark.parametrize("name", [name for name in ANALYSES if name != "table_profile"])
+def test_the_query_command_runs_on_csv(spark, small_folder, csv_folder, tmp_path, name):
+    output = VersionedFolder(spark, f"{tmp_path}/output")
+    cli.main(["query", name, str(csv_folder), "--output", output.root])
+    assert_matches_sql(output.current().read("result"), small_folder, statement_of(name))
+
+
+def test_one_analysis_needs_only_its_own_inputs(spark, csv_folder):
+    profile = run_one(spark, str(csv_folder), "table_profile")
+    assert rows(profile, "column_count") == [(7,), (4,), (5,)]
+    (csv_folder / "events.csv").write_text("event_id\n")
+    assert run_one(spark, str(csv_folder), "ab_test").count() == 2
+    for name, complaint in (("funnel_by_group", "lacks the columns"), ("funel", "not one of")):
+        with pytest.raises(ValueError, match=complaint):
+            run_one(spark, str(csv_folder), name)
+
+
+def test_the_printed_reports_run_as_they_stand_on_parquet(spark, small_folder, tmp_path, capsys):
+    script, output = tmp_path / "reports.sql", VersionedFolder(spark, f"{tmp_path}/output")
+    cli.main(["reports"])
+    script.write_text(capsys.readouterr().out)
+    cli.main(["sql", str(script), small_folder, "--output", output.root])
+    for number, name in enumerate(["funnel_by_group", "segment_metrics_rounded"], 1):
+        result = output.current().read(f"statement_{number}")
+        assert_matches_sql(result, small_folder, statement_of(name))
+
+
+def test_only_bare_semicolons_end_a_statement():
+    statements = [
+        "-- it's; one\nSELECT 'a;\\';', `b;`",
+        ' SELECT /* x; /* y; */ z; */ "c;", r\'\\\' ',
+        "\nSELECT 4/2*1 -- the end;",
+    ]
+    script = f"{statements[0]};; /* nothing */ ;{statements[1]};{statements[2]}"
+    assert split_statements(script) == statements
+
+
+@pytest.mark.parametrize("failing", ["SELEC 2", "SELECT raise_error('no') || '' AS x"])
+def test_a_script_stops_at_a_failing_statement(spark, tmp_path, failing):
+    output = VersionedFolder(spark, str(tmp_path))
+    with pytest.raises(ValueError, match="statement 2 failed"):
+        publish_script(f"SELECT 1 AS x; {failing}; SELECT 3 AS x", {}, output)
+    assert output.current().tables == {}

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from liftwise.session import scoped_settings
-from liftwise.sources import csv_files, scratch
+from liftwise.sources import scratch
 from liftwise.sources.csv_files import read_csv, read_csv_by_header, write_csv
 from liftwise.sources.positions import read_raw_lines
 from liftwise.sources.schemas import EVENTS
@@ -112,17 +112,60 @@ def test_csv_columns_are_found_by_name(spark, tmp_path):
         assert rows(read_csv_by_header(spark, str(path), EVENTS, multiline)) == expected
 
 
-@pytest.mark.parametrize("name, is_split", [('say ""hi""', True), ("two\nlines", False)])
-def test_a_large_file_is_split_unless_values_hold_line_breaks(
-    spark, tmp_path, monkeypatch, name, is_split
-):
-    monkeypatch.setattr(csv_files, "MAX_UNSPLIT_BYTES", 700)
+@pytest.mark.parametrize(
+    "name, multiline", [('say ""hi""', False), ('say ""hi""', True), ('a\n\n"",\r\nb\r', True)]
+)
+def test_a_large_file_is_split(spark, tmp_path, name, multiline):
+    path, ends = tmp_path / "events.csv", ["\n", "\r\n", "\r\n\r\n"]
+    records = "".join(f'{number},5,,"{name}"{ends[number % 3]}' for number in range(200))
+    path.write_bytes(f"{','.join(EVENTS.names)}\n{records}200,5,, end \r\n".encode())
+    as_if_large = {
+        "spark.sql.files.maxPartitionBytes": "700",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with scoped_settings(spark, as_if_large):
+        events = read_csv_by_header(spark, str(path), EVENTS, multiline)
+        expected = [(number, 5, None, name.replace('""', '"')) for number in range(200)]
+        assert_rows(events, [*expected, (200, 5, None, " end ")])
+        assert events.select(F.spark_partition_id()).distinct().count() > 2
+
+
+@pytest.mark.parametrize("multiline", [False, True])
+@pytest.mark.parametrize("record", ["2,5,,other,extra", "2,5", '2,5,,"open\nmore'])
+def test_a_damaged_record_fails_whatever_is_asked(spark, tmp_path, record, multiline):
+    # The records are damaged on purpose.
     path = tmp_path / "events.csv"
-    path.write_text("\n".join([",".join(EVENTS.names), *[f'1,5,,"{name}"'] * 200]))
-    with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
-        events = read_csv_by_header(spark, str(path), EVENTS)
-        assert rows(events) == [(1, 5, None, name.replace('""', '"'))] * 200
-        assert (events.select(F.spark_partition_id()).distinct().count() > 1) == is_split
+    path.write_text(f"{','.join(EVENTS.names)}\n1,5,,visit\n{record}\n")
+    for condition in ("true", "event_name = 'visit'"):
+        with pytest.raises(Exception, match="MALFORMED|FAILED_READ_FILE|unclosed quote"):
+            read_csv_by_header(spark, str(path), EVENTS, multiline).where(condition).count()
+
+
+@pytest.mark.parametrize("multiline", [False, True])
+def test_files_of_one_input_must_share_their_header(spark, tmp_path, multiline):
+    (tmp_path / "a.csv").write_text("event_id,user_id,event_time,event_name\n1,5,,visit\n")
+    (tmp_path / "b.csv").write_text("user_id,event_id,event_time,event_name\n5,2,,visit\n")
+    with pytest.raises(Exception, match="header|FAILED_READ_FILE"):
+        read_csv_by_header(spark, str(tmp_path), EVENTS, multiline).collect()
+
+
+def test_a_long_running_writer_stays_bounded_and_removes_only_its_own_files(spark, tmp_path):
+    def add_row(draft: Draft) -> None:
+        draft.append("log", spark.range(draft.number, draft.number + 1, numPartitions=1))
+        draft.compact("log")
+
+    VersionedFolder(spark, str(tmp_path)).apply_in_order(0, add_row)
+    (tmp_path / "notes.txt").write_text("not from the library")
+    earlier = set(tmp_path.rglob("*"))
+    folder = VersionedFolder(spark, str(tmp_path), keep_versions=3)
+    for batch in range(1, 70):
+        assert folder.apply_in_order(batch, add_row)
+        manifests = list(tmp_path.glob("_versions/*.json"))
+        assert len(manifests) <= 4 and max(path.stat().st_size for path in manifests) < 1000
+        assert len(folder.current().paths("log")) <= 14 and len(list(tmp_path.iterdir())) <= 19
+    assert not folder.apply_in_order(69, add_row)
+    assert_rows(folder.current().read("log"), [(number,) for number in range(1, 71)])
+    assert earlier <= set(tmp_path.rglob("*"))
 
 
 def test_raw_lines_are_numbered_across_blocks_and_files(spark, tmp_path):

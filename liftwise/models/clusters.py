@@ -125,7 +125,7 @@ def _refine(
             farthest = F.array_min(centres.distances(coordinates)).desc()
             outlier = points.orderBy(farthest, *coordinates).select(*coordinates).first()
             previous, centres = None, _Centres(np.vstack([centres.places, outlier]), centres.scale)
-    return centres
+    raise ArithmeticError(f"k-means did not settle in {_MAX_PASSES} passes")
 
 
 def k_means(rows: DataFrame, coordinates: Sequence[str], count: int, seed: int) -> DataFrame:

@@ -20,7 +20,6 @@ from liftwise.functions.numbers import clamp, sum_or_zero
 from liftwise.models.regression import Factor, fit
 from liftwise.operators.activity import activity
 from liftwise.operators.journeys import first_times
-from liftwise.operators.ordering import exact_quantiles
 from liftwise.sources.scratch import materialize
 from liftwise.vocabulary import (
     ADD_PAYMENT_METHOD,
@@ -126,13 +125,6 @@ def predict_churn(
     return later.select("user_id", "active_days", "churned", model.prediction().alias("score"))
 
 
-def _without_extremes(rows: DataFrame, name: str) -> Column:
-    """The column capped at the 99th percentile of its non-zero sizes among `rows`."""
-    sizes = rows.where(F.col(name) != 0).select(F.abs(name).alias("size"))
-    cap = exact_quantiles(sizes, "size", {"cap": 99}).first()["cap"] or 0.0
-    return clamp(F.col(name), -cap, cap).cast(rows.schema[name].dataType)
-
-
 def predict_revenue(
     users: DataFrame,
     events: DataFrame,
@@ -143,8 +135,8 @@ def predict_revenue(
 ) -> DataFrame:
     """What each user will pay from `first_day` to `last_day`, refunds included.
 
-    The largest training outcomes are capped, or one shared account would set the forecast for
-    everyone who resembles it.
+    All revenue counts in the fit, so the predictions for the training users add up to what they
+    paid.
     """
     profiles = _profiles(users)
     daily = payments.groupBy("user_id", "payment_date").agg(F.sum("amount").alias("amount"))
@@ -172,7 +164,7 @@ def predict_revenue(
         *_attribute_factors(),
     ]
     earlier, later = _split(features, train_before)
-    model = fit(earlier, factors, _without_extremes(earlier, "later_revenue"), logistic=False)
+    model = fit(earlier, factors, F.col("later_revenue"), logistic=False)
     return later.select(
         "user_id",
         F.col("early_revenue").cast("double"),

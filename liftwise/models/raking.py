@@ -7,7 +7,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from liftwise.operators.experiment import SIDES
 from liftwise.operators.joins import join_on_labels
 from liftwise.sources.scratch import cached, materialize, temporary_folder
 from liftwise.vocabulary import ARMS, ATTRIBUTES, Arms
@@ -40,7 +39,7 @@ def _rake_in_memory(
 def _rake_on_cluster(
     cells: DataFrame, arms: Arms, attributes: Sequence[str], sweeps: int
 ) -> DataFrame:
-    """A weight is a product of one factor per attribute, so each step stores only those factors."""
+    """Each step is one aggregate and one join, which scale the running weight of every cell."""
     users, weight = F.col("users"), F.col("weight")
     shares = cells.agg(
         *(F.sum(F.when(in_arm, users)) / F.sum(users) for _, in_arm in arms.sides())
@@ -50,21 +49,15 @@ def _rake_on_cluster(
         for (side, in_arm), share in zip(arms.sides(), shares)
     ]
     own_factor = F.when(arms.is_control, F.col("control")).otherwise(F.col("test"))
-    factors: dict[str, DataFrame] = {}
-
-    def weighted() -> DataFrame:
-        result = cells.withColumn("weight", F.lit(1.0))
-        for attribute, table in factors.items():
-            result = join_on_labels(result, table, [attribute])
-            result = result.withColumn("weight", weight * own_factor).drop(*SIDES)
-        return result
-
+    weighted = cells.withColumn("weight", F.lit(1.0))
     with temporary_folder(cells.sparkSession) as folder:
         for attribute in list(attributes) * sweeps:
-            factors.pop(attribute, None)
-            refitted = weighted().groupBy(attribute).agg(*to_target)
-            factors[attribute] = materialize(refitted, "factors", within=folder)
-        return materialize(weighted(), "raking-weights")
+            factors = weighted.groupBy(attribute).agg(*to_target)
+            scaled = join_on_labels(weighted, factors, [attribute]).select(
+                *cells.columns, (weight * own_factor).alias("weight")
+            )
+            weighted = materialize(scaled, "weights", within=folder)
+        return materialize(weighted, "raking-weights")
 
 
 def raking_weights(

@@ -21,6 +21,7 @@ from liftwise.functions.labels import position_of
 MAX_CELLS = 500_000
 
 FOLDS = 4
+MAX_NEWTON_STEPS = 100
 
 # The penalties that cross-validation chooses from. The first switches a factor off.
 PENALTIES = (1e15, 1e5, 1e4, 1e3, 1e2, 1e1)
@@ -124,7 +125,7 @@ def solve(
         return _loss(cells, candidate, logistic) + penalties @ candidate**2 / 2
 
     coefficients = np.zeros(len(penalties)) if start is None else start
-    for _ in range(100):
+    for _ in range(MAX_NEWTON_STEPS):
         score = cells.design @ coefficients
         mean = np.exp(-np.logaddexp(0, -score)) if logistic else score
         weights = cells.users * (mean * (1 - mean) if logistic else 1)
@@ -137,7 +138,7 @@ def solve(
         while objective(coefficients - step) > current:
             step /= 2
         coefficients = coefficients - step
-    return coefficients
+    raise ArithmeticError(f"the regression did not converge in {MAX_NEWTON_STEPS} steps")
 
 
 def penalty_vector(factors: Sequence[Factor], **tuned: float) -> np.ndarray:

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from liftwise.functions.draws import Draws
-from liftwise.models import clusters, conversion, raking
+from liftwise.models import clusters, conversion, predictions, raking, regression
 from liftwise.models.regression import Factor, summarise
 from liftwise.queries import modelling
 from liftwise.queries.fragments_sql import ACTIVITY, ENROLLED, SPENDERS, STAGE_NAMES
@@ -85,8 +85,8 @@ def test_raking_in_memory(spark, folder):
 
 def test_raking_as_joins_when_the_cells_are_too_many(spark, awkward_folder):
     users = Warehouse(spark, awkward_folder).users
-    weights = raking.raking_weights(users, sweeps=2, max_local_bytes=0)
-    assert_rows(weights, rake_user_by_user(awkward_folder, 2))
+    weights = raking.raking_weights(users, max_local_bytes=0)
+    assert_rows(weights, rake_user_by_user(awkward_folder, 20))
 
 
 def test_clusters_are_a_settled_k_means_grouping(spark, folder):
@@ -123,3 +123,19 @@ def test_no_cluster_is_empty(spark, values, expected):
     grouped = set(rows(clusters.k_means(points, ["x", "constant"], 5, seed=1), "x", "cluster"))
     assert {cluster for _, cluster in grouped} == set(range(expected))
     assert len(grouped) == len(set(values))
+
+
+def test_revenue_predictions_for_the_training_users_add_up(spark, medium_folder, monkeypatch):
+    split = predictions._split
+    monkeypatch.setattr(predictions, "_split", lambda *arguments: [split(*arguments)[0]] * 2)
+    scored = modelling.revenue_prediction(spark, medium_folder)
+    predicted, paid = scored.agg(F.sum("predicted"), F.sum("later_revenue")).first()
+    assert predicted == pytest.approx(paid)
+
+
+def test_a_fit_that_does_not_converge_is_an_error(spark, awkward_folder, monkeypatch):
+    monkeypatch.setattr(regression, "MAX_NEWTON_STEPS", 1)
+    monkeypatch.setattr(clusters, "_MAX_PASSES", 1)
+    for query in (modelling.conversion_odds_model, modelling.behaviour_clusters):
+        with pytest.raises(ArithmeticError):
+            query(spark, awkward_folder)

@@ -1,5 +1,6 @@
 """The size of an experiment's effect: intervals, robust estimates and its course over time."""
 
+import operator
 from collections.abc import Sequence
 from statistics import NormalDist
 
@@ -242,20 +243,30 @@ def effect_over_time(users: DataFrame, payments: DataFrame, arms: Arms = ARMS) -
     )
 
 
-def sequential_test(daily: DataFrame, expected_effect: float = 0.02) -> DataFrame:
+def sequential_test(
+    daily: DataFrame, expected_effect: float = 0.02, min_users: int = 10, by: Sequence[str] = ()
+) -> DataFrame:
     """From `effect_over_time`: a p-value for conversion that stays valid when checked every day.
 
     Stopping on the first day an ordinary p-value dips below 0.05 raises far more false alarms than
     5%. This is the mixture sequential probability ratio test (Johari et al., 2017), which is most
     sensitive to differences in conversion of about `expected_effect`.
+
+    It rests on a normal approximation with the variance of both arms pooled. So a day counts as no
+    evidence until each arm has `min_users` buyers and as many others. `by` tells experiments apart.
     """
     control, test = arm_means("buyers")
-    noise = ratio(control * (1 - control), "control_users") + ratio(test * (1 - test), "test_users")
+    users, buyers = ([F.col(f"{side}_{name}") for side in SIDES] for name in ("users", "buyers"))
+    pooled = ratio(sum(buyers), sum(users))
+    noise = sum(ratio(pooled * (1 - pooled), size) for size in users)
     spread = noise + expected_effect**2
     evidence = ratio((expected_effect * (test - control)) ** 2, 2 * noise * spread)
-    p_value = F.least(F.sqrt(ratio(spread, noise)) * F.exp(-evidence), F.lit(1.0))
+    is_large_enough = F.least(*buyers, *map(operator.sub, users, buyers)) >= min_users
+    likelihood = F.when(is_large_enough, F.sqrt(ratio(spread, noise)) * F.exp(-evidence))
+    so_far = Window.partitionBy(*by).orderBy("as_of_date")
     return daily.select(
+        *by,
         "as_of_date",
         (test - control).alias("difference"),
-        F.min(p_value).over(Window.orderBy("as_of_date")).alias("anytime_p_value"),
+        F.min(F.least(likelihood, F.lit(1.0))).over(so_far).alias("anytime_p_value"),
     )

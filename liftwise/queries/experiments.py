@@ -1,9 +1,13 @@
 """Whether the experiment is sound, what it changed and whether to roll it out."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from liftwise.operators import (
     assignment,
+    attribution,
+    backtest,
     effects,
     experiment,
     guardrails,
@@ -13,6 +17,10 @@ from liftwise.operators import (
 )
 from liftwise.queries.inputs import fresh_output, read_per_user
 from liftwise.sources.warehouse import Warehouse
+from liftwise.vocabulary import ATTRIBUTES
+
+# The backtest chooses its segments from the first two months of signups.
+BACKTEST_DECISION = date(2026, 3, 1)
 
 
 def ab_test(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,6 +85,19 @@ def stratified_uplift(spark: SparkSession, folder: str) -> DataFrame:
     return effects.stratified_uplift(read_per_user(spark, folder))
 
 
+def cuped_uplift(spark: SparkSession, folder: str) -> DataFrame:
+    """The effect with a narrower interval, from what users spent in the shop before signup."""
+    orders = Warehouse(spark, folder).shop_orders
+    per_user = read_per_user(spark, folder).drop(*ATTRIBUTES)
+    return attribution.cuped_uplift(attribution.with_earlier_spending(per_user, orders))
+
+
+def arpu_uplift_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of the difference in ARPU is due to payers, charges, their size and refunds."""
+    data = Warehouse(spark, folder)
+    return attribution.arpu_drivers(data.users, data.payments)
+
+
 def winsorized_arpu(spark: SparkSession, folder: str) -> DataFrame:
     """ARPU per arm with the largest spenders capped."""
     return effects.winsorized_arpu(read_per_user(spark, folder))
@@ -139,3 +160,9 @@ def support_load_guardrail(spark: SparkSession, folder: str) -> DataFrame:
 def rollout_plan(spark: SparkSession, folder: str) -> DataFrame:
     """Launch, wait or stop for each channel and platform, best earners first."""
     return guardrails.rollout_plan(read_per_user(spark, folder), Warehouse(spark, folder).events)
+
+
+def rollout_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether launching in the segments that earned most early on pays off on later signups."""
+    data = Warehouse(spark, folder)
+    return backtest.rollout_backtest(data.users, data.payments, BACKTEST_DECISION)

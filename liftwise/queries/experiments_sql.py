@@ -1,11 +1,14 @@
 """The experiment queries stated in DuckDB SQL."""
 
+from itertools import permutations
+
 from liftwise.queries.fragments_sql import (
     ACTIVITY,
     ENROLLED,
     IN_EXPERIMENT,
     MEMBER_ACTIVITY,
     MEMBERS,
+    SPENDERS,
     STAGE_NAMES,
     normal_p_value,
     per_arm,
@@ -226,7 +229,10 @@ SEQUENTIAL_CONVERSION_TEST = f"""
 WITH days AS (
     SELECT as_of_date, {ratio("control_buyers", "control_users")} AS c,
            {ratio("test_buyers", "test_users")} AS t,
-           nullif(c * (1 - c) / control_users + t * (1 - t) / test_users, 0) AS v,
+           {ratio("control_buyers + test_buyers", "control_users + test_users")} AS p,
+           least(control_buyers, control_users - control_buyers,
+                 test_buyers, test_users - test_buyers) AS smallest_cell,
+           if(smallest_cell >= 10, p * (1 - p) * (1 / control_users + 1 / test_users), NULL) AS v,
            ln(v / (v + 0.0004)) / 2 + pow(t - c, 2) / 2 * (1 / v - 1 / (v + 0.0004)) AS log_ratio
     FROM ({EFFECT_OVER_TIME})
 )
@@ -357,3 +363,82 @@ SELECT *, CASE decision WHEN 'launch' THEN row_number() OVER (
               PARTITION BY decision ORDER BY revenue DESC, channel, platform) END AS launch_order
 FROM decided
 """
+
+_DRIVERS = ["payer_rate", "charges_per_payer", "mean_charge", "kept_share"]
+
+ARPU_UPLIFT_DRIVERS = f"""
+WITH arms AS (
+    SELECT ab_group, count(DISTINCT user_id) FILTER (amount > 0) AS payers,
+           count(*) FILTER (amount > 0) AS charges, sum(amount) FILTER (amount > 0) AS charged,
+           [{ratio("payers", "count(DISTINCT user_id)")}, {ratio("charges", "payers")},
+            {ratio("charged", "charges")}, {ratio("sum(amount)", "charged")}] AS drivers
+    FROM app_users LEFT JOIN app_payments USING (user_id)
+    GROUP BY ab_group
+), compared AS (
+    SELECT {per_arm(drivers="any_value(drivers)")} FROM arms
+), switches AS (
+    SELECT d, control_drivers[d] AS control, test_drivers[d] AS test_value,
+           list_reduce([CASE WHEN k = d THEN test_drivers[k] - control_drivers[k]
+                             WHEN turns[k] < turns[d] THEN test_drivers[k]
+                             ELSE control_drivers[k] END FOR k IN range(1, 5)],
+                       lambda a, b: a * b) AS change
+    FROM compared, range(1, 5) AS r(d),
+         unnest({[list(turns) for turns in permutations(range(4))]}) AS o(turns)
+)
+SELECT {_DRIVERS}[d] AS driver, control, test_value,
+       {ratio("test_value", "control")} - 1 AS relative_uplift, avg(change) AS contribution
+FROM switches
+GROUP BY d, control, test_value
+"""
+
+CUPED_UPLIFT = f"""
+WITH observed AS (
+    SELECT ab_group, unnest(['arpu', 'purchase_conversion']) AS metric,
+           unnest([paid::DOUBLE, (paid > 0)::DOUBLE]) AS y,
+           coalesce((SELECT sum(amount) FROM (SELECT DISTINCT * FROM shop_orders) o
+                     WHERE o.user_id = u.user_id AND order_date < signup_date), 0)::DOUBLE AS x
+    FROM {ENROLLED} u
+), slopes AS (
+    SELECT metric, if(min(x) < max(x), regr_slope(y, x), 0) AS theta
+    FROM unnest(['arpu', 'purchase_conversion']) AS m(metric) LEFT JOIN observed USING (metric)
+    GROUP BY metric
+), moments AS (
+    SELECT metric, theta,
+           {per_arm(n="count(y)", mean="avg(y)", var="var_samp(y)")},
+           {per_arm(rest_mean="avg(y - theta * x)", rest_var="var_samp(y - theta * x)")}
+    FROM slopes LEFT JOIN observed USING (metric)
+    GROUP BY metric, theta
+)
+SELECT metric, theta, test_mean - control_mean AS difference,
+       sqrt(control_var / control_n + test_var / test_n) AS std_error,
+       test_rest_mean - control_rest_mean AS adjusted_difference,
+       sqrt(control_rest_var / control_n + test_rest_var / test_n) AS adjusted_std_error,
+       adjusted_difference - 1.959964 * adjusted_std_error AS low,
+       adjusted_difference + 1.959964 * adjusted_std_error AS high,
+       1 - pow({ratio("adjusted_std_error", "std_error")}, 2) AS variance_reduction
+FROM moments
+"""
+
+ROLLOUT_BACKTEST = f"""
+WITH members AS (
+    SELECT *, if(signup_date >= '2026-03-01', paid, NULL) AS later_paid,
+           (SELECT sum(amount) FROM app_payments p
+            WHERE p.user_id = u.user_id AND greatest(payment_date, signup_date) < '2026-03-01'
+              AND payment_date NOTNULL) AS early_paid
+    FROM {SPENDERS} u
+    WHERE {IN_EXPERIMENT} AND signup_date NOTNULL AND channel NOTNULL AND platform NOTNULL
+), segments AS (
+    SELECT channel, platform, coalesce(sum(early_paid), 0) AS early,
+           count(later_paid) AS later_users, {per_arm(mean="avg(later_paid)")},
+           later_users * (test_mean - control_mean) AS gain
+    FROM members
+    GROUP BY channel, platform
+)
+SELECT channel, platform, row_number() OVER ranking AS position, early::DOUBLE AS early_revenue,
+       later_users, gain,
+       {ratio("sum(later_users) OVER ranking", "sum(later_users) OVER ()")} AS user_share,
+       sum(coalesce(gain, 0)) OVER ranking AS cumulative_gain,
+       user_share * sum(coalesce(gain, 0)) OVER () AS untargeted_gain
+FROM segments
+WINDOW ranking AS (ORDER BY early DESC, channel, platform)
+"""

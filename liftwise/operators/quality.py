@@ -32,11 +32,15 @@ def preview(table: DataFrame, count: int = 5) -> DataFrame:
 def label_variants(users: DataFrame, attributes: Sequence[str] = GROUP + ATTRIBUTES) -> DataFrame:
     """Labels that differ from a more common one only in case, outer spaces or Unicode form.
 
-    Analyses match labels exactly, so each of these splits a segment, or drops users from an arm.
-    Of equally common spellings, the first by code point is the `usual_label`.
+    Analyses match labels exactly, so each of these splits a segment, or drops users from an arm. Of
+    equally common spellings, the first by code point is the `usual_label`. Spaces are any Unicode
+    white space. Control and format characters, such as a zero-width space, make another label.
     """
-    spelling = F.collate(F.trim("label"), "UNICODE_CI")
-    alike = Window.partitionBy("attribute", spelling).orderBy(F.desc("users"), "label")
+    stripped = F.regexp_replace("label", r"(?U)\A\s+|\s+\z", "")
+    # The collation would ignore these characters, so they are marked and compared apart.
+    marked = F.regexp_replace(stripped, r"[\p{Cc}\p{Cf}]", "\N{REPLACEMENT CHARACTER}")
+    spelling = [F.collate(marked, "UNICODE_CI"), F.regexp_replace(stripped, r"[^\p{Cc}\p{Cf}]", "")]
+    alike = Window.partitionBy("attribute", *spelling).orderBy(F.desc("users"), "label")
     return (
         users.groupBy(*attributes)
         .agg(F.count("*").alias("users"))
@@ -48,56 +52,51 @@ def label_variants(users: DataFrame, attributes: Sequence[str] = GROUP + ATTRIBU
     )
 
 
-def _checks(table: DataFrame, failures: Mapping[str, Column]) -> DataFrame:
-    """One row per check: missing values in each column, repeated ids, and `failures`."""
+def _row_counts(table: DataFrame, failures: Mapping[str, Column]) -> list[Column]:
+    """Aggregates that count all rows, the missing values in each column, and each failure."""
+    missing = {f"null_{name}": F.isnull(name) for name in table.columns}
+    conditions = {"total_rows": F.lit(True), **missing, **failures}
+    return [F.count_if(holds).alias(name) for name, holds in conditions.items()]
+
+
+def _checks(table: DataFrame, counts: DataFrame) -> DataFrame:
+    """One row per check, from a row of `counts` and a scan of the table's ids for repeats."""
     key = table.columns[0]
     blocks = table.groupBy(block_of(key)).agg(F.bit_count(F.bit_or(bit_of(key))).alias("ids"))
     distinct_ids = blocks.agg(sum_or_zero("ids")).scalar()
-    checks = {f"null_{name}": F.count_if(F.isnull(name)) for name in table.columns}
-    checks |= {"repeated_id": F.count("*") - distinct_ids, **failures}
-    counts = table.agg(
-        F.count("*").alias("total_rows"), *(count.alias(name) for name, count in checks.items())
-    )
-    rows = ({"check_name": F.lit(name), "failed_rows": F.col(name)} for name in checks)
+    counts = counts.withColumn("repeated_id", F.col("total_rows") - distinct_ids)
+    names = counts.drop("total_rows").columns
+    rows = ({"check_name": F.lit(name), "failed_rows": F.col(name)} for name in names)
     return stack_records(counts, ["total_rows"], rows).select(
         "check_name", "failed_rows", "total_rows"
     )
 
 
-def _failures_against_users(facts: DataFrame, users: DataFrame, time: str) -> dict[str, Column]:
-    """Count the facts of unknown users and those dated before signup, joining per user and day."""
-    days = (
-        facts.where(F.isnotnull("user_id"))
-        .groupBy("user_id", F.to_date(time).alias("day"))
-        .agg(F.count("*").alias("rows"))
-    )
+def _check_facts(facts: DataFrame, users: DataFrame, time: str, **failures: Column) -> DataFrame:
+    """Count per user and day, which also finds unknown users and facts dated before signup."""
+    days = facts.groupBy("user_id", F.to_date(time).alias("day")).agg(*_row_counts(facts, failures))
     known = users.select("user_id", "signup_date", F.lit(True).alias("known"))
-    conditions = {
-        "unknown_user": F.isnull("known"),
-        "before_signup": F.col("day") < F.col("signup_date"),
+    rows = F.col("total_rows")
+    counts = {name: F.col(name) for name in days.drop("user_id", "day").columns} | {
+        "unknown_user": F.when(F.isnotnull("user_id") & F.isnull("known"), rows),
+        "before_signup": F.when(F.col("day") < F.col("signup_date"), rows),
     }
-    sums = [
-        sum_or_zero(F.when(fails, F.col("rows"))).alias(name) for name, fails in conditions.items()
-    ]
-    counts = days.join(known, "user_id", "left").agg(F.struct(*sums)).scalar()
-    return {name: counts[name] for name in conditions}
+    sums = (sum_or_zero(count).alias(name) for name, count in counts.items())
+    return _checks(facts, days.join(known, "user_id", "left").agg(*sums))
 
 
 def check_users(users: DataFrame, arms: Arms = ARMS) -> DataFrame:
     """Count the users with missing values, repeated ids or a group that is neither arm."""
-    return _checks(users, {"unknown_arm": F.count_if(~(arms.is_control | arms.is_test))})
+    failures = {"unknown_arm": ~(arms.is_control | arms.is_test)}
+    return _checks(users, users.agg(*_row_counts(users, failures)))
 
 
 def check_events(events: DataFrame, users: DataFrame) -> DataFrame:
     """Count the events with missing values, repeated ids, unknown users or implausible times."""
-    failures = _failures_against_users(events, users, "event_time") | {
-        "future_time": F.count_if(F.col("event_time") > F.col("received_at")),
-        "late": F.count_if(is_late()),
-    }
-    return _checks(events, failures)
+    is_ahead = F.col("event_time") > F.col("received_at")
+    return _check_facts(events, users, "event_time", future_time=is_ahead, late=is_late())
 
 
 def check_payments(payments: DataFrame, users: DataFrame) -> DataFrame:
     """Count the payments with missing values, repeated ids, unknown users or negative amounts."""
-    failures = _failures_against_users(payments, users, "payment_date")
-    return _checks(payments, failures | {"negative_amount": F.count_if(F.col("amount") < 0)})
+    return _check_facts(payments, users, "payment_date", negative_amount=F.col("amount") < 0)

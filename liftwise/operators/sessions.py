@@ -4,6 +4,7 @@ Time is cut into slots as long as the longest pause. All of a user's events in o
 one session, so slots stand in for events, and the window per user is bounded by the calendar.
 """
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,37 +23,43 @@ def _slot(time: str, pause: timedelta) -> Column:
     return time_slot(time, int(pause.total_seconds()))
 
 
-def _unite(spans: DataFrame, key: Column | str) -> DataFrame:
-    return (
-        spans.groupBy("user_id", key)
-        .agg(
-            F.min("session_start").alias("session_start"),
-            F.max("session_end").alias("session_end"),
-            F.bool_or("has_purchase").alias("has_purchase"),
-        )
-        .select("user_id", "session_start", "session_end", "has_purchase")
+def _unite(spans: DataFrame, keys: Sequence[str], *counts: Column) -> DataFrame:
+    return spans.groupBy("user_id", *keys).agg(
+        F.min("session_start").alias("session_start"),
+        F.max("session_end").alias("session_end"),
+        *counts,
+        F.bool_or("has_purchase").alias("has_purchase"),
     )
 
 
-def event_spans(events: DataFrame, pause: timedelta = LONGEST_PAUSE) -> DataFrame:
-    """The span from a user's first to their last event in each slot."""
-    moments = events.select(
+def _moments(events: DataFrame, pause: timedelta) -> DataFrame:
+    return events.select(
         "user_id",
+        "event_id",
+        _slot("event_time", pause).alias("slot"),
         F.col("event_time").alias("session_start"),
         F.col("event_time").alias("session_end"),
         F.coalesce(is_event(PURCHASE), F.lit(False)).alias("has_purchase"),
     )
-    return _unite(moments, _slot("session_start", pause))
 
 
-def merge_spans(spans: DataFrame, pause: timedelta = LONGEST_PAUSE) -> DataFrame:
-    """Unite each user's spans that overlap or lie within a pause of each other."""
+def event_spans(events: DataFrame, pause: timedelta = LONGEST_PAUSE) -> DataFrame:
+    """The span from a user's first to their last event in each slot."""
+    return _unite(_moments(events, pause), ["slot"]).drop("slot")
+
+
+def _with_opening(spans: DataFrame, pause: timedelta) -> DataFrame:
+    """Add to each span the start of the session that it belongs to, as `opened_at`."""
     in_order = Window.partitionBy("user_id").orderBy("session_start")
     reach = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    numbered = spans.withColumn("is_new", F.col("session_start") > reach + pause).withColumn(
-        "number", F.count_if("is_new").over(in_order)
-    )
-    return _unite(numbered, "number")
+    opens = F.coalesce(F.col("session_start") > reach + pause, F.lit(True))
+    marked = spans.withColumn("opened_at", F.when(opens, F.col("session_start")))
+    return marked.withColumn("opened_at", F.max("opened_at").over(in_order))
+
+
+def merge_spans(spans: DataFrame, pause: timedelta = LONGEST_PAUSE) -> DataFrame:
+    """Unite each user's spans that overlap or lie within a pause of each other."""
+    return _unite(_with_opening(spans, pause), ["opened_at"]).drop("opened_at")
 
 
 def with_event_counts(
@@ -77,6 +84,15 @@ def with_event_counts(
 
 
 def sessions(events: DataFrame, pause: timedelta = LONGEST_PAUSE) -> DataFrame:
-    """One row per session: its first and last time, distinct events, and whether it bought."""
-    usable = events.dropna(subset=["user_id", "event_time"])
-    return with_event_counts(merge_spans(event_spans(usable, pause), pause), usable, pause)
+    """One row per session: its first and last time, distinct events, and whether it bought.
+
+    The events are read once and never joined. An id counts in a slot unless the last slot in which
+    the user sent it belongs to the same session.
+    """
+    moments = _moments(events.dropna(subset=["user_id", "event_time"]), pause)
+    sent_before = F.lag("slot").over(Window.partitionBy("user_id", "event_id").orderBy("slot"))
+    ids = _unite(moments, ["event_id", "slot"]).withColumn("sent_before", sent_before)
+    slots = _unite(ids, ["slot", "sent_before"], F.count("event_id").alias("ids"))
+    is_counted = F.col("sent_before") >= _slot("opened_at", pause)
+    distinct_ids = F.sum(F.when(is_counted, 0).otherwise(F.col("ids"))).alias("events")
+    return _unite(_with_opening(slots, pause), ["opened_at"], distinct_ids).drop("opened_at")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liftwise.operators import quality, sketches
+from liftwise.operators import anomalies, quality, sketches
 from liftwise.operators.shaping import union_all
 from liftwise.sources.warehouse import EVENTS_TABLE, PAYMENTS_TABLE, USERS_TABLE, Warehouse
 
@@ -42,3 +42,9 @@ def approx_heavy_users(spark: SparkSession, folder: str) -> DataFrame:
     """The shared or automated accounts that flood the event log."""
     data = Warehouse(spark, folder)
     return sketches.heavy_users(data.users, data.events)
+
+
+def event_volume_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Each platform's daily events of each kind, with an alert where they are unusual."""
+    data = Warehouse(spark, folder)
+    return anomalies.flag_anomalies(anomalies.daily_volumes(data.users, data.events))

@@ -1,5 +1,6 @@
 """The inspection queries stated in DuckDB SQL."""
 
+from liftwise.queries.fragments_sql import STAGE_NAMES
 from liftwise.sources.schemas import DELIVERED_EVENTS, DELIVERED_PAYMENTS, USERS
 
 TABLE_PROFILE = " UNION ALL ".join(
@@ -49,3 +50,31 @@ DATA_QUALITY_REPORT = " UNION ALL ".join(
         negative_amount="amount < 0",
     )
 )
+
+EVENT_VOLUME_ANOMALIES = f"""
+WITH arrivals AS (
+    SELECT platform, event_name, min(received_at)::DATE AS received_date, 1 AS events
+    FROM app_events JOIN app_users USING (user_id)
+    WHERE event_name IN {STAGE_NAMES} OR event_name = 'app_open'
+    GROUP BY platform, event_name, event_id
+), calendar AS (
+    SELECT unnest(generate_series(min(received_at)::DATE, max(received_at)::DATE, INTERVAL 1 DAY))
+               ::DATE AS day
+    FROM app_events
+), volumes AS (
+    SELECT platform, event_name, received_date, sum(events)::BIGINT AS events
+    FROM (FROM arrivals UNION ALL
+          SELECT *, 0 FROM (SELECT DISTINCT platform, event_name FROM arrivals), calendar)
+    GROUP BY ALL
+), compared AS (
+    SELECT *, if(count(*) OVER past = 14, median(events::DOUBLE) OVER past, NULL) AS expected,
+           if(count(*) OVER past = 14, mad(events::DOUBLE) OVER past, NULL) AS spread
+    FROM volumes
+    WINDOW past AS (PARTITION BY platform, event_name ORDER BY received_date
+                    ROWS BETWEEN 14 PRECEDING AND 1 PRECEDING)
+)
+SELECT *, (events - expected) / greatest(1.4826 * spread, sqrt(expected), 1) AS score,
+       CASE WHEN score > 3.5 THEN 'spike' WHEN score < -3.5 THEN 'drop'
+            WHEN score NOTNULL THEN 'none' END AS alert
+FROM compared
+"""

@@ -4,7 +4,7 @@ from collections import Counter
 from liftwise.operators.quality import label_variants
 from liftwise.sources.warehouse import Warehouse
 from liftwise.vocabulary import ATTRIBUTES, GROUP
-from tests.support import assert_rows, rows
+from tests.support import assert_rows, rows, table
 
 
 def test_label_variants_differ_only_in_case_spaces_or_unicode_form(spark, awkward_folder):
@@ -19,3 +19,10 @@ def test_label_variants_differ_only_in_case_spaces_or_unicode_form(spark, awkwar
                 expected.append((attribute, label, counts[label], usual[spelling]))
     assert len(expected) == 5
     assert_rows(label_variants(users), expected)
+
+
+def test_any_outer_white_space_is_a_variant_but_an_invisible_character_is_not(spark):
+    variants, others = ["email\t", "\u00a0Email"], ["em\u200bail", "e mail", "\u00e9mail"]
+    users = table(spark, "app_users", "channel", *zip(["email"] * 2 + variants + others))
+    found = rows(label_variants(users), "label", "usual_label")
+    assert_rows(found, [(label, "email") for label in variants])

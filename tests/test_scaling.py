@@ -12,7 +12,14 @@ from liftwise.plans.exports import by_user_and_time
 from liftwise.queries.catalog import QUERIES
 from liftwise.session import scoped_settings
 from liftwise.sources import csv_files, versioned
-from tests.support import assert_matches_sql, assert_rows, executed_plan, rows, statement_of
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    executed_plan,
+    plans_run,
+    rows,
+    statement_of,
+)
 
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -28,7 +35,7 @@ def as_if_large(spark, monkeypatch):
     monkeypatch.setattr(joins, "MAX_SALTED_KEYS", 5)
     monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 0)
     monkeypatch.setattr(csv_files, "ROWS_PER_FILE", 20)
-    monkeypatch.setattr(versioned, "MAX_FOLDERS", 2)
+    monkeypatch.setattr(versioned, "COMPACTION_SPANS", (2,))
     with scoped_settings(spark, AS_IF_LARGE):
         yield
 
@@ -39,6 +46,10 @@ def as_if_large(spark, monkeypatch):
         "cohort_activity",
         "revenue_average_rank",
         "segment_ab_tests",
+        "event_volume_anomalies",
+        "rollout_backtest",
+        "user_table_upsert",
+        "incremental_user_state",
         "csv_reject_report",
         "sorted_fact_export",
         "stream_event_ingest",
@@ -57,6 +68,9 @@ def test_large_data_paths_give_the_same_rows(spark, awkward_folder, name):
         ("funnel_step_times", "app_events", ["user_id", "event_time", "event_name"]),
         ("cohort_retention", "app_events", ["user_id", "event_time", "event_name"]),
         ("rolling_active_users", "app_events", ["user_id", "event_time", "event_name"]),
+        ("user_sessions", "app_events", ["event_id", "user_id", "event_time", "event_name"]),
+        ("arpu_uplift_drivers", "app_payments", ["user_id", "amount"]),
+        ("cuped_uplift", "shop_orders", ["order_id", "user_id", "order_date", "amount"]),
         ("segment_cube", "app_payments", ["user_id", "amount"]),
         ("ab_test", "app_payments", ["user_id", "amount"]),
         ("winsorized_arpu", "app_payments", ["user_id", "amount"]),
@@ -74,6 +88,18 @@ def test_facts_are_scanned_once_and_combined_before_any_shuffle(
     assert "HashAggregate" in first_stage
 
 
+def test_the_quality_report_scans_the_events_twice(spark, small_folder):
+    with plans_run(spark) as plans:
+        QUERIES["data_quality_report"](spark, small_folder).collect()
+    assert len(re.findall("Location.*app_events", "".join(plans))) == 2
+
+
+def test_a_sorted_export_stores_nothing_but_its_csv(spark, small_folder):
+    with plans_run(spark) as plans:
+        QUERIES["sorted_fact_export"](spark, small_folder).collect()
+    assert set(re.findall(r"Arguments: file:\S+, false, (\w+)", "".join(plans))) == {"CSV"}
+
+
 def test_a_sorted_export_cuts_through_a_flood_of_identical_rows(spark):
     value = F.when(F.col("id") % 2 == 0, 5000).otherwise(F.col("id"))
     facts = spark.range(20_000, numPartitions=40).select(

@@ -3,12 +3,14 @@
 Users with equal revenue are interchangeable, so a replicate needs one draw per distinct revenue
 instead of one per user: how often those users are picked. Tasks draw all replicates for their
 share of the revenues with NumPy, since Spark has no Poisson or binomial sampler, and Spark adds
-up the results. Each revenue seeds its own draws, so partitioning and retries change nothing.
+up the results. Each revenue has a fixed place in a seeded stream, so partitioning and retries
+change nothing.
 """
 
 import sys
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,9 +18,9 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from liftwise.functions.draws import Draws
 from liftwise.operators.experiment import ARPU, CONVERSION, SIDES, arm_means, revenue_histogram
 from liftwise.operators.shaping import stack_records
+from liftwise.session import shuffle_partitions
 from liftwise.vocabulary import ARMS, Arms
 
 # The task functions travel with the job, so executors need not have this package installed.
@@ -28,33 +30,44 @@ REPLICATES = 2_000
 
 _TOTALS = [f"{side}_{name}" for name in ("users", "buyers", "cents") for side in SIDES]
 
-# From a generator, each arm's users at one revenue and a number of replicates, a sampler gives
-# the users that each arm has at that revenue in each replicate.
+# Revenues are dealt into this many streams of random numbers, whatever the cluster's size.
+_STREAMS = 4096
+_DRAWS_AT_ONCE = 1 << 19
+
+# From a generator, each arm's users at some revenues and a number of replicates, a sampler gives
+# the users per revenue, arm and replicate. It draws in that order, so batch sizes do not matter.
 Sampler = Callable[[np.random.Generator, np.ndarray, int], np.ndarray]
 
 
 def _resample(generator: np.random.Generator, users: np.ndarray, replicates: int) -> np.ndarray:
     """The Poisson bootstrap: every user is picked a Poisson(1) number of times."""
-    return np.stack([generator.poisson(count, replicates) for count in users])
+    return generator.poisson(users[:, :, None], (*users.shape, replicates))
 
 
 def _reassign(generator: np.random.Generator, users: np.ndarray, replicates: int) -> np.ndarray:
     """Every user goes to either arm by the toss of a coin."""
-    in_control = generator.binomial(users.sum(), 0.5, replicates)
-    return np.stack([in_control, users.sum() - in_control])
+    everyone = users.sum(axis=1, keepdims=True)
+    in_control = generator.binomial(everyone, 0.5, (len(users), replicates))
+    return np.stack([in_control, everyone - in_control], axis=1)
 
 
 def _draw_totals(
-    sample: Sampler, replicates: int, batches: Iterator[pa.RecordBatch]
+    sample: Sampler, replicates: int, seed: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    totals = np.zeros((3, len(SIDES), replicates + 1))
+    totals, current = np.zeros((3, len(SIDES), replicates + 1)), None
     for batch in batches:
         users = np.column_stack([batch["control_users"], batch["test_users"]])
-        seeds = batch["seed"].to_numpy().view(np.uint64)
-        for seed, cents, observed in zip(seeds, batch["cents"].to_numpy(), users):
-            drawn = sample(np.random.default_rng(seed), observed, replicates)
-            counts = np.column_stack([observed, drawn])
-            totals += np.multiply.outer([1, cents > 0, cents], counts)
+        streams, cents = batch["stream"].to_numpy(), batch["cents"].to_numpy()
+        worth = np.stack([np.ones_like(cents), cents > 0, cents])
+        limits = np.arange(0, len(batch), max(_DRAWS_AT_ONCE // replicates, 1))
+        starts = np.union1d(np.unique(streams, return_index=True)[1], limits)
+        for start, end in pairwise([*starts, len(batch)]):
+            if streams[start] != current:
+                current = streams[start]
+                generator = np.random.default_rng([seed % 2**64, current])
+            drawn = sample(generator, users[start:end], replicates)
+            totals[:, :, 0] += worth[:, start:end] @ users[start:end]
+            totals[:, :, 1:] += np.tensordot(worth[:, start:end], drawn, axes=1)
     columns = dict(zip(_TOTALS, totals.reshape(len(_TOTALS), -1)))
     yield pa.record_batch({"replicate": np.arange(replicates + 1), **columns})
 
@@ -64,10 +77,10 @@ def _differences(
 ) -> DataFrame:
     """Test minus control in both metrics, per replicate. Replicate 0 is the observed data."""
     # The histogram is small for the work that each row causes, so it must not be coalesced.
-    tasks = per_user.sparkSession.sparkContext.defaultParallelism
+    tasks = min(shuffle_partitions(per_user.sparkSession), _STREAMS)
     # Whole cents add up exactly in doubles, in any order.
     values = revenue_histogram(per_user, arms).select(
-        Draws(seed, ["revenue"]).bits("resampling").alias("seed"),
+        F.pmod(F.xxhash64("revenue"), F.lit(_STREAMS)).alias("stream"),
         (F.col("revenue") * 100).cast("double").alias("cents"),
         "control_users",
         "test_users",
@@ -79,8 +92,9 @@ def _differences(
         return test - control
 
     return (
-        values.repartition(tasks, "seed")
-        .mapInArrow(partial(_draw_totals, sample, replicates), schema)
+        values.repartition(tasks, "stream")
+        .sortWithinPartitions(*values.columns)
+        .mapInArrow(partial(_draw_totals, sample, replicates, seed), schema)
         .groupBy("replicate")
         .agg(*(F.sum(name).alias(name) for name in _TOTALS))
         .select(

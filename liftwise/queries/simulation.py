@@ -12,10 +12,6 @@ from liftwise.sources.synthetic import CHECKOUT_TEST
 from liftwise.sources.warehouse import Warehouse
 
 
-def _flagged_users(spark: SparkSession, folder: str) -> DataFrame:
-    return synthetic.with_stage_flags(Warehouse(spark, folder).users)
-
-
 def weighted_assignment(spark: SparkSession, folder: str) -> DataFrame:
     """An arm and a product offer for every user, for the next experiment."""
     weights = {
@@ -45,32 +41,6 @@ def propensity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("user_id", *(f"p_{stage}" for stage in CHECKOUT_TEST.chances))
 
 
-def synth_users(spark: SparkSession, folder: str) -> DataFrame:
-    """The real user ids with drawn dates and labels, for sharing without real attributes."""
-    return synthetic.users(Warehouse(spark, folder).users)
-
-
-def synth_stage_flags(spark: SparkSession, folder: str) -> DataFrame:
-    """The stages that each real user would reach under the assumed chances."""
-    flags = (f"has_{stage}" for stage in CHECKOUT_TEST.chances)
-    return _flagged_users(spark, folder).select("user_id", *flags)
-
-
-def synth_funnel_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Simulated funnel events for the real users, to dry-run an experiment on their mix."""
-    return synthetic.funnel_events(_flagged_users(spark, folder))
-
-
-def synth_activity_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Simulated weekly app use for the real users who have a signup date."""
-    return synthetic.activity_events(_flagged_users(spark, folder).dropna(subset=["signup_date"]))
-
-
-def synth_payments(spark: SparkSession, folder: str) -> DataFrame:
-    """Simulated first and repeat payments for the real users who have a signup date."""
-    return synthetic.payments(_flagged_users(spark, folder).dropna(subset=["signup_date"]))
-
-
 def synthetic_dataset_export(spark: SparkSession, folder: str) -> DataFrame:
     """Export a stand-in dataset with as many users as the real one, and describe its tables."""
     tables = synthetic.dataset(spark, Warehouse(spark, folder).users.count())

@@ -15,7 +15,7 @@ from liftwise.sources import synthetic
 from liftwise.sources.schemas import ANALYSIS_INPUTS
 from liftwise.sources.synthetic import CHECKOUT_TEST
 from liftwise.sources.warehouse import Warehouse
-from tests.support import assert_rows, rows
+from tests.support import rows
 
 USERS = 40_000
 
@@ -141,22 +141,6 @@ def test_buyers_pay_on_the_day_of_purchase_and_sometimes_again(dataset):
         assert buyers.log.mean() == pytest.approx(log_mean, abs=0.04)
 
 
-def test_simulated_facts_of_real_users_agree_with_their_flags(spark, awkward_folder):
-    users = Warehouse(spark, awkward_folder).users
-    dated = users.dropna(subset=["signup_date"])
-    flags = simulation.synth_stage_flags(spark, awkward_folder)
-    buyers = rows(flags.where("has_purchase").join(dated, "user_id"), "user_id")
-    events = simulation.synth_funnel_events(spark, awkward_folder)
-    payments = simulation.synth_payments(spark, awkward_folder)
-    opens = simulation.synth_activity_events(spark, awkward_folder)
-    assert buyers and min(rows(payments, "amount")) >= (79,)
-    assert_rows(rows(events.where("event_name = 'purchase'"), "user_id"), buyers)
-    assert set(rows(payments, "user_id")) == set(buyers)
-    assert set(rows(opens, "user_id")) < set(rows(dated, "user_id"))
-    stand_ins = simulation.synth_users(spark, awkward_folder).dropna()
-    assert_rows(rows(stand_ins, "user_id"), rows(users, "user_id"))
-
-
 def test_exported_dataset_has_as_many_users_as_the_real_one(spark, awkward_folder):
     count = Warehouse(spark, awkward_folder).users.count()
     described = simulation.synthetic_dataset_export(spark, awkward_folder)

@@ -30,6 +30,7 @@ TILE_ROWS = 4096
 
 _QUERIES_AT_ONCE = 256
 _PAIRS_AT_ONCE = 8192
+_MAX_PENDING_PAIRS = 1 << 19
 _WIDENING = 1.1
 
 # Matrix products round differently from row to row, so pairs this close to the last place are
@@ -84,8 +85,18 @@ def _best_matches(
     asking_norms, listed_norms = np.linalg.norm(asking, axis=1), np.linalg.norm(listed, axis=1)
     asking, query_ids, ids = asking[:, :width], numbers(queries, "vec_id"), numbers(rows, "vec_id")
 
+    def top_pairs(found: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """Score pairs of a query and a row one by one, and keep the k best of each query."""
+        who, what = pairs = np.hstack(found)
+        chunks = np.array_split(pairs, len(who) // _PAIRS_AT_ONCE + 1, axis=1)
+        products = np.concatenate([(asking[q] * listed[r]).sum(axis=1) for q, r in chunks])
+        scores = products / (asking_norms[who] * listed_norms[what])
+        order = np.lexsort([ids[what], -scores, who])
+        top = order[_firsts(who[order], k)]
+        return pairs[:, top], scores[top]
+
     best = np.full((len(queries), k), -2.0)
-    pairs = [np.empty((2, 0), np.int64)]
+    found, pending = [np.empty((2, 0), np.int64)], 0
     for visitors, part in meetings:
         for start in range(0, len(visitors), _QUERIES_AT_ONCE):
             some = visitors[start : start + _QUERIES_AT_ONCE]
@@ -93,16 +104,12 @@ def _best_matches(
             rough[query_ids[some, None] == ids[part]] = -np.inf
             best[some] = np.partition(np.hstack([best[some], rough]), -k)[:, -k:]
             who, what = np.nonzero(rough >= best[some, :1] - _ROUNDING)
-            pairs.append(np.stack([some[who], part.start + what]))
-
-    who, what = pairs = np.hstack(pairs)
-    chunks = np.array_split(pairs, len(who) // _PAIRS_AT_ONCE + 1, axis=1)
-    products = np.concatenate([(asking[q] * listed[r]).sum(axis=1) for q, r in chunks])
-    scores = products / (asking_norms[who] * listed_norms[what])
-    order = np.lexsort([ids[what], -scores, who])
-    top = order[_firsts(who[order], k)]
-    matched = rows.select(["vec_id", "leaf"]).take(what[top])
-    columns = [query_ids[who[top]], *matched.columns, scores[top]]
+            found.append(np.stack([some[who], part.start + what]))
+            if (pending := pending + len(who)) > _MAX_PENDING_PAIRS:
+                found, pending = [top_pairs(found)[0]], 0
+
+    (who, what), scores = top_pairs(found)
+    columns = [query_ids[who], *rows.select(["vec_id", "leaf"]).take(what).columns, scores]
     return pa.table(columns, ["query_id", "vec_id", "leaf", "score"])
 
 

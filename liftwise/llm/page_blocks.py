@@ -130,6 +130,8 @@ class _BlockReader(HTMLParser):
             while element.tag != tag:
                 element = element.parent
             self._close(element)
+        elif tag in _BLOCK_TAGS:
+            self.end_block()
 
     def handle_data(self, data):
         if not self.current.is_unseen:

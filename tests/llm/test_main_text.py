@@ -86,6 +86,7 @@ def test_the_labels_decide_what_is_main_text(spark):
         ('<p>a</p><a href="cut off', ["a"]),
         ("<p>a<!-- cut off", ["a"]),
         ("<p>a</p", ["a"]),
+        ("a</p>b", ["a", "b"]),
         ("<p>1 < 2 &amp", ["1 < 2 &"]),
     ],
 )

@@ -93,6 +93,13 @@ def sequence_packing(spark: SparkSession, folder: str) -> DataFrame:
     return packing.pack(digests, ["doc_id", "start"], recipe.LIMITS).select(*recipe.PIECE_COLUMNS)
 
 
+def conversation_packing(spark: SparkSession, folder: str) -> DataFrame:
+    """Every conversation with its token ids and loss mask, placed in sequences for fine-tuning."""
+    turns, limits = Warehouse(spark, folder).table("conversations"), recipe.CONVERSATION_LIMITS
+    pieces = packing.conversation_pieces(turns, recipe.vocabulary(), limits)
+    return packing.pack(pieces, ["conv_id", "start"], limits)
+
+
 def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the 200-byte strings that occur more than once."""
     size = F.length(text_bytes()).cast("long")

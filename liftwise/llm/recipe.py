@@ -22,6 +22,7 @@ MAX_EPOCHS = 2
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
 LIMITS = Limits(tokens=2048, segments=128, loss_tokens=2048)
+CONVERSATION_LIMITS = Limits(tokens=4096, segments=8, loss_tokens=3072)
 PIECE_COLUMNS = ("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 

@@ -13,7 +13,7 @@ import pytest
 
 from liftwise.llm import queries, queries_sql, recipe
 from tests.llm.test_neighbours import answers, brute_force
-from tests.llm.test_packing import encoder
+from tests.llm.test_packing import encoder, valid_sequences
 from tests.llm.test_sharding import balanced_shards
 from tests.llm.test_simhash import all_pairs_components, plain_simhash
 from tests.support import assert_rows
@@ -95,6 +95,16 @@ def test_sequence_packing(spark, small_folder, texts):
     assert sum(row.length for row in rows) > 0.97 * 2048 * len({row.sequence_id for row in rows})
 
 
+def test_conversation_packing(spark, small_folder):
+    rows = queries.conversation_packing(spark, small_folder).collect()
+    valid_sequences(rows, recipe.CONVERSATION_LIMITS)
+    encode, tokens = encoder(recipe.vocabulary()), Counter()
+    for turn in pq.read_table(f"{small_folder}/conversations.parquet").to_pylist():
+        tokens[turn["role"]] += len(encode(turn["text"]))
+    assert sum(row.length for row in rows) == tokens.total()
+    assert sum(row.loss_tokens for row in rows) == tokens["assistant"]
+
+
 def test_substring_dedup(spark, small_folder, texts):
     contents = {doc_id: text.encode() for doc_id, text in texts.items()}
     counts = Counter(c[i : i + 200] for c in contents.values() for i in range(len(c) - 199))

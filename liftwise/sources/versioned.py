@@ -110,18 +110,18 @@ class Draft(Version):
             dict(base.watermarks),
             dict(base.tables),
         )
-        self._folder = f"{self.number:08d}-{uuid.uuid4().hex[:8]}"
+        self.run_folder = f"{self.number:08d}-{uuid.uuid4().hex[:8]}"
         self.written: list[str] = []
 
     def replace(self, name: str, frame: DataFrame, format: str = "parquet") -> DataFrame:
         """Make `frame` the whole table and return it as stored."""
-        return self._write(name, frame, format, f"{self._folder}/{name}")
+        return self._write(name, frame, format, f"{self.run_folder}/{name}")
 
     def append(self, name: str, frame: DataFrame, until: datetime | None = None) -> DataFrame:
         """Add rows, none newer than `until`, to a table and return just those, as stored."""
         folders = self._folders(name)
         added = self.replace(name, frame)
-        folders[f"{self._folder}/{name}"] = until.isoformat() if until else None
+        folders[f"{self.run_folder}/{name}"] = until.isoformat() if until else None
         self.tables[name] = _Table("parquet", frame.schema.jsonValue(), folders)
         return added
 
@@ -137,7 +137,7 @@ class Draft(Version):
         `target` names the table of each row, and `columns` lists the columns of each table. The
         tables in `append_to` keep their earlier rows; the others are replaced.
         """
-        folder = f"{self._folder}/{'-'.join(columns)}"
+        folder = f"{self.run_folder}/{'-'.join(columns)}"
         path = f"{self.root}/{folder}"
         # The files share one schema. A value that its row's table lacks is stored as null.
         owners = {c: [name for name in columns if c in columns[name]] for c in frame.columns}
@@ -159,8 +159,9 @@ class Draft(Version):
         recent = [folder for folder in folders if _version_of(folder) > self.number - span]
         if len(recent) > 1:
             rows = self._scan(name, [f"{self.root}/{folder}" for folder in recent])
-            merged, ends = f"{self._folder}/{name}-compacted", list(map(folders.pop, recent))
-            rows = self._write(name, combine(rows) if combine else rows, "parquet", merged)
+            merged, ends = f"{self.run_folder}/{name}-compacted", list(map(folders.pop, recent))
+            rows = combine(rows) if combine else rows.hint("rebalance")
+            self._write(name, rows, "parquet", merged)
             folders[merged] = max(ends) if all(ends) else None
             self.tables[name] = _Table("parquet", rows.schema.jsonValue(), folders)
 
@@ -186,7 +187,7 @@ class Draft(Version):
             "tables": {name: asdict(table) for name, table in self.tables.items()},
         }
         Folder(self.spark, f"{self.root}/{_MANIFESTS}").create_text(
-            f"{self.number:08d}.json", json.dumps(manifest), f"{self._folder}.draft"
+            f"{self.number:08d}.json", json.dumps(manifest), f"{self.run_folder}.draft"
         )
 
     def _folders(self, name: str) -> dict[str, str | None]:
@@ -213,7 +214,7 @@ class VersionedFolder:
         self.spark = spark
         self.root = root.rstrip("/")
         self._keep_versions = keep_versions
-        self._own_versions: deque[Version] = deque()
+        self._own_versions: deque[Draft] = deque()
         self._own_folders: set[str] = set()
 
     def current(self) -> Version:
@@ -272,12 +273,12 @@ class VersionedFolder:
             if len(self._own_versions) > self._keep_versions:
                 self._retire(self._own_versions.popleft())
 
-    def _retire(self, version: Version) -> None:
+    def _retire(self, version: Draft) -> None:
         """Remove a manifest of this writer, and those of its folders that no kept version uses."""
         tables = (table for kept in self._own_versions for table in kept.tables.values())
         unused = self._own_folders.difference(*(table.folders for table in tables))
         self._own_folders -= unused
-        emptied = set(map(_run_of, unused)) - set(map(_run_of, self._own_folders))
+        emptied = {version.run_folder, *map(_run_of, unused)} - set(map(_run_of, self._own_folders))
         files = Folder(self.spark, self.root)
         for entry in [f"{_MANIFESTS}/{version.number:08d}.json", *unused, *emptied]:
             files.remove(entry)

@@ -2,13 +2,15 @@
 
 Spark counts the n-grams of toxic and clean examples. Those that are clearly more frequent in toxic
 text become features: their damped rate in a text times their log-count ratio. A logistic regression
-on these gives the score. Rates, unlike presence, do not condemn a long text for one chance match.
+on these gives the score. A long text is as toxic as its worst passage, so clean text around an
+outburst does not hide it.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +32,7 @@ MAX_EXAMPLES = 50_000
 MAX_FEATURES = 2048
 
 NGRAM_SIZES = range(3, 8)
+PASSAGE_CHARACTERS = 2000
 
 _BUCKET_BITS = 22
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -65,6 +68,13 @@ def _ngram_buckets(text: str) -> Iterator[np.ndarray]:
         yield (np.concatenate(buckets) >> np.uint64(64 - _BUCKET_BITS)).view(np.int64)
 
 
+def _passages(text: str) -> Iterator[str]:
+    """The whole text in equal parts, which overlap so that no n-gram is lost."""
+    count = max(round(len(text) / PASSAGE_CHARACTERS), 1)
+    bounds = (len(text) * part // count for part in range(count + 1))
+    return (text[start : end + NGRAM_SIZES[-1]] for start, end in pairwise(bounds))
+
+
 def _count_ngrams(examples: Batches) -> Iterator[pa.RecordBatch]:
     """Sum up a whole partition in a table of fixed size before anything is shuffled."""
     counts = np.zeros((3, 1 << _BUCKET_BITS), np.int64)
@@ -147,7 +157,7 @@ class ToxicityModel:
     intercept: float
 
     def score(self) -> Column:
-        """The chance, from 0 to 1, that the whole `text` is toxic."""
+        """The chance, from 0 to 1, that the most suspect passage of `text` is toxic."""
 
         def margin(text: str) -> float:
             present, values = self.features.of(text)
@@ -155,7 +165,7 @@ class ToxicityModel:
 
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
-            margins = np.fromiter(map(margin, strings(texts)), float)
+            margins = np.array([max(map(margin, _passages(text))) for text in strings(texts)])
             return pa.array(np.exp(-np.logaddexp(0, -margins)))
 
         return toxicity(text_bytes())

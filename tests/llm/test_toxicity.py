@@ -35,11 +35,11 @@ def test_unseen_texts_are_told_apart(spark, model):
     assert sorted(row.doc_id for row in kept.collect()) == list(range(0, 102, 2))
 
 
-def test_the_end_of_a_long_text_counts_like_its_start(spark, model):
-    clean, abuse = prose(random.Random(3), 90_000), " ".join(INSULTS * 900)
-    scored = toxicity.score_toxicity(corpus(spark, [f"{clean} {abuse}", f"{abuse} {clean}"]), model)
-    first, second = (row.score for row in scored.collect())
-    assert first > toxicity.THRESHOLD and first == pytest.approx(second, abs=1e-3)
+def test_an_outburst_is_found_anywhere_in_a_long_text(spark, model):
+    generator = random.Random(3)
+    clean, abuse = prose(generator, 40_000), text_of(generator, True, 400)
+    texts = [f"{abuse} {clean}", f"{clean} {abuse} {clean}", f"{clean} {abuse}"]
+    assert toxicity.drop_toxic(corpus(spark, texts), model).collect() == []
 
 
 def test_odd_rows(spark, model):

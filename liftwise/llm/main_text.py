@@ -28,8 +28,9 @@ def label_by_markup(pages: DataFrame) -> DataFrame:
     """The `html` of pages whose tags or class names mark an article, with that as `main_text`."""
 
     def marked_text(html: str) -> str:
-        marked = (block.text for block in read_blocks(html) if block.features & _MAIN_REGIONS)
-        return BLOCK_SEPARATOR.join(marked)
+        marked = [block for block in read_blocks(html) if block.features & _MAIN_REGIONS]
+        has_article = any("region=article" in block.features for block in marked)
+        return BLOCK_SEPARATOR.join(block.text for block in marked if has_article)
 
     @F.arrow_udf("string")
     def label(htmls: pa.Array) -> pa.Array:

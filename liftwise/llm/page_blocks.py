@@ -2,8 +2,10 @@
 
 import re
 from collections import Counter
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import takewhile
 
 # Elements that start and end a block of text.
 _BLOCK_TAGS = frozenset(
@@ -51,6 +53,10 @@ _KIND_WORDS = {
 _KINDS = {
     kind: (set(tags.split()), set(_KIND_WORDS[kind].split())) for kind, tags in _KIND_TAGS.items()
 }
+_CLUTTER_KINDS = ("furniture", "header")
+
+# In the search for the core of a page, prose next to a title counts so many times.
+_TITLE_BONUS = 5
 
 # Class names like `has-sidebar` describe the surroundings or topic of an element, not the element.
 _DESCRIPTIVE_NAME = re.compile(r"\b(?:category|has|no|tag|with|without)[-_]\S*")
@@ -72,10 +78,29 @@ class _Element:
             or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
             or bool(parent and parent.is_unseen)
         )
-        self.prose = self.child_prose = 0
+        self.prose = 0
         self.holds_main, self.holds_title = tag == "main", tag == "h1"
         self.ancestry: frozenset[str] = frozenset()
 
+    def lineage(self) -> Iterator["_Element"]:
+        element = self
+        while element:
+            yield element
+            element = element.parent
+
+
+class _Leaf:
+    """A run of text, the element with most of it, and the `container` around its block."""
+
+    def __init__(self, text: str, fragments: list[tuple[str, _Element]]):
+        sizes = [(len(data.strip()), element) for data, element in fragments]
+        linked = sum(size for size, element in sizes if element.is_link)
+        self.text, self.link_share = text, min(linked / len(text), 1)
+        self.prose = len(text) * (1 - self.link_share)
+        self.element = max(sizes, key=lambda pair: pair[0])[1]
+        block = self.element.block
+        self.container, self.is_title = (block.parent or block).block, block.tag == "h1"
+
 
 def _kind(tag: str, attributes: dict[str, str | None]) -> str | None:
     words = ()
@@ -96,7 +121,7 @@ class _BlockReader(HTMLParser):
         self.current = _Element("document", {}, None)
         self.elements, self.open_tags = [self.current], Counter()
         self.fragments: list[tuple[str, _Element]] = []
-        self.blocks: list[tuple[str, _Element, float]] = []
+        self.leaves: list[_Leaf] = []
 
     def _close(self, element: _Element) -> None:
         while self.current is not element.parent:
@@ -108,9 +133,7 @@ class _BlockReader(HTMLParser):
     def end_block(self) -> None:
         fragments, self.fragments = self.fragments, []
         if text := " ".join("".join(data for data, _ in fragments).split()):
-            sizes = [(len(data.strip()), element) for data, element in fragments]
-            linked = sum(size for size, element in sizes if element.is_link)
-            self.blocks.append((text, max(sizes, key=lambda pair: pair[0])[1], linked / len(text)))
+            self.leaves.append(_Leaf(text, fragments))
 
     def handle_starttag(self, tag, attrs):
         if tag in _BLOCK_TAGS and self.current.is_unseen == self.current.block.is_unseen:
@@ -149,69 +172,103 @@ class Block:
     features: frozenset[str]
 
 
-def _trace_ancestry(elements: list[_Element]) -> None:
-    """Give every element the tags and kinds of its ancestors, and mark the densest container."""
+def _trace_ancestry(elements: list[_Element], leaves: list[_Leaf]) -> None:
+    """Give every element the tags and kinds of its ancestors."""
+    for leaf in leaves:
+        leaf.element.prose += leaf.prose
     for element in reversed(elements[1:]):
         element.parent.prose += element.prose
         element.parent.holds_main |= element.holds_main
         element.parent.holds_title |= element.holds_title
 
+    has_lead_article = any(element.tag == "article" and element.holds_title for element in elements)
     for element in elements[1:]:
-        # A form or sidebar layout around the whole page says nothing about what is in it.
-        holds_most = element.holds_title and 2 * element.prose > elements[0].prose
-        wraps_page = element.holds_main or holds_most
-        own = {f"under={element.tag}"} if element.tag in _BLOCK_TAGS else set()
-        if element.kind and not (wraps_page and element.kind in ("furniture", "header")):
-            own.add(f"in={element.kind}")
-        element.ancestry = element.parent.ancestry | own
-
-    candidates = (element for element in elements if "in=furniture" not in element.ancestry)
-    densest = max(candidates, key=lambda e: e.child_prose * (3 if e.holds_title else 1))
+        kind, holds_most = element.kind, 2 * element.prose > elements[0].prose
+        if element.tag == "article" and has_lead_article and not element.holds_title:
+            # Beside or inside the article with the title, others are teasers and comments.
+            kind = "furniture"
+        elif kind in _CLUTTER_KINDS and (element.holds_main or element.holds_title and holds_most):
+            # A form or sidebar layout around the whole page says nothing about what is in it.
+            kind = None
+        own = [f"under={element.tag}"] * (element.tag in _BLOCK_TAGS) + [f"in={kind}"] * bool(kind)
+        element.ancestry = element.parent.ancestry.union(own)
+
+
+def _subtrees(elements: list[_Element], roots: Iterable[_Element]) -> set[_Element]:
+    inside = set(roots)
     for element in elements:
-        if element is densest or (element.parent and "in=densest" in element.parent.ancestry):
-            element.ancestry |= {"in=densest"}
+        if element.parent in inside:
+            inside.add(element)
+    return inside
+
+
+def _core(elements: list[_Element], leaves: list[_Leaf]) -> set[_Element]:
+    """The smallest subtree with the container of most prose and the title that leads up to it."""
+    titles = [leaf for leaf in leaves if leaf.is_title]
+    near_title = _subtrees(elements, (title.container for title in titles))
+    prose = Counter()
+    for leaf in leaves:
+        weight = 0 if leaf.is_title else _TITLE_BONUS if leaf.container in near_title else 1
+        prose[leaf.container] += weight * leaf.prose
+    root = max(prose, key=prose.get, default=elements[0])
+
+    links = 0
+    for leaf in reversed(list(takewhile(lambda leaf: leaf.container is not root, leaves))):
+        links += leaf.link_share > 0.5
+        if root.holds_title or links > 1:
+            break
+        if leaf.is_title:
+            around_title = set(leaf.element.lineage())
+            root = next(element for element in root.lineage() if element in around_title)
+    while root.tag == "section":
+        root = root.parent
+    return _subtrees(elements, [root])
 
 
-def _region(element: _Element, landmark: str | None) -> str:
-    """Where the markup alone puts an element, given the kind that marks this page's article."""
-    if "in=furniture" in element.ancestry:
-        return "furniture"
-    if "in=header" in element.ancestry:
-        return "headline" if {landmark, "under=h1"} <= element.ancestry else "furniture"
-    if landmark is None:
-        return "unmarked"
-    return "article" if landmark in element.ancestry else "outside"
+def _regions(leaves: list[_Leaf], landmarks: set[str]) -> list[str]:
+    """Where the markup alone puts each leaf, given the landmarks that the page has."""
+    regions = []
+    for leaf in reversed(leaves):
+        ancestry = leaf.element.ancestry
+        if "in=furniture" in ancestry:
+            region = "furniture"
+        elif "in=header" in ancestry:
+            region = "headline" if leaf.is_title and landmarks & ancestry else "furniture"
+        elif "in=article" in ancestry:
+            region = "article"
+        elif leaf.is_title and regions[-1:] == ["article"]:
+            region = "headline"
+        else:
+            region = "unmarked" if landmarks <= ancestry else "outside"
+        regions.append(region)
+    return regions[::-1]
 
 
 def read_blocks(html: str) -> list[Block]:
     """The visible blocks in page order, with references decoded and white space collapsed."""
     reader = _BlockReader()
     # The added comment, with its quotes, ends a tag or comment in which the page was cut off.
-    reader.feed(_OVERLONG_REFERENCE.sub("�", html) + "<!--\"'-->")
+    reader.feed(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html) + "<!--\"'-->")
     reader.close()
     reader.end_block()
 
-    for text, element, link_share in reader.blocks:
-        prose = len(text) * (1 - link_share)
-        element.prose += prose
-        (element.block.parent or element.block).block.child_prose += prose
-    _trace_ancestry(reader.elements)
-    uncluttered = [e.ancestry for _, e, _ in reader.blocks if "in=furniture" not in e.ancestry]
-    marks = (mark for mark in ("in=article", "in=main") if any(mark in a for a in uncluttered))
-    landmark = next(marks, None)
+    _trace_ancestry(reader.elements, reader.leaves)
+    clutter = {f"in={kind}" for kind in _CLUTTER_KINDS}
+    plain = [leaf for leaf in reader.leaves if clutter.isdisjoint(leaf.element.ancestry)]
+    landmarks = {"in=article", "in=main"} & set().union(*(leaf.element.ancestry for leaf in plain))
+    core = _core(reader.elements, plain)
 
     blocks = []
-    for text, element, link_share in reader.blocks:
-        region = _region(element, landmark)
+    for leaf, region in zip(reader.leaves, _regions(reader.leaves, landmarks)):
         traits = [
-            f"tag={element.block.tag}",
-            f"words={min((text.count(' ') + 1).bit_length(), 7)}",
-            f"links={round(3 * link_share)}",
-            f"sentence={text[-1] in '.!?。'}",
-            f"copyright={'©' in text}",
-            f"densest={'in=densest' in element.ancestry}",
+            f"tag={leaf.element.block.tag}",
+            f"words={min((leaf.text.count(' ') + 1).bit_length(), 7)}",
+            f"links={round(3 * leaf.link_share)}",
+            f"sentence={leaf.text[-1] in '.!?。'}",
+            f"copyright={'©' in leaf.text}",
+            f"core={leaf.element in core}",
         ]
         # A trait can mean one thing inside a marked article and another on a page without marks.
-        features = element.ancestry | {f"region={region}", *(f"{region}:{t}" for t in traits)}
-        blocks.append(Block(text, features - {"in=densest"}))
+        placed = [f"region={region}", *(f"{region}:{trait}" for trait in traits)]
+        blocks.append(Block(leaf.text, leaf.element.ancestry.union(placed)))
     return blocks

@@ -2,7 +2,7 @@
 
 Pages whose markup names their article label themselves, but teach nothing about pages whose markup
 does not. These examples set made-up prose in three dialects: semantic tags, telling class names and
-bare `div` elements.
+bare boxes.
 """
 
 import random
@@ -32,10 +32,14 @@ class _PageWriter:
         count = round(least * (most / least) ** self.random.random())
         return " ".join(f"w{self.random.randrange(9999)}" for _ in range(count)) + end
 
+    def box(self, *content: str) -> str:
+        frames = ["<div>{}</div>"] * 3 + ["<table><tr><td>{}</td></tr></table>"]
+        return self.random.choice(frames).format("".join(content))
+
     def part(self, role: str, *content: str) -> str:
         tag, name = _MARKUP[role]
         if self.dialect == "bare" and role != "form":
-            return f"<div>{''.join(content)}</div>"
+            return self.box(*content)
         if self.dialect == "named" or role == "comments":
             return f'<div class="{name}">{"".join(content)}</div>'
         return f"<{tag}>{''.join(content)}</{tag}>"
@@ -69,13 +73,14 @@ class _PageWriter:
         end = self.maybe(".", 0.85)
         return self.kept(kind, self.words(2, 8) if kind == "h2" else self.words(2, 150, end))
 
-    def comments(self) -> str:
-        tag = "article" if self.dialect == "semantic" else "div"
+    def comments(self, is_named: bool = True) -> str:
+        tag = "article" if self.dialect == "semantic" and is_named else "div"
         posts = (
             f'<{tag}><a href="/">{self.words(1, 2)}</a><p>{self.words(3, 60, ".")}</p></{tag}>'
             for _ in range(self.random.randint(1, 3))
         )
-        return self.part("comments", f"<h3>{self.words(1, 3)}</h3>", *posts)
+        thread = f"<h3>{self.words(1, 3)}</h3>{''.join(posts)}"
+        return self.part("comments", thread) if is_named else self.box(thread)
 
     def article(self) -> str:
         title = self.kept("h1", self.words(2, 12)) if self.random.random() < 0.9 else ""
@@ -85,11 +90,13 @@ class _PageWriter:
         lead = self.kept("p", self.words(1 if is_marked else 40, 150, "."))
         body = [self.passage() for _ in range(self.random.randint(0, 8))]
         ending = self.random.choice([self.comments(), self.part("footer", self.words(2, 12))])
-        return self.part("article", title, lead, *body, self.maybe(ending, 0.3 * is_marked))
+        role = self.random.choice(["article", "article", "main"])
+        return self.part(role, title, lead, *body, self.maybe(ending, 0.3 * is_marked))
 
     def page(self) -> str:
         if self.random.random() < 0.1:
             return "".join(self.passage() for _ in range(self.random.randint(1, 3)))
+        comments = self.comments(is_named=self.random.random() < 0.5)
         about = self.maybe(f"<p>{self.words(5, 30, '.')}</p>")
         sidebar = self.part("sidebar", f"<h3>{self.words(1, 3)}</h3>", self.links(), about)
         footer = self.part("footer", f"<p>{self.maybe('© ')}{self.words(3, 20, '.')}</p>")
@@ -99,7 +106,7 @@ class _PageWriter:
             self.maybe(self.part("menu", self.links()), 0.8),
             self.maybe(self.part("advert", self.words(3, 20, "."))),
             self.maybe(f"<div>{self.words(3, 25, '.')}</div>", 0.3),
-            self.part("main", self.article(), self.maybe(self.comments())),
+            self.part("main", self.article(), self.maybe(comments)),
             self.maybe(sidebar),
             self.maybe(footer, 0.8),
         ]

@@ -43,6 +43,12 @@ LAYOUTS = {
     "bare": f"<div>{MENU}</div><div><div>{BODY}</div></div><div>{MENU}</div><div>© Coast</div>",
     "inside a form": f"<form><nav>{MENU}</nav><main>{BODY}</main><footer>Contact</footer></form>",
     "unclosed": f"<nav>{MENU}</nav><article><h1>Harbour reopens</h1><p><b>{FIRST}<br><p>{SECOND}",
+    "teasers": f"<main><article>{BODY}</article><article>{COMMENT}</article></main>",
+    "title above": f'<h1>Harbour reopens</h1><div class="post"><p>{FIRST}<p>{SECOND}</div>{MENU}',
+    "sections": f"""<div>{MENU}</div><div id="main"><div><h1>Harbour reopens</h1>
+        <div><p>{FIRST}</div><div><p>{SECOND}</div></div>
+        <div><h3>1 comment</h3><div><b>Sam</b>{COMMENT}</div></div></div>""",
+    "table": f"<table><tr><td>Coast Times<tr><td>{MENU}<td>{BODY}<td>Buy a boat today.</table>",
     "plain": BODY,
 }
 

@@ -40,7 +40,8 @@ def approx_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     and one set of weeks per user costs less than feeding a sketch per cell.
     """
     data = Warehouse(spark, folder)
-    cells = retention.cohort_retention(data.users, data.events, ["channel"])
+    sets, by = retention.week_sets(activity.activity(data.events)), ["channel"]
+    cells = retention.count_retained(retention.member_weeks(data.users, sets, by), by)
     names = {"active_users": "approx_active_users", "retention_rate": "approx_rate"}
     columns = ["channel", "cohort_week", "week_number", "cohort_size", *names]
     return cells.select(*columns).withColumnsRenamed(names)

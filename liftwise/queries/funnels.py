@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from liftwise.models import journey_chain
 from liftwise.operators import funnel, journeys, sessions, sql_reports
 from liftwise.sources.warehouse import Warehouse
+from liftwise.vocabulary import STAGE_EVENTS
 
 
 def funnel_by_group(spark: SparkSession, folder: str) -> DataFrame:
@@ -22,7 +23,9 @@ def funnel_sql_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def funnel_stages_long(spark: SparkSession, folder: str) -> DataFrame:
     """The funnel as one row per group and stage, ready for a chart."""
-    return funnel.stages_long(funnel_by_group(spark, folder))
+    data = Warehouse(spark, folder)
+    masked_users = funnel.with_stage_mask(data.users, data.events, STAGE_EVENTS)
+    return funnel.stages_long(funnel.count_stages(masked_users))
 
 
 def funnel_dropoff_by_segment(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,8 +19,9 @@ _MERGE_SMALL_CACHED_PARTITIONS = {
 
 
 @cache
-def _single_machine_root() -> str:
-    return tempfile.mkdtemp(prefix="liftwise-")
+def _single_machine_root() -> tempfile.TemporaryDirectory:
+    """A new folder that is removed when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="liftwise-", ignore_cleanup_errors=True)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -29,7 +30,7 @@ def shared_root(spark: SparkSession) -> str:
     if configured:
         return configured.rstrip("/")
     if is_local(spark):
-        return _single_machine_root()
+        return _single_machine_root().name
     raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
 
 

@@ -92,8 +92,11 @@ def _gaps(spans: Column, size: Column) -> Column:
 
 
 def _per_document(runs: DataFrame) -> DataFrame:
+    """Gather each document's runs. Taking the gaps between their gaps unites those that touch."""
     spans = F.sort_array(F.collect_list(F.struct("start", "end")))
-    return runs.groupBy("doc_id").agg(spans.alias("unique"))
+    gathered = runs.groupBy("doc_id").agg(spans.alias("spans"), F.max("end").alias("end"))
+    united = _gaps(_gaps(F.col("spans"), F.col("end")), F.col("end"))
+    return gathered.select("doc_id", united.alias("unique"))
 
 
 def _open_windows(length: int) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from liftwise.functions.labels import is_event
 from liftwise.operators.joins import salted_join
+from liftwise.sources.scratch import materialize
 from liftwise.vocabulary import APP_OPEN, STAGE_EVENTS
 
 WATCHED_EVENTS = (*STAGE_EVENTS, APP_OPEN)
@@ -24,26 +25,28 @@ def daily_volumes(
 
     Every series has a row for each day from the first to the last arrival in the whole log.
     """
-    day = F.to_date("received_at")
-    watched = events.where(is_event(*names)).select(
-        "event_id", "user_id", "event_name", day.alias("day")
+    day, is_watched = F.unix_date(F.to_date("received_at")), is_event(*names)
+    # One reduced pass gives both the calendar and the accounts whose events must be spread.
+    senders = events.groupBy("user_id").agg(
+        F.count_if(is_watched).alias("rows"), F.min(day).alias("first"), F.max(day).alias("last")
     )
-    calendar = events.agg(F.sequence(F.min(F.unix_date(day)), F.max(F.unix_date(day)))).scalar()
-    received_date = F.date_from_unix_date("number")
+    senders = materialize(senders, "senders")
+    first, last = senders.agg(F.min("first"), F.max("last")).first()
+    platforms = users.select("user_id", "platform").join(senders, "user_id")
+    watched = events.where(is_watched).select("event_id", "user_id", "event_name", day.alias("day"))
     return (
-        salted_join(watched, users.select("user_id", "platform"), "user_id")
+        salted_join(watched, platforms, "user_id", counted_in="rows")
         .groupBy(*_SERIES, "event_id")
-        .agg(F.unix_date(F.min("day")).alias("number"))
-        .groupBy(*_SERIES, "number")
+        .agg(F.min("day").alias("day"))
+        .groupBy(*_SERIES, "day")
         .count()
         .groupBy(*_SERIES)
-        .agg(F.map_from_entries(F.collect_list(F.struct("number", "count"))).alias("counts"))
-        .withColumn("calendar", calendar)
-        .withColumn("number", F.explode("calendar"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("day", "count"))).alias("counts"))
+        .withColumn("day", F.explode(F.sequence(F.lit(first or 0), F.lit(last or 0))))
         .select(
             *_SERIES,
-            received_date.alias("received_date"),
-            F.zeroifnull(F.try_element_at("counts", "number")).alias("events"),
+            F.date_from_unix_date("day").alias("received_date"),
+            F.zeroifnull(F.try_element_at("counts", "day")).alias("events"),
         )
     )
 

@@ -1,6 +1,7 @@
 import unicodedata
 from collections import Counter
 
+from liftwise.operators.anomalies import daily_volumes, flag_anomalies
 from liftwise.operators.quality import label_variants
 from liftwise.sources.warehouse import Warehouse
 from liftwise.vocabulary import ATTRIBUTES, GROUP
@@ -26,3 +27,15 @@ def test_any_outer_white_space_is_a_variant_but_an_invisible_character_is_not(sp
     users = table(spark, "app_users", "channel", *zip(["email"] * 2 + variants + others))
     found = rows(label_variants(users), "label", "usual_label")
     assert_rows(found, [(label, "email") for label in variants])
+
+
+def test_an_outage_and_a_burst_raise_alerts_but_ordinary_days_do_not(spark):
+    volumes = [20, 22] * 7 + [0, 25, 60]
+    arrivals = [f"2026-01-{day:02}" for day, count in enumerate(volumes, 1) for _ in range(count)]
+    users = table(spark, "app_users", "platform", ["ios"])
+    columns = "user_id event_name received_at"
+    events = table(spark, "app_events", columns, *((1, "visit", day) for day in arrivals))
+    days = sorted(flag_anomalies(daily_volumes(users, events)).collect())
+    assert [day.events for day in days] == volumes
+    assert [day.alert for day in days] == [None] * 14 + ["drop", "none", "spike"]
+    assert (days[14].expected, days[14].spread) == (21, 1)

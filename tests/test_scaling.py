@@ -88,9 +88,10 @@ def test_facts_are_scanned_once_and_combined_before_any_shuffle(
     assert "HashAggregate" in first_stage
 
 
-def test_the_quality_report_scans_the_events_twice(spark, small_folder):
+@pytest.mark.parametrize("name", ["data_quality_report", "event_volume_anomalies"])
+def test_quality_checks_scan_the_events_twice(spark, small_folder, name):
     with plans_run(spark) as plans:
-        QUERIES["data_quality_report"](spark, small_folder).collect()
+        QUERIES[name](spark, small_folder).collect()
     assert len(re.findall("Location.*app_events", "".join(plans))) == 2
 
 

@@ -65,6 +65,11 @@ def _dashboard(spark: SparkSession, options: argparse.Namespace) -> None:
     print(*(f"{dashboard.folder}/{name}" for name in FILE_NAMES.values()), sep="\n")
 
 
+def _superseded(spark: SparkSession, options: argparse.Namespace) -> None:
+    for path in VersionedFolder(spark, options.output).superseded():
+        print(path)
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     if Folder(spark, options.tables).contains(f"{USERS_TABLE}.parquet"):
         result = QUERIES[options.name](spark, options.tables)
@@ -115,6 +120,10 @@ def _parser() -> argparse.ArgumentParser:
     dashboard.add_argument("output", help="folder that the dashboard reads")
     dashboard.set_defaults(run=_dashboard)
 
+    superseded = commands.add_parser("superseded", help="list replaced and half-written output")
+    superseded.add_argument("output", help="folder that results were published in")
+    superseded.set_defaults(run=_superseded)
+
     commands.add_parser("list", help="list the ready-made queries")
     commands.add_parser("reports", help="print the funnel and segment reports as an SQL script")
 

@@ -103,6 +103,12 @@ def test_list_query_and_sql_commands(spark, small_folder, csv_folder, tmp_path,
     cli.main(["query", "cohort_sizes", small_folder, "--output", output.root])
     assert_matches_sql(output.current().read("result"), small_folder, statement_of("cohort_sizes"))
 
+    replaced = output.current().paths("result")
+    cli.main(["query", "users_preview", small_folder, "--output", output.root])
+    capsys.readouterr()
+    cli.main(["superseded", output.root])
+    assert capsys.readouterr().out.splitlines() == replaced
+
     statement = tmp_path / "count.sql"
     statement.write_text("SELECT concat('users: ', count(*)) FROM users;")
     cli.main(["sql", str(statement), str(csv_folder)])

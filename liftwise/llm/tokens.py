@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
@@ -164,10 +165,12 @@ def tokenize(
 
     A piece has the `carry` columns of its row, the number of ids before it as `start`, its
     `length`, the `doc_tokens` of the whole text and its `token_ids`. A null or blank text is the
-    end id alone.
+    end id alone. Carried columns may have any name, but a result replaces one that has its own.
     """
-    content = text_bytes().alias("content")
-    schema = StructType([*rows.select(*carry).schema, *StructType.fromDDL(_PIECE_SCHEMA)])
+    results = StructType.fromDDL(_PIECE_SCHEMA)
+    names = {f"carried_{k}": name for k, name in enumerate(rows.select(*carry).columns)}
+    given = rows.select(*carry, text_bytes()).toDF(*names, "content")
+    schema = StructType([*given.drop("content").schema, *results])
     shared = rows.sparkSession.sparkContext.broadcast({"definition": vocabulary.definition})
     end_id = vocabulary.end_id
 
@@ -177,4 +180,5 @@ def tokenize(
             shared.value["encoder"] = _Encoder(shared.value["definition"])
         return _pieces(batches, shared.value["encoder"], end_id, longest)
 
-    return rows.select(*carry, content).mapInArrow(cut, schema)
+    kept = (F.col(own).alias(name) for own, name in names.items() if name not in results.names)
+    return given.mapInArrow(cut, schema).select(*kept, *results.names)

@@ -3,8 +3,12 @@
 A sequence is a bin with three capacities. Following the dot-product heuristic of Panigrahy et al.
 (2011), the open sequence always takes the piece whose demands line up best with the room it has
 left, so pieces that are rich in loss-bearing tokens end up beside pieces that have few.
+
+`pack` keeps every piece whole, as instruction data needs. `pack_tightly` also cuts some pieces of
+plain documents if their lengths do not add up to full sequences.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -23,6 +27,12 @@ from liftwise.operators.ordering import value_band, with_running
 # sequences close to the order of their pieces.
 POOL_PIECES = 4096
 
+# Documents are cut to close gaps only where more than this share of a pool would be padding.
+MAX_PADDING = 0.01
+
+# A place holds the `length` tokens of a piece that follow its first `skipped` ones.
+_PLACE_COLUMNS = ("piece", "skipped", "length", "sequence_id", "offset")
+
 
 @dataclass(frozen=True)
 class Limits:
@@ -71,43 +81,140 @@ def fill_sequences(
     return chosen, offsets
 
 
-def pack(
-    pieces: DataFrame, order: Sequence[str], limits: Limits, pool_pieces: int = POOL_PIECES
-) -> DataFrame:
-    """Add a `sequence_id` and `offset` to pieces that have a `length` and `loss_tokens`.
+def close_gaps(
+    lengths: np.ndarray, chosen: np.ndarray, offsets: np.ndarray, limits: Limits, max_padding: float
+) -> np.ndarray:
+    """Empty a pool's least filled sequences into the widest gaps of the others, cutting pieces.
 
-    Pieces are pooled along `order`, and sequence ids rise from pool to pool, with gaps. Every row
-    is placed, repeated ones too. A null count is 0, and a piece that exceeds the limits on its own
-    is an error. Other columns pass through, unless a result has their name, and are shuffled only
-    once.
+    The result has a row of `_PLACE_COLUMNS` per part. No more sequences are emptied than
+    `max_padding` asks for. What finds no gap goes back into them in its old order, so it fits.
+    Every piece must have tokens, and all of them count as bearing loss.
     """
+    capacity = limits.longest_piece
+    filled, segments = np.bincount(chosen, lengths).astype(np.int64), np.bincount(chosen)
+    full = filled.sum() / capacity
+    fewest = math.ceil(max(full, len(lengths) / limits.segments))
+    surplus = len(filled) - max(fewest, math.floor(full / (1 - max_padding)))
+    emptied, others = np.split(np.argsort(filled, kind="stable"), [max(surplus, 0)])
+    filled[emptied] = segments[emptied] = 0
+
+    pieces = np.lexsort([offsets, chosen])
+    moves = np.isin(chosen[pieces], emptied)
+    hosts = iter([*others, *emptied])
+    host, parts = next(hosts), []
+    for piece in pieces[moves]:
+        skipped = 0
+        while skipped < lengths[piece]:
+            while filled[host] == capacity or segments[host] == limits.segments:
+                host = next(hosts)
+            length = min(lengths[piece] - skipped, capacity - filled[host])
+            parts.append((piece, skipped, length, host, filled[host]))
+            filled[host] += length
+            segments[host] += 1
+            skipped += length
+    return np.vstack([_whole_places(lengths, chosen, offsets)[pieces[~moves]], *parts])
+
+
+def _whole_places(lengths: np.ndarray, chosen: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    pieces = np.arange(len(lengths))
+    return np.column_stack([pieces, np.zeros_like(pieces), lengths, chosen, offsets])
+
+
+def _numbered(pieces: DataFrame) -> DataFrame:
+    """Each piece as a `row` with a `piece` number. Storing them fixes the numbers for good."""
+    rows = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row"))
+    return store(rows.withColumn("piece", F.monotonically_increasing_id()), "pieces")
+
+
+def _places(
+    numbered: DataFrame,
+    order: Sequence[str],
+    limits: Limits,
+    pool_pieces: int,
+    max_padding: float | None = None,
+) -> DataFrame:
+    """Pack pool by pool, from the pieces' demands alone. Without `max_padding`, none is cut."""
+    if pool_pieces < 1:
+        raise ValueError("pool_pieces must be at least 1")
 
     def place(pool: pa.Table) -> pa.Table:
         pool = pool.sort_by("rank")
-        chosen, offsets = fill_sequences(numbers(pool, "length"), numbers(pool, "loss"), limits)
-        first = pool["rank"][0].as_py()
-        return pa.table({"piece": pool["piece"], "sequence_id": first + chosen, "offset": offsets})
-
-    # Storing the rows fixes their numbers for every later reader.
-    row = F.struct("*").alias("row")
-    numbered = pieces.drop("sequence_id", "offset").select(row)
-    numbered = store(numbered.withColumn("piece", F.monotonically_increasing_id()), "pieces")
+        lengths = numbers(pool, "length")
+        chosen, offsets = fill_sequences(lengths, numbers(pool, "loss"), limits)
+        if max_padding is None:
+            places = _whole_places(lengths, chosen, offsets)
+        else:
+            places = close_gaps(lengths, chosen, offsets, limits, max_padding)
+        index, skipped, length, sequence, offset = places.T
+        piece, sequence_id = numbers(pool, "piece")[index], pool["rank"][0].as_py() + sequence
+        columns = [piece, skipped, length, sequence_id, offset, length < lengths[index]]
+        return pa.table(columns, [*_PLACE_COLUMNS, "is_cut"])
+
     demands = numbered.select(
         "piece",
         F.struct(*(F.col("row")[name].alias(name) for name in order)).alias("order"),
         F.greatest(F.col("row.length").cast("long"), F.lit(0)).alias("length"),
         F.greatest(F.col("row.loss_tokens").cast("long"), F.lit(0)).alias("loss"),
     )
-    places = (
+    schema = ", ".join([*(f"{name} long" for name in _PLACE_COLUMNS), "is_cut boolean"])
+    return (
         with_sorted_offsets(demands, ["order", "piece"], rank=F.lit(1))
         .withColumn("pool", F.col("rank") - F.col("rank") % pool_pieces)
         .drop("order")
         .groupBy("pool")
-        .applyInArrow(place, "piece long, sequence_id long, offset long")
+        .applyInArrow(place, schema)
     )
+
+
+def pack(
+    pieces: DataFrame, order: Sequence[str], limits: Limits, pool_pieces: int = POOL_PIECES
+) -> DataFrame:
+    """Add a `sequence_id` and `offset` to pieces that have a `length` and `loss_tokens`.
+
+    Pieces are pooled along `order`, and sequence ids rise from pool to pool, with gaps. Every row
+    is placed, repeated ones too. A null count is 0, and a piece that exceeds the limits on its own
+    is an error. Other columns pass through, unless a result has their name, and are shuffled only
+    once.
+    """
+    numbered = _numbered(pieces)
+    places = _places(numbered, order, limits, pool_pieces)
     return numbered.join(places, "piece").select("row.*", "sequence_id", "offset")
 
 
+def pack_tightly(
+    pieces: DataFrame,
+    order: Sequence[str],
+    limits: Limits,
+    max_padding: float = MAX_PADDING,
+    pool_pieces: int = POOL_PIECES,
+) -> DataFrame:
+    """`pack` the rows of `document_pieces`, cutting some where a pool has over `max_padding`.
+
+    More padding is left only by the segment limit, or if it is less than one sequence of the pool.
+    Each part of a cut piece is a row with its own `start`, `length`, `loss_tokens` and `token_ids`.
+    Every row also gets the CRC-32 of its ids as `ids_crc32`.
+    """
+    if not 0 <= max_padding < 1:
+        raise ValueError("max_padding must be at least 0 and below 1")
+    numbered = _numbered(pieces.withColumn("ids_crc32", F.crc32("token_ids")))
+    places = store(_places(numbered, order, limits, pool_pieces, max_padding), "places")
+    skipped, length, size = F.col("skipped"), F.col("length"), ID_TYPE.itemsize
+    ids = F.substring("row.token_ids", skipped * size + 1, length * size)
+    part = (
+        F.col("row")
+        .withField("start", F.col("row.start") + skipped)
+        .withField("length", length)
+        .withField("loss_tokens", length)
+        .withField("token_ids", ids)
+        .withField("ids_crc32", F.crc32(ids))
+    )
+    # Joined apart from the cut ones, whole pieces shuffle their ids only if the caller reads them.
+    whole = numbered.join(places.where(~F.col("is_cut")), "piece")
+    parts = numbered.join(store(places.where("is_cut"), "cuts"), "piece").withColumn("row", part)
+    result = ["row.*", "sequence_id", "offset"]
+    return whole.select(*result).union(parts.select(*result))
+
+
 def document_pieces(
     docs: DataFrame, vocabulary: Vocabulary, limits: Limits, carry: Sequence[str] = ("doc_id",)
 ) -> DataFrame:

@@ -89,8 +89,8 @@ def linked_shards(spark: SparkSession, folder: str) -> DataFrame:
 def sequence_packing(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
     pieces = packing.document_pieces(_documents(spark, folder), recipe.vocabulary(), recipe.LIMITS)
-    digests = pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
-    return packing.pack(digests, ["doc_id", "start"], recipe.LIMITS).select(*recipe.PIECE_COLUMNS)
+    packed = packing.pack_tightly(pieces, ["doc_id", "start"], recipe.LIMITS)
+    return packed.select(*recipe.PIECE_COLUMNS)
 
 
 def conversation_packing(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,15 +1,18 @@
 import random
+import zlib
 from collections import defaultdict
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from liftwise.llm import packing, recipe
 from liftwise.llm.packing import Limits
 from liftwise.llm.tokens import ID_TYPE, Vocabulary, tokenize
 from liftwise.session import scoped_settings
-from tests.llm.support import ODD_ROWS, corpus, odd_corpus, prose
+from tests.llm.support import ODD_ROWS, assert_extras_pass_through, corpus, odd_corpus, prose
 
 
 def encoder(vocabulary: Vocabulary):
@@ -65,6 +68,47 @@ def test_documents_survive_packing_with_little_padding(spark):
     assert assembled == {number: ids_of(*pieces) for number, pieces in sequences.items()}
 
 
+def test_documents_of_just_over_half_a_sequence_are_cut_to_close_the_gaps(spark):
+    generator, limits = random.Random(4), Limits(256, 16, 256)
+    texts = [" ".join(generator.choices(["one", "two", "three"], k=137)) for _ in range(400)]
+    pieces = packing.document_pieces(corpus(spark, texts), recipe.vocabulary(), limits)
+    rows = packing.pack_tightly(pieces, ["doc_id", "start"], limits, pool_pieces=200).collect()
+    sequences = valid_sequences(rows, limits)
+    assert sum(row.length for row in rows) >= 0.99 * limits.tokens * len(sequences)
+    assert all(row.ids_crc32 == zlib.crc32(row.token_ids) for row in rows)
+    assert all(row.length == row.loss_tokens == len(ids_of(row)) for row in rows)
+    documents, encode = grouped(rows, "doc_id", "start"), encoder(recipe.vocabulary())
+    for doc_id, text in enumerate(texts):
+        parts = documents[doc_id]
+        assert ids_of(*parts) == encode(text)
+        assert all(part.start == len(ids_of(*parts[:k])) for k, part in enumerate(parts))
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.integers(1, 20), min_size=1, max_size=60), st.integers(1, 25))
+def test_closing_gaps_places_every_token_once_within_the_limits(lengths, segments):
+    lengths, limits = np.array(lengths), Limits(24, segments, 20)
+    chosen, offsets = packing.fill_sequences(lengths, lengths, limits)
+    places = packing.close_gaps(lengths, chosen, offsets, limits, max_padding=0).tolist()
+    tokens, slots = defaultdict(list), defaultdict(list)
+    for piece, skipped, length, sequence, offset in places:
+        tokens[piece] += range(skipped, skipped + length)
+        slots[sequence] += range(offset, offset + length)
+    assert all(sorted(tokens[piece]) == list(range(size)) for piece, size in enumerate(lengths))
+    assert all(sorted(used) == list(range(min(len(used), 20))) for used in slots.values())
+    assert np.bincount([place[3] for place in places]).max() <= segments
+    assert len(slots) <= chosen.max() + 1
+    if segments >= 20:
+        assert len(slots) == -(-lengths.sum() // 20)
+
+
+def test_nothing_is_cut_while_padding_is_tolerable():
+    lengths, limits = np.full(200, 95), Limits(100, 8, 100)
+    placement = packing.fill_sequences(lengths, lengths, limits)
+    assert len(packing.close_gaps(lengths, *placement, limits, max_padding=0.06)) == 200
+    assert len(packing.close_gaps(lengths, *placement, limits, max_padding=0.04)) > 200
+
+
 def test_loss_heavy_pieces_are_paired_with_light_ones():
     loss = np.array([45] * 20 + [5] * 20)
     chosen, _ = packing.fill_sequences(np.full(40, 50), loss, Limits(100, 8, 50))
@@ -103,18 +147,21 @@ def test_only_the_assistant_bears_loss_in_conversations(spark):
     assert all(piece.loss_tokens == sum(piece.loss_mask) for piece in packed)
 
 
-def test_every_odd_row_is_an_example(spark):
-    docs = odd_corpus(spark, "offset", "length")
-    carry = ["doc_id", "row", "rank", "offset"]
+@pytest.mark.parametrize("pack", [packing.pack, packing.pack_tightly])
+def test_every_odd_row_is_an_example(spark, pack):
+    docs = odd_corpus(spark, "offset", "length", "piece", "skipped", "is_cut")
+    carry = [f"`{name}`" for name in docs.columns if name != "text"]
     pieces = packing.document_pieces(docs, recipe.vocabulary(), Limits(), carry)
-    rows = packing.pack(pieces, ["doc_id", "start"], Limits()).collect()
+    rows = pack(pieces, ["doc_id", "start"], Limits()).collect()
     valid_sequences(rows, Limits())
     encode = encoder(recipe.vocabulary())
     assert sum(row.start == 0 for row in rows) == len(ODD_ROWS)
     assert sum(row.length for row in rows) == sum(len(encode(text)) for _, text, _ in ODD_ROWS)
-    assert {(row.row, row.rank) for row in rows} == {("extra", "extra")}
+    assert_extras_pass_through(rows)
+    assert {(row.piece, row.skipped, row.is_cut) for row in rows} == {("extra",) * 3}
 
 
-def test_empty_table(spark):
+@pytest.mark.parametrize("pack", [packing.pack, packing.pack_tightly])
+def test_empty_table(spark, pack):
     pieces = packing.document_pieces(corpus(spark, []), recipe.vocabulary(), Limits())
-    assert packing.pack(pieces, ["doc_id", "start"], Limits()).collect() == []
+    assert pack(pieces, ["doc_id", "start"], Limits()).collect() == []

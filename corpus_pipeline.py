@@ -53,10 +53,8 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     rows = docs.select("doc_id", "text", place.alias("place"), example)
     carry = ["doc_id", "place", "example"]
     pieces = packing.document_pieces(rows, recipe.vocabulary(), recipe.LIMITS, carry)
-    packed = packing.pack(pieces, ["place", "example", "start"], recipe.LIMITS)
-    return packed.withColumn("ids_crc32", F.crc32("token_ids")).select(
-        *recipe.PIECE_COLUMNS, "example", "token_ids"
-    )
+    packed = packing.pack_tightly(pieces, ["place", "example", "start"], recipe.LIMITS)
+    return packed.select(*recipe.PIECE_COLUMNS, "example", "token_ids")
 
 
 STAGES = [

@@ -7,9 +7,9 @@ outburst does not hide it.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from itertools import pairwise
 
 import numpy as np
@@ -34,10 +34,18 @@ MAX_FEATURES = 2048
 NGRAM_SIZES = range(3, 8)
 PASSAGE_CHARACTERS = 2000
 
+_IS_ASCII_WORD = np.array([chr(code).isalnum() for code in range(128)])
+
 _BUCKET_BITS = 22
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _CHARACTERS_AT_ONCE = 1 << 18
 
+# Short texts are hashed together, in groups whose arrays still fit a processor's cache.
+_GROUP_CHARACTERS = 1 << 16
+
+# A small table of the features' leading bits rules out most n-grams before the large one is read.
+_SIEVE_SHIFT = 4
+
 # A feature must occur in so many texts, have this log-count ratio, and pass a G-test at p = 0.001.
 _MIN_TEXTS = 3
 _MIN_RATIO = 1.0
@@ -51,21 +59,46 @@ _L2_PENALTY = 3.0
 _SOLVER_STEPS = 50
 
 
-def _ngram_buckets(text: str) -> Iterator[np.ndarray]:
-    """The hashed n-grams of a whole text, in lower case and with one space between words."""
-    characters = np.frombuffer(f" {text.lower()} ".encode("utf-32-le"), "<u4")
-    is_word = np.strings.isalnum(characters.view("<U1"))
-    is_kept = is_word | np.append(True, is_word[:-1])
-    characters = np.where(is_word, characters, ord(" "))[is_kept]
+def _folded(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The texts' code points, in lower case with one space around words, and each text's end."""
+    padded = [f" {text.lower()} " for text in texts]
+    bounds = np.cumsum([0, *map(len, padded)])
+    characters = np.frombuffer("".join(padded).encode("utf-32-le"), "<u4")
+    is_word = _IS_ASCII_WORD.take(characters, mode="clip")
+    wide = np.flatnonzero(characters >= len(_IS_ASCII_WORD))
+    is_word[wide] = np.strings.isalnum(characters[wide].view("<U1"))
+    is_kept = is_word | np.append(False, is_word[:-1])
+    is_kept[bounds[:-1]] = True
+    kept = np.flatnonzero(is_kept)
+    return np.maximum(characters * is_word, ord(" ")).take(kept), kept.searchsorted(bounds[1:])
+
+
+def _ngram_buckets(characters: np.ndarray) -> Iterator[tuple[int, list[np.ndarray]]]:
+    """Each stretch's start, and per n-gram size the buckets of the n-grams that begin in it."""
     for start in range(0, len(characters), _CHARACTERS_AT_ONCE):
         part = characters[start : start + _CHARACTERS_AT_ONCE + NGRAM_SIZES[-1]].astype(np.uint64)
         hashes, buckets = np.zeros(len(part) + 1, np.uint64), []
         for size in range(1, NGRAM_SIZES.stop):
-            hashes = (hashes[:-1] + part[size - 1 :]) * _MULTIPLIER
-            hashes ^= hashes >> np.uint64(32)
+            hashes = hashes[:-1]
+            hashes += part[size - 1 :]
+            hashes *= _MULTIPLIER
+            hashes ^= hashes >> 32
             if size in NGRAM_SIZES:
-                buckets.append(hashes[:_CHARACTERS_AT_ONCE])
-        yield (np.concatenate(buckets) >> np.uint64(64 - _BUCKET_BITS)).view(np.int64)
+                buckets.append((hashes[:_CHARACTERS_AT_ONCE] >> (64 - _BUCKET_BITS)).view(np.int64))
+        yield start, buckets
+
+
+def _groups(texts: Iterable[tuple[int, str]]) -> Iterator[tuple[list[int], list[str]]]:
+    """Gather numbered texts until they have `_GROUP_CHARACTERS`: their numbers, and the texts."""
+    owners, group, size = [], [], 0
+    for owner, text in texts:
+        owners.append(owner)
+        group.append(text)
+        if (size := size + len(text) + 1) >= _GROUP_CHARACTERS:
+            yield owners, group
+            owners, group, size = [], [], 0
+    if group:
+        yield owners, group
 
 
 def _passages(text: str) -> Iterator[str]:
@@ -80,7 +113,8 @@ def _count_ngrams(examples: Batches) -> Iterator[pa.RecordBatch]:
     counts = np.zeros((3, 1 << _BUCKET_BITS), np.int64)
     for batch in examples:
         for text, label in zip(strings(batch["content"]), numbers(batch, "label")):
-            for buckets in _ngram_buckets(text):
+            for _, by_size in _ngram_buckets(_folded([text])[0]):
+                buckets = np.concatenate(by_size)
                 np.add.at(counts[label], buckets, 1)
                 counts[2, buckets] += 1
     for seen in np.array_split(np.flatnonzero(counts[2]), 16):
@@ -91,18 +125,36 @@ class _Features:
     """The chosen n-gram buckets and their log-count ratios."""
 
     def __init__(self, buckets: np.ndarray, ratios: np.ndarray):
-        self.buckets, self.ratios, self._numbers = buckets, ratios, None
-
-    def of(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        """The indexes and values of the features that a text has."""
-        if self._numbers is None:
-            self._numbers = np.zeros(1 << _BUCKET_BITS, np.min_scalar_type(len(self.buckets)))
-            self._numbers[self.buckets] = np.arange(len(self.buckets)) + 1
-        hits = (self._numbers[buckets] for buckets in _ngram_buckets(text))
-        counts = sum(np.bincount(hit[hit > 0] - 1, minlength=len(self.buckets)) for hit in hits)
-        present = np.flatnonzero(counts)
-        rates = counts[present] * _RATE_CHARACTERS / (len(text) + _LENGTH_PRIOR)
-        return present, np.log1p(rates) * self.ratios[present]
+        self.buckets, self.ratios = buckets, ratios
+
+    @cached_property
+    def _tables(self) -> tuple[np.ndarray, np.ndarray]:
+        """The sieve, and each bucket's feature index or -1. Every task builds its own."""
+        sieve = np.zeros(1 << (_BUCKET_BITS - _SIEVE_SHIFT), bool)
+        sieve[self.buckets >> _SIEVE_SHIFT] = True
+        indexes = np.full(1 << _BUCKET_BITS, -1, np.min_scalar_type(-1 - len(self.buckets)))
+        indexes[self.buckets] = np.arange(len(self.buckets))
+        return sieve, indexes
+
+    def of(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The text, index and value of every feature that the texts have, in that order."""
+        (sieve, indexes), (characters, ends) = self._tables, _folded(texts)
+        found, counts = [], []
+        for start, by_size in _ngram_buckets(characters):
+            hits = []
+            for size, buckets in zip(NGRAM_SIZES, by_size):
+                places = np.flatnonzero(sieve.take(buckets >> _SIEVE_SHIFT))
+                index, text = indexes[buckets[places]], ends.searchsorted(start + places, "right")
+                is_hit = (index >= 0) & (start + places + size <= ends[text])
+                hits.append((text << _BUCKET_BITS | index)[is_hit])
+            distinct, times = np.unique(np.concatenate(hits), return_counts=True)
+            found.append(distinct)
+            counts.append(times)
+        distinct, origin = np.unique(np.concatenate(found), return_inverse=True)
+        text, index = np.divmod(distinct, 1 << _BUCKET_BITS)
+        lengths = np.array(list(map(len, texts))) + _LENGTH_PRIOR
+        rates = np.bincount(origin, np.concatenate(counts)) * _RATE_CHARACTERS / lengths[text]
+        return text, index, np.log1p(rates) * self.ratios[index]
 
 
 def _choose_features(examples: DataFrame, max_features: int, work: str) -> _Features:
@@ -137,7 +189,12 @@ def _choose_features(examples: DataFrame, max_features: int, work: str) -> _Feat
 def _feature_vectors(features: _Features, examples: Batches) -> Iterator[pa.RecordBatch]:
     """Each example's label and features, in the layout of a sparse MLlib vector."""
     for batch in filter(len, examples):
-        indices, values = zip(*map(features.of, strings(batch["content"])))
+        indices, values = [], []
+        for _, texts in _groups(enumerate(strings(batch["content"]))):
+            text, index, value = features.of(texts)
+            cuts = text.searchsorted(range(1, len(texts)))
+            indices += np.split(index, cuts)
+            values += np.split(value, cuts)
         layout = {
             "type": np.zeros(len(batch), np.int8),
             "size": np.full(len(batch), len(features.buckets), np.int32),
@@ -156,17 +213,22 @@ class ToxicityModel:
     weights: np.ndarray
     intercept: float
 
-    def score(self) -> Column:
-        """The chance, from 0 to 1, that the most suspect passage of `text` is toxic."""
+    def chances(self, texts: pa.Array) -> np.ndarray:
+        """For each binary text, the chance that its most suspect passage is toxic."""
+        passages = ((k, part) for k, text in enumerate(strings(texts)) for part in _passages(text))
+        worst = np.full(len(texts), -np.inf)
+        for owners, group in _groups(passages):
+            passage, index, value = self.features.of(group)
+            margins = np.bincount(passage, self.weights[index] * value, len(group))
+            np.maximum.at(worst, owners, margins)
+        return np.exp(-np.logaddexp(0, -(self.intercept + worst)))
 
-        def margin(text: str) -> float:
-            present, values = self.features.of(text)
-            return self.intercept + self.weights[present] @ values
+    def score(self) -> Column:
+        """The `chances` of the column `text`, from 0 to 1."""
 
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
-            margins = np.array([max(map(margin, _passages(text))) for text in strings(texts)])
-            return pa.array(np.exp(-np.logaddexp(0, -margins)))
+            return pa.array(self.chances(texts))
 
         return toxicity(text_bytes())
 

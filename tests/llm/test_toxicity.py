@@ -1,5 +1,7 @@
 import random
+from copy import deepcopy
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -42,6 +44,15 @@ def test_an_outburst_is_found_anywhere_in_a_long_text(spark, model):
     assert toxicity.drop_toxic(corpus(spark, texts), model).collect() == []
 
 
+def test_a_score_does_not_depend_on_the_texts_beside_it(model):
+    generator = random.Random(4)
+    texts = ["grob", "nik", "", "zwilch", "?", "İ" * 3000, "fnargle", "ka"]
+    texts += [text_of(generator, i % 3 == 0, generator.randint(0, 900)) for i in range(80)]
+    texts, local = pa.array(texts).cast(pa.binary()), deepcopy(model)
+    alone = [local.chances(texts[k : k + 1])[0] for k in range(len(texts))]
+    assert local.chances(texts).tolist() == pytest.approx(alone, rel=1e-12)
+
+
 def test_odd_rows(spark, model):
     rows = toxicity.score_toxicity(odd_corpus(spark, "score"), model).collect()
     assert len(rows) == len(ODD_ROWS)

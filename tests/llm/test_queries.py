@@ -13,7 +13,7 @@ import pytest
 
 from liftwise.llm import queries, queries_sql, recipe
 from tests.llm.test_neighbours import answers, brute_force
-from tests.llm.test_packing import encoder, valid_sequences
+from tests.llm.test_packing import encoder, grouped, valid_sequences
 from tests.llm.test_sharding import balanced_shards
 from tests.llm.test_simhash import all_pairs_components, plain_simhash
 from tests.support import assert_rows
@@ -84,15 +84,20 @@ def test_linked_shards(spark, small_folder, texts):
 
 
 def test_sequence_packing(spark, small_folder, texts):
-    encode, expected = encoder(recipe.vocabulary()), []
+    rows = queries.sequence_packing(spark, small_folder).collect()
+    encode, documents, expected = encoder(recipe.vocabulary()), grouped(rows, "doc_id", "start"), []
     for doc_id, text in texts.items():
         ids = np.array(encode(text), "<u4")
-        for start in range(0, len(ids), 2048):
-            piece = ids[start : start + 2048]
+        starts = sorted({*range(0, len(ids), 2048), *(row.start for row in documents[doc_id])})
+        for start, piece in zip(starts, np.split(ids, starts[1:])):
             expected.append((doc_id, start, len(piece), zlib.crc32(piece), len(ids)))
-    rows = queries.sequence_packing(spark, small_folder).collect()
     assert_rows([row[:5] for row in rows], expected)
-    assert sum(row.length for row in rows) > 0.97 * 2048 * len({row.sequence_id for row in rows})
+    sequences = grouped(rows, "sequence_id", "offset")
+    for pieces in sequences.values():
+        *offsets, total = np.cumsum([0] + [piece.length for piece in pieces])
+        assert [piece.offset for piece in pieces] == offsets and total <= 2048
+    assert min(row.length for row in rows) > 0
+    assert sum(row.length for row in rows) >= 0.99 * 2048 * len(sequences)
 
 
 def test_conversation_packing(spark, small_folder):

@@ -1,17 +1,23 @@
 """Line deduplication by content-defined chunks.
 
 A rolling hash over the hashes of the last few lines decides where a chunk ends. The decision looks
-at nearby lines only, so a repeated passage is cut at the same places wherever it stands, and its
-chunks can be found by grouping.
+at nearby lines only, so a long repeat is cut at the same places wherever it stands, and grouping
+leaves one copy of each of its chunks. Short repeats, and the edges of long ones, share a chunk with
+other lines. To find those too, the distinct chunks are cut again at every line, into overlapping
+passages of `min_lines` lines. Every repeat is a union of such passages, so none is missed.
+
+Lengths and positions count only lines that are not blank. A blank line belongs to the line before
+it, or to the first line if it opens the text.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from liftwise.llm.corpus import let, one_row_per_id, whole_text
+from liftwise.llm.corpus import let, one_row_per_id, store, whole_text
 
 # The rolling hash is a polynomial in this base modulo this prime; no step overflows 64 bits.
 _BASE = 1_000_003
@@ -20,13 +26,60 @@ _MODULUS = 2**31 - 1
 _BLANKS = " \t\v\f\r"
 
 
+def _range(count: Column) -> Column:
+    return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array())
+
+
+def _map_spans(bounds: Column, body: Callable[[Column, Column], Column]) -> Column:
+    """Apply `body` to each two neighbouring bounds."""
+    return F.transform(_range(F.size(bounds) - 1), lambda at: body(bounds[at], bounds[at + 1]))
+
+
+@dataclass(frozen=True)
+class _Lines:
+    """All lines of a text, and the indexes of those that are not blank."""
+
+    every: Column
+    filled: Column
+
+    @property
+    def count(self) -> Column:
+        """The number of positions. A text of blank lines has one."""
+        return F.greatest(F.size(self.filled), F.lit(1))
+
+    def content(self, start: Column, end: Column) -> Column:
+        """The text from `start` to before `end`, with the blank lines inside it but not around."""
+        first, last = self.filled[start], self.filled[F.least(end, self.count) - 1]
+        return F.array_join(F.slice(self.every, first + 1, last - first + 1), "\n")
+
+    def with_blanks(self, start: Column, end: Column) -> Column:
+        """The lines from `start` to before `end`, with all blank lines that belong to them."""
+
+        def index(position: Column) -> Column:
+            found = F.coalesce(F.get(self.filled, position), F.size(self.every))
+            return F.when(position == 0, 0).otherwise(found)
+
+        return F.slice(self.every, index(start) + 1, index(end) - index(start))
+
+
+def _with_lines(text: Column, body: Callable[[_Lines], Column]) -> Column:
+    """Split a text once and hand its lines to `body`."""
+
+    def index(every: Column) -> Column:
+        indexes = _range(F.size(every))
+        filled = F.filter(indexes, lambda at: F.btrim(every[at], F.lit(_BLANKS)) != "")
+        return let(filled, lambda filled: body(_Lines(every, filled)))
+
+    return let(F.split(text, "\n"), index)
+
+
 @dataclass(frozen=True)
 class Chunking:
     """Where chunks end. The defaults give chunks of four lines on average.
 
     A line is a candidate if the rolling hash of the `window` lines that end with it is a multiple
     of `divisor`. It ends a chunk unless another candidate or an end of the text is so close that a
-    chunk could have fewer than `min_lines` lines.
+    chunk could have fewer than `min_lines` lines. Only `min_lines` bears on what text is removed.
     """
 
     window: int = 2
@@ -46,90 +99,191 @@ class Chunking:
 
         return F.transform(hashes, is_candidate)
 
-    def _bounds(self, candidates: Column) -> Column:
-        """The number of lines before each chunk, followed by the number of all lines."""
+    def _cuts(self, candidates: Column) -> Column:
         lines = F.size(candidates)
 
-        def is_bound(count: Column) -> Column:
+        def is_cut(count: Column) -> Column:
             cuts = count.between(self.min_lines, lines - self.min_lines)
             cuts &= F.get(candidates, count - 1)
             for age in range(2, self.min_lines + 1):
                 cuts &= ~F.get(candidates, count - age)
-            return (count == 0) | (count == lines) | cuts
+            return cuts
 
-        return F.filter(F.sequence(F.lit(0), lines), is_bound)
+        return F.filter(_range(lines), is_cut)
+
+    def bounds(self, lines: _Lines) -> Column:
+        """The number of lines before each chunk, followed by the number of all lines."""
+        hashes = F.transform(
+            lines.filled, lambda at: F.pmod(F.xxhash64(lines.every[at]), F.lit(_MODULUS))
+        )
+        cuts = let(let(hashes, self._candidates), self._cuts)
+        return F.concat(F.array(F.lit(0)), cuts, F.array(lines.count))
 
     def chunks(self, text: Column) -> Column:
         """The text as an array of chunks, each an array of lines."""
 
-        def cut(lines: Column) -> Column:
-            hashes = F.transform(lines, lambda line: F.pmod(F.xxhash64(line), F.lit(_MODULUS)))
-            return let(
-                let(let(hashes, self._candidates), self._bounds),
-                lambda bounds: F.transform(
-                    F.slice(bounds, 2, F.size(bounds) - 1),
-                    lambda end, index: F.slice(lines, bounds[index] + 1, end - bounds[index]),
-                ),
-            )
+        def cut(lines: _Lines) -> Column:
+            return let(self.bounds(lines), lambda bounds: _map_spans(bounds, lines.with_blanks))
 
-        return let(F.split(text, "\n"), cut)
+        return _with_lines(text, cut)
 
-    def is_removable(self, chunk: Column) -> Column:
-        """Whether a chunk has at least `min_lines` lines that are not blank."""
-        filled = F.filter(chunk, lambda line: F.btrim(line, F.lit(_BLANKS)) != "")
-        return F.size(filled) >= self.min_lines
+    def passage_starts(self, lines: _Lines) -> Column:
+        """The positions from which at least `min_lines` lines are left."""
+        return _range(F.size(lines.filled) - self.min_lines + 1)
 
+    def passage(self, lines: _Lines, start: Column) -> Column:
+        """The text of the `min_lines` lines from `start` on."""
+        return lines.content(start, start + self.min_lines)
 
-def _surviving_chunks(docs: DataFrame, chunking: Chunking, keep_first: bool) -> DataFrame:
-    """Per document, the indexes of the removable chunks that stay.
+    def passages(self, text: Column) -> Column:
+        """All passages of a text, in order."""
 
-    Chunks are grouped by their bytes. Listing the survivors rather than the repeats takes one row
-    per distinct chunk, so even the most common chunk is reduced before the shuffle and never
-    joined.
-    """
+        def cut(lines: _Lines) -> Column:
+            return F.transform(self.passage_starts(lines), lambda start: self.passage(lines, start))
+
+        return _with_lines(text, cut)
+
+
+def _starts_per_document(places: DataFrame, name: str) -> DataFrame:
+    lists = places.groupBy("doc_id").agg(F.collect_list("start").alias(name))
+    # The lists compress so well that their size on disk would invite too large a broadcast.
+    return store(lists, f"{name}-passages").hint("shuffle_hash")
+
+
+def _listed(name: str) -> Column:
+    return F.coalesce(name, F.array())
+
+
+def _unique_passages(docs: DataFrame, chunking: Chunking) -> DataFrame:
+    """Per document, the passages whose hash occurs once, and which thus cannot repeat."""
     places = (
-        docs.select("doc_id", F.posexplode(chunking.chunks(whole_text())).alias("index", "lines"))
-        .where(chunking.is_removable(F.col("lines")))
-        .withColumn("chunk", F.array_join("lines", "\n"))
-        .groupBy(F.xxhash64("chunk").alias("sort_key"), "chunk")
-        .agg(F.min(F.struct("doc_id", "index")).alias("first"), F.count("*").alias("copies"))
+        docs.select("doc_id", F.posexplode(chunking.passages(whole_text())).alias("start", "text"))
+        .groupBy(F.xxhash64("text"))
+        .agg(*(F.min(name).alias(name) for name in ("doc_id", "start")), F.count("*").alias("n"))
+    )
+    return _starts_per_document(places.where(F.col("n") == 1), "unique")
+
+
+def _suspect_chunks(lines: _Lines, chunking: Chunking, unique: Column) -> Column:
+    """Start and text of the chunks in which a passage starts that is not known to be unique.
+
+    A chunk's text reaches into the next one as far as its last passage does.
+    """
+
+    def chunk(start: Column, end: Column) -> Column:
+        text = lines.content(start, end + chunking.min_lines - 1)
+        return F.struct(start.alias("start"), text.alias("text"))
+
+    def select(bounds: Column) -> Column:
+        sizes = _map_spans(bounds, lambda start, end: end - start)
+        chunk_at = F.flatten(F.transform(sizes, lambda size, index: F.array_repeat(index, size)))
+        starts = F.array_except(chunking.passage_starts(lines), unique)
+        indexes = let(chunk_at, lambda chunk_at: F.transform(starts, lambda at: chunk_at[at]))
+        return F.transform(F.array_distinct(indexes), lambda at: chunk(bounds[at], bounds[at + 1]))
+
+    return let(chunking.bounds(lines), select)
+
+
+def _distinct_texts(places: DataFrame) -> DataFrame:
+    """Group texts by their bytes, each with its `first` place and its number of `copies`."""
+    return places.groupBy(F.xxhash64("text").alias("sort_key"), "text").agg(
+        F.min(F.struct("doc_id", "start")).alias("first"), F.sum("copies").alias("copies")
+    )
+
+
+def _surviving_passages(
+    docs: DataFrame, unique: DataFrame, chunking: Chunking, keep_first: bool
+) -> DataFrame:
+    """Per document, the passages of suspect chunks that are no repeats.
+
+    Listing the survivors rather than the repeats takes one row per distinct passage, so even the
+    most common one is reduced before the shuffle and never joined.
+    """
+    suspects = _with_lines(
+        whole_text(), lambda lines: _suspect_chunks(lines, chunking, _listed("unique"))
+    )
+    chunks = (
+        docs.select("doc_id", "text")
+        .join(unique, "doc_id", "left")
+        .select("doc_id", F.inline(suspects), F.lit(1).alias("copies"))
+    )
+    passages = F.posexplode(chunking.passages(F.col("text"))).alias("offset", "text")
+    places = _distinct_texts(
+        _distinct_texts(chunks)
+        .select("first.*", "copies", passages)
+        .withColumn("start", F.col("start") + F.col("offset"))
     )
     survivors = places if keep_first else places.where(F.col("copies") == 1)
-    return survivors.groupBy("first.doc_id").agg(F.collect_list("first.index").alias("survivors"))
+    return _starts_per_document(survivors.select("first.*"), "survivors")
+
+
+def _shifted(positions: Column, distance: int) -> Column:
+    return F.transform(positions, lambda position: position + distance)
+
+
+def _repeated_lines(lines: _Lines, chunking: Chunking, unique: Column, survivors: Column) -> Column:
+    """The positions that a repeated passage covers."""
+    suspects = F.array_except(chunking.passage_starts(lines), F.concat(unique, survivors))
+
+    # A copy that overlaps the first one, as in a run of equal lines, would take part of it along.
+    def overlapping(distance: int) -> Column:
+        return F.filter(
+            F.array_intersect(suspects, _shifted(survivors, distance)),
+            lambda at: chunking.passage(lines, at) == chunking.passage(lines, at - distance),
+        )
+
+    repeats = reduce(F.array_except, map(overlapping, range(1, chunking.min_lines)), suspects)
+    covered = F.transform(repeats, lambda at: F.sequence(at, at + chunking.min_lines - 1))
+    return F.array_distinct(F.flatten(covered))
+
+
+def _without(lines: _Lines, chunking: Chunking, removed: Column) -> Column:
+    """The text without the lines at the `removed` positions, and the counts."""
+    kept = F.array_except(_range(lines.count), removed)
+    edges = (F.array_except(run, _shifted(run, 1)) for run in (kept, removed))
+    bounds = F.array_distinct(F.concat(chunking.bounds(lines), *edges))
+
+    def results(left: Column, bounds: Column) -> Column:
+        counts = {
+            "n_lines": F.size(lines.every),
+            "n_removed_lines": F.size(lines.every) - F.size(left),
+            "n_chunks": F.size(bounds) - 1,
+            "n_removed_chunks": F.size(F.array_intersect(bounds, removed)),
+        }
+        longs = (count.cast("long").alias(name) for name, count in counts.items())
+        return F.struct(F.array_join(left, "\n").alias("text"), *longs)
+
+    left = F.flatten(F.transform(kept, lambda at: lines.with_blanks(at, at + 1)))
+    return let(left, lambda left: let(bounds, lambda bounds: results(left, bounds)))
 
 
 def remove_repeated_chunks(
     docs: DataFrame, chunking: Chunking = Chunking(), keep_first: bool = True
 ) -> DataFrame:
-    """Remove from `text` the multi-line chunks that occur, byte for byte, more than once.
+    """Remove from `text` every run of `min_lines` or more lines that repeats, byte for byte.
 
-    With `keep_first`, the first copy in the document with the smallest id stays. Lines end at
-    `\\n`; single lines and blank lines are never removed on their own. The counts `n_lines`,
-    `n_removed_lines`, `n_chunks` and `n_removed_chunks` are added.
+    With `keep_first`, only runs that occur earlier go: in the same document or one with a smaller
+    id. Lines end at `\\n`; single lines and blank lines are never removed on their own. The counts
+    `n_lines`, `n_removed_lines`, `n_chunks` and `n_removed_chunks` are added. The first two include
+    blank lines; for the others, a chunk also ends where a removed run starts or ends.
 
     Every document is returned, with an empty text if nothing is left. A null text is one empty
     line. Rows that repeat an id count once, rows without one are left out, and other columns pass
     through unless a result has their name.
     """
     docs = one_row_per_id(docs)
-    chunks = F.col("chunks")
-    exempt = F.filter(
-        F.sequence(F.lit(0), F.size(chunks) - 1),
-        lambda index: ~chunking.is_removable(chunks[index]),
-    )
-    staying = F.sort_array(F.concat(exempt, F.coalesce("survivors", F.array())))
+    unique = _unique_passages(docs, chunking)
+
+    def rebuild(lines: _Lines) -> Column:
+        repeated = _repeated_lines(lines, chunking, _listed("unique"), _listed("survivors"))
+        return let(repeated, lambda removed: _without(lines, chunking, removed))
+
     rebuilt = (
         docs.select("doc_id", F.struct("*").alias("row"))
-        .join(_surviving_chunks(docs, chunking, keep_first), "doc_id", "left")
-        .select("row", "survivors", chunking.chunks(whole_text("row.text")).alias("chunks"))
-        .withColumn("kept", F.transform(staying, lambda index: chunks[index]))
+        .join(unique, "doc_id", "left")
+        .join(_surviving_passages(docs, unique, chunking, keep_first), "doc_id", "left")
+        .select("row", _with_lines(whole_text("row.text"), rebuild).alias("results"))
     )
-    results = {
-        "text": F.array_join(F.flatten("kept"), "\n"),
-        "n_lines": F.size(F.flatten(chunks)).cast("long"),
-        "n_removed_lines": (F.size(F.flatten(chunks)) - F.size(F.flatten("kept"))).cast("long"),
-        "n_chunks": F.size(chunks).cast("long"),
-        "n_removed_chunks": (F.size(chunks) - F.size("kept")).cast("long"),
-    }
+    results = {name: F.col("results")[name] for name in rebuilt.select("results.*").columns}
     row = reduce(lambda row, result: row.withField(*result), results.items(), F.col("row"))
     return rebuilt.select(row.alias("row")).select("row.*")

@@ -41,7 +41,7 @@ def html_main_text(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without the multi-line chunks that occur earlier in the corpus."""
+    """Every document without the runs of two or more lines that occur earlier in the corpus."""
     return line_chunks.remove_repeated_chunks(_documents(spark, folder))
 
 

@@ -1,5 +1,5 @@
 import random
-from collections import Counter
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -24,6 +24,31 @@ def chunks_of(spark, texts, chunking=Chunking()) -> list[list[tuple]]:
     return [list(map(tuple, row[0])) for row in cut.collect()]
 
 
+def deduplicated(spark, texts, *options) -> list:
+    return sorted(remove_repeated_chunks(corpus(spark, texts), *options).collect())
+
+
+def scan(texts, keep_first: bool, length: int = 2) -> list[tuple[str, int]]:
+    """What is left of each text and how many lines go, from comparing the runs at every line."""
+    split = [text.split("\n") for text in texts]
+    places, removed = defaultdict(list), defaultdict(set)
+    for doc, every in enumerate(split):
+        filled = [index for index, line in enumerate(every) if line.strip()]
+        edges = [0, *filled[1:], len(every)]
+        for start in range(len(filled) - length + 1):
+            run = tuple(every[filled[start] : filled[start + length - 1] + 1])
+            places[run].append((doc, edges[start], edges[start + length]))
+    for copies in places.values():
+        first_doc, _, first_end = copies[0]
+        for doc, start, end in copies:
+            if (doc, start) >= (first_doc, first_end) if keep_first else len(copies) > 1:
+                removed[doc].update(range(start, end))
+    return [
+        ("\n".join(x for at, x in enumerate(every) if at not in removed[doc]), len(removed[doc]))
+        for doc, every in enumerate(split)
+    ]
+
+
 @pytest.mark.parametrize("chunking", [Chunking(), Chunking(window=3, divisor=4, min_lines=3)])
 def test_boundaries_do_not_shift_with_what_precedes_a_passage(spark, chunking):
     generator = random.Random(1)
@@ -45,15 +70,7 @@ def test_equals_a_scan_through_the_corpus(spark, keep_first):
         "\n".join(sum(generator.choices(passages, k=3), lines(generator, number % 4)))
         for number in range(60)
     ]
-    cut = chunks_of(spark, texts)
-    copies, seen, expected = Counter(chunk for chunks in cut for chunk in chunks), set(), []
-    for text, chunks in zip(texts, cut):
-        kept = []
-        for chunk in chunks:
-            is_repeat = chunk in seen if keep_first else copies[chunk] > 1
-            kept += [] if is_repeat and sum(map(bool, chunk)) >= 2 else chunk
-            seen.add(chunk)
-        expected.append(("\n".join(kept), text.count("\n") + 1 - len(kept)))
+    expected = scan(texts, keep_first)
 
     with no_python_or_cross_joins(spark):
         rows = sorted(remove_repeated_chunks(corpus(spark, texts), keep_first=keep_first).collect())
@@ -61,6 +78,38 @@ def test_equals_a_scan_through_the_corpus(spark, keep_first):
     assert sum(row.n_removed_lines for row in rows) > sum(row.n_lines for row in rows) / 2
 
 
+def test_passages_of_two_to_ten_lines_inside_unique_text_go_whole(spark):
+    generator = random.Random(3)
+    passages = [lines(generator, length) for length in range(2, 11) for _ in range(20)]
+    parts = [
+        (lines(generator, generator.randint(1, 6)), passage, lines(generator, 3))
+        for passage in passages * 2
+    ]
+    texts = ["\n".join(before + passage + after) for before, passage, after in parts]
+    around = ["\n".join(before + after) for before, _, after in parts]
+    rows = deduplicated(spark, texts)
+    assert [row.text for row in rows] == texts[: len(passages)] + around[len(passages) :]
+    for row in rows:
+        assert bool(row.n_removed_chunks) == bool(row.n_removed_lines)
+        assert row.n_removed_chunks < row.n_chunks <= row.n_lines
+
+
+@pytest.mark.parametrize("keep_first, min_lines", [(True, 2), (True, 3), (False, 3)])
+def test_overlapping_repeats_equal_a_scan(spark, keep_first, min_lines):
+    generator = random.Random(4)
+    few = lines(generator, 9) + ["", " \r"]
+    texts = ["x\nx\nx", "y\n" * 7, "a\nb\n" * 5]
+    texts += ["\n".join(generator.choices(few, k=generator.randint(1, 20))) for _ in range(80)]
+    rows = deduplicated(spark, texts, Chunking(min_lines=min_lines), keep_first)
+    assert [(row.text, row.n_removed_lines) for row in rows] == scan(texts, keep_first, min_lines)
+
+
+def test_equal_hashes_do_not_make_a_repeat(spark, monkeypatch):
+    monkeypatch.setattr(F, "xxhash64", lambda text: F.length(text).cast("long"))
+    rows = deduplicated(spark, ["a\nb\nc", "d\ne\nf", "g\nb\nc"])
+    assert [row.text for row in rows] == ["a\nb\nc", "d\ne\nf", "g"]
+
+
 def test_odd_rows(spark):
     rows = remove_repeated_chunks(odd_corpus(spark, "n_lines")).collect()
     assert sorted((row.doc_id, row.text) for row in rows) == sorted((ODD_TEXTS | {5: ""}).items())

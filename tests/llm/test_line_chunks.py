@@ -110,6 +110,20 @@ def test_equal_hashes_do_not_make_a_repeat(spark, monkeypatch):
     assert [row.text for row in rows] == ["a\nb\nc", "d\ne\nf", "g"]
 
 
+@pytest.mark.parametrize("gap", ["\n\n", "\n \t\n\n"])
+def test_exact_copies_with_blank_lines_between_paragraphs_go_whole(spark, gap):
+    generator = random.Random(5)
+    texts = [gap.join(lines(generator, count)) for count in range(2, 30)]
+    texts.append(gap + gap.join(lines(generator, 5)) + gap)
+    assert [row.text for row in deduplicated(spark, texts * 2)] == texts + [""] * len(texts)
+
+
+def test_blank_lines_do_not_move_boundaries(spark):
+    paragraphs = lines(random.Random(6), 60)
+    tight, spaced = chunks_of(spark, ["\n".join(paragraphs), "\n\n".join(paragraphs)])
+    assert [chunk[::2] for chunk in spaced] == tight
+
+
 def test_odd_rows(spark):
     rows = remove_repeated_chunks(odd_corpus(spark, "n_lines")).collect()
     assert sorted((row.doc_id, row.text) for row in rows) == sorted((ODD_TEXTS | {5: ""}).items())

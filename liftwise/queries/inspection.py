@@ -22,7 +22,7 @@ def users_preview(spark: SparkSession, folder: str) -> DataFrame:
 
 def data_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Missing values, repeated ids, unknown users and implausible rows in the three inputs."""
-    data = Warehouse(spark, folder)
+    data = Warehouse(spark, folder).sized_for(USERS_TABLE, EVENTS_TABLE, PAYMENTS_TABLE)
     checks = {
         USERS_TABLE: quality.check_users(data.users),
         EVENTS_TABLE: quality.check_events(data.events, data.users),

@@ -36,6 +36,19 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def sibling_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session on the same cluster, with the caller's SQL settings and these on top.
+
+    Frames read through it keep the settings whenever they run, and the caller's stay untouched.
+    """
+    sibling = spark.newSession()
+    inherited = sibling.conf.getAll
+    for key, value in {**spark.conf.getAll, **settings}.items():
+        if inherited.get(key) != value:
+            sibling.conf.set(key, value)
+    return sibling
+
+
 @contextmanager
 def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings inside the block and give the caller's own back afterwards."""

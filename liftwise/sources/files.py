@@ -28,6 +28,11 @@ class Folder:
         matches = self._files.globStatus(self._child(pattern))
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
+    def size(self, pattern: str) -> int:
+        """The bytes in all entries that match a glob pattern, with everything in them."""
+        matches = self._files.globStatus(self._child(pattern)) or []
+        return sum(self._files.getContentSummary(entry.getPath()).getLength() for entry in matches)
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._child(name))
         try:

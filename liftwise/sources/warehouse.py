@@ -5,7 +5,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from liftwise.session import sibling_session
+from liftwise.sizing import task_settings
 from liftwise.sources import schemas
+from liftwise.sources.files import Folder
 
 USERS_TABLE = "app_users"
 EVENTS_TABLE = "app_events"
@@ -26,6 +29,15 @@ class Warehouse:
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         return reader.parquet(f"{self.folder}/{name}.parquet")
 
+    def sized_for(self, *names: str) -> "Warehouse":
+        """The same tables, read so that the number of tasks grows with the named ones.
+
+        For work that holds about one entry per row, such as telling events apart by id.
+        """
+        files = Folder(self.spark, self.folder)
+        settings = task_settings(self.spark, sum(files.size(f"{name}.parquet") for name in names))
+        return Warehouse(sibling_session(self.spark, settings), self.folder)
+
     @property
     def users(self) -> DataFrame:
         """One row per registered user; `user_id` is unique and never null."""

@@ -46,5 +46,5 @@ def approx_heavy_users(spark: SparkSession, folder: str) -> DataFrame:
 
 def event_volume_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """Each platform's daily events of each kind, with an alert where they are unusual."""
-    data = Warehouse(spark, folder)
+    data = Warehouse(spark, folder).sized_for(USERS_TABLE, EVENTS_TABLE)
     return anomalies.flag_anomalies(anomalies.daily_volumes(data.users, data.events))

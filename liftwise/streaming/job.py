@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from liftwise.session import is_local, scoped_settings
+from liftwise.sizing import task_settings
 from liftwise.sources.arrivals import equal_periods
 from liftwise.sources.files import Folder
 from liftwise.sources.schemas import DELIVERED_EVENTS, DELIVERED_PAYMENTS
@@ -23,6 +24,9 @@ _ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStorePro
 # Readers of a result have this many batches to finish before its files may go.
 KEPT_VERSIONS = 30
 
+# About what an event or a payment takes in Parquet.
+_STORED_ROW_BYTES = 18
+
 _SCHEMAS = {"events": DELIVERED_EVENTS, "payments": DELIVERED_PAYMENTS}
 
 
@@ -155,8 +159,15 @@ class StreamJob(ABC):
 
         One pass cuts the history into periods, by default as many as its size calls for, which are
         moved into the landing folders between batches. After a stop, the same call goes on where it
-        left off. A call that runs through removes the copy of the history that it made.
+        left off. A call that runs through removes the copy of the history that it made. The number
+        of tasks, in that pass and in the batches, grows with the history.
         """
+        size = _STORED_ROW_BYTES * sum(rows.count() for rows in history)
+        with scoped_settings(self.spark, task_settings(self.spark, size)):
+            self._replay(history, batches)
+        return self.result()
+
+    def _replay(self, history: Sequence[DataFrame], batches: int | None) -> None:
         backlog = Backlog(self.spark, self.folder)
         if not backlog.exists():
             self._fill(backlog, history, batches)
@@ -172,7 +183,6 @@ class StreamJob(ABC):
         finally:
             query.stop()
         backlog.remove_own_parts()
-        return self.result()
 
     def _merge_and_compact(self, batch: DataFrame, draft: Draft) -> None:
         self.merge(batch, draft)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from liftwise.models import journey_chain
 from liftwise.operators import funnel, journeys, sessions, sql_reports
-from liftwise.sources.warehouse import Warehouse
+from liftwise.sources.warehouse import EVENTS_TABLE, Warehouse
 from liftwise.vocabulary import STAGE_EVENTS
 
 
@@ -69,4 +69,4 @@ def purchase_reach_probability(spark: SparkSession, folder: str) -> DataFrame:
 
 def user_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Every session in the stored event log, late events included."""
-    return sessions.sessions(Warehouse(spark, folder).events)
+    return sessions.sessions(Warehouse(spark, folder).sized_for(EVENTS_TABLE).events)

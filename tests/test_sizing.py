@@ -33,6 +33,7 @@ def large_folder(awkward_folder, monkeypatch) -> str:
         "data_quality_report",
         "event_volume_anomalies",
         "stream_hourly_stage_counts",
+        "user_sessions",
     ],
 )
 def test_shuffles_widen_with_the_input_and_nothing_is_broadcast_on_a_guess(

@@ -44,18 +44,25 @@ def _salt_count(rows_per_key: DataFrame) -> Column:
 
 
 def salted_join(
-    facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner", counted_in: str | None = None
+    facts: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str = "inner",
+    counted_in: str | None = None,
+    may_be_hot: Column | None = None,
 ) -> DataFrame:
     """An inner or left join that spreads the facts of each hot key over many tasks.
 
     Hot keys are found by sketching the facts, unless the lookup's column `counted_in` already has
     each key's number of facts. Only their lookup rows are copied. Facts with a null key match
-    nothing, and are spread as well.
+    nothing, and are spread as well. A caller that can rule out most facts gives the condition
+    `may_be_hot` for the rest, and only those are sketched.
 
     The salt is the input partition. Unlike a random number or a row position it stays the same
     when a task is retried, and unlike a hash it separates equal rows.
     """
-    counts = lookup if counted_in else frequent_keys(facts, key)
+    suspects = facts if may_be_hot is None else facts.where(may_be_hot)
+    counts = lookup if counted_in else frequent_keys(suspects, key)
     salts = _salt_count(counts.select(key, counted_in or "approx_rows"))
     origin = F.spark_partition_id()
     facts = facts.withColumn("_salt", F.when(F.isnull(key), origin).otherwise(origin % salts))

@@ -44,8 +44,12 @@ def _moments(events: DataFrame, pause: timedelta) -> DataFrame:
 
 
 def event_spans(events: DataFrame, pause: timedelta = LONGEST_PAUSE) -> DataFrame:
-    """The span from a user's first to their last event in each slot."""
-    return _unite(_moments(events, pause), ["slot"]).drop("slot")
+    """The span from a user's first to their last event in each slot.
+
+    `deliveries` counts its rows that have an id, repeats included.
+    """
+    deliveries = F.count("event_id").alias("deliveries")
+    return _unite(_moments(events, pause), ["slot"], deliveries).drop("slot")
 
 
 def _with_opening(spans: DataFrame, pause: timedelta) -> DataFrame:
@@ -59,26 +63,50 @@ def _with_opening(spans: DataFrame, pause: timedelta) -> DataFrame:
 
 def merge_spans(spans: DataFrame, pause: timedelta = LONGEST_PAUSE) -> DataFrame:
     """Unite each user's spans that overlap or lie within a pause of each other."""
-    return _unite(_with_opening(spans, pause), ["opened_at"]).drop("opened_at")
+    # The spans are in order already, so a window needs less memory than a grouping's hash tables.
+    in_order = Window.partitionBy("user_id", "opened_at").orderBy("session_start")
+    session = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    united = _with_opening(spans, pause).select(
+        "user_id",
+        "session_start",
+        F.max("session_end").over(session).alias("session_end"),
+        F.sum("deliveries").over(session).alias("deliveries"),
+        F.bool_or("has_purchase").over(session).alias("has_purchase"),
+        (F.row_number().over(in_order) == 1).alias("is_first"),
+    )
+    return united.where("is_first").drop("is_first")
 
 
 def with_event_counts(
-    spans: DataFrame, events: DataFrame, pause: timedelta = LONGEST_PAUSE
+    spans: DataFrame,
+    events: DataFrame,
+    pause: timedelta = LONGEST_PAUSE,
+    may_be_hot: Column | None = None,
 ) -> DataFrame:
-    """Count the distinct ids in each merged span. Each event meets one span, through its slot."""
+    """Count the distinct ids in each merged span. Each event meets one span, through its slot.
+
+    Only spans with several deliveries can hold a repeat, so only those are joined. `may_be_hot` is
+    a condition on `event_time` outside which no slot is flooded.
+    """
+    may_repeat = F.col("deliveries") > 1
+    single = spans.where(~may_repeat).withColumnRenamed("deliveries", "events")
+    spans = spans.where(may_repeat).drop("deliveries")
     covered = F.sequence(_slot("session_start", pause), _slot("session_end", pause))
     # One number for a user's slot, so that a flooded slot can be found and salted.
     place = F.xxhash64("user_id", "slot")
     slots = spans.withColumn("slot", F.explode(covered)).withColumn("place", place).drop("slot")
-    ids = events.withColumn("slot", _slot("event_time", pause)).select(
-        place.alias("place"), F.col("user_id").alias("owner"), "event_time", "event_id"
+    ids = (
+        events.where(F.isnotnull("event_id"))
+        .withColumn("slot", _slot("event_time", pause))
+        .select(place.alias("place"), F.col("user_id").alias("owner"), "event_time", "event_id")
     )
     is_within = F.col("event_time").between(F.col("session_start"), F.col("session_end"))
     return (
-        salted_join(ids, slots, "place")
+        salted_join(ids, slots, "place", may_be_hot=may_be_hot)
         .where((F.col("owner") == F.col("user_id")) & is_within)
         .groupBy(*spans.columns)
         .agg(F.count_distinct("event_id").alias("events"))
+        .unionByName(single)
         .select("user_id", "session_start", "session_end", "events", "has_purchase")
     )
 

@@ -2,13 +2,14 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from liftwise.functions.arrival import ALLOWED_DELAY, is_timely
 from liftwise.functions.calendar import time_literal
-from liftwise.operators.joins import narrow_to
+from liftwise.operators.joins import MAX_BROADCAST_KEYS, ROWS_PER_SALT, narrow_to
 from liftwise.operators.sessions import LONGEST_PAUSE, event_spans, merge_spans, with_event_counts
+from liftwise.operators.shaping import union_all
 from liftwise.sources.scratch import cached
 from liftwise.sources.versioned import Draft, Version
 from liftwise.streaming.job import Input, StreamJob
@@ -16,6 +17,31 @@ from liftwise.streaming.job import Input, StreamJob
 # Ids stay in `events` for this long. That covers every session that lasts under a day.
 _RECENT = ALLOWED_DELAY + LONGEST_PAUSE + timedelta(days=1)
 
+_ID_COLUMNS = ("user_id", "event_time", "event_id")
+
+# This watermark is the latest end of a span that had enough events to flood a slot.
+_LARGE_SPANS = "large_spans"
+
+
+def _reaches(spans: DataFrame, *conditions: Column) -> Row:
+    """For each condition, the first `start` and last `end` of its spans, all in one pass."""
+    reaches = (
+        F.struct(
+            F.min(F.when(holds, F.col("session_start"))).alias("start"),
+            F.max(F.when(holds, F.col("session_end"))).alias("end"),
+        )
+        for holds in conditions
+    )
+    return spans.agg(*reaches).first()
+
+
+def _may_be_hot(version: Version, start: datetime | None) -> Column:
+    """Which events from `start` on may lie in a flooded slot. A plain false spares the scan."""
+    until = version.watermark(_LARGE_SPANS)
+    if start is None or until is None or until < start:
+        return F.lit(False)
+    return F.col("event_time") <= time_literal(until)
+
 
 class UserSessions(StreamJob):
     """Cuts each user's timely events into sessions. Events must come in `received_at` order.
@@ -24,7 +50,7 @@ class UserSessions(StreamJob):
     it or unite it with another. Then its events are counted, once, and it moves to `closed`. An
     account that never pauses thus costs one row per batch, not its whole history. The table
     `events` keeps everyone's recent ids. Older ones stay, in `long_running`, only for users whose
-    session is still open.
+    session is still open. A batch that covers weeks, as in a backfill, stores only its last days.
     """
 
     @property
@@ -32,39 +58,76 @@ class UserSessions(StreamJob):
         return [Input("events")]
 
     def merge(self, batch: DataFrame, draft: Draft) -> None:
+        since = draft.watermark("events") or datetime.min
         newest = self.note_arrivals(draft, "events", batch)
         timely = batch.where(is_timely() & F.isnotnull("user_id"))
-        draft.append("events", timely.select("user_id", "event_time", "event_id"), until=newest)
+        unstored = self._store_recent(timely, draft, since, newest)
         arrived = event_spans(timely)
+        was_open = self._open_spans(draft, like=arrived)
         last_chance = F.col("session_end") + (LONGEST_PAUSE + ALLOWED_DELAY)
         is_over = last_chance < time_literal(draft.watermark("events"))
-        with cached(merge_spans(arrived.unionByName(draft.read("open", like=arrived)))) as spans:
+        is_large = F.col("deliveries") > ROWS_PER_SALT
+        with cached(merge_spans(arrived.unionByName(was_open))) as spans:
             still_open = draft.replace("open", spans.where(~is_over))
-            draft.append("closed", self._counted(spans.where(is_over), draft))
-        self._forget(still_open, draft)
+            closing, staying, large = _reaches(spans, is_over, ~is_over, is_large)
+            if large.end:
+                draft.advance_watermark(_LARGE_SPANS, large.end)
+            draft.append("closed", self._counted(spans.where(is_over), closing, draft, *unstored))
+        self._forget(still_open, staying.start, draft, *unstored)
 
     def result(self) -> DataFrame:
         """All sessions, with those still open as they stand."""
         version = self.tables.current()
-        return version.read("closed").unionByName(self._counted(version.read("open"), version))
+        still_open = self._open_spans(version)
+        (reach,) = _reaches(still_open, F.lit(True))
+        return version.read("closed").unionByName(self._counted(still_open, reach, version))
+
+    @staticmethod
+    def _open_spans(version: Version, like: DataFrame | None = None) -> DataFrame:
+        spans = version.read("open", like=like)
+        if "deliveries" in spans.columns:
+            return spans
+        # Spans that were stored without their size may have any, so they are taken for large.
+        return spans.withColumn("deliveries", F.lit(ROWS_PER_SALT + 1))
+
+    @staticmethod
+    def _store_recent(
+        timely: DataFrame, draft: Draft, since: datetime, newest: datetime
+    ) -> list[DataFrame]:
+        """Append to `events` the recent ids of a batch that arrived between the two times.
+
+        Returns the ids left out, which only a batch of several days has.
+        """
+        watermark, unstored = draft.watermark("events") or since, []
+        if watermark - since > _RECENT:
+            is_recent = F.col("event_time") >= time_literal(watermark - _RECENT)
+            unstored.append(timely.where(~is_recent).select(*_ID_COLUMNS))
+            timely = timely.where(is_recent)
+        draft.append("events", timely.select(*_ID_COLUMNS), until=newest)
+        return unstored
 
     @staticmethod
-    def _forget(still_open: DataFrame, draft: Draft) -> None:
-        oldest = still_open.agg(F.min("session_start")).first()[0]
+    def _forget(
+        still_open: DataFrame, oldest: datetime | None, draft: Draft, *unstored: DataFrame
+    ) -> None:
         for name in ("events", "long_running"):
             draft.expire(name, oldest or datetime.max)
         if oldest is None:
             return
         horizon = draft.watermark("events") - _RECENT
-        if (overdue := draft.expire("events", horizon)) is not None:
+        overdue = [ids for ids in (draft.expire("events", horizon), *unstored) if ids is not None]
+        if overdue and oldest < horizon:
             long_open = still_open.where(F.col("session_start") < time_literal(horizon))
-            draft.append("long_running", overdue.join(long_open, "user_id", "semi"), until=horizon)
+            if long_open.count() <= MAX_BROADCAST_KEYS:
+                long_open = F.broadcast(long_open)
+            needed = union_all(overdue).join(long_open, "user_id", "semi")
+            draft.append("long_running", needed, until=horizon)
 
     @staticmethod
-    def _counted(spans: DataFrame, version: Version) -> DataFrame:
-        start, end = spans.agg(F.min("session_start"), F.max("session_end")).first()
+    def _counted(spans: DataFrame, reach: Row, version: Version, *unstored: DataFrame) -> DataFrame:
+        start, end = reach
         in_reach = F.col("event_time").between(time_literal(start), time_literal(end))
         recent = version.read("events", since=start)
-        stored = recent.unionByName(version.read("long_running", like=recent, since=start))
-        (events,) = narrow_to(spans, "user_id", stored.where(in_reach))
-        return with_event_counts(spans, events)
+        ids = union_all([recent, version.read("long_running", like=recent, since=start), *unstored])
+        (events,) = narrow_to(spans, "user_id", ids.where(in_reach))
+        return with_event_counts(spans, events, may_be_hot=_may_be_hot(version, start))

@@ -18,7 +18,7 @@ from liftwise.streaming.ingest import EventIngest
 from liftwise.streaming.reports import LiveGroupMetrics
 from liftwise.streaming.sessions import UserSessions
 from tests.awkward_tables import GAP_HOUR
-from tests.support import assert_matches_sql, rows, statement_of, table
+from tests.support import assert_matches_sql, assert_rows, plans_run, rows, statement_of, table
 
 
 def events(spark, *values):
@@ -202,3 +202,63 @@ def test_an_account_that_never_pauses_keeps_only_its_own_ids(spark, tmp_path):
     version = job.tables.current()
     assert min(rows(version.read("events"), "event_time")) > (datetime(2026, 1, 9),)
     assert set(rows(version.read("long_running"), "user_id")) == {(1,)}
+
+
+def visit(event_id, user_id, time):
+    """A visit that arrives as it happens."""
+    return event_id, user_id, "visit", time, time
+
+
+def test_a_long_batch_stores_only_its_last_days_and_is_not_searched_for_floods(spark, tmp_path):
+    days = [datetime(2026, 1, day) for day in range(1, 31)]
+    job = UserSessions(spark, str(tmp_path))
+    with plans_run(spark) as plans:
+        job.deliver(events(spark, *(visit(number, 1, day) for day in days for number in (1, 2))))
+    assert_rows(job.result(), [(1, day, day, 2, False) for day in days])
+    assert min(rows(job.tables.current().read("events"), "event_time")) == (datetime(2026, 1, 26),)
+    assert "approx_top_k_accumulate" not in "".join(plans)
+
+
+def test_sessions_count_repeated_and_null_ids_across_empty_batches(spark, tmp_path):
+    first, last = datetime(2026, 1, 1), datetime(2026, 2, 1)
+    ids = {1: [1], 2: [2, 2], 3: [None], 4: [None, None], 5: [None, 3], 6: [4, 5, 5], None: [6]}
+    job = UserSessions(spark, str(tmp_path))
+    job.deliver(events(spark))
+    visits = (visit(i, user, time) for user in ids for i in ids[user] for time in (first, last))
+    job.deliver(events(spark, *visits))
+    job.deliver(events(spark))
+    counts = {1: 1, 2: 1, 3: 0, 4: 0, 5: 1, 6: 2}
+    expected = [(user, at, at, n, False) for user, n in counts.items() for at in (first, last)]
+    assert_rows(job.result(), expected)
+
+
+def test_a_flood_is_looked_for_while_any_closing_session_reaches_it(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("liftwise.streaming.sessions.ROWS_PER_SALT", 5)
+    job = UserSessions(spark, str(tmp_path), timedelta(0))
+
+    def is_sketched(*values) -> bool:
+        with plans_run(spark) as plans:
+            job.deliver(events(spark, *values))
+        return "approx_top_k_accumulate" in "".join(plans)
+
+    flood = [visit(number, 1, "2026-01-01 10:10") for number in range(10)]
+    around = [visit(10, 2, "2026-01-01 10:00"), visit(11, 2, "2026-01-01 10:30")]
+    assert is_sketched(*flood, *around, visit(12, 3, "2026-01-04 10:50"))
+    assert is_sketched(visit(13, 3, "2026-01-04 11:10"))
+    assert not is_sketched(visit(14, 3, "2026-01-08 00:00"))
+    assert_rows(rows(job.result(), "user_id", "events"), [(1, 10), (2, 2), (3, 2), (3, 1)])
+
+
+def test_sessions_resume_from_open_spans_that_were_stored_without_their_size(spark, tmp_path):
+    class WithoutSizes(UserSessions):
+        def merge(self, batch, draft):
+            super().merge(batch, draft)
+            draft.replace("sizeless", draft.read("open").drop("deliveries"))
+            draft.tables["open"] = draft.tables.pop("sizeless")
+
+    visits = [visit(number, 1, f"2026-01-01 10:0{number}") for number in range(3)]
+    WithoutSizes(spark, str(tmp_path)).deliver(events(spark, *visits[:2]))
+    job = UserSessions(spark, str(tmp_path))
+    assert rows(job.result(), "events") == [(2,)]
+    job.deliver(events(spark, visits[2]))
+    assert rows(job.result(), "events") == [(3,)]

single_analysis_run: find multi-line CSV records in one narrow scan

Symptom: Every multi-line CSV input was read five times, two of them only to count the quotes in each stored line.
Evidence: 6.7M input rows took 56.6M rows read in 94 stages; the two identical quote scans decoded the text of 14.4M rows.
Fix: Flag lines with an odd number of quotes while they are first stored. The search filters on that flag inside Parquet, without the text, and its two consumers share one scan.
Effect: at 1 GB of input CPU 950 -> 930 s, shuffle 0.43 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 11.87 -> 8.22 GB, longest task 19 -> 13 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 4088 -> 3691 s, shuffle 2.57 -> 2.57 GB, spill 0.00 -> 0.00 GB, read 71.18 -> 49.35 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 941 -> 887 s, shuffle 0.42 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 11.76 -> 8.16 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -55,14 +55,18 @@ def _records(spark: SparkSession, path: str) -> DataFrame:
     and only the lines of such records are grouped.
     """
     place, line_no = ["file_name", "line_no"], F.col("line_no")
-    lines = with_positions(spark.read.text(path, lineSep="\n"), ["value"])
     quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    # With the flag stored, Parquet finds such lines without their text, and skips pages with none.
+    text = spark.read.text(path, lineSep="\n").withColumn("is_turn", quotes % 2 == 1)
+    lines = with_positions(text, ["value", "is_turn"])
+    band = F.shiftright(line_no, 16)
     turns = with_running(
-        lines.where(quotes % 2 == 1).select(*place),
+        # The ranks and the bands' totals share this shuffle instead of scanning once each.
+        lines.where("is_turn").select(*place).repartition("file_name", band),
         F.sum,
         {"turn": F.lit(1)},
         by=["file_name"],
-        band=F.shiftright(line_no, 16),
+        band=band,
         order=[line_no],
     )
     unclosed = F.format_string("%s: line %d has an unclosed quote", "file_name", F.min(line_no))

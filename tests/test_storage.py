@@ -1,5 +1,6 @@
 """Scratch space, versioned folders and CSV files."""
 
+import re
 from datetime import datetime
 from types import SimpleNamespace
 
@@ -12,7 +13,7 @@ from liftwise.sources.csv_files import read_csv, read_csv_by_header, write_csv
 from liftwise.sources.positions import read_raw_lines
 from liftwise.sources.schemas import EVENTS
 from liftwise.sources.versioned import Draft, VersionedFolder
-from tests.support import assert_rows, rows, table
+from tests.support import assert_rows, plans_run, rows, table
 
 
 @pytest.fixture
@@ -130,6 +131,27 @@ def test_a_large_file_is_split(spark, tmp_path, name, multiline):
         assert events.select(F.spark_partition_id()).distinct().count() > 2
 
 
+def test_records_that_span_lines_are_found_in_one_scan_without_the_text(spark, tmp_path):
+    path = tmp_path / "events.csv"
+    path.write_text(f'{",".join(EVENTS.names)}\n1,5,,visit\n2,5,,"two\nlines"\n')
+    with plans_run(spark) as plans:
+        read_csv_by_header(spark, str(path), EVENTS, multiline=True)
+    (search,) = (plan for plan in plans if "spanned-lines" in plan)
+    assert not re.search("ReadSchema:.*value", search)
+    assert re.search("PushedFilters:.*is_turn", search)
+    # One scan is of the lines, the other of the blocks' sizes.
+    assert search.split("== Initial Plan ==")[0].count("Scan parquet") == 2
+
+
+def test_multiline_csv_keeps_null_and_repeated_records_beside_an_empty_part(spark, tmp_path):
+    header = ",".join(EVENTS.names)
+    twice = '1,5,,"a\r\n\nb"\r\n,,,\n\n2,,,""""\n' * 2
+    (tmp_path / "a.csv").write_bytes(f"{header}\n{twice}".encode())
+    (tmp_path / "b.csv").write_text(f"{header}\n")
+    expected = [(1, 5, None, "a\r\n\nb"), (None, None, None, None), (2, None, None, '"')] * 2
+    assert_rows(read_csv_by_header(spark, str(tmp_path), EVENTS, multiline=True), expected)
+
+
 @pytest.mark.parametrize("multiline", [False, True])
 @pytest.mark.parametrize("record", ["2,5,,other,extra", "2,5", '2,5,,"open\nmore'])
 def test_a_damaged_record_fails_whatever_is_asked(spark, tmp_path, record, multiline):

@@ -6,8 +6,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from liftwise.functions.bit_sets import bit_of, block_of
+from liftwise.functions.bit_sets import BLOCK_SIZE, bit_of, block_of, has_bit
 from liftwise.operators.joins import narrow_to
+from liftwise.operators.shaping import union_all
 from liftwise.sources.versioned import Draft
 
 _SEEN = "seen_ids"
@@ -33,6 +34,20 @@ def _is_touched(id_sets: DataFrame) -> Column:
     return reduce(operator.or_, within, F.lit(len(touched) > MAX_ID_RANGES))
 
 
+def _seen_again(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Each `event_id` that is both in a batch's id sets and in the earlier ones."""
+    (earlier,) = narrow_to(arrived, "block", earlier.where(_is_touched(arrived)))
+    return (
+        union_all([earlier, arrived.withColumnRenamed("ids", "arrived")])
+        .groupBy("block")
+        .agg(F.bit_or("ids").bitwiseAND(F.bit_or("arrived")).alias("ids"))
+        .where(F.col("ids") != 0)
+        .withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(BLOCK_SIZE - 1))))
+        .where(has_bit("ids", F.col("place")))
+        .select((F.col("block") * BLOCK_SIZE + F.col("place")).alias("event_id"))
+    )
+
+
 def first_deliveries(events: DataFrame, draft: Draft) -> DataFrame:
     """The earliest row of each `event_id` that no earlier batch had.
 
@@ -41,19 +56,15 @@ def first_deliveries(events: DataFrame, draft: Draft) -> DataFrame:
     Compaction sorts that table, so a small batch reads little of it.
     """
     as_sets = events.select(block_of("event_id").alias("block"), bit_of("event_id").alias("ids"))
-    earlier = draft.read(_SEEN, like=as_sets)
+    earlier = draft.read(_SEEN) if _SEEN in draft.tables else None
     arrived = draft.append(_SEEN, _unite(as_sets))
     draft.compact(_SEEN, _unite_in_order)
-    (earlier,) = narrow_to(arrived, "block", earlier.where(_is_touched(arrived)))
 
     details = [name for name in events.columns if name not in ("event_id", "received_at")]
     earliest = events.groupBy("event_id").agg(F.min(F.struct("received_at", *details)).alias("row"))
-    was_seen = [
-        F.col("block") == block_of("event_id"),
-        F.col("ids").bitwiseAND(bit_of("event_id")) != 0,
-    ]
-    return (
-        earliest.join(_unite(earlier), was_seen, "left_anti")
-        .select("event_id", "row.*")
-        .select(*events.columns)
-    )
+    if earlier is not None:
+        # The rows are already shuffled and sorted by id, so a merge join leaves them in place. The
+        # planner would judge the repeats by their far smaller sets, and might broadcast too many.
+        repeats = _seen_again(arrived, earlier).hint("merge")
+        earliest = earliest.join(repeats, "event_id", "left_anti")
+    return earliest.select("event_id", "row.*").select(*events.columns)

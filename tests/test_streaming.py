@@ -1,11 +1,13 @@
 """Streaming jobs survive a stop at the worst moments, and publish results as they fall due."""
 
+import re
 from datetime import datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from liftwise import cli
+from liftwise.session import scoped_settings
 from liftwise.sources import versioned
 from liftwise.sources.arrivals import periods_between
 from liftwise.sources.versioned import Draft
@@ -262,3 +264,26 @@ def test_sessions_resume_from_open_spans_that_were_stored_without_their_size(spa
     assert rows(job.result(), "events") == [(2,)]
     job.deliver(events(spark, visits[2]))
     assert rows(job.result(), "events") == [(3,)]
+
+
+def test_ingest_shuffles_its_rows_once_and_looks_nothing_up_at_first(spark, tmp_path):
+    job = EventIngest(spark, str(tmp_path))
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with plans_run(spark) as first:
+            job.deliver(events(spark, visit(1, 1, "2026-01-01")))
+        with plans_run(spark) as second:
+            job.deliver(events(spark, visit(1, 1, "2026-01-02"), visit(2, 1, "2026-01-02")))
+    assert not re.search(r"hashpartitioning\(shiftright\(event_id", "".join(second))
+    assert not re.search("ReadSchema: struct<block", "".join(first))
+    assert_rows(rows(job.result(), "event_id"), [(1,), (2,)])
+
+
+def test_ingest_knows_repeats_of_any_id_and_keeps_null_values(spark, tmp_path):
+    early, late = datetime(2026, 1, 1), datetime(2026, 6, 1)
+    known, new = [-(2**63), -65, -1, 0, 63, 64, 2**63 - 1], [-64, -2, 1, 62, 127, 2**63 - 2]
+    job = EventIngest(spark, str(tmp_path))
+    job.deliver(events(spark))
+    job.deliver(events(spark, *((number, None, None, None, early) for number in known * 2)))
+    job.deliver(events(spark, *(visit(number, 1, late) for number in [*known, *new, None] * 2)))
+    expected = [(n, None, None, early) for n in known] + [(n, 1, late, late) for n in [*new, None]]
+    assert_rows(rows(job.result(), "event_id", "user_id", "event_time", "received_at"), expected)
